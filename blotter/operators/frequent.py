@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from blotter.workspace import materialize_measured
 
@@ -25,16 +26,15 @@ def frequent_rows(rows: DataFrame, min_share: float, max_error: float) -> DataFr
         counters, n_seen = None, 0
         for batch in batches:
             n_seen += len(batch)
-            counts = batch.value_counts(sort=False)
-            counts = counts if counters is None else pd.concat([counters, counts])
-            counters = counts.groupby(level=keys, sort=False).sum().nlargest(n_counters + 1)
+            counts = pd.concat([counters, batch.assign(approx_n=1)])
+            counts = counts.groupby(keys, as_index=False, sort=False).sum()
+            counters = counts.nlargest(n_counters + 1, "approx_n")
             if len(counters) > n_counters:
-                counters -= counters.iloc[-1]
+                counters["approx_n"] -= counters["approx_n"].iloc[-1]
         if n_seen:
-            summary = counters.rename("approx_n").reset_index()
-            yield summary.assign(n_seen=(summary.index == 0) * n_seen)
+            yield counters.assign(n_seen=[n_seen] + [0] * (len(counters) - 1))
 
-    schema = rows.select("*", *(F.lit(0).cast("long").alias(n) for n in ("approx_n", "n_seen"))).schema
+    schema = StructType([*rows.schema]).add("approx_n", "long").add("n_seen", "long")
     summaries, seen = materialize_measured(
         rows.mapInPandas(summarize, schema), n=F.zeroifnull(F.sum("n_seen"))
     )

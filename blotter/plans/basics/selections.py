@@ -28,6 +28,17 @@ def derive_column(spark: SparkSession, source: Source) -> DataFrame:
     return load(spark, source, "incidents_a").withColumns(derived)
 
 
+def rename_columns(spark: SparkSession, source: Source) -> DataFrame:
+    """Give the census blocks' attributes plain names."""
+    plain = {
+        "comm": "community",
+        "zcta10": "zip_code",
+        "pop_2010": "population",
+        "housing10": "housing_units",
+    }
+    return load(spark, source, "census_blocks").drop("geom").withColumnsRenamed(plain)
+
+
 def drop_columns(spark: SparkSession, source: Source) -> DataFrame:
     """Remove the columns that give an exact place, as far as the extract has them."""
     return load(spark, source, "incidents_a").drop("address", "cross_street", "lat", "lon")

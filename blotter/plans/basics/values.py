@@ -19,7 +19,7 @@ from blotter.sources.tables import Source, load
 
 
 def _beside(spark: SparkSession, source: Source, *raw: str, **computed: Column) -> DataFrame:
-    return load(spark, source, "incidents_a").select("dr_no", *raw).withColumns(computed)
+    return load(spark, source, "incidents_a").withColumns(computed).select("dr_no", *raw, *computed)
 
 
 def cast_int(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,7 +13,6 @@ from blotter.figures import LOGGER
 from blotter.jobs import Job, all_jobs, options_of
 from blotter.schema import SCHEMAS
 from blotter.session import build_session
-from blotter.sources.parquet import write_table
 from blotter.sources.tables import Source, available_tables
 from blotter.sources.views import run_sql
 
@@ -65,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         add = command.add_argument
         add("--data", metavar="FOLDER", help="a folder with NAME.parquet for each table")
         add("--table", metavar="NAME=PATH", help="one table as CSV, GeoJSON or Parquet", **pairs)
-        add("--save", metavar="FOLDER", help="write the whole result as Parquet, replacing FOLDER")
+        add("--save", metavar="FOLDER", help="write the whole result to a new Parquet folder")
         add("--show", metavar="N", type=int, default=50, help="rows to print (default: 50)")
         add("--explain", action="store_true", help="print the result's plan instead of its rows")
         add("--master", help="the Spark master, unless spark-submit supplies it")
@@ -115,5 +114,7 @@ def _describe(job: Job) -> None:
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.explain:
         result.explain("formatted")
+    elif args.save:
+        result.write.parquet(args.save, mode="errorifexists")
     else:
-        (write_table(result, args.save) if args.save else result).show(args.show, truncate=False)
+        result.show(args.show, truncate=False)

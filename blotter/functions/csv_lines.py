@@ -1,4 +1,4 @@
-"""Judge and split single CSV lines.
+"""Check and split single CSV lines.
 
 Spark's CSV reader repairs stray quotes and pads short lines without saying so. Deliveries that are
 merged by column position need a verdict per line instead.
@@ -37,11 +37,11 @@ def is_well_formed(line: Column, n_fields: int) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a well-formed line as an array, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The values of a well-formed line as an array. Empty ones, quoted or not, are null."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(fields, _unquoted)
 
 
-def field_value(field: Column) -> Column:
-    """A field without its wrapping quotes; null if it is empty, quoted or not."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# How the extracts write an instant. It carries no zone and is taken as UTC.
-TIMESTAMP_FORMAT = "MM/dd/yyyy hh:mm:ss a"
-
+# The extracts write an instant as "MM/dd/yyyy hh:mm:ss a". It has no zone and is taken as UTC.
 TIMESTAMP_PATTERN = r"\A\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 INTEGER_PATTERN = r"\A *+[+-]?\d++ *+\z"
 NUMBER_PATTERN = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
@@ -45,14 +43,16 @@ def parse_money(text: ColumnOrName) -> Column:
 
 
 def parse_timestamp(text: ColumnOrName) -> Column:
-    """The UTC instant written as `TIMESTAMP_FORMAT`, whatever the session's time zone."""
+    """The UTC instant of text such as `06/15/2010 01:30:00 PM`, whatever the session's zone."""
     text = as_column(text)
-    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{TIMESTAMP_FORMAT} X"))
-    return F.when(text.rlike(TIMESTAMP_PATTERN), instant)
+    hour, minute, second = (text.substr(start, 2).try_cast("int") for start in (12, 15, 18))
+    hour = hour % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
+    midnight = F.unix_seconds(utc_midnight(parse_day(text)))
+    return F.timestamp_seconds(midnight + hour * 3600 + minute * 60 + second)
 
 
 def parse_day(text: ColumnOrName) -> Column:
-    """The calendar day of text written as `TIMESTAMP_FORMAT`; cheaper than the whole instant."""
+    """The calendar day of text such as `06/15/2010 12:00:00 AM`, if that day exists."""
     text = as_column(text)
     iso_day = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
     return F.when(text.rlike(TIMESTAMP_PATTERN), iso_day.try_cast("date"))

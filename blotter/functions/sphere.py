@@ -18,6 +18,23 @@ def point(x: ColumnOrName, y: ColumnOrName) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), F.struct(x.alias("x"), y.alias("y")))
 
 
+def unit_vector(lon: ColumnOrName, lat: ColumnOrName) -> dict[str, Column]:
+    """A position as `u`, `v` and `w` on the unit sphere, with `w` towards the north pole."""
+    lon, lat = F.radians(lon), F.radians(lat)
+    return {"u": F.cos(lat) * F.cos(lon), "v": F.cos(lat) * F.sin(lon), "w": F.sin(lat)}
+
+
+def wrapped(lon: ColumnOrName, lat: ColumnOrName) -> list[Column]:
+    """`lon` and `lat` within their usual ranges, for angles that may run past them."""
+    u, v, w = unit_vector(lon, lat).values()
+    in_range = (F.abs(lon) <= 180) & (F.abs(lat) <= 90)
+    east, north = F.degrees(F.atan2(v, u)), F.degrees(F.atan2(w, F.hypot(u, v)))
+    return [
+        F.when(in_range, as_column(lon)).otherwise(east).alias("lon"),
+        F.when(in_range, as_column(lat)).otherwise(north).alias("lat"),
+    ]
+
+
 def distance_m(
     lon_1: ColumnOrName,
     lat_1: ColumnOrName,

@@ -11,7 +11,8 @@ ends is north of the point. It is therefore enough to know, for each cell,
 * `exits_above`: the number of edges that leave the column wholly north of the cell.
 
 The answer is exact, the work per point does not depend on the region's size, and a cell without
-edges needs no geometry at all.
+edges needs no geometry at all. A small polygon is not worth cutting up: each cell that it touches
+simply gets all of its edges, and no exits.
 """
 
 import math
@@ -20,18 +21,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.planar import EDGE, ray_crossings
-from blotter.operators.edges import explode_cells, typical_extent
+from blotter.functions.planar import EDGE, parse_shape, ray_crossings, ring_edges
+from blotter.operators.edges import explode_cells, typical_extent, undirected
 from blotter.operators.joins import broadcast_if_small
+from blotter.operators.rows import project
 from blotter.workspace import materialize_measured
 
-# Cells are about this many typical edges wide.
-EDGES_PER_CELL_SIDE = 2
+# Cells along a boundary are about this many typical edges wide.
+EDGES_PER_CELL_SIDE = 3
 # Finely drawn boundaries get coarser cells rather than more interior cells than this per edge.
 MAX_INTERIOR_CELLS_PER_EDGE = 32
+# A polygon stays whole if it has at most this many edges and spans at most this many cells a side.
+MAX_WHOLE_EDGES = 256
+MAX_WHOLE_SPAN = 8
 
 _CELL = ("cell_x", "cell_y")
-_CELL_CONTENT = ("edges", "exits", "exits_above")
+_CELL_CONTENT = ("bounds", "edges", "exits", "exits_above")
 _BYTES_PER_CELL = 128
 _BYTES_PER_EDGE = 56
 
@@ -39,58 +44,122 @@ _BYTES_PER_EDGE = 56
 class RegionIndex:
     """Regions cut into grid cells and stored, ready for any number of joins.
 
-    `edges` holds the undirected boundary edges of one region per combination of `keys`. The cell
-    size affects only speed, and is chosen from the edges unless given.
+    Make one with `index_outlines` or `index_shapes`. Points have the columns `lon` and `lat`.
     """
 
-    def __init__(self, edges: DataFrame, keys: Sequence[str] = (), cell_size: float | None = None):
-        edges, measured = materialize_measured(
-            edges.select(*keys, *EDGE), n_edges=F.count("*"), extent=typical_extent()
-        )
-        self.cell_size = cell_size or EDGES_PER_CELL_SIDE * (measured["extent"] or 1.0)
-        while True:
-            border, size = materialize_measured(
-                _border_cells(edges, keys, self.cell_size),
-                n_border=F.count("*"),
-                n_interior=F.zeroifnull(F.sum("n_interior_below")),
-                n_edges=F.zeroifnull(F.sum(F.size("edges"))),
-            )
-            excess = size["n_interior"] / (MAX_INTERIOR_CELLS_PER_EDGE * (measured["n_edges"] or 1))
-            if cell_size or excess <= 1:
-                break
-            self.cell_size *= 2 * math.sqrt(excess)
-
-        n_cells = size["n_border"] + size["n_interior"]
-        n_bytes = n_cells * _BYTES_PER_CELL + size["n_edges"] * _BYTES_PER_EDGE
-        self._cells = broadcast_if_small(_with_interior_cells(border, keys), n_bytes)
+    def __init__(self, cells: DataFrame, cell_size: float, n_bytes: int):
+        self.cell_size = cell_size
+        self._cells = broadcast_if_small(cells, n_bytes)
 
     def join(self, points: DataFrame, *, include_boundary: bool = False) -> DataFrame:
-        """Pair each point (`lon`, `lat`) with the keys of every region whose interior holds it."""
+        """Pair each point with the keys of every region whose interior holds it."""
         joined = points.join(self._cells, self._holds_point(include_boundary))
         return joined.drop(*_CELL, *_CELL_CONTENT)
 
     def mask(self, points: DataFrame) -> DataFrame:
-        """Keep the points (`lon`, `lat`) that lie in the interior of any region."""
-        return points.join(self._cells, self._holds_point(include_boundary=False), "left_semi")
+        """Keep the points that lie in the interior of any region."""
+        return points.join(self._cells, self._holds_point(), "left_semi")
 
     def outside(self, points: DataFrame) -> DataFrame:
         """Keep the points that `mask` drops."""
-        return points.join(self._cells, self._holds_point(include_boundary=False), "left_anti")
+        return points.join(self._cells, self._holds_point(), "left_anti")
 
-    def _holds_point(self, include_boundary: bool) -> Column:
-        x, y = F.col("lon"), F.col("lat")
+    def _holds_point(self, include_boundary: bool = False) -> Column:
+        x, y, bounds = F.col("lon"), F.col("lat"), F.col("bounds")
         crossings = (
             ray_crossings(F.col("edges"), x, y)
             + F.size(F.filter("exits", lambda latitude: latitude > y))
             + F.col("exits_above")
         )
+        in_bounds = x.between(bounds["x1"], bounds["x2"]) & y.between(bounds["y1"], bounds["y2"])
         return (
             (F.col("cell_x") == F.floor(x / self.cell_size))
             & (F.col("cell_y") == F.floor(y / self.cell_size))
+            & (bounds.isNull() | in_bounds)
             & (F.col("edges").isNull() | F.coalesce(crossings % 2 == 1, F.lit(include_boundary)))
         )
 
 
+def index_outlines(
+    edges: DataFrame, keys: Sequence[str] = (), cell_size: float | None = None
+) -> RegionIndex:
+    """Index one region per combination of keys, given as its undirected boundary edges.
+
+    The cell size affects only speed, and is chosen from the edges unless given.
+    """
+    edges, measured = materialize_measured(
+        edges.select(*keys, *EDGE), n_edges=F.count("*"), extent=typical_extent()
+    )
+    size = cell_size or EDGES_PER_CELL_SIDE * (measured["extent"] or 1.0)
+    while True:
+        cells, n_interior, n_bytes = _cut_into_cells(edges, keys, size)
+        excess = n_interior / (MAX_INTERIOR_CELLS_PER_EDGE * (measured["n_edges"] or 1))
+        if cell_size or excess <= 1:
+            return RegionIndex(cells, size, n_bytes)
+        size *= 2 * math.sqrt(excess)
+
+
+def index_shapes(shapes: DataFrame, key: str) -> RegionIndex:
+    """Index each GeoJSON shape (`geom`) as a region of its own, with cells as large as a shape."""
+    polygons = shapes.select(key, F.explode(parse_shape("geom")).alias("polygon"))
+    outlined = project(polygons, key, edges=F.flatten(F.transform("polygon", ring_edges)))
+    xs, ys = F.col("edges.x1"), F.col("edges.y1")
+    box = dict(zip(EDGE, (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))))
+    span = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
+    n_edges = F.size("edges")
+    n_bytes = n_edges * _BYTES_PER_EDGE + _BYTES_PER_CELL
+    boxed, measured = materialize_measured(
+        outlined.withColumns(box),
+        extent=typical_extent(),
+        most_edges=F.zeroifnull(F.max(n_edges)),
+        widest=F.zeroifnull(F.max(span)),
+        n_bytes=F.zeroifnull(F.sum(n_bytes)),
+        bytes_by_area=F.zeroifnull(F.sum(n_bytes * span * span)),
+    )
+    size = measured["extent"] or 1.0
+    # A polygon s cells wide is copied at most (2 + s) ** 2 times, which is at most 6 + 3 * s ** 2.
+    whole_bytes = 6 * measured["n_bytes"] + math.ceil(3 * measured["bytes_by_area"] / size**2)
+
+    is_small = (n_edges <= MAX_WHOLE_EDGES) & (span <= MAX_WHOLE_SPAN * size)
+    whole = explode_cells(boxed.where(is_small), size, size).select(
+        key,
+        *_CELL,
+        F.struct(*EDGE).alias("bounds"),
+        "edges",
+        F.array().cast("array<double>").alias("exits"),
+        F.lit(0).alias("exits_above"),
+    )
+    if measured["most_edges"] <= MAX_WHOLE_EDGES and measured["widest"] <= MAX_WHOLE_SPAN * size:
+        return RegionIndex(whole, size, whole_bytes)
+    large = undirected(boxed.where(~is_small).select(key, F.inline("edges")))
+    cut, _, cut_bytes = _cut_into_cells(large, [key], size)
+    return RegionIndex(whole.unionByName(cut), size, whole_bytes + cut_bytes)
+
+
+def _cut_into_cells(
+    edges: DataFrame, keys: Sequence[str], size: float
+) -> tuple[DataFrame, int, int]:
+    """The regions' border and interior cells, the number of interior ones, and the bytes of all."""
+    run = F.col("n_interior_below")
+    border, measured = materialize_measured(
+        _border_cells(edges, keys, size),
+        n_interior=F.zeroifnull(F.sum(run)),
+        n_bytes=F.zeroifnull(
+            F.sum((run + 1) * _BYTES_PER_CELL + F.size("edges") * _BYTES_PER_EDGE)
+        ),
+    )
+    # Each border cell stands for itself and for the run of interior cells below it.
+    steps_down = F.col("steps_down")
+    cells = border.withColumn("steps_down", F.explode(F.sequence(F.lit(0), run))).select(
+        *keys,
+        "cell_x",
+        (F.col("cell_y") - steps_down).alias("cell_y"),
+        F.lit(None).cast("struct<x1: double, y1: double, x2: double, y2: double>").alias("bounds"),
+        *(F.when(steps_down == 0, F.col(name)).alias(name) for name in _CELL_CONTENT[1:]),
+    )
+    return cells, measured["n_interior"], measured["n_bytes"]
+
+
 def _border_cells(edges: DataFrame, keys: Sequence[str], size: float) -> DataFrame:
     """One row per region and cell with edges, and the length of the interior run below it."""
     leaves = F.col("cell_x") < F.floor(F.col("x2") / size)
@@ -117,12 +186,3 @@ def _border_cells(edges: DataFrame, keys: Sequence[str], size: float) -> DataFra
         (exits_passed - F.col("exits_ending")).alias("exits_above"),
         F.zeroifnull(F.when(exits_passed % 2 == 1, gap)).alias("n_interior_below"),
     )
-
-
-def _with_interior_cells(border: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add a row without edges for every cell that lies wholly inside a region."""
-    below = F.sequence(F.col("cell_y") - F.col("n_interior_below"), F.col("cell_y") - 1)
-    interior = border.where(F.col("n_interior_below") > 0).select(
-        *keys, "cell_x", F.explode(below).alias("cell_y")
-    )
-    return border.drop("n_interior_below").unionByName(interior, allowMissingColumns=True)

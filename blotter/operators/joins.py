@@ -42,7 +42,11 @@ def join_with_strategy(
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on shared column names, with null matching null. The keys come from the left side."""
+    """Join on shared column names, with null matching null. The keys come from the left side.
+
+    Both sides are shuffled afresh even if one was just grouped by the keys. That is what lets
+    adaptive execution split a hot key, so this is also the way to join rows to their own totals.
+    """
     renamed = {key: f"right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

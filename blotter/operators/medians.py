@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.sphere import EARTH_RADIUS_M, distance_m
+from blotter.functions.sphere import EARTH_RADIUS_M, distance_m, unit_vector
 from blotter.operators.rows import project, stack
 from blotter.workspace import materialize, materialize_measured
 
@@ -55,7 +55,9 @@ def geometric_medians(spots: DataFrame, key: str) -> DataFrame:
         trials = results.where(~F.col("is_final"))
         trials = trials.select(key, "x", "y", F.col("mean_km").alias("km_to_beat"))
 
-    best = stack(tried).groupBy(key, "n").agg(F.min(F.struct("mean_km", "lon", "lat")).alias("best"))
+    best = stack(tried).groupBy(key, "n").agg(
+        F.min(F.struct("mean_km", "lon", "lat")).alias("best")
+    )
     return best.select(key, "n", "best.lon", "best.lat", "best.mean_km")
 
 
@@ -68,15 +70,12 @@ def _polar_cells(spots: DataFrame, key: str) -> DataFrame:
     width = 2 * math.pi / N_SECTORS
     measured = project(spots, *spots.columns, metres=distance_m("lon", "lat", "x", "y"))
     ring = F.floor(F.log(F.greatest("metres", F.lit(SMALLEST_RING_M))) / width)
-    sums = {
-        "metres": F.col("metres"),
-        "u": F.cos(lat) * F.cos(lon),
-        "v": F.cos(lat) * F.sin(lon),
-        "w": F.sin(lat),
-    }
+    sums = {"metres": F.col("metres"), **unit_vector("lon", "lat")}
     cell = [ring.alias("ring"), F.floor(bearing / width).alias("sector")]
     return measured.groupBy(key, "x", "y", "km_to_beat", *cell).agg(
-        F.sum("n").alias("n"), *(F.sum(value * F.col("n")).alias(name) for name, value in sums.items())
+        F.sum("n").alias("n"), *(
+            F.sum(value * F.col("n")).alias(name) for name, value in sums.items()
+        )
     )
 
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from blotter.functions.planar import EDGE, distance_to_edge
-from blotter.functions.sphere import EARTH_RADIUS_M, METRES_PER_DEGREE, distance_km
+from blotter.functions.sphere import (
+    EARTH_RADIUS_M,
+    METRES_PER_DEGREE,
+    distance_km,
+    unit_vector,
+    wrapped,
+)
 from blotter.operators.edges import cells_between, explode_cells, typical_extent
 from blotter.operators.proximity import join_nearby, metres_to_other
 from blotter.operators.rows import project, stack
@@ -18,6 +24,9 @@ MAX_INLINE_SITES = 256
 # A search that finds nothing is repeated this many times farther.
 WIDENING = 4
 
+# Chords of the unit sphere that differ by less than this (13 nanometres on Earth) are equal.
+_CHORD_NOISE = 2e-15
+
 
 class Sites:
     """Places (`site, x, y`) that points are assigned to. They are computed once, on construction.
@@ -27,46 +36,48 @@ class Sites:
 
     def __init__(self, sites: DataFrame):
         sites = sites.select("site", "x", "y")
-        listed = [row[0] for row in sites.select(F.to_json(F.struct("*"))).take(MAX_INLINE_SITES + 1)]
+        placed = sites.withColumns(unit_vector("x", "y"))
+        first = placed.orderBy("site").limit(MAX_INLINE_SITES + 1)
+        listed = [row[0] for row in first.select(F.to_json(F.struct("*"))).collect()]
         if len(listed) > MAX_INLINE_SITES:
             self._inline, self.rows = None, materialize(sites)
         else:
-            self._inline = F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(sites.schema))
-            self.rows = sites.sparkSession.range(0, 1, 1, 1).select(F.inline(self._inline))
+            self._inline = F.from_json(F.lit(f"[{','.join(listed)}]"), ArrayType(placed.schema))
+            one_row = sites.sparkSession.range(0, 1, 1, 1)
+            self.rows = one_row.select(F.inline(self._inline)).select(*sites.columns)
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add `site` and `site_km` for the nearest site to each `lon, lat`.
 
         Ties go to the smallest `site`. Without any sites, no rows are left.
         """
+        kept = points.columns
         if self._inline is None:
             nearest = _search_sites(points.select("lon", "lat").distinct(), self.rows)
-            return points.join(nearest, ["lon", "lat"]).select(*points.columns, "site", "site_km")
-        chosen = project(points, *points.columns, nearest=_nearest_of(self._inline))
+            return points.join(nearest, ["lon", "lat"]).select(*kept, "site", "site_km")
+
+        # The straight line through the globe grows with the distance along it, and takes no
+        # trigonometry per site.
+        def squared_chord(site: Column) -> Column:
+            u, v, w = (F.pow(F.col(axis) - site[axis], 2) for axis in "uvw")
+            return u + v + w
+
+        placed = project(points, *kept, **unit_vector("lon", "lat"))
+        scored = project(placed, *kept, scores=F.transform(self._inline, squared_chord))
+        tied = project(
+            scored, *kept, "scores", limit=F.pow(F.sqrt(F.array_min("scores")) + _CHORD_NOISE, 2)
+        )
+        nearest = F.filter(self._inline, lambda _, at: F.col("scores")[at] <= F.col("limit"))
+        chosen = tied.select(*kept, F.explode(F.slice(nearest, 1, 1)).alias("nearest"))
         site_km = distance_km("lon", "lat", "nearest.x", "nearest.y").alias("site_km")
-        return chosen.dropna(subset="nearest").select(*points.columns, "nearest.site", site_km)
-
-
-def _nearest_of(sites: Column) -> Column:
-    """The haversine grows with distance, so sites are compared without the costly arcsine."""
-    lon, lat = F.col("lon"), F.col("lat")
-
-    def scored(site: Column) -> Column:
-        north = F.pow(F.sin((site.y - lat) * (math.pi / 360)), 2)
-        east = F.pow(F.sin((site.x - lon) * (math.pi / 360)), 2)
-        haversine = north + F.cos(F.radians(lat)) * F.cos(F.radians(site.y)) * east
-        return F.struct(haversine.alias("haversine"), site.alias("site"))
-
-    return F.array_min(F.transform(sites, scored))["site"]
+        return chosen.select(*kept, "nearest.site", site_km)
 
 
 def _search_sites(spots: DataFrame, sites: DataFrame) -> DataFrame:
     """Search ever farther around the spots that have not yet found a site."""
     quartiles = F.percentile_approx("lat", [0.25, 0.75])
     sites, measured = materialize_measured(
-        sites.groupBy(F.col("x").alias("lon"), F.col("y").alias("lat")).agg(
-            F.min("site").alias("site")
-        ),
+        sites.groupBy(*wrapped("x", "y")).agg(F.min("site").alias("site")),
         spacing=(quartiles[1] - quartiles[0]) * METRES_PER_DEGREE / F.sqrt(F.count("*")),
     )
     metres = max(2 * measured["spacing"], 10.0)

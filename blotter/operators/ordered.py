@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.literals import array_literal
 from blotter.operators.joins import join_null_safe
 from blotter.workspace import materialize, materialize_counted, shared_folder
 
@@ -44,7 +45,7 @@ def number_rows(
     for number in range(max(sizes, default=0) + 1):
         shifts.append(first - (number << _OFFSET_BITS))
         first += sizes.get(number, 0)
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), slice_no)
+    shift = F.get(array_literal(shifts, "bigint"), slice_no)
     return placed.select((F.col(name) + shift).alias(name), *rows.columns)
 
 
@@ -88,7 +89,7 @@ class OrderedGroups:
         return self._running(rows, totals, F.desc)
 
     def _has_large_group(self) -> bool:
-        """Judge from a sample, which chooses between two plans with the same result."""
+        """Estimated from a sample, which only chooses between two plans with the same result."""
         fraction = min(1.0, _SAMPLE_ROWS_PER_SLICE / MAX_SLICE_ROWS)
         sizes = self.rows.sample(fraction, seed=0).groupBy(*self._keys).count()
         return not sizes.where(F.col("count") > fraction * MAX_SLICE_ROWS / 2).isEmpty()

@@ -66,7 +66,9 @@ def square_union_area(centres: DataFrame, keys: Sequence[str], side: float) -> D
         return F.least(top + bottom, F.lit(1.0))
 
     up_to_cut = (F.col("cut") - F.zeroifnull("last_cut")) * height("begun", "ends", "lasting")
-    past_last_cut = F.when(F.col("next_cut").isNull(), (1 - F.col("cut")) * height("begun", "begins"))
+    past_last_cut = F.when(
+        F.col("next_cut").isNull(), (1 - F.col("cut")) * height("begun", "begins")
+    )
     return swept.groupBy(*keys).agg(
         F.sum("n_centres").alias("n_centres"),
         (F.sum(up_to_cut + F.zeroifnull(past_last_cut)) * side**2).alias("area"),
@@ -99,9 +101,13 @@ def apportion_to_grid(shapes: DataFrame, cells_per_unit: int) -> DataFrame:
         F.least(entry_y, exit_y).alias("low"),
         F.greatest(entry_y, exit_y).alias("high"),
     )
-    cells = clipped.withColumn("cell_y", F.explode(cells_between(F.col("lowest"), F.col("high"), 1)))
+    cells = clipped.withColumn(
+        "cell_y", F.explode(cells_between(F.col("lowest"), F.col("high"), 1))
+    )
     height = _mean_clamped(F.col("low") - cell_y, F.col("high") - cell_y)
-    return cells.groupBy("cell_x", "cell_y").agg(F.sum(F.col("per_height") * height).alias("amount"))
+    return cells.groupBy("cell_x", "cell_y").agg(
+        F.sum(F.col("per_height") * height).alias("amount")
+    )
 
 
 def _mean_clamped(low: Column, high: Column) -> Column:

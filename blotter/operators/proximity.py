@@ -65,8 +65,16 @@ def join_nearby(
         on.append("time_slot")
         is_near = F.datediff("other_day", "day").between(least, most) & is_near
 
-    pairs = probes.join(prefixed(placed, _OTHER, but=on), on)
-    return pairs.where(is_near & (metres_to_other() <= reach)).drop("grid_cell", "time_slot")
+    # Joining on one hashed number lets Spark sort by radix. The keys are then compared as a range,
+    # which keeps them out of the sort; place and day are tested exactly anyway.
+    bucket = F.xxhash64(*on).alias("bucket")
+    same_keys = [F.col(key).between(F.col(_OTHER + key), F.col(_OTHER + key)) for key in keys]
+    placed = prefixed(placed.select(*others.columns, bucket), _OTHER).hint("merge")
+    pairs = probes.select(*points.columns, bucket).join(
+        placed,
+        [F.col("bucket") == F.col("other_bucket"), is_near, *same_keys, metres_to_other() <= reach],
+    )
+    return pairs.drop("bucket", "other_bucket", *(_OTHER + key for key in keys))
 
 
 def close_knit_cell(metres: float) -> Column:
@@ -97,7 +105,7 @@ def spanning_links(
 
     members = boxed(0)
     boxes = materialize(_summarize_boxes(members, group))
-    anchored = members.join(boxes.select("box", "anchor"), "box")
+    anchored = members.join(boxes.where(F.col("size") > 1).select("box", "anchor"), "box")
     links = [anchored.select(F.col("node").alias("a"), F.col("anchor").alias("b"))]
 
     # The wider box of a pair finds the other, so single points search no farther than `metres`.
@@ -114,7 +122,9 @@ def spanning_links(
         linked = judged.where(F.col("verdict") == "linked").select("a", "b")
         links.append(linked)
         if found["small"]:
-            links.append(_compare_points(judged.where(F.col("verdict") == "small"), members, metres))
+            links.append(
+                _compare_points(judged.where(F.col("verdict") == "small"), members, metres)
+            )
         if not found["crowded"]:
             return stack(links)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.planar import EDGE
-from blotter.operators.containment import RegionIndex
+from blotter.operators.containment import index_outlines
 from blotter.operators.edges import explode_edges, undirected
 from blotter.workspace import materialize
 
@@ -52,10 +52,9 @@ def simplify_outlines(outlines: DataFrame, key: str, tolerance: float) -> DataFr
     )
 
     shortcut = F.array(F.element_at("path", 1), F.element_at("path", -1))
-    chosen = stretches.join(_blocked_stretches(stretches, vertices), "stretch", "left").select(
-        F.inline("owners"), F.when(F.col("blocked"), F.col("path")).otherwise(shortcut).alias("ring")
-    )
-    return undirected(explode_edges(chosen, [key]))
+    kept = F.when(F.col("blocked"), F.col("path")).otherwise(shortcut)
+    checked = stretches.join(_blocked_stretches(stretches, vertices), "stretch", "left")
+    return undirected(explode_edges(checked.select(F.inline("owners"), kept.alias("ring")), [key]))
 
 
 def _blocked_stretches(stretches: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def _blocked_stretches(stretches: DataFrame, vertices: DataFrame) -> DataFrame:
         F.concat("path", F.slice("path", 1, 1)).alias("ring"),
     )
     keys = ["stretch", "n_own"]
-    index = RegionIndex(undirected(explode_edges(pockets, keys)), keys)
+    index = index_outlines(undirected(explode_edges(pockets, keys)), keys)
     held = index.join(vertices, include_boundary=True).groupBy("stretch")
     return held.agg((F.count("*") > F.max("n_own")).alias("blocked"))
 

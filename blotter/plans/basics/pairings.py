@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.records import division, is_closed, occurrence_year
-from blotter.operators.containment import RegionIndex
+from blotter.operators.containment import index_outlines
 from blotter.operators.edges import dissolve
 from blotter.operators.joins import join_with_strategy
 from blotter.operators.totals import count_by
@@ -47,7 +47,9 @@ def join_left_lookup(spark: SparkSession, source: Source) -> DataFrame:
 def join_left_computed_key(spark: SparkSession, source: Source) -> DataFrame:
     """Attach every station row whose division is the incident's upper-cased area name."""
     stations = load(spark, source, "police_stations")
-    pairs = load(spark, source, "incidents_a").join(stations, division() == stations.division, "left")
+    pairs = load(spark, source, "incidents_a").join(
+        stations, division() == stations.division, "left"
+    )
     return pairs.select("dr_no", "area_name", "division", "x", "y")
 
 
@@ -59,14 +61,14 @@ def join_point_in_region(spark: SparkSession, source: Source, *, city: str = CIT
 
 def join_point_in_mask(spark: SparkSession, source: Source, *, city: str = CITY) -> DataFrame:
     """Keep the incidents that lie inside the city, merged into one region."""
-    whole_city = RegionIndex(dissolve(city_shapes(load(spark, source, "census_blocks"), city)))
+    whole_city = index_outlines(dissolve(city_shapes(load(spark, source, "census_blocks"), city)))
     return whole_city.mask(point_rows(load(spark, source, "incidents_a"), "dr_no"))
 
 
 def join_strategy_hint(
     spark: SparkSession, source: Source, *, strategy: str = "shuffle_hash"
 ) -> DataFrame:
-    """Join each ZIP area's number of blocks to its incomes by a forced strategy, to compare plans."""
+    """Join each ZIP area's block count to its incomes by a forced strategy, to compare plans."""
     areas = count_by(load(spark, source, "census_blocks"), "zcta10", name="n_blocks")
     incomes = household_incomes(load(spark, source, "zip_income"))
     return join_with_strategy(areas, incomes, "zcta10", strategy)

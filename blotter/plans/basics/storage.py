@@ -40,14 +40,14 @@ def scan_parquet(spark: SparkSession, source: Source, *, table: str = "incidents
 def sink_parquet(
     spark: SparkSession, source: Source, *, table: str = "incidents_b", out: Location | None = None
 ) -> DataFrame:
-    """Convert one input table to Parquet, replacing `out`, and read it back."""
+    """Convert one input table to Parquet, replacing `out/TABLE`, and read it back."""
     return write_table(load(spark, source, table), output_folder(spark, out, table))
 
 
 def sink_single_file(
     spark: SparkSession, source: Source, *, out: Location | None = None
 ) -> DataFrame:
-    """Write the row counts by year and area as a single Parquet file, and read it back."""
+    """Write the row counts by year and area as one Parquet file in `out/yearly_counts`."""
     counts = count_by(load_incidents(spark, source), occurrence_year().alias("year"), "area_name")
     return write_table(counts, output_folder(spark, out, "yearly_counts"), n_files=1)
 

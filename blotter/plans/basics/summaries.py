@@ -45,7 +45,7 @@ def count_by_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sum_avg_by_key(spark: SparkSession, source: Source) -> DataFrame:
-    """Total each listed ZIP area's residents and housing units, and average its household income."""
+    """Total each listed ZIP area's residents and housing units, and average its income."""
     areas = block_income_join(spark, source).groupBy("zcta10")
     return areas.agg(
         F.sum("pop_2010").alias("population"),

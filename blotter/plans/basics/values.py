@@ -1,4 +1,4 @@
-"""Raw values beside what the column functions make of them. Incidents come from the older extract."""
+"""Raw values beside what the column functions make of them, for the older extract and blocks."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +39,9 @@ def bucket_age(spark: SparkSession, source: Source) -> DataFrame:
 
 def parse_timestamps(spark: SparkSession, source: Source) -> DataFrame:
     """Read the dates of report and occurrence as UTC instants."""
-    instants = {"reported_at": parse_timestamp("date_rptd"), "occurred_at": parse_timestamp("date_occ")}
+    instants = {
+        "reported_at": parse_timestamp("date_rptd"), "occurred_at": parse_timestamp("date_occ")
+    }
     return _beside(spark, source, "date_rptd", "date_occ", **instants)
 
 
@@ -86,7 +88,7 @@ def guarded_ratio(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def explode_array(spark: SparkSession, source: Source) -> DataFrame:
-    """List every ring of every block with its number of vertices; ring 0 is a polygon's outer one."""
+    """List every ring of every block with its number of vertices; ring 0 is an outer one."""
     rings = explode_rings(load(spark, source, "census_blocks"), ["block_id"], parse_shape("geom"))
     return rings.withColumn("n_vertices", F.size("ring")).drop("ring")
 

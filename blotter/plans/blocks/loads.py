@@ -72,7 +72,11 @@ def population_grid(
     """
     inhabited = load(spark, source, "census_blocks").where(F.col("pop_2010") > 0)
     shapes = inhabited.groupBy("geom").agg(F.sum("pop_2010").alias("amount"))
-    cells = apportion_to_grid(project(shapes, "amount", shape=parse_shape("geom")), cells_per_degree)
+    cells = apportion_to_grid(
+        project(shapes, "amount", shape=parse_shape("geom")), cells_per_degree
+    )
     return cells.where(F.col("amount") >= min_population).select(
-        F.col("cell_x").cast("int"), F.col("cell_y").cast("int"), F.col("amount").alias("population")
+        F.col("cell_x").cast("int"),
+        F.col("cell_y").cast("int"),
+        F.col("amount").alias("population"),
     )

@@ -49,7 +49,9 @@ def hot_block_rings(spark: SparkSession, source: Source, *, min_cases: int = 60)
     reached = spread(shapes.graph_nodes().join(hot, "node", "left"), shapes.neighbours(), "min")
     # Each copy of a hot shape is its own nearest hot block.
     nearest = F.when(F.col("hops") == 0, F.col("block_id")).otherwise(F.col("value"))
-    return shapes.hand_back(blocks, reached).select("block_id", "hops", nearest.alias("hot_block_id"))
+    return shapes.hand_back(blocks, reached).select(
+        "block_id", "hops", nearest.alias("hot_block_id")
+    )
 
 
 def block_income_fill(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.figures import report
 from blotter.functions.ratios import per_person
 from blotter.functions.records import area, coordinates, date_mentions, is_located, occurrence_year
-from blotter.operators.containment import RegionIndex
+from blotter.operators.containment import index_outlines
 from blotter.operators.edges import dissolve
 from blotter.operators.joins import join_null_safe, join_with_strategy
 from blotter.operators.ranking import top_per_group, with_standing
@@ -40,7 +40,7 @@ def community_case_counts(
     Blocks without a community name form one region, under a null name.
     """
     shapes = city_shapes(load(spark, source, "census_blocks"), city)
-    regions = RegionIndex(dissolve(shapes, ["comm"]), ["comm"])
+    regions = index_outlines(dissolve(shapes, ["comm"]), ["comm"])
     points = point_rows(load(spark, source, "incidents_a").where(date_mentions(year)))
     return add_up(regions.join(count_by(points, "lon", "lat")), "comm", name="n_cases")
 
@@ -82,7 +82,9 @@ def approx_community_case_counts(
     shuffled and tested then depends on the city's area, not on the number of incidents.
     """
     step = 0.99 * math.sqrt(2) * tolerance_deg
-    on_lattice = [((F.floor(F.col(axis) / step) + 0.5) * step).alias(axis) for axis in ("lon", "lat")]
+    on_lattice = [
+        ((F.floor(F.col(axis) / step) + 0.5) * step).alias(axis) for axis in ("lon", "lat")
+    ]
     lattice = count_by(point_rows(load_incidents(spark, source)), *on_lattice)
     blocks = load(spark, source, "census_blocks")
     placed = community_index(blocks, city).join(lattice).select("comm", "n")
@@ -94,7 +96,7 @@ def city_mask_coverage(spark: SparkSession, source: Source, *, city: str = CITY)
     """Show how many of each area's cases lie inside the merged city, outside it, or nowhere."""
     cases = project_distinct(load_incidents(spark, source), "area_name", **coordinates())
     spots = materialize(count_by(cases, "area_name", "lon", "lat"))
-    whole_city = RegionIndex(dissolve(city_shapes(load(spark, source, "census_blocks"), city)))
+    whole_city = index_outlines(dissolve(city_shapes(load(spark, source, "census_blocks"), city)))
     inside = add_up(whole_city.mask(spots.where(is_located())), "area_name", name="n_inside")
     totals = spots.groupBy("area_name").agg(
         F.sum("n").alias("n_all"),
@@ -193,7 +195,7 @@ def community_top_offences(
 
 
 def area_community_crosswalk(spark: SparkSession, source: Source, *, city: str = CITY) -> DataFrame:
-    """Relate police areas to communities through their cases, to restate figures between the two."""
+    """Relate police areas to communities through their cases, to restate figures between them."""
     cases = point_cases(load_incidents(spark, source), area=area()).dropna()
     placed = community_index(load(spark, source, "census_blocks"), city).join(cases)
     counts = materialize(count_by(placed, "area", "comm"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.records import date_mentions
-from blotter.operators.containment import RegionIndex
+from blotter.operators.containment import index_outlines
 from blotter.operators.edges import dissolve
 from blotter.operators.ordered import OrderedGroups
 from blotter.operators.totals import add_up, count_by
@@ -19,7 +19,7 @@ N_INCOME_BANDS = 5
 def descent_profile_top(
     spark: SparkSession, source: Source, *, year: int = 2015, k: int = 3, city: str = CITY
 ) -> DataFrame:
-    """Count one year's victims by descent in the `k` communities with the highest income per person.
+    """Count one year's victims by descent in the `k` richest communities, by income per person.
 
     The communities are merged first, so a point on a border between two of them counts. Every row
     of the first extract counts, once per lookup row of its code.
@@ -30,7 +30,7 @@ def descent_profile_top(
 def descent_profile_bottom(
     spark: SparkSession, source: Source, *, year: int = 2015, k: int = 3, city: str = CITY
 ) -> DataFrame:
-    """Count one year's victims by descent in the `k` communities with the lowest income per person.
+    """Count one year's victims by descent in the `k` poorest communities, by income per person.
 
     The counterpart of `descent_profile_top`, by the same rules.
     """
@@ -65,7 +65,7 @@ def _descent_profile(
     source = preload(spark, source, "census_blocks")
     chosen = rankable_communities(spark, source, city).orderBy(by_income, "comm").limit(k)
     shapes = community_shapes(load(spark, source, "census_blocks"), city)
-    merged = RegionIndex(dissolve(shapes.join(chosen, "comm", "left_semi")))
+    merged = index_outlines(dissolve(shapes.join(chosen, "comm", "left_semi")))
 
     wanted = date_mentions(year) & F.col("vict_descent").isNotNull()
     victims = point_rows(load(spark, source, "incidents_a").where(wanted), "vict_descent")

@@ -43,7 +43,7 @@ def community_income(
 
 
 def rankable_communities(spark: SparkSession, source: Source, city: str) -> DataFrame:
-    """`comm, population, income_per_capita` where there is such an income and a region in the city."""
+    """`comm, population, income_per_capita` of those with such an income and a city region."""
     incomes = community_income(spark, source).dropna(subset="income_per_capita")
     shapes = community_shapes(load(spark, source, "census_blocks"), city)
     in_city = incomes.join(shapes.select("comm").distinct(), "comm")

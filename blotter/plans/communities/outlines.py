@@ -18,9 +18,10 @@ from blotter.workspace import materialize, output_folder
 def community_outlines(
     spark: SparkSession, source: Source, *, out: Location | None = None, city: str = CITY
 ) -> DataFrame:
-    """Store the boundary edges of each community, rims of holes included, replacing `out`.
+    """Store the boundary edges of each community, rims of holes included.
 
-    The table is what `RegionIndex` takes, so later containment tests need not merge blocks again.
+    The table replaces `out/community_outlines`. It is what `index_outlines` takes, so later
+    containment tests need not merge blocks again.
     """
     outlines = dissolve(city_shapes(load(spark, source, "census_blocks"), city), ["comm"])
     return write_table(outlines, output_folder(spark, out, "community_outlines"))
@@ -37,7 +38,8 @@ def simplified_community_outlines(
     """Store `community_outlines` with fewer edges, for maps and cheaper containment tests.
 
     No dropped vertex is farther than `tolerance_deg` from the new outline. Neighbours keep exactly
-    the same edges along a common border, and outlines stay closed and never cross.
+    the same edges along a common border, and outlines stay closed and never cross. The table
+    replaces `out/simplified_outlines`.
     """
     outlines = dissolve(city_shapes(load(spark, source, "census_blocks"), city), ["comm"])
     thinned = simplify_outlines(outlines, "comm", tolerance_deg)
@@ -65,7 +67,8 @@ def community_polygon_export(
 ) -> DataFrame:
     """Publish each community's region as a valid GeoJSON MultiPolygon that mapping tools can open.
 
-    `out` is replaced by text files with one feature per line, each with a `COMM` property.
+    `out/communities.geojsonl` is replaced by files with one feature per line, each with a `COMM`
+    property.
     """
     merged = merge_polygons(community_shapes(load(spark, source, "census_blocks"), city), "comm")
     shape = F.col("shape")
@@ -79,7 +82,7 @@ def community_polygon_export(
         )
     )
     feature = feature_text(F.col("geojson"), {"COMM": F.col("comm")})
-    write_features(regions, feature, output_folder(spark, out, "community_polygons"))
+    write_features(regions, feature, output_folder(spark, out, "communities.geojsonl"))
     return regions
 
 

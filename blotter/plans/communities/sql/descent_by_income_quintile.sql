@@ -7,8 +7,8 @@ SELECT
 FROM (
     SELECT
         comm,
-        (5 * (row_number() OVER (ORDER BY income_per_capita, comm) - 1) // count(*) OVER () + 1)::INT
-            AS quintile
+        row_number() OVER (ORDER BY income_per_capita, comm) - 1 AS n_poorer,
+        (5 * n_poorer // (SELECT count(*) FROM rankable) + 1)::INT AS quintile
     FROM rankable
 )
 JOIN spot_communities USING (comm)

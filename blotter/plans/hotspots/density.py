@@ -46,13 +46,18 @@ def grid_hotspots(
 
     size, n_cells = F.col("size"), F.lit(overall["n_cells"])
     excess = F.col("local_n") - size * F.lit(overall["mean"])
-    spread = F.sqrt(F.try_divide(size * (n_cells - size), n_cells - 1)) * F.lit(overall["deviation"])
+    widening = F.sqrt(F.try_divide(size * (n_cells - size), n_cells - 1))
+    spread = widening * F.lit(overall["deviation"])
     scored = neighbourhoods.withColumn("z", F.try_divide(excess, spread))
     return scored.where(F.col("n").isNotNull()).drop("size")
 
 
 def assault_zone_union(
-    spark: SparkSession, source: Source, *, reach_deg: float = 0.001, phrase: str = AGGRAVATED_ASSAULT
+    spark: SparkSession,
+    source: Source,
+    *,
+    reach_deg: float = 0.001,
+    phrase: str = AGGRAVATED_ASSAULT,
 ) -> DataFrame:
     """Measure the ground that square zones around each year's aggravated assaults cover together.
 

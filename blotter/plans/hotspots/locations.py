@@ -20,8 +20,9 @@ def approx_distinct_locations(
 ) -> DataFrame:
     """Estimate how many different locations have incidents, by year, by area, by both and in all.
 
-    One sketch per year and area is stored at `out`, and every total is read from those alone. A
-    theta sketch keeps the smallest hashes, so row order and repeats do not change an estimate.
+    One sketch per year and area is stored in `out/location_sketches`, and every total is read from
+    those alone. A theta sketch keeps the smallest hashes, so row order and repeats do not change
+    an estimate.
     """
     rows = located_rows(load_incidents(spark, source), "area_name", year=occurrence_year()).dropna()
     summaries = rows.groupBy("year", "area_name").agg(

@@ -65,10 +65,9 @@ def near_repeat_chains(
     """
     events = _events(load_incidents(spark, source)).withColumnRenamed("dr_no", "node")
     chained = connected_components(spanning_links(events, metres, keys=_OFFENCE, days=days))
-    records = events.join(chained, "node").groupBy("node", "component")
-    records = materialize(records.agg(F.min("day").alias("first"), F.max("day").alias("last")))
+    records = events.groupBy("node").agg(F.min("day").alias("first"), F.max("day").alias("last"))
     chains = with_group_totals(
-        records,
+        materialize(records.join(chained, "node")),
         ["component"],
         chain_id=F.min("node"),
         chain_size=F.count("*"),

@@ -82,7 +82,7 @@ def top_closure_areas_parquet(
 ) -> DataFrame:
     """Store the distinct raw rows as Parquet, and answer `top_closure_areas` from that copy alone.
 
-    The copy replaces whatever is at `out`; `n_files=1` compacts it into a single file. Its row
+    The copy replaces `out/incident_copy`; `n_files=1` compacts it into a single file. Its row
     count is reported.
     """
     distinct = load_incidents(spark, source).distinct()

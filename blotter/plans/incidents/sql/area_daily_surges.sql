@@ -1,6 +1,7 @@
 -- uses: cases
 WITH counts AS (
-    SELECT area, day, count(*) AS n FROM cases WHERE area IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+    SELECT area, day, count(*) AS n
+    FROM cases WHERE area IS NOT NULL AND day IS NOT NULL GROUP BY ALL
 ),
 baselines AS (
     SELECT now.area, now.day, now.n, coalesce(past.n, 0) AS m

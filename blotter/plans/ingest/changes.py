@@ -39,8 +39,10 @@ class CurrentRecords:
         self._spark, self._start, self._changes = spark, f"{path}/start", f"{path}/changes"
 
     def start_from(self, incidents: DataFrame) -> None:
-        """Replace the starting rows. Of a record's rows, one from the later `source` is preferred,
-        then a closed one, then the greatest."""
+        """Replace the starting rows with one row per record.
+
+        A row from the later `source` is preferred, then a closed one, then the greatest.
+        """
         rows = incidents.select(*INCIDENT_COLUMNS, "source", is_closed().alias("closed"))
         chosen = greatest_per_key(rows, ["dr_no"], ["source", "closed"])
         write_table(chosen.drop("closed"), self._start)
@@ -62,7 +64,9 @@ class CurrentRecords:
         changes = self._stored_changes()
         untouched = read_table(self._spark, self._start, schema).join(changes, "dr_no", "left_anti")
         changed = newest_messages(changes).where(~is_delete())
-        return untouched.unionByName(changed.select(*INCIDENT_COLUMNS, F.lit("feed").alias("source")))
+        return untouched.unionByName(
+            changed.select(*INCIDENT_COLUMNS, F.lit("feed").alias("source"))
+        )
 
     def _stored_changes(self) -> DataFrame:
         return read_table(self._spark, self._changes, StructType.fromDDL(SCHEMAS["incident_feed"]))
@@ -71,10 +75,10 @@ class CurrentRecords:
 def incident_upsert(
     spark: SparkSession, source: Source, *, out: Location | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Keep the current row of every record at `out`, by merging the feed into the extracts.
+    """Keep a table with the current row of every record, by merging the feed into the extracts.
 
     The feed is merged in `n_batches` equal spans of arrival time; the result does not depend on
-    how many. Returns the table as read back.
+    how many. Returns the table, `out/current_records`, as read back.
     """
     table = CurrentRecords(spark, output_folder(spark, out, "current_records"))
     table.start_from(load_tagged_incidents(spark, source))
@@ -91,14 +95,14 @@ def incident_upsert(
 def case_status_history(
     spark: SparkSession, source: Source, *, out: Location | None = None
 ) -> DataFrame:
-    """Replace `out` with each record's statuses and the periods in which they held.
+    """Turn the feed into a history of each record's statuses, with the periods in which they held.
 
     A period ends when the status changes or the record is withdrawn; `valid_to` is null while it
-    lasts. Of messages with the same `changed_at`, only the last counts.
+    lasts. Of messages with the same `changed_at`, only the last counts. The table replaces
+    `out/status_history`.
     """
-    state = F.struct(
-        is_delete().alias("deleted"), F.when(~is_delete(), F.col("status_desc")).alias("status_desc")
-    )
+    status = F.when(~is_delete(), F.col("status_desc"))
+    state = F.struct(is_delete().alias("deleted"), status.alias("status_desc"))
     messages = load(spark, source, "incident_feed").select("dr_no", *VERSION, state.alias("state"))
     kept = greatest_per_key(messages, ["dr_no", "changed_at"], ["feed_id"])
 

@@ -32,17 +32,14 @@ def csv_extract_load(
 ) -> DataFrame:
     """Load raw CSV deliveries into the extract schema, setting bad lines aside.
 
-    Replaces `out/incidents` with the loaded records, and `out/quarantine` with the other lines and
-    their reasons. Returns every line that is not skipped, with its outcome and fields.
+    Replaces two tables in `out/csv_load`: `incidents` has the loaded records, and `quarantine` the
+    other lines with their reasons. Returns every line that is not skipped, with outcome and fields.
     """
     outcome, line = F.col("outcome"), F.col("line_text")
     lines = load(spark, source, "extract_lines")
     judged = project(lines, *lines.columns, outcome=line_outcome()).where(outcome != "skipped")
     fields = F.when(outcome != "malformed", csv_lines.split_fields(line))
-    values = [
-        csv_lines.field_value(F.get("fields", position)).alias(name)
-        for position, name in enumerate(INCIDENT_COLUMNS)
-    ]
+    values = [F.get("fields", at).alias(name) for at, name in enumerate(INCIDENT_COLUMNS)]
     parsed = materialize(
         project(judged, *judged.columns, fields=fields)
         .withColumn("line_text", F.when(outcome != "loaded", line))

@@ -39,9 +39,9 @@ def geojson_feature_load(
 ) -> DataFrame:
     """Flatten GeoJSON files into one row per feature, with properties as columns.
 
-    A value of the wrong type becomes null and the rest of the feature still loads. Replaces
-    `out/features`, which also has a column for every other property in the files, and
-    `out/quarantine`, which names the unusable files.
+    A value of the wrong type becomes null and the rest of the feature still loads. Replaces two
+    tables in `out/feature_load`: `features`, which also has a column for every other property in
+    the files, and `quarantine`, which names the unusable files.
     """
     folder = output_folder(spark, out, "feature_load")
     split = materialize(geojson.split_collections(load(spark, source, "block_files")))
@@ -64,10 +64,11 @@ def geojson_feature_load(
 def feature_geometry_check(
     spark: SparkSession, source: Source, *, out: Location | None = None
 ) -> DataFrame:
-    """Validate delivered shapes, and set bad ones aside in `out` before they reach a spatial job.
+    """Validate delivered shapes, and set bad ones aside before they reach a spatial job.
 
     The verdict is the first that applies of `missing`, `not_polygon`, `short_ring`, `open_ring`,
     `out_of_range` and `self_crossing`, or else `ok`. Doubled vertices and either winding are fine.
+    The bad features replace `out/feature_quarantine`.
     """
     split = geojson.split_collections(load(spark, source, "block_files")).where("usable")
     features = materialize(
@@ -95,8 +96,8 @@ def block_revision_merge(
     """Merge delivered recounts into the census blocks, each attribute taking its newest value.
 
     Recounts are ordered by delivery time, file id and position; one with an unknown id adds a
-    block. Replaces `out/blocks`, where census shapes are unchanged, and `out/quarantine`, which
-    holds unusable files and features without an id.
+    block. Replaces two tables in `out/block_merge`: `blocks`, where census shapes are unchanged,
+    and `quarantine`, which holds unusable files and features without an id.
     """
     split = geojson.split_collections(load(spark, source, "block_files"))
     has_id = F.col("id").isNotNull()
@@ -112,7 +113,9 @@ def block_revision_merge(
 
     attributes = [key.lower() for key in geojson.BLOCK_PROPERTIES]
     recency = F.struct("delivered_at", *_FEATURE_KEY)
-    newest = [F.max_by(a, F.when(F.col(a).isNotNull(), recency)).alias(f"new_{a}") for a in attributes]
+    newest = [
+        F.max_by(a, F.when(F.col(a).isNotNull(), recency)).alias(f"new_{a}") for a in attributes
+    ]
     revisions = features.where(has_id).groupBy(F.col("id").alias("block_id"))
     revised = revisions.agg(*newest, F.count("*").alias("n_revisions"))
     merged = load(spark, source, "census_blocks").join(revised, "block_id", "full")

@@ -44,8 +44,9 @@ def incident_quality_report(
 ) -> DataFrame:
     """Count the rows of each extract that break each rule, and separate them from the clean ones.
 
-    One pass replaces two tables: `out/quality=clean` and `out/quality=quarantine`. Rows keep their
-    raw columns and gain `source` and `broken_rules`. Repeated rows count each time.
+    One pass replaces two tables in `out/checked_incidents`: `quality=clean` and
+    `quality=quarantine`. Rows keep their raw columns and gain `source` and `broken_rules`. Repeated
+    rows count each time.
     """
     incidents, faults = load_tagged_incidents(spark, source), _faults()
     read = project(incidents, *incidents.columns, **_readings())

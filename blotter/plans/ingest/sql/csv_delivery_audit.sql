@@ -4,9 +4,10 @@ SELECT
     first(
         CASE WHEN outcome <> 'skipped' OR line_text = '' THEN 'missing'
              WHEN names = [
-                 'dr_no', 'date_rptd', 'date_occ', 'time_occ', 'area_cd', 'area_name', 'rpt_dist_no',
-                 'crm_class', 'crm_cd', 'crm_cd_desc', 'mocodes', 'vict_age', 'vict_sex',
-                 'vict_descent', 'premis_desc', 'weapon_desc', 'status_desc', 'address', 'lat', 'lon'
+                 'dr_no', 'date_rptd', 'date_occ', 'time_occ', 'area_cd', 'area_name',
+                 'rpt_dist_no', 'crm_class', 'crm_cd', 'crm_cd_desc', 'mocodes', 'vict_age',
+                 'vict_sex', 'vict_descent', 'premis_desc', 'weapon_desc', 'status_desc',
+                 'address', 'lat', 'lon'
              ] THEN 'ok'
              ELSE 'different' END
         ORDER BY line_no, line_id

@@ -7,5 +7,6 @@ SELECT
 FROM (
     SELECT *, json_extract(document, '$.features[*]') AS features
     FROM (SELECT *, TRY_CAST(body AS JSON) AS document FROM block_files)
-    WHERE (document ->> 'type') = 'FeatureCollection' AND json_type(document, '$.features') = 'ARRAY'
+    WHERE (document ->> 'type') = 'FeatureCollection'
+        AND json_type(document, '$.features') = 'ARRAY'
 )

@@ -6,7 +6,8 @@ repeated AS (SELECT * FROM tagged QUALIFY count(*) OVER (PARTITION BY dr_no) > 1
 differing AS (
     SELECT dr_no, name, place
     FROM (
-        SELECT *, unnest(json_keys(whole)) AS name, generate_subscripts(json_keys(whole), 1) AS place
+        SELECT
+            *, unnest(json_keys(whole)) AS name, generate_subscripts(json_keys(whole), 1) AS place
         FROM repeated
     )
     GROUP BY ALL

@@ -3,7 +3,8 @@ WITH rings AS (
     SELECT file_id, feature_no, unnest(flatten(polygons)) AS ring FROM geojson_feature_load
 ),
 edges AS (
-    SELECT *, ring[i] AS p, ring[i + 1] AS q FROM (SELECT *, unnest(range(1, len(ring))) AS i FROM rings)
+    SELECT *, ring[i] AS p, ring[i + 1] AS q
+    FROM (SELECT *, unnest(range(1, len(ring))) AS i FROM rings)
 ),
 crossed AS (
     SELECT DISTINCT file_id, feature_no, true AS crosses

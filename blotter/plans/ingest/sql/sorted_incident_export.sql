@@ -1,6 +1,7 @@
 -- uses: cases
 SELECT
-    row_number() OVER (ORDER BY occ_date DESC NULLS LAST, occ_time DESC NULLS LAST, dr_no) AS row_no,
+    row_number() OVER (ORDER BY occ_date DESC NULLS LAST, occ_time DESC NULLS LAST, dr_no)
+        AS row_no,
     *
 FROM (
     SELECT

@@ -31,10 +31,11 @@ MAX_EXPORT_FILES = 100_000
 def typed_incident_store(
     spark: SparkSession, source: Source, *, out: Location | None = None
 ) -> DataFrame:
-    """Replace `out` with a typed incident table, partitioned by year, for later analyses to read.
+    """Build a typed incident table, partitioned by year, for later analyses to read.
 
     Repeats are judged on the raw text. An unreadable value becomes null and never drops its row,
-    so undated rows have a partition of their own. Returns the main columns as read back.
+    so undated rows have a partition of their own. Replaces `out/typed_incidents`, and returns its
+    main columns as read back.
     """
     typed = (
         load_incidents(spark, source)
@@ -76,7 +77,7 @@ def append_extract(extract: DataFrame, store: Location) -> DataFrame:
 def incremental_extract_append(
     spark: SparkSession, source: Source, *, out: Location | None = None
 ) -> DataFrame:
-    """Load the two extracts into the store at `out` in turn, and show what the second one added.
+    """Load the two extracts into `out/incident_store` in turn, and show what the second added.
 
     No row is stored twice, years that gain nothing are not touched, and a load that stopped
     halfway can simply be run again.
@@ -101,10 +102,11 @@ def incremental_extract_append(
 def sorted_incident_export(
     spark: SparkSession, source: Source, *, out: Location | None = None, n_files: int | None = None
 ) -> DataFrame:
-    """Replace `out` with headed CSV files of all incidents, numbered in one order, newest first.
+    """Export all incidents as headed CSV files, numbered in one global order, newest first.
 
     The order is by day, then time, both with unreadable values last, then by record number. Read
-    in name order, the files give `row_no` from 1 without gaps. Returns the numbers and sort keys.
+    in name order, the files give `row_no` from 1 without gaps. Replaces `out/incident_export`, and
+    returns the numbers with their sort keys.
     """
     incidents = load_incidents(spark, source)
     keyed = incidents.distinct().withColumns(
@@ -118,17 +120,19 @@ def sorted_incident_export(
     order = [F.desc_nulls_last("occ_date"), F.desc_nulls_last("occ_time"), "dr_no", "tie_break"]
     n_files = min(n_files or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_EXPORT_FILES)
     numbered = number_rows(keyed, order, "row_no", n_files)
-    write_csv(numbered.select("row_no", *incidents.columns), output_folder(spark, out, "export"))
+    folder = output_folder(spark, out, "incident_export")
+    write_csv(numbered.select("row_no", *incidents.columns), folder)
     return numbered.select("row_no", "dr_no", "occ_date", "occ_time")
 
 
 def incident_enrichment(
     spark: SparkSession, source: Source, *, out: Location | None = None, city: str = CITY
 ) -> DataFrame:
-    """Replace `out` with the raw incidents tagged by age group, descent, community and distance.
+    """Tag every incident with its age group, descent, community and station distance.
 
     Lookups never drop or multiply a row: a tag that cannot be found is null. `station_km` is the
-    distance to the nearest station of the row's own division. Returns the tags as read back.
+    distance to the nearest station of the row's own division. Replaces `out/enriched` with the raw
+    columns and the tags, and returns the tags as read back.
     """
     incidents = load_incidents(spark, source)
     spots = located_rows(incidents).distinct()

@@ -30,19 +30,21 @@ def closure_prediction(
 ) -> DataFrame:
     """Learn from the cases up to `last_year` how likely one is to be closed, and score later ones.
 
-    A logistic regression is saved to `out/model` and scoring uses the reloaded copy. Reports its
-    log loss, and that of predicting each offence's past closure rate.
+    A logistic regression is saved to `out/closure_model`, and scoring uses the reloaded copy.
+    Reports its log loss, and that of predicting each offence's past closure rate.
     """
-    incidents, year = load_incidents(spark, source), F.col("year")
-    known = {"year": occurrence_year(), "closed": is_closed(), **case_features(last_year)}
-    training = project_distinct(incidents, **known).where(year <= last_year)
+    incidents, year = load_incidents(spark, source), occurrence_year()
+    known = {"closed": is_closed(), **case_features(last_year)}
+    training = project_distinct(incidents.where(year <= last_year), **known)
     patterns, size = materialize_measured(count_by(training, *FEATURES, "closed"), n=F.sum("n"))
-    model_path = f"{output_folder(spark, out, 'closure_model')}/model"
+    model_path = output_folder(spark, out, "closure_model")
     _train(patterns, size["n"] or 0).write().overwrite().save(model_path)
 
-    recent = project_distinct(incidents, "dr_no", **known).where(year > last_year)
+    recent = project_distinct(incidents.where(year > last_year), "dr_no", **known)
     n_closed = F.sum(F.col("n") * F.col("closed").cast("int"))
-    usual = patterns.groupBy("crm_cd_desc").agg(((n_closed + 1) / (F.sum("n") + 2)).alias("p_usual"))
+    usual = patterns.groupBy("crm_cd_desc").agg(
+        ((n_closed + 1) / (F.sum("n") + 2)).alias("p_usual")
+    )
     compared = join_null_safe(score_cases(recent, model_path), usual, ["crm_cd_desc"], "left")
     scored, losses = materialize_measured(
         compared.select("dr_no", "closed", "p_closed", "p_usual").fillna({"p_usual": 0.5}),
@@ -83,7 +85,9 @@ def _train(patterns: DataFrame, n_cases: int) -> PipelineModel:
     )
     examples = patterns.unionByName(prior, allowMissingColumns=True)
     stages = [
-        FeatureHasher(inputCols=list(FEATURES), outputCol="features", numFeatures=N_HASHED_FEATURES),
+        FeatureHasher(
+            inputCols=list(FEATURES), outputCol="features", numFeatures=N_HASHED_FEATURES
+        ),
         LogisticRegression(
             weightCol="n", regParam=4 / (n_cases + 2), standardization=False, maxIter=40, tol=1e-5
         ),

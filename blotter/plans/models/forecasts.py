@@ -4,7 +4,7 @@ Nothing after `last_year` influences a forecast. Each job reports its error and
 baseline. A repeated row counts once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.figures import report
@@ -13,15 +13,20 @@ from blotter.operators.totals import with_group_totals
 from blotter.plans.incidents.trends import fill_months, monthly_area_counts
 from blotter.plans.places import CELLS_PER_DEGREE, grid_cell, located_cases
 from blotter.sources.tables import Source, load_incidents
-from blotter.workspace import materialize_measured
+from blotter.workspace import materialize, materialize_measured
 
 # An area's trend is fitted on at most, and only with at least, this many months.
 TREND_MONTHS = 120
 MIN_TREND_MONTHS = 24
-# Months this many standard deviations off the first fit, such as outages, are left out of the second.
+# A month with more than this many times the area's median, plus a margin, is never learned from.
+SPIKE_FACTOR = 3
+SPIKE_MARGIN = 10
+# Months this many standard deviations off a first fit, such as outages, are left out of the next.
 OUTLIER_DEVIATIONS = 2.5
-# A season's factor is pulled towards 1 as if by this many more cases.
-SEASON_PRIOR_CASES = 100
+# The city's factor for a month is pulled towards 1, and an area's own towards the city's, as if by
+# this many more cases.
+CITY_SEASON_PRIOR = 100
+AREA_SEASON_PRIOR = 2500
 
 # In a cell's expected volume, each year counts this much less than the one after it.
 YEARLY_DECAY = 0.9
@@ -30,11 +35,13 @@ SHARE_PRIOR_CASES = 200
 BASELINE_YEARS = 3
 
 
-def area_monthly_forecast(spark: SparkSession, source: Source, *, last_year: int = 2022) -> DataFrame:
+def area_monthly_forecast(
+    spark: SparkSession, source: Source, *, last_year: int = 2022
+) -> DataFrame:
     """Forecast each area's monthly cases a year ahead, and test the forecast on that year.
 
     The model is the area's own outlier-resistant linear trend, times a factor for the month that
-    all areas share. The baseline repeats the same month of `last_year`.
+    small areas borrow from the city. The baseline repeats the same month of `last_year`.
     """
     year, month = F.year("month_start"), F.month("month_start")
     is_past = year <= last_year
@@ -47,36 +54,13 @@ def area_monthly_forecast(spark: SparkSession, source: Source, *, last_year: int
     months = fill_months(
         counts, counts.where(is_past), F.add_months(new_year, -n_months), F.add_months(new_year, 11)
     ).withColumns({"month": month, "t": year * 12 + month, "known": F.when(is_past, F.col("n"))})
-
-    one_area = Window.partitionBy("area")
-
-    def trend(value: Column) -> Column:
-        t = F.col("t")
-        slope = F.zeroifnull(F.regr_slope(value, t).over(one_area))
-        rise = slope * (t - F.regr_avgx(value, t).over(one_area))
-        return F.avg(value).over(one_area) + (rise if n_months >= MIN_TREND_MONTHS else 0)
-
-    months = months.withColumn("rough", F.when(is_past, F.greatest(trend(F.col("known")), F.lit(0))))
-    seen, expected = (F.zeroifnull(F.sum(name)) + SEASON_PRIOR_CASES for name in ("known", "rough"))
-    months = with_group_totals(months, ["month"], season=seen / expected)
-    adjusted = F.col("known") / F.col("season")
-    months = months.withColumn("miss", adjusted - trend(adjusted))
-    is_usual = F.abs("miss") <= OUTLIER_DEVIATIONS * F.sqrt(F.avg(F.pow("miss", 2)).over(one_area))
-    months = months.withColumn("usual", F.when(is_usual, adjusted)).withColumns(
-        {
-            "actual": F.col("n"),
-            "predicted": F.greatest(trend(F.col("usual")) * F.col("season"), F.lit(0.0)),
-            "baseline": F.lag("n", 12, 0).over(one_area.orderBy("t")),
-        }
-    )
-
-    def mean_absolute_error(guess: str) -> Column:
-        return F.avg(F.abs(F.col(guess) - F.col("actual")))
+    months = _with_seasonal_trend(months, sloped=n_months >= MIN_TREND_MONTHS)
+    months = months.withColumn("baseline", F.lag("n", 12, 0).over(_one_area().orderBy("t")))
 
     forecast, errors = materialize_measured(
-        months.where(~is_past),
-        forecast_mae=mean_absolute_error("predicted"),
-        baseline_mae=mean_absolute_error("baseline"),
+        months.where(~is_past).withColumnRenamed("n", "actual"),
+        forecast_mae=F.avg(F.abs(F.col("predicted") - F.col("actual"))),
+        baseline_mae=F.avg(F.abs(F.col("baseline") - F.col("actual"))),
     )
     report(**errors)
     return forecast.select("area", "month_start", "actual", "predicted")
@@ -120,7 +104,41 @@ def hotspot_forecast(
     share = (F.col("n_assaults") + prior_assaults) / (F.col("n_cases") + SHARE_PRIOR_CASES)
     forecast = cells.withColumn("predicted", expected_cases * share)
 
-    guesses = {"forecast_mse": F.col("predicted"), "baseline_mse": F.col("n_recent") / BASELINE_YEARS}
+    guesses = {
+        "forecast_mse": F.col("predicted"), "baseline_mse": F.col("n_recent") / BASELINE_YEARS
+    }
     errors = [F.avg(F.pow(guess - F.col("actual"), 2)).alias(n) for n, guess in guesses.items()]
     report(**forecast.agg(*errors).first().asDict())
     return forecast.select("cell_x", "cell_y", "actual", "predicted")
+
+
+def _one_area() -> WindowSpec:
+    return Window.partitionBy("area")
+
+
+def _with_seasonal_trend(months: DataFrame, sloped: bool) -> DataFrame:
+    """Add `predicted` to every month `t` of an area, from those that have a `known` count."""
+    t, known, season = F.col("t"), F.col("known"), F.col("season")
+
+    def trend(value: Column) -> Column:
+        level = F.avg(value).over(_one_area())
+        if sloped:
+            slope = F.zeroifnull(F.regr_slope(value, t).over(_one_area()))
+            level += slope * (t - F.regr_avgx(value, t).over(_one_area()))
+        return F.greatest(level, F.lit(0.0))
+
+    def factor(seen: str, prior: int) -> Column:
+        expected = F.sum(F.when(F.col(seen).isNotNull(), F.col("fitted")))
+        return (F.zeroifnull(F.sum(seen)) + prior) / (F.zeroifnull(expected) + prior)
+
+    ceiling = SPIKE_FACTOR * F.median(known).over(_one_area()) + SPIKE_MARGIN
+    months = months.withColumn("known", F.when(known <= ceiling, known))
+    months = materialize(months.withColumn("fitted", trend(known)))
+    months = with_group_totals(months, ["month"], season=factor("known", CITY_SEASON_PRIOR))
+
+    months = months.withColumn("miss", known / season - trend(known / season))
+    allowed_miss = OUTLIER_DEVIATIONS * F.sqrt(F.avg(F.pow("miss", 2)).over(_one_area()))
+    months = months.withColumn("usual", F.when(F.abs("miss") <= allowed_miss, known / season))
+    months = months.withColumn("fitted", trend(F.col("usual")))
+    months = with_group_totals(months, ["area", "month"], own=factor("usual", AREA_SEASON_PRIOR))
+    return months.withColumn("predicted", F.col("fitted") * season * F.col("own"))

@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.literals import array_literal
 from blotter.operators.ranking import top
 from blotter.operators.totals import count_by, with_group_totals
 from blotter.plans.places import CITY, community_index, point_cases
@@ -30,11 +31,11 @@ def community_offence_clusters(
     min_cases: int = 30,
     city: str = CITY,
 ) -> DataFrame:
-    """Group the communities with at least `min_cases` cases into `k` types by their mix of offences.
+    """Group communities with at least `min_cases` cases into `k` types by their mix of offences.
 
     A community's profile is each offence's share of its cases. K-means runs until nothing moves, so
     every profile is nearest to its own type's centre. Types are numbered by their first community,
-    and their centres replace the table at `out`.
+    and their centres replace the table `out/offence_mix_centres`.
     """
     cases = point_cases(load_incidents(spark, source), "crm_cd_desc").dropna()
     placed = community_index(load(spark, source, "census_blocks"), city).join(cases)
@@ -42,15 +43,19 @@ def community_offence_clusters(
     listed = counts.select("crm_cd_desc").distinct().take(MAX_OFFENCES + 1)
     if len(listed) > MAX_OFFENCES:
         raise ValueError(f"Profiles can hold at most {MAX_OFFENCES} different offences.")
-    offences = F.lit(sorted(row[0] for row in listed)).cast("array<string>")
+    offences = array_literal(sorted(row[0] for row in listed), "string")
 
     mixes = counts.groupBy("comm").agg(
         F.sum("n").alias("n_cases"),
         F.map_from_entries(F.collect_list(F.struct("crm_cd_desc", "n"))).alias("mix"),
     )
-    profile = F.transform(offences, lambda name: F.zeroifnull(F.col("mix")[name]) / F.col("n_cases"))
+    profile = F.transform(
+        offences, lambda name: F.zeroifnull(F.col("mix")[name]) / F.col("n_cases")
+    )
     communities = mixes.where(F.col("n_cases") >= min_cases)
-    members = materialize(_cluster(communities.select("comm", "n_cases", profile.alias("profile")), k))
+    members = materialize(
+        _cluster(communities.select("comm", "n_cases", profile.alias("profile")), k)
+    )
 
     firsts = members.groupBy("cluster").agg(F.min("comm").alias("first_comm"))
     numbered = members.join(top(firsts, ["first_comm"], k, "cluster_no"), "cluster")
@@ -71,7 +76,7 @@ def community_offence_clusters(
 
 
 def _cluster(communities: DataFrame, k: int) -> DataFrame:
-    """Add a `cluster` to each `profile`: `k` non-empty ones, or one per profile if they are fewer."""
+    """Add a `cluster` to each `profile`: `k` non-empty ones, or one per profile if fewer."""
     distinct, n_profiles = materialize_counted(count_by(communities, "profile"))
     if min(k, n_profiles) <= 1:
         return communities.withColumn("cluster", F.lit(0))

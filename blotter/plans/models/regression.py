@@ -29,7 +29,9 @@ def block_case_regression(spark: SparkSession, source: Source) -> DataFrame:
     """
     incomes = income_by_zip(load(spark, source, "zip_income"))
     blocks = load(spark, source, "census_blocks").join(incomes, "zcta10")
-    blocks = blocks.where(F.col("geom").isNotNull() & (F.col("pop_2010") > 0) & (F.col("income") > 0))
+    blocks = blocks.where(
+        F.col("geom").isNotNull() & (F.col("pop_2010") > 0) & (F.col("income") > 0)
+    )
     shapes = BlockShapes(blocks)
     counts = add_up(shapes.index().join(location_counts(load_incidents(spark, source))), "node")
 
@@ -50,7 +52,7 @@ def block_case_regression(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fit_poisson(observations: DataFrame) -> list[float] | None:
-    """Intercept and slopes of `label` on `u` and `v` with `weight`, if a unique finite fit exists."""
+    """Intercept and slopes of `label` on `u` and `v` with `weight`, if unique and finite."""
     if not _has_finite_fit(observations):
         return None
     regression = GeneralizedLinearRegression(
@@ -80,7 +82,9 @@ def _has_finite_fit(observations: DataFrame) -> bool:
     # A single point has cases, so the others must surround it.
     bearing = F.atan2(dv, du)
     quadrants = observations.where((du != 0) | (dv != 0)).groupBy(F.floor(bearing / (math.pi / 2)))
-    bearings = sorted(b for row in quadrants.agg(F.min(bearing), F.max(bearing)).collect() for b in row[1:])
+    bearings = sorted(
+        b for row in quadrants.agg(F.min(bearing), F.max(bearing)).collect() for b in row[1:]
+    )
     if not bearings:
         return False
     gaps = (b - a for a, b in pairwise([*bearings, bearings[0] + 2 * math.pi]))

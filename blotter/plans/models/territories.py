@@ -21,7 +21,7 @@ _SPOT = ["lon", "lat"]
 
 
 def area_from_location(spark: SparkSession, source: Source) -> DataFrame:
-    """Predict the area of each location in the newer extract, to fill missing names and spot wrong ones.
+    """Predict the area at each location of the newer extract, to fill in and check its names.
 
     Only the older extract is learned from. Reports the accuracy on the newer rows that have a name.
     Repeated rows count.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.planar import centroid, parse_shape
 from blotter.functions.records import coordinates, has_point, is_located
-from blotter.operators.containment import RegionIndex
+from blotter.operators.containment import RegionIndex, index_outlines
 from blotter.operators.edges import dissolve
 from blotter.operators.rows import project, project_distinct
 from blotter.operators.totals import count_by
@@ -68,4 +68,4 @@ def community_shapes(blocks: DataFrame, city: str = CITY) -> DataFrame:
 
 def community_index(blocks: DataFrame, city: str = CITY) -> RegionIndex:
     """The region of each named community within the city, keyed by `comm`."""
-    return RegionIndex(dissolve(community_shapes(blocks, city), ["comm"]), ["comm"])
+    return index_outlines(dissolve(community_shapes(blocks, city), ["comm"]), ["comm"])

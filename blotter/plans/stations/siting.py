@@ -1,12 +1,13 @@
 """Where stations would best stand."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.ratios import weighted_mean
 from blotter.functions.records import area
 from blotter.operators.medians import geometric_medians
 from blotter.operators.nearest import Sites
+from blotter.operators.ordered import number_rows
 from blotter.operators.totals import count_by
 from blotter.plans.lookups import station_buildings
 from blotter.plans.places import located_cases, location_counts
@@ -23,8 +24,8 @@ def station_relocation(
     Cases over `max_km` from every building have wrong coordinates and would drag a site away, so
     they take no part.
     """
-    buildings = station_buildings(load(spark, source, "police_stations")).select("x", "y").distinct()
-    sites = Sites(buildings.withColumn("site", F.row_number().over(Window.orderBy("x", "y"))))
+    buildings = station_buildings(load(spark, source, "police_stations"))
+    sites = Sites(number_rows(buildings.select("x", "y").distinct(), ["x", "y"], "site"))
     spots = sites.assign(location_counts(load_incidents(spark, source)))
     spots = materialize(spots.where(F.col("site_km") <= max_km).select("lon", "lat", "n"))
 

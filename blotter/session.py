@@ -18,6 +18,13 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has column statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Streams remember every key they have seen, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterations and stream batches repeat more stages than the default code cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

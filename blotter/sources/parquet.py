@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.operators.ranking import top_per_group
 from blotter.sources import files
 
 
@@ -28,20 +29,24 @@ def write_table(
 
 
 def append_missing(
-    rows: DataFrame, path: files.Location, keys: Sequence[str], period: str
+    rows: DataFrame, path: files.Location, keys: Sequence[str], period: str, *, gather: bool = False
 ) -> DataFrame:
     """Add one row for each key that the table lacks, and return the whole table.
 
     The table is partitioned by `period`, a year or day that is the same for all rows of a key. Only
     the keys of the offered periods are read, and only periods that gain rows get new files. The
     table itself is the record of what has been loaded, so a load can be repeated at any point.
+
+    `gather` spends a shuffle to write few files per period, for small loads that touch many.
     """
     spark = rows.sparkSession
     label = F.coalesce(F.col(period).cast("string"), F.lit("none"))
     offered = [row[0] for row in rows.select(label).distinct().collect()]
     known = read_table(spark, path, rows.schema).where(label.isin(offered))
-    missing = rows.dropDuplicates(list(keys)).join(known, list(keys), "left_anti")
-    missing.select(*rows.columns).write.partitionBy(period).parquet(str(path), mode="append")
+    one_per_key = top_per_group(rows, keys, keys, 1, "copy_no")
+    missing = one_per_key.join(known, list(keys), "left_anti").select(*rows.columns)
+    arranged = missing.hint("rebalance", period) if gather else missing
+    arranged.write.partitionBy(period).parquet(str(path), mode="append")
     return read_table(spark, path, rows.schema)
 
 

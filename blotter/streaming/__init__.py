@@ -1,7 +1,7 @@
 """Streaming jobs.
 
 Each takes `(spark, source)` like a batch job, works through whatever has arrived, and returns its
-current result. Its progress and tables live under `out`: run it again with the same folder and it
-resumes where it stopped, losing and repeating nothing. No row is ever too late, so there are no
-watermarks, and no result depends on arrival order or batch sizes.
+current result. Its progress and tables live in a folder of its own under `out`: run it again with
+the same `out` and it resumes where it stopped, losing and repeating nothing. No row is ever too
+late, so there are no watermarks, and no result depends on arrival order or batch sizes.
 """

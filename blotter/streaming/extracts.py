@@ -31,10 +31,10 @@ def stream_age_group_counts(
     n_batches: int = 3,
     phrase: str = AGGRAVATED_ASSAULT,
 ) -> DataFrame:
-    """Keep `age_group_counts` current while overlapping files arrive, publishing to `out/counts`.
+    """Keep `age_group_counts` current while overlapping extract files keep arriving.
 
     A repeated row counts once however much later it comes. The state is one 16-byte key for each
-    distinct assault.
+    distinct assault. Each batch publishes to `out/age_groups/counts`.
     """
     folder = output_folder(spark, out, "age_groups")
     older, newer = (open_stream(spark, source, name, folder, n_batches) for name in EXTRACTS)
@@ -53,10 +53,10 @@ def stream_community_monthly_counts(
     n_batches: int = 3,
     city: str = CITY,
 ) -> DataFrame:
-    """Place the newer extract's rows in communities, and keep monthly counts in `out/counts`.
+    """Place the newer extract's rows in communities as they arrive, and keep monthly counts.
 
     Every row counts, and one that is years late still raises its own month. The regions are
-    indexed once per run, not once per batch.
+    indexed once per run, not once per batch. Each batch updates `out/community_months/counts`.
     """
     folder = output_folder(spark, out, "community_months")
     regions = community_index(load(spark, source, "census_blocks"), city)
@@ -84,8 +84,8 @@ def stream_location_episodes(
     """Detect runs of incidents at one location in the newer extract, however late reports arrive.
 
     An episode goes on while each day is at most `max_gap_days` after the one before. Each batch
-    publishes all episodes of the locations it touches to `out/episodes`, replacing their earlier
-    ones, so a late row can extend an episode or join two.
+    publishes all episodes of the locations it touches to `out/location_episodes/episodes`,
+    superseding their earlier ones, so a late row can extend an episode or join two.
     """
     folder = output_folder(spark, out, "location_episodes")
     seen = BatchTable(spark, f"{folder}/reports", "lon double, lat double, day date, dr_no string")

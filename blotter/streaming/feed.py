@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import SECONDS_PER_DAY, seconds_between, utc_day, utc_midnight
 from blotter.functions.ratios import percent
 from blotter.functions.records import division, is_closed, is_delete, occurrence_year
+from blotter.operators.joins import join_null_safe
 from blotter.operators.rows import project, stack
 from blotter.operators.totals import with_group_totals
 from blotter.plans.incidents.closures import best_areas
@@ -31,10 +32,10 @@ def is_overdue(hours: float = OVERDUE_HOURS) -> Column:
 def stream_feed_archive(
     spark: SparkSession, source: Source, *, out: Location | None = None, n_batches: int = 3
 ) -> DataFrame:
-    """Land every message exactly once in `out/archive`, by UTC day of arrival, and sum up each day.
+    """Archive every message exactly once, by UTC day of arrival, and sum up each day.
 
     A repeat carries its first arrival time, so a batch is checked only against the days it touches.
-    The archive is its own memory, and no state grows with the feed.
+    The archive, `out/feed_archive/archive`, is its own memory, and no state grows with the feed.
     """
     folder = output_folder(spark, out, "feed_archive")
     archive = f"{folder}/archive"
@@ -42,7 +43,7 @@ def stream_feed_archive(
     dated = feed.withColumn("received_date", utc_day("received_at"))
 
     def land(messages: DataFrame, _: int) -> None:
-        append_missing(messages, archive, ["feed_id"], "received_date")
+        append_missing(messages, archive, ["feed_id"], "received_date", gather=True)
 
     run_batches(dated, folder, land)
     days = read_table(spark, archive, dated.schema).groupBy("received_date")
@@ -62,10 +63,11 @@ def stream_top_closure_areas(
     n_batches: int = 3,
     n: int = 3,
 ) -> DataFrame:
-    """Keep each year's top `n` areas by closure rate current, publishing them to `out/ranking`.
+    """Keep each year's top `n` areas by closure rate current as the feed changes cases.
 
     Only a record's newest message counts. When a case closes, reopens, moves or is withdrawn, its
-    old row is taken back from the totals and its new one added, so nothing is ever recounted.
+    old row is taken back from the totals and its new one added, so nothing is ever recounted. Each
+    batch publishes to `out/closure_ranking/ranking`.
     """
     folder = output_folder(spark, out, "closure_ranking")
     group = ["year", "area_name"]
@@ -117,7 +119,7 @@ def stream_station_distance_windows(
     """Watch each division's message load and mean station distance over sliding weeks.
 
     A window starts at every UTC midnight. Each message counts once; overdue ones go to
-    `out/overdue` instead. Only daily totals are kept, and windows are added up from those.
+    `out/distance_windows/overdue` instead. Windows are added up from stored daily totals.
     """
     folder = output_folder(spark, out, "distance_windows")
     stations = load(spark, source, "police_stations")
@@ -151,8 +153,8 @@ def stream_time_to_closure(
 ) -> DataFrame:
     """Pair each case's first open message with its first closing message after that.
 
-    Each batch publishes the records it touches to `out/cases`, so a message that arrives late
-    corrects an earlier row. Deletes and messages without a status are ignored.
+    Each batch publishes the records it touches to `out/time_to_closure/cases`, so a message that
+    arrives late corrects an earlier row. Deletes and messages without a status are ignored.
     """
     folder = output_folder(spark, out, "time_to_closure")
     seen = BatchTable(
@@ -169,7 +171,8 @@ def stream_time_to_closure(
 
     def update(messages: DataFrame, batch_id: int) -> None:
         touched = seen.write(messages, batch_id).select("dr_no").distinct()
-        cases.write(_closure_times(seen.log(batch_id).join(touched, "dr_no", "left_semi")), batch_id)
+        history = join_null_safe(seen.log(batch_id), touched, ["dr_no"], "left_semi")
+        cases.write(_closure_times(history), batch_id)
 
     feed = open_stream(spark, source, "incident_feed", folder, n_batches)
     relevant = feed.where(~is_delete() & F.col("status_desc").isNotNull())

@@ -19,7 +19,7 @@ def watch_folder(
     file_format: str = "parquet",
     files_per_batch: int = 1000,
 ) -> DataFrame:
-    """The Parquet or headed CSV files that arrive in a folder, as a stream with a table's schema."""
+    """The Parquet or headed CSV files arriving in a folder, as a stream with a table's schema."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
     return reader.load(str(folder), file_format, **(csv.DIALECT if file_format == "csv" else {}))
 

@@ -6,7 +6,8 @@ SELECT
     n_cases,
     closed_pct
 FROM (
-    SELECT year, area_name, count(*) AS n_cases, count(*) FILTER (closed) / n_cases * 100 AS closed_pct
+    SELECT
+        year, area_name, count(*) AS n_cases, count(*) FILTER (closed) / n_cases * 100 AS closed_pct
     FROM (
         SELECT * FROM messages
         QUALIFY row_number() OVER (PARTITION BY dr_no ORDER BY changed_at DESC, feed_id DESC) = 1

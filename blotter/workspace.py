@@ -35,9 +35,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def output_folder(spark: SparkSession, out: files.Location | None, label: str) -> str:
-    """Where a job writes: the caller's folder, or else a new one in the shared folder."""
-    return new_folder(spark, label) if out is None else str(out).rstrip("/")
+def output_folder(spark: SparkSession, out: files.Location | None, name: str) -> str:
+    """Where a job writes: `out/name`, or without `out` a new place in the shared folder.
+
+    A job never writes over `out` itself, so many jobs can share it and other files in it are safe.
+    """
+    return new_folder(spark, name) if out is None else f"{str(out).rstrip('/')}/{name}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def signed_area(ring: list) -> float:
 
 def clipped_area(ring: list, west: float, south: float, size: float) -> float:
     """The area of a ring within a square, by clipping it against the four sides in turn."""
-    for axis, limit, keep in ((0, west, 1), (0, west + size, -1), (1, south, 1), (1, south + size, -1)):
+    for axis, limit, keep in (
+        (0, west, 1), (0, west + size, -1), (1, south, 1), (1, south + size, -1)
+    ):
         clipped = []
         for a, b in pairwise(ring):
             a_in, b_in = (keep * (vertex[axis] - limit) >= 0 for vertex in (a, b))
@@ -87,7 +89,9 @@ def square_union_area(centres: list[tuple], reach: float) -> float:
     xs, ys = (np.unique([c[axis] + d for c in centres for d in (-reach, reach)]) for axis in (0, 1))
     covered = np.zeros((len(xs) - 1, len(ys) - 1), bool)
     for x, y in centres:
-        across, up = xs.searchsorted([x - reach, x + reach]), ys.searchsorted([y - reach, y + reach])
+        across, up = xs.searchsorted([x - reach, x + reach]), ys.searchsorted(
+            [y - reach, y + reach]
+        )
         covered[slice(*across), slice(*up)] = True
     return float(np.diff(xs) @ covered @ np.diff(ys))
 
@@ -115,7 +119,7 @@ def mean_km(candidates, spots) -> np.ndarray:
 
 
 def least_mean_km(spots) -> float:
-    """The least `mean_km` of any point: the best spot or grid point, refined on ever finer grids."""
+    """The least `mean_km` of any point: the best spot or grid point, refined on finer grids."""
     globe = [(lon, lat) for lon in range(-180, 180, 6) for lat in range(-87, 90, 6)]
     candidates = np.array([*(spot[:2] for spot in spots), *globe], float)
     around = np.array([(east, north) for east in range(-3, 4) for north in range(-3, 4)])

@@ -17,7 +17,9 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(map(_plain, row)) for row in result.collect()]
 
 
-def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple], tolerance=1e-9) -> None:
+def assert_same_rows(
+    actual: DataFrame | list[tuple], expected: list[tuple], tolerance=1e-9
+) -> None:
     """Fail unless both have the same rows in any order, floats within a relative tolerance."""
     actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):

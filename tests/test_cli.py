@@ -20,8 +20,9 @@ def test_a_job_is_described_with_its_options(capsys):
 
 def test_a_job_runs_with_options_and_saves_its_result(spark, tiny, tmp_path):
     options = ["--set", "n=1", "--set", 'open_statuses=["Adult Arrest"]']
-    main(["run", "top_closure_areas", "--data", str(tiny), "--save", str(tmp_path), *options])
-    assert_same_rows(spark.read.parquet(str(tmp_path)), [(2010, "East", 100, 1), (2015, "South", 50, 1)])
+    saved = str(tmp_path / "ranking")
+    main(["run", "top_closure_areas", "--data", str(tiny), "--save", saved, *options])
+    assert_same_rows(spark.read.parquet(saved), [(2010, "East", 100, 1), (2015, "South", 50, 1)])
 
 
 def test_sql_sees_a_folder_with_one_table_swapped(spark, tiny, tmp_path, capsys):

@@ -25,11 +25,13 @@ def test_distinct_locations_from_stored_sketches(spark, tables, tmp_path):
     exact = select(
         tables,
         "SELECT year, area_name, count(*), count(DISTINCT (x, y)) FROM {delivered} "
-        "WHERE located AND year IS NOT NULL AND area_name IS NOT NULL GROUP BY CUBE (year, area_name)",
+        "WHERE located AND year IS NOT NULL AND area_name IS NOT NULL "
+        "GROUP BY CUBE (year, area_name)",
     )
     # A sketch is exact until it is full, which it is not on tables this small.
     assert_same_rows(approx_distinct_locations(spark, tables, out=tmp_path), exact)
-    assert_same_rows(roll_up_sketches(spark.read.parquet(str(tmp_path))), exact)
+    stored = spark.read.parquet(str(tmp_path / "location_sketches"))
+    assert_same_rows(roll_up_sketches(stored), exact)
 
 
 def test_full_sketches_are_close_and_ignore_repeats_and_order(spark):
@@ -66,7 +68,9 @@ def test_distance_quantiles_are_within_their_rank_error(spark, tables):
 def test_frequent_locations_are_all_found(spark, tables):
     exact = Counter(select(tables, "SELECT x, y FROM {delivered} WHERE located"))
     total = exact.total()
-    found = {(lon, lat): rest for lon, lat, *rest in rows_of(approx_frequent_locations(spark, tables))}
+    found = {
+        (lon, lat): rest for lon, lat, *rest in rows_of(approx_frequent_locations(spark, tables))
+    }
     assert found.keys() >= {spot for spot, n in exact.items() if n >= 0.001 * total}
     for spot, (estimate, n_total) in found.items():
         assert n_total == total
@@ -74,15 +78,20 @@ def test_frequent_locations_are_all_found(spark, tables):
 
 
 def test_quick_community_counts_err_only_near_borders(spark, tables):
-    spots = select(tables, "SELECT x, y, count(*) FROM {delivered} WHERE x + y IS NOT NULL GROUP BY ALL")
+    spots = select(
+        tables, "SELECT x, y, count(*) FROM {delivered} WHERE x + y IS NOT NULL GROUP BY ALL"
+    )
     points, weights = [spot[:2] for spot in spots], np.array([spot[2] for spot in spots])
     held = set(stated_rows(tables, "spot_communities"))
-    outlines = brute_force.grouped((comm, edge) for comm, *edge in stated_rows(tables, "community_outlines"))
+    outlines = brute_force.grouped(
+        (comm, edge) for comm, *edge in stated_rows(tables, "community_outlines")
+    )
     estimates = dict(rows_of(approx_community_case_counts(spark, tables)))
     assert estimates.keys() == outlines.keys() - {None}
     for comm, estimate in estimates.items():
         near_border = brute_force.distance_to_edges(points, outlines[comm]) <= 0.0002
-        certain = weights[np.array([(*point, comm) in held for point in points]) & ~near_border].sum()
+        inside = np.array([(*point, comm) in held for point in points])
+        certain = weights[inside & ~near_border].sum()
         assert certain <= estimate <= certain + weights[near_border].sum()
 
 
@@ -93,7 +102,9 @@ def test_the_sample_is_stratified_weighted_and_unbiased(spark, tables):
         "WHERE year IS NOT NULL AND area_name IS NOT NULL ORDER BY dr_no",
     )
     strata = brute_force.grouped((row[:2], row[2]) for row in members)
-    drawn = brute_force.grouped((row[:2], row[2:]) for row in rows_of(stratified_case_sample(spark, tables)))
+    drawn = brute_force.grouped(
+        (row[:2], row[2:]) for row in rows_of(stratified_case_sample(spark, tables))
+    )
     assert drawn.keys() == strata.keys()
     places = []
     for stratum, records in strata.items():

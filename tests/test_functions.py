@@ -60,7 +60,9 @@ def test_text_is_read_strictly_in_any_session(spark, read, ansi):
 
 
 def test_age_groups_change_at_their_bounds(spark):
-    ages = {"-1": 0, "0": 0, "17": 0, "18": 1, "24": 1, "25": 2, "64": 2, "65": 3, "17.5": 4, None: 4}
+    ages = {
+        "-1": 0, "0": 0, "17": 0, "18": 1, "24": 1, "25": 2, "64": 2, "65": 3, "17.5": 4, None: 4
+    }
     rows = frame(spark, "vict_age string", [(age,) for age in ages])
     expected = {age: records.AGE_GROUPS[group] for age, group in ages.items()}
     assert dict(rows_of(rows.select("vict_age", records.age_group()))) == expected
@@ -88,14 +90,20 @@ def test_distance_to_the_antipode_and_to_nowhere(spark):
 
 
 @settings(max_examples=6, deadline=None, derandomize=True)
-@given(start=st.integers(0, 3), outer_step=st.sampled_from([1, -1]), hole_step=st.sampled_from([1, -1]))
+@given(
+    start=st.integers(0, 3), outer_step=st.sampled_from([1, -1]), hole_step=st.sampled_from([1, -1])
+)
 def test_shape_functions_ignore_winding_and_starting_vertex(spark, start, outer_step, hole_step):
     outer = box(0, 0, 4, 4)
     outer = (outer[start:-1] + outer[: start + 1])[::outer_step]
     text = multipolygon([outer, box(1, 1, 2, 2)[::hole_step]], [[[6, 0], [8, 0], [6, 3], [6, 0]]])
     inside = dict.fromkeys([(3, 3), (0.5, 1), (0.5, 2), (6.5, 1)], True)
-    inside |= dict.fromkeys([(1.5, 1.5), (1, 1.5), (0, 2), (4, 4), (2, 0), (7, 1.5), (-1, 4)], False)
-    rows = frame(spark, "x double, y double", inside).withColumn("shape", planar.parse_shape(F.lit(text)))
+    inside |= dict.fromkeys(
+        [(1.5, 1.5), (1, 1.5), (0, 2), (4, 4), (2, 0), (7, 1.5), (-1, 4)], False
+    )
+    rows = frame(spark, "x double, y double", inside).withColumn(
+        "shape", planar.parse_shape(F.lit(text))
+    )
     shape = F.col("shape")
     found = rows.select("x", "y", planar.within(F.col("x"), F.col("y"), shape))
     assert {(x, y): within for x, y, within in rows_of(found)} == inside

@@ -44,7 +44,9 @@ def test_density_clusters_equal_those_from_all_pairs(spark, tables):
     near = brute_force.metres(points, points) <= 100
     is_core = near @ np.array([n for _, _, n in locations]) >= 30
     clusters = brute_force.components(np.argwhere(near & is_core & is_core[:, None]).tolist())
-    names = {core: min(points[member] for member in cluster) for cluster in clusters for core in cluster}
+    names = {
+        core: min(points[member] for member in cluster) for cluster in clusters for core in cluster
+    }
 
     expected = []
     for index, location in enumerate(locations):
@@ -58,7 +60,9 @@ def test_density_clusters_equal_those_from_all_pairs(spark, tables):
 def test_chains_equal_those_from_all_pairs(spark, tables):
     days = brute_force.grouped(select(tables, "SELECT dr_no, day FROM {offence_events}"))
     expected = []
-    for chain in brute_force.components(select(tables, "SELECT dr_no, other_dr_no FROM {near_events}")):
+    for chain in brute_force.components(
+        select(tables, "SELECT dr_no, other_dr_no FROM {near_events}")
+    ):
         span = [day for record in chain for day in days[record]]
         expected += [(record, min(chain), len(chain), min(span), max(span)) for record in chain]
     assert_same_rows(near_repeat_chains(spark, tables), expected)

@@ -27,13 +27,13 @@ def test_a_csv_load_replaces_its_table_and_quarantine(spark, awkward, sample, tm
     deliveries.csv_extract_load(spark, sample, out=tmp_path)
     deliveries.csv_extract_load(spark, awkward, out=tmp_path)
     loaded = select(awkward, f"SELECT {RAW} FROM {{csv_extract_load}} WHERE outcome = 'loaded'")
-    assert_same_rows(stored(spark, tmp_path / "incidents"), loaded)
+    assert_same_rows(stored(spark, tmp_path / "csv_load/incidents"), loaded)
     rejected = select(
         awkward,
         "SELECT file_name, line_text, outcome FROM {judged_lines} "
         "WHERE outcome IN ('malformed', 'no_dr_no')",
     )
-    quarantine = stored(spark, tmp_path / "quarantine")
+    quarantine = stored(spark, tmp_path / "csv_load/quarantine")
     assert_same_rows(quarantine.select("file_name", "line_text", "reason"), rejected)
 
 
@@ -42,7 +42,9 @@ def test_deliveries_are_read_from_a_folder_of_files(spark, awkward, tmp_path):
     for name, texts in select(awkward, lines):
         (tmp_path / name).write_text("".join(f"{text}\r\n" for text in texts), encoding="utf-8")
     source = {"extract_lines": tmp_path}
-    assert_matches_statement(deliveries.csv_delivery_audit(spark, source), awkward, "csv_delivery_audit")
+    assert_matches_statement(
+        deliveries.csv_delivery_audit(spark, source), awkward, "csv_delivery_audit"
+    )
     expected = [row[1:] for row in stated_rows(awkward, "csv_extract_load")]
     assert_same_rows(deliveries.csv_extract_load(spark, source).drop("line_id"), expected)
 
@@ -56,21 +58,23 @@ def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path)
 
 
 def test_every_property_in_a_folder_of_files_gets_a_column(spark, tmp_path, monkeypatch):
-    inbox, out = tmp_path / "in box", tmp_path / "out"
+    inbox, out = tmp_path / "in box", tmp_path / "feature_load"
     inbox.mkdir()
     first = {"COMM": "Elm", "comm": "lower", "Area km": 1, "FLAG": True, "TRACT": 7}
     (inbox / "a 1.geojson").write_text(collection({"id": 1, "properties": first}), "utf-8-sig")
     (inbox / "b.geojson").write_text(collection({"id": 2, "properties": {"Area km": 2.5}}))
     (inbox / "cut.geojson").write_text(collection({})[:-4])
 
-    features.geojson_feature_load(spark, {"block_files": inbox}, out=out)
-    table = stored(spark, out / "features").select("file_id", "comm", "comm_2", "area_km", "flag", "tract")
+    features.geojson_feature_load(spark, {"block_files": inbox}, out=tmp_path)
+    table = stored(spark, out / "features").select(
+        "file_id", "comm", "comm_2", "area_km", "flag", "tract"
+    )
     assert [kind for _, kind in table.dtypes[3:]] == ["double", "boolean", "bigint"]
     assert_same_rows(table, [(1, "Elm", "lower", 1.0, True, 7), (2, None, None, 2.5, None, None)])
     assert rows_of(stored(spark, out / "quarantine").select("file_name")) == [("cut.geojson",)]
 
     monkeypatch.setattr(features, "MAX_PROPERTY_COLUMNS", 3)
-    features.geojson_feature_load(spark, {"block_files": inbox}, out=out)
+    features.geojson_feature_load(spark, {"block_files": inbox}, out=tmp_path)
     overflow = stored(spark, out / "features").select("other_properties")
     assert_same_rows(overflow, [('{"comm":"lower"}',), ("{}",)])
 
@@ -85,16 +89,20 @@ def test_bad_shapes_are_quarantined_with_their_verdict(spark, awkward, tmp_path)
     features.feature_geometry_check(spark, awkward, out=tmp_path)
     bad = select(awkward, "SELECT * FROM {feature_geometry_check} WHERE verdict <> 'ok'")
     assert len({verdict for _, _, verdict in bad}) == 6
-    assert_same_rows(stored(spark, tmp_path).select("file_id", "feature_no", "verdict"), bad)
+    quarantine = stored(spark, tmp_path / "feature_quarantine")
+    assert_same_rows(quarantine.select("file_id", "feature_no", "verdict"), bad)
 
 
 def test_merging_recounts_twice_keeps_shapes_and_changes_nothing(spark, awkward, tmp_path):
     features.block_revision_merge(spark, awkward, out=tmp_path)
     again = features.block_revision_merge(spark, awkward, out=tmp_path)
     assert_matches_statement(again, awkward, "block_revision_merge")
-    shapes = stored(spark, tmp_path / "blocks").select("block_id", "geom").dropna()
-    assert_same_rows(shapes, select(awkward, "SELECT block_id, geom FROM census_blocks WHERE geom > ''"))
-    reasons = Counter(row.reason for row in stored(spark, tmp_path / "quarantine").collect())
+    shapes = stored(spark, tmp_path / "block_merge/blocks").select("block_id", "geom").dropna()
+    assert_same_rows(
+        shapes, select(awkward, "SELECT block_id, geom FROM census_blocks WHERE geom > ''")
+    )
+    quarantine = stored(spark, tmp_path / "block_merge/quarantine")
+    reasons = Counter(row.reason for row in quarantine.collect())
     without_id = select(awkward, "SELECT * FROM {geojson_feature_load} WHERE block_id IS NULL")
     assert reasons == {"unusable_file": 6, "no_id": len(without_id)}
 
@@ -104,15 +112,19 @@ def test_the_typed_store_is_replaced_whole_and_readable_by_year(spark, awkward,
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     stores.typed_incident_store(session, awkward, out=tmp_path)
     stores.typed_incident_store(session, tiny, out=tmp_path)
-    table = stored(spark, tmp_path)
+    table = stored(spark, tmp_path / "typed_incidents")
     assert table.columns == [*INCIDENT_COLUMNS, "year"]
     assert_same_rows(table.groupBy("year").count(), [(2010, 9), (2015, 3), (None, 1)])
-    assert stored(spark, tmp_path / "year=2015").count() == 3
+    assert stored(spark, tmp_path / "typed_incidents/year=2015").count() == 3
 
 
 def test_an_append_touches_only_years_that_gain_and_repairs_a_stopped_load(spark, tmp_path):
-    older = [incident(1), incident(1), incident(2, date_occ=stamp(2011)), incident(3, date_occ=None)]
-    newer = [*older, incident(2, date_occ=stamp(2011), vict_age=9), incident(4, date_occ=stamp(2012))]
+    older = [
+        incident(1), incident(1), incident(2, date_occ=stamp(2011)), incident(3, date_occ=None)
+    ]
+    newer = [
+        *older, incident(2, date_occ=stamp(2011), vict_age=9), incident(4, date_occ=stamp(2012))
+    ]
 
     def append(rows):
         store = stores.append_extract(frame(spark, "incidents_a", rows), tmp_path)
@@ -122,14 +134,16 @@ def test_an_append_touches_only_years_that_gain_and_repairs_a_stopped_load(spark
     append(newer[:-1])
     records, after = append(newer)
     assert records == ["1", "2", "2", "3", "4"]
-    assert before < after and {path.parent.name for path in after - before} == {"year=2011", "year=2012"}
+    assert before < after and {path.parent.name for path in after - before} == {
+        "year=2011", "year=2012"
+    }
     assert append(newer) == (records, after)
 
 
 def test_exported_files_give_the_order_and_keep_every_value(spark, awkward, tmp_path):
     stores.sorted_incident_export(spark, awkward, out=tmp_path, n_files=7)
     numbered = rows_of(stores.sorted_incident_export(spark, awkward, out=tmp_path, n_files=5))
-    rows, paths = [], sorted(tmp_path.glob("*.csv"))
+    rows, paths = [], sorted(tmp_path.glob("incident_export/*.csv"))
     for path in paths:
         with path.open(newline="", encoding="utf-8") as file:
             header, *lines = csv.reader(file, quoting=csv.QUOTE_NOTNULL)
@@ -142,7 +156,7 @@ def test_exported_files_give_the_order_and_keep_every_value(spark, awkward, tmp_
 
 def test_the_enriched_table_keeps_the_raw_columns(spark, awkward, tmp_path):
     stores.incident_enrichment(spark, awkward, out=tmp_path)
-    table = stored(spark, tmp_path)
+    table = stored(spark, tmp_path / "enriched")
     assert table.columns == [*INCIDENT_COLUMNS, "age_group", "descent", "comm", "station_km"]
     assert_same_rows(table.select(*INCIDENT_COLUMNS), stated_rows(awkward, "union_distinct"))
 
@@ -150,10 +164,10 @@ def test_the_enriched_table_keeps_the_raw_columns(spark, awkward, tmp_path):
 def test_failing_rows_are_separated_with_the_rules_they_break(spark, tmp_path):
     faulty = incident(2, vict_age=121, date_rptd=stamp(2009), lat=0)
     town = write_tables(tmp_path / "town", incidents_a=[incident(1)] * 2, incidents_b=[faulty])
-    quality.incident_quality_report(spark, town, out=tmp_path / "out")
+    quality.incident_quality_report(spark, town, out=tmp_path)
     clean, failing = (
-        rows_of(stored(spark, tmp_path / "out" / f"quality={part}").select("dr_no", "source", "broken_rules"))
-        for part in ("clean", "quarantine")
+        rows_of(stored(spark, table).select("dr_no", "source", "broken_rules"))
+        for table in sorted(tmp_path.glob("checked_incidents/quality=*"))
     )
     assert clean == [("1", "a", [])] * 2
     assert failing == [("2", "b", ["reported_early", "bad_age", "not_located"])]

@@ -27,7 +27,10 @@ def without_the_future(spark, tables):
 
 
 def test_monthly_forecast_beats_repeating_last_year(spark, tables, sample, figures):
-    wanted = "SELECT area, year, month(day), count(*) FROM {cases} WHERE area || day IS NOT NULL GROUP BY ALL"
+    wanted = (
+        "SELECT area, year, month(day), count(*) FROM {cases} "
+        "WHERE area IS NOT NULL AND day IS NOT NULL GROUP BY ALL"
+    )
     counts = {tuple(key): n for *key, n in select(tables, wanted)}
     areas = {area for area, year, _ in counts if year <= 2022}
     forecast = rows_of(area_monthly_forecast(spark, tables))
@@ -44,16 +47,30 @@ def test_monthly_forecast_beats_repeating_last_year(spark, tables, sample, figur
     assert_same_rows(blind, [(area, day, predicted) for area, day, _, predicted in forecast])
 
 
+def test_monthly_forecast_follows_a_trend_past_a_spike_and_an_outage(spark, tmp_path):
+    counts = {(2019 + t // 12, t % 12 + 1): 20 + t for t in range(48)}
+    counts |= {(2020, 6): 3000, (2022, 10): 0, (2022, 11): 0}
+    rows = [incident(i, date_occ=stamp(*month)) for month, n in counts.items() for i in range(n)]
+    forecast = sorted(
+        rows_of(area_monthly_forecast(spark, write_tables(tmp_path, incidents_a=rows)))
+    )
+    assert [row[3] for row in forecast] == pytest.approx(range(68, 80), rel=0.25)
+    assert sum(row[3] for row in forecast) == pytest.approx(sum(range(68, 80)), rel=0.03)
+
+
 def test_hotspot_forecast_beats_the_three_year_mean(spark, tables, figures):
     cells = select(
         tables,
-        "SELECT floor(x * 256)::INT, floor(y * 256)::INT, count(*) FILTER (assault AND year = 2023), "
+        "SELECT floor(x * 256)::INT, floor(y * 256)::INT, "
+        "count(*) FILTER (assault AND year = 2023), "
         "count(*) FILTER (assault AND year BETWEEN 2020 AND 2022) / 3 "
         "FROM {cases} WHERE located GROUP BY ALL HAVING min(year) <= 2022",
     )
     forecast = rows_of(hotspot_forecast(spark, tables))
     assert_same_rows([row[:3] for row in forecast], [cell[:3] for cell in cells])
-    error, baseline = (fmean((guess - n) ** 2 for *_, n, guess in rows) for rows in (forecast, cells))
+    error, baseline = (
+        fmean((guess - n) ** 2 for *_, n, guess in rows) for rows in (forecast, cells)
+    )
     assert figures() == pytest.approx({"forecast_mse": error, "baseline_mse": baseline})
     assert error < baseline
 
@@ -71,11 +88,12 @@ def test_closure_model_beats_the_offence_rate(spark, sample, tmp_path, figures):
     )
     assert_same_rows([row[:2] for row in scored], [row[:2] for row in expected])
     loss, baseline = (
-        -fmean(math.log(p if closed else 1 - p) for _, closed, p in rows) for rows in (scored, expected)
+        -fmean(math.log(p if closed else 1 - p) for _, closed, p in rows)
+        for rows in (scored, expected)
     )
     assert figures() == pytest.approx({"model_log_loss": loss, "baseline_log_loss": baseline})
     assert loss < baseline
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert (tmp_path / "closure_model" / "metadata").is_dir()
 
 
 def test_closure_scores_ignore_the_status_and_survive_one_sided_training(spark, tmp_path):
@@ -100,7 +118,9 @@ def test_territories_beat_the_nearest_centre(spark, tables, sample, figures):
     assert set(predicted.values()) <= known.keys()
     named = [(row[:2], row[2]) for row in newer if row[2] is not None]
     accuracy = fmean(predicted[spot] == area for spot, area in named)
-    baseline = fmean(min(centres, key=lambda c: math.dist(centres[c], p)) == area for p, area in named)
+    baseline = fmean(
+        min(centres, key=lambda c: math.dist(centres[c], p)) == area for p, area in named
+    )
     assert figures() == pytest.approx({"accuracy": accuracy})
     # The awkward town's area names are random, so there is nothing to learn from it.
     assert accuracy > baseline or tables != sample
@@ -147,7 +167,8 @@ def test_every_profile_is_nearest_to_its_own_centre(spark, sample, tmp_path):
     counts = select(
         sample,
         "SELECT comm, crm_cd_desc, count(*) FROM {cases} JOIN {spot_communities} USING (x, y) "
-        "WHERE crm_cd_desc IS NOT NULL GROUP BY 1, 2 QUALIFY sum(count(*)) OVER (PARTITION BY comm) >= 30",
+        "WHERE crm_cd_desc IS NOT NULL GROUP BY 1, 2 "
+        "QUALIFY sum(count(*)) OVER (PARTITION BY comm) >= 30",
     )
     names, offences = (sorted({row[column] for row in counts}) for column in (0, 1))
     table = np.zeros((len(names), len(offences)))
@@ -162,8 +183,10 @@ def test_every_profile_is_nearest_to_its_own_centre(spark, sample, tmp_path):
     centres = np.array([profiles[numbers == number].mean(0) for number in (1, 2, 3, 4)])
     distances = np.linalg.norm(profiles[:, None] - centres, axis=2)
     assert [row[3] for row in result] == pytest.approx(distances.min(1))
-    stored = [(k + 1, offence, centres[k, i]) for k in range(4) for i, offence in enumerate(offences)]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), stored)
+    stored = [
+        (k + 1, offence, centres[k, i]) for k in range(4) for i, offence in enumerate(offences)
+    ]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "offence_mix_centres")), stored)
 
 
 def test_equal_profiles_share_a_cluster_when_there_are_few(spark, tmp_path):

@@ -8,8 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.operators import co_occurrence, components, joins, nearest, ordered, proximity, spread
-from blotter.operators.containment import RegionIndex
+from blotter.operators import (
+    co_occurrence,
+    components,
+    containment,
+    joins,
+    nearest,
+    ordered,
+    proximity,
+    spread,
+)
+from blotter.operators.containment import index_outlines
 from blotter.operators.edges import dissolve
 from blotter.operators.frequent import frequent_rows
 from blotter.operators.medians import geometric_medians
@@ -19,7 +28,7 @@ from blotter.plans.places import community_shapes
 from blotter.sources.tables import load
 from tests import brute_force
 from tests.building import frame, polygon
-from tests.comparing import assert_same_rows, rows_of, stated_rows
+from tests.comparing import assert_same_rows, rows_of, select, stated_rows
 from tests.towns import BLOCK_DEG
 
 
@@ -39,29 +48,49 @@ def scattered(rng, n, spread_deg):
 
 
 def labelled_sets(labels):
-    return set(map(frozenset, brute_force.grouped((c, node) for node, c in rows_of(labels)).values()))
+    return set(
+        map(frozenset, brute_force.grouped((c, node) for node, c in rows_of(labels)).values())
+    )
 
 
 def test_row_keys_tell_nulls_blanks_and_shifted_values_apart(spark):
     rows = list(product([None, "", "a", "b", "ab"], repeat=3))
-    assert project_distinct(frame(spark, "x string, y string, z string", rows * 2), "x").count() == 125
+    doubled = frame(spark, "x string, y string, z string", rows * 2)
+    assert project_distinct(doubled, "x").count() == len(rows)
 
 
 @pytest.mark.parametrize("cell_size", [BLOCK_DEG / 4, BLOCK_DEG * 0.37, BLOCK_DEG, 10.0])
-def test_containment_is_exact_at_any_cell_size_without_broadcast(spark, awkward, monkeypatch, cell_size):
+def test_containment_is_exact_at_any_cell_size_without_broadcast(
+    spark, awkward, monkeypatch, cell_size
+):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     outlines = dissolve(community_shapes(load(spark, awkward, "census_blocks")), ["comm"])
-    points = frame(spark, "lon double, lat double", [*stated_rows(awkward, "spots"), (1e300, -1e300)])
-    placed = RegionIndex(outlines, ["comm"], cell_size).join(points)
+    points = frame(
+        spark, "lon double, lat double", [*stated_rows(awkward, "spots"), (1e300, -1e300)]
+    )
+    placed = index_outlines(outlines, ["comm"], cell_size).join(points)
     assert_same_rows(placed, stated_rows(awkward, "spot_communities"))
 
 
+@pytest.mark.parametrize(("limit", "value"), [("MAX_WHOLE_EDGES", 4), ("MAX_WHOLE_SPAN", 0.4)])
+def test_large_shapes_are_cut_up_and_small_ones_kept_whole(
+    spark, awkward, monkeypatch, limit, value
+):
+    monkeypatch.setattr(containment, limit, value)
+    index = containment.index_shapes(load(spark, awkward, "census_blocks"), "block_id")
+    placed = index.join(frame(spark, "lon double, lat double", stated_rows(awkward, "spots")))
+    expected = select(awkward, "SELECT x, y, block_id FROM {spot_regions} WHERE kind = 'block'")
+    assert_same_rows(placed, expected)
+
+
 def test_a_finely_drawn_boundary_gets_coarser_cells(spark):
     angles = np.linspace(0, 2 * np.pi, 20_000, endpoint=False)
     circle = np.stack([np.cos(angles), np.sin(angles)], axis=1).tolist()
-    index = RegionIndex(dissolve(frame(spark, "geom string", [(polygon(circle + circle[:1]),)])))
+    index = index_outlines(dissolve(frame(spark, "geom string", [(polygon(circle + circle[:1]),)])))
     assert np.pi / index.cell_size**2 < 32 * len(circle)
-    points = frame(spark, "lon double, lat double", [(0, 0), (0.7071, 0.7071), (0.7072, 0.7072), (1, 0)])
+    points = frame(
+        spark, "lon double, lat double", [(0, 0), (0.7071, 0.7071), (0.7072, 0.7072), (1, 0)]
+    )
     assert_same_rows(index.mask(points), [(0, 0), (0.7071, 0.7071)])
 
 
@@ -72,7 +101,9 @@ def test_components_of_a_path_a_star_and_random_links(spark, rng, monkeypatch, n
     links += [(rng.randrange(2000, 2400), rng.randrange(2000, 2400)) for _ in range(200)]
     links = [tuple(map({"bigint": int, "string": str}[node_type], link)) for link in links]
     odd = [(links[0][0], None), (links[0][0], links[0][0]), *links[:9]]
-    found = components.connected_components(frame(spark, f"a {node_type}, b {node_type}", links + odd))
+    found = components.connected_components(
+        frame(spark, f"a {node_type}, b {node_type}", links + odd)
+    )
     assert labelled_sets(found) == brute_force.components((a, b) for a, b in links if a != b)
 
 
@@ -100,11 +131,17 @@ def test_spreading_across_tiles_equals_spreading_step_by_step(spark, rng, monkey
 
 def test_running_totals_carry_across_the_slices_of_a_hot_group(spark, rng, monkeypatch):
     monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 100)
-    rows = [(rng.choice([None, None, 1, rng.randrange(40)]), at, rng.randrange(99)) for at in range(600)]
-    groups = ordered.OrderedGroups(frame(spark, "key int, at int, value int", rows), ["key"], ["at"])
+    rows = [
+        (rng.choice([None, None, 1, rng.randrange(40)]), at, rng.randrange(99)) for at in range(600)
+    ]
+    groups = ordered.OrderedGroups(
+        frame(spark, "key int, at int, value int", rows), ["key"], ["at"]
+    )
     assert groups.rows.groupBy("key", "slice_no").count().agg(F.max("count")).first()[0] <= 100
 
-    totals = groups.after(groups.before(groups.rows, total=(F.sum, "value")), least=(F.min, "value"))
+    totals = groups.after(
+        groups.before(groups.rows, total=(F.sum, "value")), least=(F.min, "value")
+    )
     expected = []
     for members in brute_force.grouped((row[0], row) for row in rows).values():
         values = [value for _, _, value in members]
@@ -139,33 +176,51 @@ def test_spanning_links_connect_what_all_near_pairs_would(spark, rng, monkeypatc
     rows = frame(spark, "node int, lon double, lat double", [(i, *p) for i, p in enumerate(points)])
     links = rows_of(proximity.spanning_links(rows, 100).distinct())
     near = np.argwhere(brute_force.metres(points, points) <= 100).tolist()
-    assert brute_force.components(links) == brute_force.components(near)
+    alone = [(node, node) for node in range(len(points))]
+    assert brute_force.components(links + alone) == brute_force.components(near)
     assert len(links) < 2 * len(points)
 
 
 @pytest.mark.parametrize("max_inline", [256, 5])
 def test_the_nearest_site_is_found_with_few_or_many_sites(spark, rng, monkeypatch, max_inline):
     monkeypatch.setattr(nearest, "MAX_INLINE_SITES", max_inline)
-    places = [(-118 + rng.random(), 34 + rng.random()) for _ in range(20)] * 2
+    places = [(-118 + rng.random(), 34 + rng.random()) for _ in range(20)] * 2 + [(355.0, 170.0)]
     points = scattered(rng, 100, 1.0)
-    sites = nearest.Sites(frame(spark, "site int, x double, y double", [(i, *p) for i, p in enumerate(places)]))
+    sites = nearest.Sites(
+        frame(spark, "site int, x double, y double", [(i, *p) for i, p in enumerate(places)])
+    )
     km = brute_force.metres(points, places) / 1000
     expected = [(*point, int(row.argmin()), row.min()) for point, row in zip(points, km)]
     assert_same_rows(sites.assign(frame(spark, "lon double, lat double", points * 2)), expected * 2)
 
 
+def test_a_point_halfway_between_two_sites_goes_to_the_smaller(spark):
+    sites = frame(spark, "site string, x double, y double", [("B", 1, 5), ("A", 3, 5), ("C", 5, 5)])
+    points = frame(spark, "lon double, lat double", product([2, 4], np.linspace(1, 9, 50)))
+    assigned = nearest.Sites(sites).assign(points).select("lon", "site").distinct()
+    assert_same_rows(assigned, [(2, "A"), (4, "A")])
+
+
 def test_the_nearest_edge_is_found_by_widening_the_search(spark, rng):
-    edges = [(x, y, x + 0.01, y + 0.02) for x, y in ((rng.random(), rng.random()) for _ in range(60))]
+    edges = [
+        (x, y, x + 0.01, y + 0.02) for x, y in ((rng.random(), rng.random()) for _ in range(60))
+    ]
     points = [(rng.uniform(-1, 2), rng.uniform(-1, 2)) for _ in range(300)]
     found = nearest.nearest_edge_owner(
         frame(spark, "lon double, lat double", points),
-        frame(spark, "id int, x1 double, y1 double, x2 double, y2 double", [(i, *e) for i, e in enumerate(edges * 2)]),
+        frame(
+            spark,
+            "id int, x1 double, y1 double, x2 double, y2 double",
+            [(i, *e) for i, e in enumerate(edges * 2)],
+        ),
         "id",
         max_distance=0.4,
         tolerance=1e-12,
     )
     gaps = np.stack([brute_force.distance_to_edges(points, [edge]) for edge in edges], axis=1)
-    expected = [(*p, row.min(), int(row.argmin())) for p, row in zip(points, gaps) if row.min() <= 0.4]
+    expected = [
+        (*p, row.min(), int(row.argmin())) for p, row in zip(points, gaps) if row.min() <= 0.4
+    ]
     assert_same_rows(found, expected)
 
 
@@ -205,17 +260,27 @@ def test_geometric_medians_of_hard_groups(spark, rng):
     groups = {
         "single": [(10.0, 20.0, 5)],
         "nearly balanced pair": [(10.0, 20.0, 1001), (10.5, 20.0, 1000)],
-        "busy spot wins": [(1.0, 1.0, 50), *((1 + rng.random(), rng.random(), 1) for _ in range(49))],
+        "busy spot wins": [
+            (1.0, 1.0, 50), *((1 + rng.random(), rng.random(), 1) for _ in range(49))
+        ],
         "busy spot loses": [(0.0, 1.0, 30), *((5 + rng.random() / 99, 1.0, 1) for _ in range(40))],
         "triangle": [(0.0, 1.0, 1), (1.0, 1.0, 1), (0.5, 1.9, 1)],
         "antimeridian": [(179.9, 1.0, 1), (-179.9, 1.0, 1), (180.0, 1.2, 1)],
-        "two clusters": [(x + rng.gauss(0, 0.01), rng.gauss(9, 0.01), 1) for x in [0] * 51 + [3] * 49],
+        "two clusters": [
+            (x + rng.gauss(0, 0.01), rng.gauss(9, 0.01), 1) for x in [0] * 51 + [3] * 49
+        ],
         "whole globe": [(rng.uniform(-180, 180), rng.uniform(-90, 90), 1) for _ in range(40)],
     }
     rows = [(name, *spot) for name, spots in groups.items() for spot in spots]
-    found = rows_of(geometric_medians(frame(spark, "name string, lon double, lat double, n bigint", rows), "name"))
+    found = rows_of(
+        geometric_medians(
+            frame(spark, "name string, lon double, lat double, n bigint", rows), "name"
+        )
+    )
     assert {row[0] for row in found} == set(groups)
     for name, n, lon, lat, mean_km in found:
         assert n == sum(spot[2] for spot in groups[name])
-        assert mean_km == pytest.approx(brute_force.mean_km([(lon, lat)], groups[name]).item(), abs=1e-9)
+        assert mean_km == pytest.approx(
+            brute_force.mean_km([(lon, lat)], groups[name]).item(), abs=1e-9
+        )
         assert mean_km <= brute_force.least_mean_km(groups[name]) * 1.001, name

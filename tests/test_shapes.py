@@ -5,11 +5,13 @@ import math
 from collections import Counter
 from itertools import pairwise, product
 
-import numpy as np
 import pytest
 
 from blotter.plans.blocks.loads import population_grid
-from blotter.plans.communities.outlines import community_polygon_export, simplified_community_outlines
+from blotter.plans.communities.outlines import (
+    community_polygon_export,
+    simplified_community_outlines,
+)
 from blotter.plans.hotspots.density import assault_zone_union
 from blotter.sources.geojson import read_blocks
 from tests import brute_force
@@ -29,11 +31,15 @@ def by_community(edges):
 
 def test_population_is_shared_by_clipped_area(spark, tables):
     expected = Counter()
-    for text, residents in select(tables, "SELECT geom, pop_2010 FROM census_blocks WHERE pop_2010 > 0"):
+    for text, residents in select(
+        tables, "SELECT geom, pop_2010 FROM census_blocks WHERE pop_2010 > 0"
+    ):
         shares = Counter()
         for rings in brute_force.polygons_of(text) if text else ():
             for index, ring in enumerate(rings):
-                spans = (range(math.floor(min(v) * 256), math.ceil(max(v) * 256)) for v in zip(*ring))
+                spans = (
+                    range(math.floor(min(v) * 256), math.ceil(max(v) * 256)) for v in zip(*ring)
+                )
                 for x, y in product(*spans):
                     area = brute_force.clipped_area(ring, x / 256, y / 256, 1 / 256)
                     shares[x, y] += -area if index else area
@@ -43,15 +49,18 @@ def test_population_is_shared_by_clipped_area(spark, tables):
 
 
 def test_zones_cover_their_union_once(spark, tables):
-    wanted = "SELECT DISTINCT year, x, y FROM {delivered} WHERE located AND assault AND year IS NOT NULL"
+    wanted = (
+        "SELECT DISTINCT year, x, y FROM {delivered} WHERE located AND assault AND year IS NOT NULL"
+    )
     years = brute_force.grouped((year, (x, y)) for year, x, y in select(tables, wanted))
-    expected = [(y, len(spots), brute_force.square_union_area(spots, 0.001)) for y, spots in years.items()]
+    expected = [
+        (y, len(spots), brute_force.square_union_area(spots, 0.001)) for y, spots in years.items()
+    ]
     assert_same_rows(assault_zone_union(spark, tables), expected)
 
 
 def test_exported_polygons_are_valid_and_have_the_outline_as_boundary(spark, tables, tmp_path):
-    out = tmp_path / "regions.geojsonl"
-    exported = rows_of(community_polygon_export(spark, tables, out=out))
+    exported = rows_of(community_polygon_export(spark, tables, out=tmp_path))
     outlines = by_community(stated_rows(tables, "community_outlines"))
     assert sorted(row[0] for row in exported) == sorted(outlines.keys() - {None})
     for comm, n_polygons, n_holes, area, text in exported:
@@ -66,7 +75,8 @@ def test_exported_polygons_are_valid_and_have_the_outline_as_boundary(spark, tab
                 assert ring[0] == ring[-1] and len(set(map(tuple, ring))) == len(ring) - 1
                 assert (brute_force.signed_area(ring) > 0) == (index == 0)
 
-    written = {row.comm: json.loads(row.geom) for row in read_blocks(spark, out).collect()}
+    features = read_blocks(spark, tmp_path / "communities.geojsonl").collect()
+    written = {row.comm: json.loads(row.geom) for row in features}
     assert written == {row[0]: json.loads(row[-1]) for row in exported}
 
 
@@ -85,13 +95,19 @@ def test_pieces_and_holes_that_touch_at_a_corner_stay_separate(spark, tmp_path):
         for x, mark in enumerate(line)
         if mark == "x"
     ]
-    expected = [(name, *counts, "".join(lines).count("x")) for name, (lines, *counts) in drawings.items()]
-    assert_same_rows(community_polygon_export(spark, town_of(tmp_path, shapes)).drop("geojson"), expected)
+    expected = [
+        (name, *counts, "".join(lines).count("x")) for name, (lines, *counts) in drawings.items()
+    ]
+    assert_same_rows(
+        community_polygon_export(spark, town_of(tmp_path, shapes)).drop("geojson"), expected
+    )
 
 
 def test_simplified_outlines_stay_closed_close_and_shared(spark, tables):
     original = by_community(stated_rows(tables, "community_outlines"))
-    thinned = by_community(rows_of(simplified_community_outlines(spark, tables, tolerance_deg=0.002)))
+    thinned = by_community(
+        rows_of(simplified_community_outlines(spark, tables, tolerance_deg=0.002))
+    )
     assert thinned.keys() == original.keys()
     assert sum(map(len, thinned.values())) < sum(map(len, original.values()))
     assert not brute_force.any_cross([edge for edges in thinned.values() for edge in edges])
@@ -109,9 +125,12 @@ def test_simplified_outlines_stay_closed_close_and_shared(spark, tables):
 
 def test_a_shortcut_does_not_swallow_an_island(spark, tmp_path):
     def coast(west):
-        return (np.array([[0, 0], [4, 0], [5, 0.5], [6, 0], [10, 0], [10, 9], [0, 9], [0, 0]]) + [west, 0]).tolist()
+        corners = [(0, 0), (4, 0), (5, 0.5), (6, 0), (10, 0), (10, 9), (0, 9), (0, 0)]
+        return [[west + x, y] for x, y in corners]
 
     shapes = [("bay", polygon(coast(0))), ("empty bay", polygon(coast(20)))]
     town = town_of(tmp_path, [*shapes, ("island", polygon(box(4.9, 0.1, 5.1, 0.2)))])
     thinned = by_community(rows_of(simplified_community_outlines(spark, town, tolerance_deg=1.0)))
-    assert {comm: len(edges) for comm, edges in thinned.items()} == {"bay": 7, "empty bay": 4, "island": 4}
+    assert {comm: len(edges) for comm, edges in thinned.items()} == {
+        "bay": 7, "empty bay": 4, "island": 4
+    }

@@ -31,7 +31,9 @@ def test_sites_move_ten_times_to_the_centre_of_their_cases(spark, tables):
 
 
 def test_median_points_are_within_a_thousandth_of_the_best(spark, tables):
-    wanted = "SELECT area, x, y, count(*) FROM {cases} WHERE located AND area IS NOT NULL GROUP BY ALL"
+    wanted = (
+        "SELECT area, x, y, count(*) FROM {cases} WHERE located AND area IS NOT NULL GROUP BY ALL"
+    )
     areas = brute_force.grouped((area, spot) for area, *spot in select(tables, wanted))
     found = rows_of(area_median_points(spark, tables))
     assert sorted(row[0] for row in found) == sorted(areas)

@@ -31,10 +31,14 @@ def check(spark, folder, name):
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected checks, run side by side: on small data one job leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     pool = ThreadPoolExecutor(4)
     yield {
-        (p["data"], p["name"]): pool.submit(check, spark, request.getfixturevalue(p["data"]), p["name"])
+        (p["data"], p["name"]): pool.submit(
+            check, spark, request.getfixturevalue(p["data"]), p["name"]
+        )
         for p in selected
     }
     pool.shutdown(cancel_futures=True)

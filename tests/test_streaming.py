@@ -7,6 +7,7 @@ import pytest
 
 from blotter.jobs import all_jobs
 from blotter.schema import INCIDENT_COLUMNS, SCHEMAS
+from blotter.sources.tables import load
 from blotter.streaming import extracts, feed
 from blotter.streaming.inputs import watch_folder
 from tests.building import ASSAULT, arrow_table, incident, message, stamp, write_tables
@@ -17,7 +18,7 @@ STREAMED_TABLES = ("incidents_a", "incidents_b", "incident_feed")
 
 
 def batches_done(out):
-    return sorted((out / "progress" / "commits").glob("[0-9]*"))
+    return sorted(out.glob("*/progress/commits/[0-9]*"))
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -35,7 +36,8 @@ def test_a_stream_resumes_after_stopping_between_output_and_commit(spark, awkwar
 
     deliver_and_run(1)
     # Without its commit record the first batch looks cut short, and is run again.
-    for record in (out / "progress" / "commits").iterdir():
+    (committed,) = batches_done(out)
+    for record in committed.parent.iterdir():
         record.unlink()
     assert_matches_statement(deliver_and_run(0), awkward, name)
     assert len(batches_done(out)) == 2
@@ -44,19 +46,20 @@ def test_a_stream_resumes_after_stopping_between_output_and_commit(spark, awkwar
 def test_a_table_is_replayed_in_batches_and_published_after_each(spark, awkward, tmp_path):
     first = rows_of(extracts.stream_age_group_counts(spark, awkward, out=tmp_path, n_batches=4))
     assert_same_rows(extracts.stream_age_group_counts(spark, awkward, out=tmp_path), first)
-    assert len(batches_done(tmp_path)) == len(list((tmp_path / "counts").glob("batch=*"))) == 4
+    assert len(batches_done(tmp_path)) == len(list(tmp_path.glob("age_groups/counts/batch=*"))) == 4
 
 
 def test_a_folder_of_parquet_files_is_streamed_without_a_copy(spark, awkward, tmp_path):
     parts, out = tmp_path / "parts", tmp_path / "out"
-    spark.read.parquet(str(awkward / "incident_feed.parquet")).repartition(4).write.parquet(str(parts))
+    load(spark, awkward, "incident_feed").repartition(4).write.parquet(str(parts))
     source = {"incident_feed": parts, "police_stations": awkward / "police_stations.parquet"}
     result = feed.stream_station_distance_windows(spark, source, out=out, n_batches=2)
     assert_matches_statement(result, awkward, "stream_station_distance_windows")
-    assert len(batches_done(out)) == 2 and not (out / "inbox").exists()
+    assert len(batches_done(out)) == 2 and not (out / "distance_windows/inbox").exists()
 
     late = "SELECT feed_id FROM {messages} WHERE received_at > changed_at + INTERVAL 72 HOURS"
-    assert_same_rows(spark.read.parquet(str(out / "overdue")).select("feed_id"), select(awkward, late))
+    set_aside = spark.read.parquet(str(out / "distance_windows/overdue"))
+    assert_same_rows(set_aside.select("feed_id"), select(awkward, late))
 
 
 def test_headed_csv_files_can_be_watched(spark, tmp_path):
@@ -64,14 +67,17 @@ def test_headed_csv_files_can_be_watched(spark, tmp_path):
     with (tmp_path / "delivery.csv").open("w", newline="") as file:
         csv.writer(file).writerows([INCIDENT_COLUMNS, *(row.values() for row in rows)])
     source = {t: watch_folder(spark, tmp_path, t, file_format="csv") for t in STREAMED_TABLES[:2]}
-    assert_same_rows(extracts.stream_age_group_counts(spark, source), [("Adult", 1), ("Elderly", 1)])
+    assert_same_rows(
+        extracts.stream_age_group_counts(spark, source), [("Adult", 1), ("Elderly", 1)]
+    )
 
 
 def run_with_late_rows(spark, job, folder, table, early, late):
     """A job's results before and after more rows are delivered to its inbox."""
     town, out = write_tables(folder / "town", **{table: early}), folder / "out"
     before = rows_of(job(spark, town, out=out, n_batches=1))
-    pq.write_table(arrow_table(SCHEMAS[table], late), out / "inbox" / table / "late.parquet")
+    (inbox,) = out.glob(f"*/inbox/{table}")
+    pq.write_table(arrow_table(SCHEMAS[table], late), inbox / "late.parquet")
     return before, rows_of(job(spark, town, out=out, n_batches=1))
 
 
@@ -86,13 +92,19 @@ def test_a_late_row_joins_two_episodes(spark, tmp_path):
 def test_a_late_opening_corrects_a_published_closure(spark, tmp_path):
     early = [message(2, 1, 24, status_desc="Arrest"), message(3, 1, 48)]
     late = [message(1, 1, 12, area_name="South")]
-    results = run_with_late_rows(spark, feed.stream_time_to_closure, tmp_path, "incident_feed", early, late)
-    assert [[(row[1], row[4]) for row in rows] for rows in results] == [[("North", None)], [("South", 0.5)]]
+    results = run_with_late_rows(
+        spark, feed.stream_time_to_closure, tmp_path, "incident_feed", early, late
+    )
+    assert [[(row[1], row[4]) for row in rows] for rows in results] == [
+        [("North", None)], [("South", 0.5)]
+    ]
 
 
 def test_moved_and_withdrawn_cases_leave_the_ranking(spark, tmp_path):
     early = [message(1, 1, 5, status_desc="Arrest"), message(2, 2, 5, area_name="East")]
     late = [message(3, 1, 6, area_name="South"), message(4, 2, 6, op="delete"), message(5, 2, 4)]
-    results = run_with_late_rows(spark, feed.stream_top_closure_areas, tmp_path, "incident_feed", early, late)
+    results = run_with_late_rows(
+        spark, feed.stream_top_closure_areas, tmp_path, "incident_feed", early, late
+    )
     assert_same_rows(results[0], [(2010, 1, "North", 1, 100), (2010, 2, "East", 1, 0)])
     assert_same_rows(results[1], [(2010, 1, "South", 1, 0)])

@@ -46,9 +46,13 @@ def raw_files(tmp_path_factory):
         "incidents_b": write_csv(folder / "b.csv", [*headings[:-2], "Y COORD", "X COORD "], newer),
         "census_blocks": folder / "blocks.geojson",
         "zip_income": write_csv(
-            folder / "income.csv", ["Zip Code", "Community", "Estimated Median Income"], town["zip_income"]
+            folder / "income.csv",
+            ["Zip Code", "Community", "Estimated Median Income"],
+            town["zip_income"],
+        ),
+        "police_stations": write_csv(
+            folder / "s.csv", ["X", "Y", "FID", "DIVISION", "SITE"], stations
         ),
-        "police_stations": write_csv(folder / "s.csv", ["X", "Y", "FID", "DIVISION", "SITE"], stations),
         "descent_codes": write_csv(folder / "codes.csv", ["Code", "Label"], town["descent_codes"]),
     }
 
@@ -80,12 +84,15 @@ def test_sql_closure_ranking_has_two_decimals_and_the_undated_year(spark, source
 
 
 def test_parquet_copy_is_replaced_and_can_be_one_file(spark, source, tmp_path, figures):
+    bystander = tmp_path / "notes.txt"
+    bystander.touch()
     closures.top_closure_areas_parquet(spark, source, out=tmp_path, n_files=3)
     again = closures.top_closure_areas_parquet(spark, source, out=tmp_path, n_files=1)
     assert rows_of(again) == CLOSURE_RANKING
     assert figures() == {"stored_rows": 13}
-    assert len(list(tmp_path.glob("*.parquet"))) == 1
-    assert spark.read.parquet(str(tmp_path)).dtypes == [(name, "string") for name in INCIDENT_COLUMNS]
+    (copy,) = (tmp_path / "incident_copy").glob("*.parquet")
+    assert bystander.exists()
+    assert spark.read.parquet(str(copy)).dtypes == [(name, "string") for name in INCIDENT_COLUMNS]
 
 
 def test_community_income_takes_blocks_of_any_city(spark, source):
@@ -110,7 +117,10 @@ def test_descent_profiles_of_the_richest_and_poorest(spark, source):
 
 
 def test_station_distance_comes_busiest_first(spark, source):
-    result = [(area, round(km, 4), n) for area, km, n in rows_of(distances.station_distance(spark, source))]
+    result = [
+        (area, round(km, 4), n)
+        for area, km, n in rows_of(distances.station_distance(spark, source))
+    ]
     assert result == [("South", 31.6921, 4), ("North", 124.8311, 3)]
 
 
@@ -122,7 +132,11 @@ def test_a_border_between_two_chosen_communities_is_inside(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("strategy", "operator"),
-    list(zip(JOIN_STRATEGIES, ["BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "Cartesian"])),
+    list(
+        zip(
+            JOIN_STRATEGIES, ["BroadcastHashJoin", "SortMergeJoin", "ShuffledHashJoin", "Cartesian"]
+        )
+    ),
 )
 def test_a_forced_join_strategy_changes_the_plan_only(spark, tiny, capsys, strategy, operator):
     forced = income.block_income_join(spark, tiny, strategy=strategy)

@@ -57,7 +57,9 @@ def tiny_town() -> dict[str, list]:
             row(11, 2015, "South", "THEFT", 50, None, "Adult Arrest", 3.2, 1.75),
             row(12, 2010, "West", "THEFT", 33, "W", "Invest Cont", 5.5, 1.5),
         ],
-        "incidents_b": [inside_a, row(13, None, "North", ASSAULT, -1, "H", "Adult Arrest", 1.5, 1.5)],
+        "incidents_b": [
+            inside_a, row(13, None, "North", ASSAULT, -1, "H", "Adult Arrest", 1.5, 1.5)
+        ],
         "census_blocks": [
             (1, "A", CITY, "1", 100, 40, polygon(box(1, 1, 2, 2))),
             (2, "A", CITY, "2", 100, 10, polygon(box(2, 1, 3, 2))),
@@ -145,8 +147,12 @@ def _fields(rng: random.Random) -> dict:
         "date_rptd": date(),
         "date_occ": date(),
         "time_occ": pick(f"{rng.randrange(24):02}{rng.randrange(60):02}", [None, "930", "2400"]),
-        "area_name": pick(rng.choice(["North", "South", "Peña"]), [None, "north", "South ", "East"]),
-        "crm_cd_desc": pick(rng.choice([ASSAULT, "THEFT", "FRAUD"]), [None, ASSAULT.lower(), 'A "B"']),
+        "area_name": pick(
+            rng.choice(["North", "South", "Peña"]), [None, "north", "South ", "East"]
+        ),
+        "crm_cd_desc": pick(
+            rng.choice([ASSAULT, "THEFT", "FRAUD"]), [None, ASSAULT.lower(), 'A "B"']
+        ),
         "mocodes": pick(" ".join(rng.choices("abcdef", k=rng.randrange(5))), [None, " a  b "]),
         "vict_age": pick(rng.randrange(-2, 90), [None, "17.5", " 24", "065", "x", "121", "9" * 12]),
         "vict_descent": pick(rng.choice("HWP"), [None, "h", "Z"]),
@@ -232,7 +238,9 @@ def _lines(rng: random.Random) -> list[tuple]:
         record + '"' + 'long "" text, ' * 5000 + '"',
     ]
     files = [[first, *rng.choices(lines, k=12)] for first in lines[:7]] + [lines]
-    rows = [(f"f{n}.csv", no, text) for n, texts in enumerate(files) for no, text in enumerate(texts, 2)]
+    rows = [
+        (f"f{n}.csv", no, text) for n, texts in enumerate(files) for no, text in enumerate(texts, 2)
+    ]
     return [(line_id, *row) for line_id, row in enumerate(rows)]
 
 

@@ -1,13 +1,22 @@
-"""Find rings that cross themselves."""
+"""Find edges that cross or touch where they should not."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.planar import EDGE, edges_cross, ring_edges, ring_steps
-from blotter.operators.edges import explode_cells, explode_edges, undirected
-from blotter.operators.rows import prefixed, project
+from blotter.functions.planar import EDGE, distance_to_edge, edges_cross, parse_shape, ring_edges
+from blotter.operators.containment import index_shapes
+from blotter.operators.edges import (
+    explode_cells,
+    explode_rings,
+    oriented_edges,
+    runs_backwards,
+    typical_extent,
+    undirected,
+)
+from blotter.operators.rows import prefixed, project, stack
+from blotter.workspace import materialize, materialize_measured
 
 # A ring with at most this many vertices is cheaper to check in place than to shuffle.
 SHORT_RING = 24
@@ -16,33 +25,97 @@ SHORT_RING = 24
 def self_crossing_rings(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys, possibly repeated, of each `ring` in which two edges cross. Keys identify a ring.
 
-    A long ring gets a grid of its own, with cells the size of its mean edge, and only edges in the
+    A long ring gets a grid of its own, with cells shaped like its mean edge, and only edges in the
     same cell are compared. `rings` is read several times.
     """
     is_short = F.size("ring") <= SHORT_RING
-    short = project(rings.where(is_short), *keys, edges=ring_edges(F.col("ring")))
+    short, long = (
+        project(rings.where(wanted), *keys, edges=ring_edges(F.col("ring")))
+        for wanted in (is_short, ~is_short)
+    )
 
     def crosses_a_later_edge(edge: Column, index: Column) -> Column:
         later = F.slice("edges", index + 3, SHORT_RING)
         return F.exists(later, lambda other: edges_cross(edge, other))
 
-    crossing = F.array_contains(F.transform("edges", crosses_a_later_edge), True)
+    short = short.where(F.array_contains(F.transform("edges", crosses_a_later_edge), True))
 
-    long = project(rings.where(~is_short), *keys, "ring", width=_mean_step(0), height=_mean_step(1))
-    edges = undirected(explode_edges(long, [*keys, "width", "height"]))
-    on = [*keys, "cell_x", "cell_y"]
-    cells = explode_cells(edges, F.col("width"), F.col("height"))
-    cells = cells.select(*on, F.struct(*EDGE).alias("edge")).distinct()
+    def mean_extent(extent: Callable[[Column], Column]) -> Column:
+        total = F.aggregate("edges", F.lit(0.0), lambda so_far, edge: so_far + F.abs(extent(edge)))
+        return total / F.size("edges")
+
+    measured = project(
+        long,
+        *long.columns,
+        width=mean_extent(lambda edge: edge.x2 - edge.x1) + 1e-12,
+        height=mean_extent(lambda edge: edge.y2 - edge.y1) + 1e-12,
+        box_area=mean_extent(lambda edge: (edge.x2 - edge.x1) * (edge.y2 - edge.y1)),
+    )
+    # One long diagonal among many short edges would otherwise cover a huge number of cells.
+    width, height = F.col("width"), F.col("height")
+    growth = F.greatest(F.sqrt(F.col("box_area") / width / height), F.lit(1.0))
+    edges = undirected(measured.select(*keys, "width", "height", "box_area", F.inline("edges")))
+    pairs = _pairs_by_cell(explode_cells(edges, width * growth, height * growth), keys)
+    long = pairs.where(edges_cross(F.col("edge"), F.col("other_edge")))
+    return short.select(*keys).union(long.select(*keys))
+
+
+def coverage_faults(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
+    """The keys, possibly repeated, of distinct shapes (`geom`) that do not fit their neighbours.
+
+    The `fault` is `overlap`, or `unmatched_vertex` where one shape has a vertex within `tolerance`
+    of the middle of another's edge. An edge with exactly one shape on each side is sound, and every
+    fault is rimmed by other edges, so only those few are examined. `shapes` is read twice.
+    """
+    rings = explode_rings(shapes, [key], parse_shape("geom"))
+    sided = undirected(oriented_edges(rings, [key]).withColumn("backwards", runs_backwards()))
+    uses = sided.groupBy(*EDGE).agg(
+        F.collect_list(key).alias("owners"), F.count_if("backwards").alias("n_backwards")
+    )
+    loose, measured = materialize_measured(
+        uses.where((F.size("owners") != 2) | (F.col("n_backwards") != 1)), size=typical_extent()
+    )
+    doubled = loose.where(F.size("owners") > 1)
+    single = loose.where(F.size("owners") == 1)
+
+    size = measured["size"] or 1.0
     edge, other = F.col("edge"), F.col("other_edge")
-    pairs = cells.join(prefixed(cells, "other_", but=on).hint("merge"), on)
-    crossing_pairs = pairs.where((edge < other) & edges_cross(edge, other))
-    return short.where(crossing).select(*keys).union(crossing_pairs.select(*keys))
+    touches = _ends_on(edge, other, tolerance) | _ends_on(other, edge, tolerance)
+    pairs = _pairs_by_cell(explode_cells(single, size, size), [], "owners")
+    met = materialize(
+        pairs.where(F.col("owners") != F.col("other_owners"))
+        .withColumn("fault", F.when(touches, "unmatched_vertex").otherwise("overlap"))
+        .where(touches | edges_cross(edge, other))
+        .withColumn("owners", F.concat("owners", "other_owners"))
+    )
+
+    # An edge that meets no other lies wholly inside or wholly outside every other shape.
+    met_edges = met.select(F.inline(F.array(edge, other)))
+    middles = single.join(met_edges, list(EDGE), "left_anti").withColumns(
+        {"lon": (F.col("x1") + F.col("x2")) / 2, "lat": (F.col("y1") + F.col("y2")) / 2}
+    )
+    buried = index_shapes(shapes, key).join(middles, include_boundary=True)
+    buried = buried.where(~F.array_contains("owners", F.col(key)))
+    buried = buried.select(F.array_append("owners", F.col(key)).alias("owners"))
+
+    overlaps = stack([doubled.select("owners"), buried]).withColumn("fault", F.lit("overlap"))
+    faults = stack([met.select("owners", "fault"), overlaps])
+    return faults.select(F.explode("owners").alias(key), "fault")
+
+
+def _pairs_by_cell(cells: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+    """`edge` and `other_edge` for the different edges of one key that share a cell."""
+    on = [*keys, "cell_x", "cell_y"]
+    edges = cells.select(*on, *carried, F.struct(*EDGE).alias("edge")).distinct()
+    pairs = edges.join(prefixed(edges, "other_", but=on).hint("merge"), on)
+    return pairs.where(F.col("edge") < F.col("other_edge"))
 
 
-def _mean_step(axis: int) -> Column:
-    """The mean extent of a ring's edges along an axis, kept above zero."""
+def _ends_on(edge: Column, other: Column, tolerance: float) -> Column:
+    """Whether an end of one edge lies on the other without being one of its ends."""
 
-    def add(total: Column, step: Column) -> Column:
-        return total + F.abs(step["head"][axis] - step["tail"][axis])
+    def ends(of: Column) -> Column:
+        return F.array(F.array(of.x1, of.y1), F.array(of.x2, of.y2))
 
-    return F.aggregate(ring_steps("ring"), F.lit(0.0), add) / F.size("ring") + 1e-12
+    own_ends = F.array_except(ends(edge), ends(other))
+    return F.exists(own_ends, lambda end: distance_to_edge(other, end[0], end[1]) <= tolerance)

@@ -4,8 +4,9 @@ Points have `lon` and `lat` within the usual ranges. Add up rows at the same spo
 the work then depends on how dense distinct locations are, not on how busy one of them is.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from blotter.workspace import materialize, materialize_measured
 # Cells and time slots span this many search distances. Larger ones mean fewer copies of each
 # point and more candidates for it.
 CELL_SPAN = 3
-# Two boxes are compared point by point only if that takes no more comparisons than this.
-MAX_COMPARISONS = 4096
+# A box is opened and its points compared one by one only if that takes at most this many steps.
+MAX_COMPARISONS = 256
 
 _OTHER = "other_"
 
@@ -82,6 +83,36 @@ def close_knit_cell(metres: float) -> Column:
     return SphereGrid(metres / 1.5).cell_of(F.col("lon"), F.col("lat"))
 
 
+def total_nearby(
+    spots: DataFrame,
+    metres: float,
+    *,
+    keys: Sequence[str] = (),
+    days: tuple[int, int] | None = None,
+) -> DataFrame:
+    """Each spot that has any near it, as for `join_nearby`, with their summed `n` as `n_near`.
+
+    A crowded box is not compared spot by spot. It counts as a whole for the spots that it lies
+    wholly near to, and is cut into smaller boxes only for those whose circle runs through it.
+
+    The spots must be distinct, and are read several times.
+    """
+    boxes = _Boxes.cover(spots, metres, [*keys, *([] if days is None else ["day"])])
+    crowded, measured = materialize_measured(
+        boxes.summaries(n=F.sum("n")).where(F.col("size") > MAX_COMPARISONS),
+        radius=F.max("radius"),
+    )
+    near = partial(join_nearby, spots, metres=metres, keys=keys, days=days)
+    if measured["radius"] is None:
+        found = [near(spots)]
+    else:
+        loose = boxes.members.join(crowded, "box", "left_anti").select(*spots.columns)
+        pairs = near(crowded, margin=F.lit(measured["radius"]))
+        found = [near(loose), *_near_parts(pairs, boxes, spots.columns)]
+    terms = stack(part.select(*spots.columns, "other_n") for part in found)
+    return terms.groupBy(*spots.columns).agg(F.sum("other_n").alias("n_near"))
+
+
 def spanning_links(
     points: DataFrame, metres: float, *, keys: Sequence[str] = (), days: int | None = None
 ) -> DataFrame:
@@ -95,76 +126,107 @@ def spanning_links(
 
     `points` is read several times.
     """
-    group = [*keys, *([] if days is None else ["day"])]
-    points = points.withColumn("cell", close_knit_cell(metres))
-
-    def boxed(depth: int) -> DataFrame:
-        per_degree = 4**depth * METRES_PER_DEGREE / metres
-        cuts = [F.floor(F.col(axis) * per_degree).alias(axis) for axis in ("lon", "lat") if depth]
-        return points.withColumn("box", F.struct(*group, "cell", *cuts))
-
-    members = boxed(0)
-    boxes = materialize(_summarize_boxes(members, group))
-    anchored = members.join(boxes.where(F.col("size") > 1).select("box", "anchor"), "box")
-    links = [anchored.select(F.col("node").alias("a"), F.col("anchor").alias("b"))]
+    boxes = _Boxes.cover(points, metres, [*keys, *([] if days is None else ["day"])])
+    knots = materialize(boxes.summaries(a=F.min("node")))
+    anchored = boxes.members.join(knots.where(F.col("size") > 1).select("box", "a"), "box")
+    links = [anchored.select("a", F.col("node").alias("b"))]
 
     # The wider box of a pair finds the other, so single points search no farther than `metres`.
     window = None if days is None else (-days, days)
-    pairs = join_nearby(boxes, boxes, metres, keys=keys, days=window, margin=2 * F.col("radius"))
+    pairs = join_nearby(knots, knots, metres, keys=keys, days=window, margin=2 * F.col("radius"))
     pairs = pairs.where(F.struct("radius", "box") > F.struct("other_radius", "other_box"))
-    pairs = pairs.withColumns({"a": F.col("anchor"), "b": F.col("other_anchor")})
+    pairs = pairs.withColumnRenamed("other_a", "b").where(F.col("a") != F.col("b"))
 
-    for depth in count(1):
-        judged, found = materialize_measured(
-            _judge_box_pairs(pairs, metres),
-            **{kind: F.count_if(F.col("verdict") == kind) for kind in ("small", "crowded")},
-        )
-        linked = judged.where(F.col("verdict") == "linked").select("a", "b")
-        links.append(linked)
-        if found["small"]:
-            links.append(
-                _compare_points(judged.where(F.col("verdict") == "small"), members, metres)
-            )
-        if not found["crowded"]:
+    slack = F.col("radius") + F.col("other_radius")
+    is_small = F.col("size").cast("double") * F.col("other_size") <= MAX_COMPARISONS
+    while True:
+        near, small, crowded = _triage(pairs, ["a", "b", "box"], metres, slack, is_small)
+        links.append(near.select("a", "b"))
+        if small is not None:
+            places = boxes.members.select("box", "lon", "lat")
+            compared = small.join(places, "box").join(prefixed(places, _OTHER), "other_box")
+            links.append(compared.where(metres_to_other() <= metres).select("a", "b").distinct())
+        if crowded is None:
             return stack(links)
-
-        crowded = judged.where(F.col("verdict") == "crowded").join(linked, ["a", "b"], "left_anti")
-        points = members.withColumn("parent", F.col("box"))
-        members = boxed(depth)
-        parts = materialize(_summarize_boxes(members, ["parent"]))
+        boxes = boxes.cut()
+        parts = materialize(boxes.summaries())
         pairs = (
-            crowded.withColumnsRenamed({"box": "parent", "other_box": "other_parent"})
+            crowded.join(near, ["a", "b"], "left_anti")
+            .withColumnsRenamed({"box": "parent", "other_box": "other_parent"})
             .join(parts, "parent")
             .join(prefixed(parts, _OTHER), "other_parent")
         )
 
 
-def _summarize_boxes(members: DataFrame, carried: Sequence[str]) -> DataFrame:
-    """Each box's centre, a `radius` that holds all its points, their number and the least node."""
-    widest_at = F.radians(F.min(F.abs("lat")))
-    width = (F.max("lon") - F.min("lon")) * F.cos(widest_at)
-    half_diagonal = F.hypot(width, F.max("lat") - F.min("lat")) * (METRES_PER_DEGREE / 2)
-    return members.groupBy("box", *carried).agg(
-        *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in ("lon", "lat")),
-        (half_diagonal * 1.000001).alias("radius"),
-        F.count("*").alias("size"),
-        F.min("node").alias("anchor"),
-    )
+@dataclass(frozen=True)
+class _Boxes:
+    """Points (`members`) that each have a `box`, and the columns that a box's points agree in."""
+
+    members: DataFrame
+    shared: Sequence[str]
+    metres: float
+    depth: int = 0
+
+    @classmethod
+    def cover(cls, points: DataFrame, metres: float, group: Sequence[str]) -> "_Boxes":
+        """One box for each group and close-knit cell."""
+        box = F.struct(*group, close_knit_cell(metres).alias("cell"))
+        return cls(points.withColumn("box", box), group, metres)
+
+    def cut(self) -> "_Boxes":
+        """Boxes a quarter as wide, each with the present one as its `parent`."""
+        per_degree = 4 ** (self.depth + 1) * METRES_PER_DEGREE / self.metres
+        cuts = [F.floor(F.col(axis) * per_degree).alias(axis) for axis in ("lon", "lat")]
+        members = self.members.withColumns({"parent": F.col("box"), "box": F.struct("box", *cuts)})
+        return _Boxes(members, ["parent"], self.metres, self.depth + 1)
+
+    def summaries(self, **totals: Column) -> DataFrame:
+        """Each box's centre, a `radius` that holds all its points, and their number as `size`."""
+        widest_at = F.radians(F.min(F.abs("lat")))
+        width = (F.max("lon") - F.min("lon")) * F.cos(widest_at)
+        half_diagonal = F.hypot(width, F.max("lat") - F.min("lat")) * (METRES_PER_DEGREE / 2)
+        return self.members.groupBy("box", *self.shared).agg(
+            *(((F.min(axis) + F.max(axis)) / 2).alias(axis) for axis in ("lon", "lat")),
+            (half_diagonal * 1.000001).alias("radius"),
+            F.count("*").alias("size"),
+            *(total.alias(name) for name, total in totals.items()),
+        )
 
 
-def _judge_box_pairs(pairs: DataFrame, metres: float) -> DataFrame:
-    """Drop the pairs of boxes that are too far apart, and say how to settle each of the rest."""
-    slack = F.col("radius") + F.col("other_radius")
-    verdict = (
-        F.when(metres_to_other() + slack <= metres, "linked")
-        .when(F.col("size").cast("double") * F.col("other_size") <= MAX_COMPARISONS, "small")
-        .otherwise("crowded")
+def _triage(
+    pairs: DataFrame, kept: Sequence[str], metres: float, slack: Column, is_small: Column
+) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Sort pairs whose points lie within `slack` of their centres, dropping those wholly apart.
+
+    Returns the wholly near ones, and the undecided small and crowded ones or None for none.
+    """
+    kind = F.when(metres_to_other() + slack <= metres, "near").when(is_small, "small")
+    possible = pairs.where(metres_to_other() - slack <= metres)
+    stored, found = materialize_measured(
+        possible.select(*kept, "other_box", kind.otherwise("crowded").alias("kind")),
+        **{name: F.count_if(F.col("kind") == name) for name in ("small", "crowded")},
     )
-    possible = pairs.where((F.col("a") != F.col("b")) & (metres_to_other() - slack <= metres))
-    return possible.select("a", "b", "box", "other_box", verdict.alias("verdict"))
+    near, small, crowded = (
+        stored.where(F.col("kind") == name).drop("kind") for name in ("near", "small", "crowded")
+    )
+    return near, small if found["small"] else None, crowded if found["crowded"] else None
 
 
-def _compare_points(box_pairs: DataFrame, members: DataFrame, metres: float) -> DataFrame:
-    spots = members.select("box", "lon", "lat")
-    compared = box_pairs.join(spots, "box").join(prefixed(spots, _OTHER), "other_box")
-    return compared.where(metres_to_other() <= metres).select("a", "b").distinct()
+def _near_parts(pairs: DataFrame, boxes: _Boxes, spot: Sequence[str]) -> Iterator[DataFrame]:
+    """Resolve pairs of a spot and a box into the weights (`other_n`) that are near the spot."""
+    is_small = F.col("other_size") <= MAX_COMPARISONS
+    while True:
+        near, small, crowded = _triage(
+            pairs, [*spot, "other_n"], boxes.metres, F.col("other_radius"), is_small
+        )
+        yield near
+        if small is not None:
+            members = prefixed(boxes.members.select("box", "lon", "lat", "n"), _OTHER)
+            compared = small.drop("other_n").join(members, "other_box")
+            yield compared.where(metres_to_other() <= boxes.metres)
+        if crowded is None:
+            return
+        boxes = boxes.cut()
+        parts = prefixed(materialize(boxes.summaries(n=F.sum("n"))), _OTHER)
+        undecided = crowded.select(*spot, F.col("other_box").alias("other_parent"))
+        pairs = undecided.join(parts, "other_parent")

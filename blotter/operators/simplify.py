@@ -14,7 +14,7 @@ from blotter.operators.edges import explode_edges, undirected
 from blotter.workspace import materialize
 
 # Borders are thinned in tiles this many tolerances wide, which bounds the work of one task.
-TILE_TOLERANCES = 512
+TILE_TOLERANCES = 128
 
 Vertex = tuple[float, float]
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components, with_component
+from blotter.operators.crossings import coverage_faults
 from blotter.operators.spread import spread
 from blotter.operators.totals import add_up, with_group_totals
 from blotter.plans.blocks.shapes import BlockShapes
@@ -16,6 +17,22 @@ from blotter.plans.places import location_counts
 from blotter.sources.tables import Source, load, load_incidents
 
 
+def block_topology_check(
+    spark: SparkSession, source: Source, *, tolerance_deg: float = 1e-9
+) -> DataFrame:
+    """Check that the blocks fit together, as merging them and finding neighbours require.
+
+    Each block with a shape gets the verdict `overlap`, else `unmatched_vertex` if it and a
+    neighbour draw their border through different vertices, else `ok`. Equal shapes are fine. Of the
+    blocks under a large overlap, at least those along its rim are named.
+    """
+    blocks = load(spark, source, "census_blocks").where(F.col("geom").isNotNull())
+    shapes = BlockShapes(blocks)
+    faults = coverage_faults(shapes.table, "node", tolerance_deg)
+    verdicts = faults.groupBy("node").agg(F.min("fault").alias("verdict"))
+    return shapes.hand_back(blocks, verdicts).select("block_id", "verdict").fillna("ok")
+
+
 def community_pieces(spark: SparkSession, source: Source) -> DataFrame:
     """Split each community into contiguous groups of blocks, exposing exclaves and wrong labels.
 

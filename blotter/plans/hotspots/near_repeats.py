@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.records import occurrence_day
 from blotter.operators.components import connected_components
-from blotter.operators.proximity import join_nearby, spanning_links
+from blotter.operators.joins import join_null_safe
+from blotter.operators.proximity import spanning_links, total_nearby
 from blotter.operators.totals import count_by, with_group_totals
 from blotter.plans.places import located_rows
 from blotter.sources.tables import Source, load_incidents
@@ -30,21 +31,18 @@ def near_repeat_counts(
     events = _events(load_incidents(spark, source))
     earlier = (-days, -1)
     spots = materialize(count_by(events, *_SPOT))
-    preceded = materialize(
-        join_nearby(spots, spots, metres, keys=_OFFENCE, days=earlier)
-        .groupBy(*_SPOT, "n")
-        .agg(F.sum("other_n").alias("n_earlier"))
-    )
+    preceded = materialize(total_nearby(spots, metres, keys=_OFFENCE, days=earlier))
 
     # That also counted a record's own earlier versions. Few records have any, so they are found
     # separately and taken off again.
     record = ["dr_no", *_OFFENCE]
     redated = events.groupBy(*record).agg((F.min("day") < F.max("day")).alias("is_redated"))
-    versions = materialize(events.join(redated.where("is_redated"), record, "left_semi"))
-    own_pairs = join_nearby(versions, versions, metres, keys=record, days=earlier)
-    own = count_by(own_pairs, "dr_no", *_SPOT, name="n_own").join(preceded, _SPOT)
+    versions = join_null_safe(events, redated.where("is_redated"), record, "left_semi")
+    versions = materialize(versions.withColumn("n", F.lit(1)))
+    own = total_nearby(versions, metres, keys=record, days=earlier)
+    own = own.select(*_SPOT, F.col("n_near").alias("n_own")).join(preceded, _SPOT)
 
-    n, n_earlier, n_own, zero = F.col("n"), F.col("n_earlier"), F.col("n_own"), F.lit(0)
+    n, n_earlier, n_own, zero = F.col("n"), F.col("n_near"), F.col("n_own"), F.lit(0)
     group, totals = [*_OFFENCE, F.year("day")], ["n_events", "n_repeats", "n_pairs"]
     terms = (
         spots.select(*group, n, zero, zero)

@@ -60,13 +60,20 @@ class CurrentRecords:
 
     def read(self) -> DataFrame:
         """The raw columns of every current record, and its `source`: `a`, `b` or `feed`."""
+        changed = newest_messages(self._stored_changes()).where(~is_delete())
+        return self._untouched().union(changed.select(*INCIDENT_COLUMNS, F.lit("feed")))
+
+    def compact_into(self, path: Location) -> "CurrentRecords":
+        """Copy the table to a new folder without its overruled rows, which makes reads cheaper."""
+        compacted = CurrentRecords(self._spark, path)
+        self._untouched().write.parquet(compacted._start)
+        newest_messages(self._stored_changes()).write.parquet(compacted._changes)
+        return compacted
+
+    def _untouched(self) -> DataFrame:
         schema = StructType.fromDDL(f"{INCIDENT_SCHEMA}, source string")
-        changes = self._stored_changes()
-        untouched = read_table(self._spark, self._start, schema).join(changes, "dr_no", "left_anti")
-        changed = newest_messages(changes).where(~is_delete())
-        return untouched.unionByName(
-            changed.select(*INCIDENT_COLUMNS, F.lit("feed").alias("source"))
-        )
+        start = read_table(self._spark, self._start, schema)
+        return start.join(self._stored_changes(), "dr_no", "left_anti")
 
     def _stored_changes(self) -> DataFrame:
         return read_table(self._spark, self._changes, StructType.fromDDL(SCHEMAS["incident_feed"]))

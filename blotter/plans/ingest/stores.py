@@ -118,7 +118,8 @@ def sorted_incident_export(
         }
     )
     order = [F.desc_nulls_last("occ_date"), F.desc_nulls_last("occ_time"), "dr_no", "tie_break"]
-    n_files = min(n_files or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_EXPORT_FILES)
+    if (n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))) > MAX_EXPORT_FILES:
+        n_files = MAX_EXPORT_FILES
     numbered = number_rows(keyed, order, "row_no", n_files)
     folder = output_folder(spark, out, "incident_export")
     write_csv(numbered.select("row_no", *incidents.columns), folder)

@@ -189,6 +189,11 @@ def test_late_and_replayed_messages_do_not_change_current_records(spark, tmp_pat
     assert pq.read_table(tmp_path / "changes").num_rows == len(batch)
     assert merge(message(1, 2, 11, vict_age=5)) == expected | {"2": ("5", "feed")}
 
+    assert merge(message(10, 2, 12, op="delete")) == expected
+    table = table.compact_into(tmp_path / "compact")
+    assert pq.read_table(tmp_path / "compact/changes").num_rows == len(batch)
+    assert merge(message(1, 2, 11, vict_age=5)) == expected
+
 
 def test_a_missing_table_is_named(spark):
     with pytest.raises(ValueError, match="'census_blocks'"):

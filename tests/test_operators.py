@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import date
 from itertools import accumulate, combinations, pairwise, product
 
 import numpy as np
@@ -19,6 +20,7 @@ from blotter.operators import (
     spread,
 )
 from blotter.operators.containment import index_outlines
+from blotter.operators.crossings import self_crossing_rings
 from blotter.operators.edges import dissolve
 from blotter.operators.frequent import frequent_rows
 from blotter.operators.medians import geometric_medians
@@ -164,7 +166,7 @@ def test_nearby_points_are_found_anywhere_on_the_globe(spark, rng):
     assert_same_rows(proximity.join_nearby(rows, rows, 150).select("id", "other_id"), expected)
 
 
-@pytest.mark.parametrize("max_comparisons", [4096, 2])
+@pytest.mark.parametrize("max_comparisons", [proximity.MAX_COMPARISONS, 2])
 def test_spanning_links_connect_what_all_near_pairs_would(spark, rng, monkeypatch, max_comparisons):
     monkeypatch.setattr(proximity, "MAX_COMPARISONS", max_comparisons)
     clumps = [
@@ -181,6 +183,28 @@ def test_spanning_links_connect_what_all_near_pairs_would(spark, rng, monkeypatc
     assert len(links) < 2 * len(points)
 
 
+def test_crowded_boxes_add_up_to_the_same_totals_as_single_spots(spark, rng, monkeypatch):
+    monkeypatch.setattr(proximity, "MAX_COMPARISONS", 4)
+    crowd = [(rng.gauss(-118, 5e-4), rng.gauss(34, 5e-4)) for _ in range(400)]
+    points = crowd + scattered(rng, 200, 0.004)
+    weights, days = (np.array([rng.randrange(1, 4) for _ in points]) for _ in range(2))
+    rows = [(*point, int(n), date(2020, 1, day)) for point, n, day in zip(points, weights, days)]
+    spots = frame(spark, "lon double, lat double, n bigint, day date", rows)
+    near = (brute_force.metres(points, points) <= 100) & (days - days[:, None] == -1)
+    expected = [(*row, int(total)) for row, total in zip(rows, near @ weights) if total]
+    assert_same_rows(proximity.total_nearby(spots, 100, days=(-1, -1)), expected)
+
+
+def test_a_very_long_ring_closed_by_one_diagonal_is_checked_quickly(spark):
+    arc = [[np.cos(angle), np.sin(angle)] for angle in np.linspace(0.8, 3.9, 50_000)]
+    twisted = [*arc[:30_000], [0.9, -0.9], *arc[30_000:]]
+    rings = [("sound", [*arc, arc[0]]), ("twisted", [*twisted, arc[0]])]
+    crossing = self_crossing_rings(
+        frame(spark, "id string, ring array<array<double>>", rings), ["id"]
+    )
+    assert set(rows_of(crossing)) == {("twisted",)}
+
+
 @pytest.mark.parametrize("max_inline", [256, 5])
 def test_the_nearest_site_is_found_with_few_or_many_sites(spark, rng, monkeypatch, max_inline):
     monkeypatch.setattr(nearest, "MAX_INLINE_SITES", max_inline)

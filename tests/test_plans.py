@@ -65,7 +65,9 @@ def test_the_year_filter_and_the_column_choice_reach_the_scan(spark, tiny, plan_
     assert "ReadSchema: struct<date_occ:string,lat:string,lon:string>" in plan
 
 
-def test_removing_repeats_parses_once_per_scan_and_shuffles_only_what_is_needed(spark, tiny, plan_of):
+def test_removing_repeats_parses_once_per_scan_and_shuffles_only_what_is_needed(
+    spark, tiny, plan_of
+):
     plan = plan_of(JOBS["top_closure_areas"](spark, tiny))
     assert plan.count("RLIKE") == plan.count("ReadSchema") == 2
     first_shuffle = re.search(r"hashpartitioning\((.*)\)", plan)[1]

@@ -8,6 +8,7 @@ from itertools import pairwise, product
 import pytest
 
 from blotter.plans.blocks.loads import population_grid
+from blotter.plans.blocks.neighbours import block_topology_check
 from blotter.plans.communities.outlines import (
     community_polygon_export,
     simplified_community_outlines,
@@ -103,6 +104,31 @@ def test_pieces_and_holes_that_touch_at_a_corner_stay_separate(spark, tmp_path):
     )
 
 
+def test_blocks_that_fit_together_pass_the_topology_check(spark, tables):
+    shaped = select(tables, "SELECT block_id, 'ok' FROM census_blocks WHERE geom IS NOT NULL")
+    assert_same_rows(block_topology_check(spark, tables), shaped)
+
+
+def test_every_kind_of_misfit_is_named(spark, tmp_path):
+    beside_a_square = [
+        ("ok", box(4, 0, 8, 4)),
+        ("ok", box(4, 4, 8, 8)),
+        ("ok", box(0, 0, 4, 4)),
+        ("overlap", box(0, 0, 4, 4)[::-1]),
+        ("overlap", box(3, 3, 5, 5)),
+        ("overlap", box(1, 1, 2, 2)),
+        ("overlap", [[0, 0], [4, 0], [2, 1], [0, 0]]),
+        ("unmatched_vertex", box(4, 0, 8, 3)),
+    ]
+    pairs = [
+        (verdict, polygon([[x + 20 * at, y] for x, y in ring]))
+        for at, (verdict, other) in enumerate(beside_a_square)
+        for ring in (box(0, 0, 4, 4), other)
+    ]
+    verdicts = block_topology_check(spark, town_of(tmp_path, pairs))
+    assert_same_rows(verdicts, [(block, verdict) for block, (verdict, _) in enumerate(pairs)])
+
+
 def test_simplified_outlines_stay_closed_close_and_shared(spark, tables):
     original = by_community(stated_rows(tables, "community_outlines"))
     thinned = by_community(

@@ -73,9 +73,8 @@ def _polar_cells(spots: DataFrame, key: str) -> DataFrame:
     sums = {"metres": F.col("metres"), **unit_vector("lon", "lat")}
     cell = [ring.alias("ring"), F.floor(bearing / width).alias("sector")]
     return measured.groupBy(key, "x", "y", "km_to_beat", *cell).agg(
-        F.sum("n").alias("n"), *(
-            F.sum(value * F.col("n")).alias(name) for name, value in sums.items()
-        )
+        F.sum("n").alias("n"),
+        *(F.sum(value * F.col("n")).alias(name) for name, value in sums.items()),
     )
 
 

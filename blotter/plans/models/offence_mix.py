@@ -52,10 +52,8 @@ def community_offence_clusters(
     profile = F.transform(
         offences, lambda name: F.zeroifnull(F.col("mix")[name]) / F.col("n_cases")
     )
-    communities = mixes.where(F.col("n_cases") >= min_cases)
-    members = materialize(
-        _cluster(communities.select("comm", "n_cases", profile.alias("profile")), k)
-    )
+    profiles = mixes.select("comm", "n_cases", profile.alias("profile"))
+    members = materialize(_cluster(profiles.where(F.col("n_cases") >= min_cases), k))
 
     firsts = members.groupBy("cluster").agg(F.min("comm").alias("first_comm"))
     numbered = members.join(top(firsts, ["first_comm"], k, "cluster_no"), "cluster")
@@ -88,9 +86,7 @@ def _cluster(communities: DataFrame, k: int) -> DataFrame:
     laid_out = distinct.repartition(1 + n_profiles // PROFILES_PER_TASK, "profile")
     examples = laid_out.sortWithinPartitions("profile").withColumn("features", features)
     for seed in count():
-        kmeans = KMeans(
-            k=k, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS, weightCol="n", predictionCol="cluster"
-        )
-        model = kmeans.fit(examples)
+        kmeans = KMeans(k=k, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS, weightCol="n")
+        model = kmeans.setPredictionCol("cluster").fit(examples)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model.transform(communities.withColumn("features", features)).drop("features")

@@ -82,9 +82,8 @@ def _has_finite_fit(observations: DataFrame) -> bool:
     # A single point has cases, so the others must surround it.
     bearing = F.atan2(dv, du)
     quadrants = observations.where((du != 0) | (dv != 0)).groupBy(F.floor(bearing / (math.pi / 2)))
-    bearings = sorted(
-        b for row in quadrants.agg(F.min(bearing), F.max(bearing)).collect() for b in row[1:]
-    )
+    extremes = quadrants.agg(F.min(bearing), F.max(bearing)).collect()
+    bearings = sorted(extreme for _, *pair in extremes for extreme in pair)
     if not bearings:
         return False
     gaps = (b - a for a, b in pairwise([*bearings, bearings[0] + 2 * math.pi]))

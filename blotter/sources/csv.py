@@ -92,5 +92,5 @@ def read_lines(spark: SparkSession, path: Location) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, path: Location) -> None:
-    """Write headed CSV files that read back unchanged, replacing earlier output."""
+    """Write headed CSV files that keep commas, quotes and blanks, replacing earlier output."""
     rows.write.options(**DIALECT).csv(str(path), mode="overwrite")

@@ -9,6 +9,12 @@ from pyspark.sql.types import StructType
 from blotter.operators.ranking import top_per_group
 from blotter.sources import files
 
+# Whatever the cluster's defaults, a write replaces the whole table and marks it when it is done.
+REPLACE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def write_table(
     rows: DataFrame,
@@ -23,7 +29,7 @@ def write_table(
     parallel.
     """
     arranged = rows if n_files is None else rows.repartition(n_files)
-    writer = arranged.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer = arranged.write.options(**REPLACE_OPTIONS).partitionBy(*partition_by)
     writer.parquet(str(path), mode="overwrite")
     return read_table(rows.sparkSession, path, rows.schema)
 

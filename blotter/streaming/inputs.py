@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.schema import SCHEMAS
 from blotter.sources import csv, files
+from blotter.sources.parquet import REPLACE_OPTIONS
 from blotter.sources.tables import Source, load
 
 
@@ -37,14 +38,20 @@ def open_stream(
         return rows
 
     given = source[table] if isinstance(source, Mapping) else f"{source}/{table}.parquet"
-    watched = f"{folder}/inbox/{table}"
-    if not files.exists(spark, f"{watched}/_SUCCESS"):
-        n_parquet_files = sum(name.endswith(".parquet") for name in rows.inputFiles())
-        if not isinstance(given, DataFrame) and n_parquet_files >= max(n_batches, 2):
-            watched = given
-        else:
-            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches))
-            writer.parquet(watched, mode="overwrite")
+    inbox = f"{folder}/inbox/{table}"
+    n_parquet_files = sum(name.endswith(".parquet") for name in rows.inputFiles())
+    # A stream that has begun must go on with the same folder, or it would see every row again.
+    has_begun = files.exists(spark, f"{folder}/progress")
+    stays_in_place = has_begun or n_parquet_files >= max(n_batches, 2)
+    if files.exists(spark, f"{inbox}/_SUCCESS"):
+        watched = inbox
+    elif stays_in_place and not isinstance(given, DataFrame):
+        watched = given
+    else:
+        rows_per_file = math.ceil(rows.count() / n_batches)
+        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **REPLACE_OPTIONS)
+        writer.parquet(inbox, mode="overwrite")
+        watched = inbox
     n_files = len(spark.read.schema(rows.schema).parquet(str(watched)).inputFiles())
     return watch_folder(spark, watched, table, files_per_batch=math.ceil(n_files / n_batches) or 1)
 

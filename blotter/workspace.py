@@ -5,7 +5,6 @@ Parquet under `spark.checkpoint.dir`. That cuts its lineage, survives the loss o
 gives the optimizer its true size.
 """
 
-import re
 import tempfile
 import uuid
 from typing import Any
@@ -24,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
     return context.getCheckpointDir()

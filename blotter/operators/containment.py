@@ -12,72 +12,89 @@ ends is north of the point. It is therefore enough to know, for each cell,
 
 The answer is exact, the work per point does not depend on the region's size, and a cell without
 edges needs no geometry at all. A small polygon is not worth cutting up: each cell that it touches
-simply gets all of its edges, and no exits.
+simply gets all of its `edges` and its `bounds`.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.planar import EDGE, parse_shape, ray_crossings, ring_edges
 from blotter.operators.edges import explode_cells, typical_extent, undirected
 from blotter.operators.joins import broadcast_if_small
-from blotter.operators.rows import project
+from blotter.operators.rows import project, stack
 from blotter.workspace import materialize_measured
 
 # Cells along a boundary are about this many typical edges wide.
 EDGES_PER_CELL_SIDE = 3
 # Finely drawn boundaries get coarser cells rather than more interior cells than this per edge.
 MAX_INTERIOR_CELLS_PER_EDGE = 32
-# A polygon stays whole if it has at most this many edges and spans at most this many cells a side.
+# A polygon with at most this many edges stays whole.
 MAX_WHOLE_EDGES = 256
-MAX_WHOLE_SPAN = 8
+# Whole polygons go to the finest of several grids whose cells are as wide as they are. Each grid's
+# cells are this many times wider than those of the one before.
+GRID_STEP = 16
 
 _CELL = ("cell_x", "cell_y")
-_CELL_CONTENT = ("bounds", "edges", "exits", "exits_above")
+_CELL_CONTENT = ("edges", "exits", "exits_above")
 _BYTES_PER_CELL = 128
 _BYTES_PER_EDGE = 56
 
 
+@dataclass(frozen=True)
+class _Grid:
+    """Index rows for cells of one size, with an upper bound on the memory they take."""
+
+    cells: DataFrame
+    size: float
+    n_bytes: int
+
+    def match(self, points: DataFrame, how: str, include_boundary: bool = False) -> DataFrame:
+        """Join the points to the rows of the regions that hold them."""
+        x, y = F.col("lon"), F.col("lat")
+        conditions = [
+            F.col("cell_x") == F.floor(x / self.size),
+            F.col("cell_y") == F.floor(y / self.size),
+        ]
+        crossings = ray_crossings(F.col("edges"), x, y)
+        if "exits" in self.cells.columns:
+            crossings += F.size(F.filter("exits", lambda far_y: far_y > y)) + F.col("exits_above")
+        else:
+            box = F.col("bounds")
+            conditions.append(x.between(box.x1, box.x2) & y.between(box.y1, box.y2))
+        inside = F.col("edges").isNull() | F.coalesce(crossings % 2 == 1, F.lit(include_boundary))
+        cells = broadcast_if_small(self.cells, self.n_bytes)
+        return points.join(cells, [*conditions, inside], how).drop(*_CELL, *_CELL_CONTENT, "bounds")
+
+
+@dataclass(frozen=True)
 class RegionIndex:
     """Regions cut into grid cells and stored, ready for any number of joins.
 
     Make one with `index_outlines` or `index_shapes`. Points have the columns `lon` and `lat`.
     """
 
-    def __init__(self, cells: DataFrame, cell_size: float, n_bytes: int):
-        self.cell_size = cell_size
-        self._cells = broadcast_if_small(cells, n_bytes)
+    grids: Sequence[_Grid]
 
     def join(self, points: DataFrame, *, include_boundary: bool = False) -> DataFrame:
         """Pair each point with the keys of every region whose interior holds it."""
-        joined = points.join(self._cells, self._holds_point(include_boundary))
-        return joined.drop(*_CELL, *_CELL_CONTENT)
+        return stack(grid.match(points, "inner", include_boundary) for grid in self.grids)
 
     def mask(self, points: DataFrame) -> DataFrame:
         """Keep the points that lie in the interior of any region."""
-        return points.join(self._cells, self._holds_point(), "left_semi")
+        return stack(
+            grid.match(RegionIndex(self.grids[:position]).outside(points), "left_semi")
+            for position, grid in enumerate(self.grids)
+        )
 
     def outside(self, points: DataFrame) -> DataFrame:
         """Keep the points that `mask` drops."""
-        return points.join(self._cells, self._holds_point(), "left_anti")
-
-    def _holds_point(self, include_boundary: bool = False) -> Column:
-        x, y, bounds = F.col("lon"), F.col("lat"), F.col("bounds")
-        crossings = (
-            ray_crossings(F.col("edges"), x, y)
-            + F.size(F.filter("exits", lambda latitude: latitude > y))
-            + F.col("exits_above")
-        )
-        in_bounds = x.between(bounds["x1"], bounds["x2"]) & y.between(bounds["y1"], bounds["y2"])
-        return (
-            (F.col("cell_x") == F.floor(x / self.cell_size))
-            & (F.col("cell_y") == F.floor(y / self.cell_size))
-            & (bounds.isNull() | in_bounds)
-            & (F.col("edges").isNull() | F.coalesce(crossings % 2 == 1, F.lit(include_boundary)))
-        )
+        for grid in self.grids:
+            points = grid.match(points, "left_anti")
+        return points
 
 
 def index_outlines(
@@ -92,54 +109,47 @@ def index_outlines(
     )
     size = cell_size or EDGES_PER_CELL_SIDE * (measured["extent"] or 1.0)
     while True:
-        cells, n_interior, n_bytes = _cut_into_cells(edges, keys, size)
+        grid, n_interior = _cut_into_cells(edges, keys, size)
         excess = n_interior / (MAX_INTERIOR_CELLS_PER_EDGE * (measured["n_edges"] or 1))
         if cell_size or excess <= 1:
-            return RegionIndex(cells, size, n_bytes)
+            return RegionIndex([grid])
         size *= 2 * math.sqrt(excess)
 
 
 def index_shapes(shapes: DataFrame, key: str) -> RegionIndex:
-    """Index each GeoJSON shape (`geom`) as a region of its own, with cells as large as a shape."""
+    """Index each GeoJSON shape (`geom`) as a region of its own.
+
+    Polygons of very different sizes go to different grids. Each is then copied to at most four
+    cells, and a cell holds few polygons, downtown as well as in open country.
+    """
     polygons = shapes.select(key, F.explode(parse_shape("geom")).alias("polygon"))
     outlined = project(polygons, key, edges=F.flatten(F.transform("polygon", ring_edges)))
-    xs, ys = F.col("edges.x1"), F.col("edges.y1")
+    xs, ys, n_edges = F.col("edges.x1"), F.col("edges.y1"), F.size("edges")
     box = dict(zip(EDGE, (F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))))
     span = F.greatest(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))
-    n_edges = F.size("edges")
-    n_bytes = n_edges * _BYTES_PER_EDGE + _BYTES_PER_CELL
     boxed, measured = materialize_measured(
-        outlined.withColumns(box),
-        extent=typical_extent(),
-        most_edges=F.zeroifnull(F.max(n_edges)),
-        widest=F.zeroifnull(F.max(span)),
-        n_bytes=F.zeroifnull(F.sum(n_bytes)),
-        bytes_by_area=F.zeroifnull(F.sum(n_bytes * span * span)),
+        outlined.withColumns(box).where(span > 0),
+        usual_span=F.exp(F.avg(F.log(span))),
+        n_intricate=F.count_if(n_edges > MAX_WHOLE_EDGES),
     )
-    size = measured["extent"] or 1.0
-    # A polygon s cells wide is copied at most (2 + s) ** 2 times, which is at most 6 + 3 * s ** 2.
-    whole_bytes = 6 * measured["n_bytes"] + math.ceil(3 * measured["bytes_by_area"] / size**2)
-
-    is_small = (n_edges <= MAX_WHOLE_EDGES) & (span <= MAX_WHOLE_SPAN * size)
-    whole = explode_cells(boxed.where(is_small), size, size).select(
-        key,
-        *_CELL,
-        F.struct(*EDGE).alias("bounds"),
-        "edges",
-        F.array().cast("array<double>").alias("exits"),
-        F.lit(0).alias("exits_above"),
-    )
-    if measured["most_edges"] <= MAX_WHOLE_EDGES and measured["widest"] <= MAX_WHOLE_SPAN * size:
-        return RegionIndex(whole, size, whole_bytes)
-    large = undirected(boxed.where(~is_small).select(key, F.inline("edges")))
-    cut, _, cut_bytes = _cut_into_cells(large, [key], size)
-    return RegionIndex(whole.unionByName(cut), size, whole_bytes + cut_bytes)
-
 
-def _cut_into_cells(
-    edges: DataFrame, keys: Sequence[str], size: float
-) -> tuple[DataFrame, int, int]:
-    """The regions' border and interior cells, the number of interior ones, and the bytes of all."""
+    usual_size = 2 * (measured["usual_span"] or 1.0)
+    level = F.ceil(F.log(float(GRID_STEP), span / usual_size))
+    whole = boxed.where(n_edges <= MAX_WHOLE_EDGES).withColumn("bounds", F.struct(*EDGE))
+    sizes = whole.groupBy(level).agg(4 * F.sum(n_edges * _BYTES_PER_EDGE + _BYTES_PER_CELL))
+    grids = []
+    for number, n_bytes in sorted(sizes.collect()):
+        size = usual_size * GRID_STEP**number
+        cells = explode_cells(whole.where(level == number), size, size)
+        grids.append(_Grid(cells.drop(*EDGE), size, n_bytes))
+    if measured["n_intricate"] or not grids:
+        intricate = boxed.where(n_edges > MAX_WHOLE_EDGES).select(key, F.inline("edges"))
+        grids += index_outlines(undirected(intricate), [key]).grids
+    return RegionIndex(grids)
+
+
+def _cut_into_cells(edges: DataFrame, keys: Sequence[str], size: float) -> tuple[_Grid, int]:
+    """The regions' border and interior cells, and the number of interior ones."""
     run = F.col("n_interior_below")
     border, measured = materialize_measured(
         _border_cells(edges, keys, size),
@@ -154,10 +164,9 @@ def _cut_into_cells(
         *keys,
         "cell_x",
         (F.col("cell_y") - steps_down).alias("cell_y"),
-        F.lit(None).cast("struct<x1: double, y1: double, x2: double, y2: double>").alias("bounds"),
-        *(F.when(steps_down == 0, F.col(name)).alias(name) for name in _CELL_CONTENT[1:]),
+        *(F.when(steps_down == 0, F.col(name)).alias(name) for name in _CELL_CONTENT),
     )
-    return cells, measured["n_interior"], measured["n_bytes"]
+    return _Grid(cells, size, measured["n_bytes"]), measured["n_interior"]
 
 
 def _border_cells(edges: DataFrame, keys: Sequence[str], size: float) -> DataFrame:

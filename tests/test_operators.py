@@ -29,7 +29,7 @@ from blotter.operators.rows import project_distinct
 from blotter.plans.places import community_shapes
 from blotter.sources.tables import load
 from tests import brute_force
-from tests.building import frame, polygon
+from tests.building import box, frame, polygon
 from tests.comparing import assert_same_rows, rows_of, select, stated_rows
 from tests.towns import BLOCK_DEG
 
@@ -74,22 +74,33 @@ def test_containment_is_exact_at_any_cell_size_without_broadcast(
     assert_same_rows(placed, stated_rows(awkward, "spot_communities"))
 
 
-@pytest.mark.parametrize(("limit", "value"), [("MAX_WHOLE_EDGES", 4), ("MAX_WHOLE_SPAN", 0.4)])
-def test_large_shapes_are_cut_up_and_small_ones_kept_whole(
-    spark, awkward, monkeypatch, limit, value
-):
-    monkeypatch.setattr(containment, limit, value)
+def test_intricate_shapes_are_cut_up_and_simple_ones_kept_whole(spark, awkward, monkeypatch):
+    monkeypatch.setattr(containment, "MAX_WHOLE_EDGES", 4)
     index = containment.index_shapes(load(spark, awkward, "census_blocks"), "block_id")
     placed = index.join(frame(spark, "lon double, lat double", stated_rows(awkward, "spots")))
     expected = select(awkward, "SELECT x, y, block_id FROM {spot_regions} WHERE kind = 'block'")
     assert_same_rows(placed, expected)
 
 
+def test_shapes_of_very_different_sizes_get_grids_of_their_own(spark):
+    shapes = [(x, polygon(box(x, 0, x + 1, 1))) for x in range(30)]
+    shapes += [(-1, polygon(box(0, 1, 5000, 5000))), (-2, polygon(box(-0.001, 0, 0, 0.001)))]
+    index = containment.index_shapes(frame(spark, "id int, geom string", shapes), "id")
+    assert len(index.grids) == 3
+    assert sum(grid.cells.count() for grid in index.grids) <= 4 * len(shapes)
+
+    inside, outside = [(7.5, 0.5, 7), (4999, 2, -1), (-0.0005, 0.0005, -2)], [(7.5, 1), (-1, -1)]
+    points = frame(spark, "lon double, lat double", inside * 2 + outside)
+    assert_same_rows(index.join(points), inside * 2)
+    assert_same_rows(index.mask(points), [point[:2] for point in inside * 2])
+    assert_same_rows(index.outside(points), outside)
+
+
 def test_a_finely_drawn_boundary_gets_coarser_cells(spark):
     angles = np.linspace(0, 2 * np.pi, 20_000, endpoint=False)
     circle = np.stack([np.cos(angles), np.sin(angles)], axis=1).tolist()
     index = index_outlines(dissolve(frame(spark, "geom string", [(polygon(circle + circle[:1]),)])))
-    assert np.pi / index.cell_size**2 < 32 * len(circle)
+    assert np.pi / index.grids[0].size ** 2 < 32 * len(circle)
     points = frame(
         spark, "lon double, lat double", [(0, 0), (0.7071, 0.7071), (0.7072, 0.7072), (1, 0)]
     )

@@ -23,7 +23,8 @@ def project(rows: DataFrame, /, *kept: str, **computed: Column) -> DataFrame:
 def with_row_key(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Add `ROW_KEY`, a 128-bit hash of the columns (all by default) in which null equals null.
 
-    Among a trillion different rows, the chance that any two share a key is about 1e-15.
+    Among a trillion different rows, the chance that any two share a key is about 1e-15. The hash is
+    not cryptographic, so this does not hold for rows crafted to collide.
     """
     quoted = ["`{}`".format(name.replace("`", "``")) for name in columns or rows.columns]
     # Spark's hash skips nulls, so their positions are hashed as well.

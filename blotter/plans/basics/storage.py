@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.functions.records import occurrence_year
 from blotter.operators.totals import count_by
+from blotter.schema import EXTRACTS
 from blotter.sources.files import Location
 from blotter.sources.parquet import write_table
 from blotter.sources.tables import Source, load, load_incidents
-from blotter.sources.views import EXTRACTS, run_sql
+from blotter.sources.views import run_sql
 from blotter.workspace import output_folder
 
 STATUS_COUNTS_SQL = """

@@ -12,10 +12,11 @@ from blotter.functions.records import OPEN_STATUSES, is_closed, occurrence_year
 from blotter.operators.ranking import top_per_group
 from blotter.operators.rows import project, project_distinct
 from blotter.operators.totals import with_group_totals
+from blotter.schema import EXTRACTS
 from blotter.sources.files import Location
 from blotter.sources.parquet import write_table
 from blotter.sources.tables import Source, load_incidents
-from blotter.sources.views import EXTRACTS, run_sql
+from blotter.sources.views import run_sql
 from blotter.workspace import materialize, output_folder
 
 CLOSURE_RANKING_SQL = """

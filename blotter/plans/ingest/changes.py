@@ -14,7 +14,7 @@ from blotter.operators.ordered import OrderedGroups
 from blotter.operators.rows import greatest_per_key
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_SCHEMA, SCHEMAS
 from blotter.sources.files import Location
-from blotter.sources.parquet import read_table, write_table
+from blotter.sources.parquet import append_rows, read_table, write_table
 from blotter.sources.tables import Source, load, load_tagged_incidents
 from blotter.workspace import output_folder
 
@@ -55,8 +55,7 @@ class CurrentRecords:
         overruled = (F.col("dr_no") == F.col("stored_dr_no")) & (
             F.struct(*VERSION) <= F.col("stored_version")
         )
-        newer = newest_messages(messages).join(stored, overruled, "left_anti")
-        newer.write.parquet(self._changes, mode="append")
+        append_rows(newest_messages(messages).join(stored, overruled, "left_anti"), self._changes)
 
     def read(self) -> DataFrame:
         """The raw columns of every current record, and its `source`: `a`, `b` or `feed`."""

@@ -102,11 +102,13 @@ def station_catchment_population(spark: SparkSession, source: Source) -> DataFra
     A block's residents are taken to live at the centre of its area.
     """
     blocks = load(spark, source, "census_blocks").where(F.col("geom").isNotNull())
-    centres = with_centres(blocks.select("geom", F.zeroifnull("pop_2010").alias("residents")))
-    assigned = _division_sites(load(spark, source, "police_stations")).assign(centres)
+    shapes = blocks.groupBy("geom").agg(
+        F.count("*").alias("n_blocks"), F.zeroifnull(F.sum("pop_2010")).alias("residents")
+    )
+    assigned = _division_sites(load(spark, source, "police_stations")).assign(with_centres(shapes))
     resident_km = F.sum(F.col("site_km") * F.col("residents"))
     return assigned.groupBy(F.col("site").alias("division")).agg(
-        F.count("*").alias("n_blocks"),
+        F.sum("n_blocks").alias("n_blocks"),
         F.sum("residents").alias("population"),
         per_person(resident_km, F.sum("residents")).alias("avg_resident_km"),
     )

@@ -1,5 +1,6 @@
 """Parquet tables."""
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,14 @@ def write_table(
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def append_rows(rows: DataFrame, path: files.Location, *, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to a table. Only one job may append to it at a time."""
+    # Hadoop publishes every finished task it finds under the write's attempt number, which is 0
+    # unless set. With a number of its own, a write cannot publish what a killed one left behind.
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows.write.options(**attempt).partitionBy(*partition_by).parquet(str(path), mode="append")
+
+
 def append_missing(
     rows: DataFrame, path: files.Location, keys: Sequence[str], period: str, *, gather: bool = False
 ) -> DataFrame:
@@ -52,7 +61,7 @@ def append_missing(
     one_per_key = top_per_group(rows, keys, keys, 1, "copy_no")
     missing = one_per_key.join(known, list(keys), "left_anti").select(*rows.columns)
     arranged = missing.hint("rebalance", period) if gather else missing
-    arranged.write.partitionBy(period).parquet(str(path), mode="append")
+    append_rows(arranged, path, partition_by=[period])
     return read_table(spark, path, rows.schema)
 
 

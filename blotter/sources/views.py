@@ -6,10 +6,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.rows import with_row_key
+from blotter.schema import EXTRACTS
 from blotter.sources.tables import Source, available_tables, load
 
-EXTRACTS = ("incidents_a", "incidents_b")
-
 
 def register_views(
     spark: SparkSession, source: Source, tables: Sequence[str] | None = None

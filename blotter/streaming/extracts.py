@@ -11,11 +11,10 @@ from blotter.functions.records import (
     offence_mentions,
 )
 from blotter.operators.rows import ROW_KEY, with_row_key
-from blotter.operators.totals import count_by
 from blotter.plans.places import CITY, community_index, located_rows, point_rows
+from blotter.schema import EXTRACTS
 from blotter.sources.files import Location
 from blotter.sources.tables import Source, load
-from blotter.sources.views import EXTRACTS
 from blotter.streaming.inputs import drop_repeats, open_stream, run_batches
 from blotter.streaming.tables import BatchTable
 from blotter.workspace import output_folder
@@ -41,7 +40,12 @@ def stream_age_group_counts(
     assaults = with_row_key(older.union(newer).where(offence_mentions(phrase)))
     cases = drop_repeats(assaults.select(*ROW_KEY, age_group().alias("age_group")), list(ROW_KEY))
     counts = BatchTable(spark, f"{folder}/counts", "age_group string, n bigint")
-    run_batches(count_by(cases, "age_group"), folder, counts.write, "complete")
+
+    def update(new_cases: DataFrame, batch_id: int) -> None:
+        added = new_cases.select("age_group", F.lit(1).alias("n"))
+        counts.accumulate(added, ["age_group"], batch_id)
+
+    run_batches(cases, folder, update)
     return counts.snapshot()
 
 

@@ -70,14 +70,12 @@ def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
-def run_batches(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
+def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived to `handle`, saving progress after each batch.
 
     A batch that was cut short is passed again with the same number, so `handle` must be idempotent.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
     query = writer.trigger(availableNow=True).foreachBatch(handle).start()
     try:
         query.awaitTermination()

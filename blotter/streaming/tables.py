@@ -2,6 +2,10 @@
 
 Each batch has a partition of its own, which it works out from its rows and from earlier batches
 only. Running a batch again therefore rewrites the same partition with the same rows.
+
+Of a table of snapshots, only the last two are ever read again, so older ones may be removed at any
+time. A log is needed whole. Logs stand in for stream state where one key's history could outgrow a
+state row; the price is that each batch scans the log's few columns for the keys it touches.
 """
 
 import re

@@ -38,7 +38,7 @@ def test_full_sketches_are_close_and_ignore_repeats_and_order(spark):
     n = F.col("id")
     rows = spark.range(120_000).select(
         F.lit(stamp(2020)).alias("date_occ"),
-        (n % 2).cast("string").alias("area_name"),
+        F.least(n % 6, F.lit(1)).cast("string").alias("area_name"),
         (1 + n % 400 / 1000).cast("string").alias("lon"),
         (1 + F.floor(n / 400) / 1000).cast("string").alias("lat"),
     )
@@ -50,7 +50,7 @@ def test_full_sketches_are_close_and_ignore_repeats_and_order(spark):
         )
     )
     assert once == twice
-    assert abs(once[None] - 120_000) <= 6000 and abs(once["0"] - 60_000) <= 3000
+    assert abs(once[None] - 120_000) <= 6000 and abs(once["0"] - 20_000) <= 1000
 
 
 def test_distance_quantiles_are_within_their_rank_error(spark, tables):

@@ -140,6 +140,13 @@ def test_an_append_touches_only_years_that_gain_and_repairs_a_stopped_load(spark
     assert append(newer) == (records, after)
 
 
+def test_files_left_by_a_killed_load_are_not_published_by_the_next(spark, tmp_path):
+    extract = frame(spark, "incidents_a", [incident(1), incident(2)])
+    # This is where a finished task's files wait until its whole job commits.
+    stores.append_extract(extract, tmp_path / "_temporary/0/task_202501010000_0001_m_000000")
+    assert stores.append_extract(extract, tmp_path).count() == 2
+
+
 def test_exported_files_give_the_order_and_keep_every_value(spark, awkward, tmp_path):
     stores.sorted_incident_export(spark, awkward, out=tmp_path, n_files=7)
     numbered = rows_of(stores.sorted_incident_export(spark, awkward, out=tmp_path, n_files=5))

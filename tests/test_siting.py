@@ -62,6 +62,7 @@ def test_districts_cover_all_blocks_and_are_contiguous(spark, tables, sample):
 
     # A third of the awkward town's cases lie in one block, which no district can share.
     if tables == sample:
-        assert len(loads) == 21
+        divisions = select(tables, "SELECT division FROM {buildings} WHERE division IS NOT NULL")
+        assert loads.keys() == {division for (division,) in divisions}
         assert all(0.7 < load * len(loads) / loads.total() < 1.3 for load in loads.values())
         assert np.mean([row.station_km for row in blocks.values()]) < 6

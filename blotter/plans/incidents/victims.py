@@ -30,18 +30,21 @@ def age_group_counts(
     *,
     phrase: str = AGGRAVATED_ASSAULT,
     group_starts: Sequence[int] = AGE_GROUP_STARTS,
+    report_total: bool = True,
 ) -> DataFrame:
     """Rank victim age groups by aggravated assaults, counting a repeated row once.
 
     Other offences pass through the same shuffle under a null group, so the total number of
-    distinct rows is reported without a second scan.
+    distinct rows is reported without a second scan. With `report_total` off they are dropped at the
+    scan instead.
     """
     group = F.when(offence_mentions(phrase), age_group(AGE_GROUPS, group_starts))
-    cases = project_distinct(load_incidents(spark, source), age_group=group)
-    counts, totals = materialize_measured(
-        count_by(cases, "age_group"), distinct_rows=F.zeroifnull(F.sum("n"))
-    )
-    report(**totals)
+    incidents = load_incidents(spark, source)
+    wanted = incidents if report_total else incidents.where(offence_mentions(phrase))
+    counts = count_by(project_distinct(wanted, age_group=group), "age_group")
+    if report_total:
+        counts, totals = materialize_measured(counts, distinct_rows=F.zeroifnull(F.sum("n")))
+        report(**totals)
     return counts.where(F.col("age_group").isNotNull()).orderBy(F.desc("n"), "age_group")
 
 

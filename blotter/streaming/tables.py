@@ -38,6 +38,9 @@ class BatchTable:
 
     def accumulate(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
         """Store the previous snapshot plus `changes`, adding up every column but the keys."""
+        previous = self._folder(batch_id - 1)
+        if batch_id > 0 and not files.exists(self._spark, f"{previous}/_SUCCESS"):
+            raise FileNotFoundError(f"The totals so far are missing: {previous}")
         amounts = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
         both = self.snapshot(batch_id - 1).unionByName(changes)
         return self.write(both.groupBy(*keys).agg(*amounts), batch_id)

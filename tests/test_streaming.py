@@ -10,6 +10,7 @@ from blotter.schema import INCIDENT_COLUMNS, SCHEMAS
 from blotter.sources.tables import load
 from blotter.streaming import extracts, feed
 from blotter.streaming.inputs import watch_folder
+from blotter.streaming.tables import BatchTable
 from tests.building import ASSAULT, arrow_table, incident, message, stamp, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of, select
 
@@ -72,6 +73,12 @@ def test_headed_csv_files_can_be_watched(spark, tmp_path):
     )
 
 
+def test_totals_do_not_silently_start_again_from_zero(spark, tmp_path):
+    totals = BatchTable(spark, str(tmp_path), "id bigint")
+    with pytest.raises(FileNotFoundError, match="batch=4"):
+        totals.accumulate(spark.range(3), [], batch_id=5)
+
+
 def run_with_late_rows(spark, job, folder, table, early, late):
     """A job's results before and after more rows are delivered to its inbox."""
     town, out = write_tables(folder / "town", **{table: early}), folder / "out"

@@ -66,6 +66,7 @@ def test_age_groups_count_a_repeated_row_once(spark, source, figures):
     expected = [("Children", 3), ("Adult", 2), ("Young Adult", 2), ("Elderly", 1), ("Unknown", 1)]
     assert rows_of(victims.age_group_counts(spark, source)) == expected
     assert figures() == {"distinct_rows": 13}
+    assert rows_of(victims.age_group_counts(spark, source, report_total=False)) == expected
 
 
 def test_age_groups_over_all_rows_keep_repeats_and_first_rows(spark, source, figures):

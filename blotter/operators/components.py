@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from blotter.workspace import materialize, materialize_counted
 
 # Contraction stops at this many links, which one task labels faster than another pass would start.
-MAX_TASK_LINKS = 500_000
+MAX_TASK_LINKS = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -17,16 +17,16 @@ simply gets all of its `edges` and its `bounds`.
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.planar import EDGE, parse_shape, ray_crossings, ring_edges
 from blotter.operators.edges import explode_cells, typical_extent, undirected
-from blotter.operators.joins import broadcast_if_small
-from blotter.operators.rows import project, stack
-from blotter.workspace import materialize_measured
+from blotter.operators.joins import broadcast_if_small, is_small
+from blotter.operators.rows import concatenate, project
+from blotter.workspace import materialize, materialize_measured
 
 # Cells along a boundary are about this many typical edges wide.
 EDGES_PER_CELL_SIDE = 3
@@ -72,20 +72,24 @@ class _Grid:
 
 @dataclass(frozen=True)
 class RegionIndex:
-    """Regions cut into grid cells and stored, ready for any number of joins.
+    """Regions cut into grid cells, ready to be joined to points.
 
     Make one with `index_outlines` or `index_shapes`. Points have the columns `lon` and `lat`.
     """
 
     grids: Sequence[_Grid]
 
+    def stored(self) -> "RegionIndex":
+        """The same index with all its cells written out, for use in many joins."""
+        return RegionIndex([replace(grid, cells=materialize(grid.cells)) for grid in self.grids])
+
     def join(self, points: DataFrame, *, include_boundary: bool = False) -> DataFrame:
         """Pair each point with the keys of every region whose interior holds it."""
-        return stack(grid.match(points, "inner", include_boundary) for grid in self.grids)
+        return concatenate(grid.match(points, "inner", include_boundary) for grid in self.grids)
 
     def mask(self, points: DataFrame) -> DataFrame:
         """Keep the points that lie in the interior of any region."""
-        return stack(
+        return concatenate(
             grid.match(RegionIndex(self.grids[:position]).outside(points), "left_semi")
             for position, grid in enumerate(self.grids)
         )
@@ -104,16 +108,35 @@ def index_outlines(
 
     The cell size affects only speed, and is chosen from the edges unless given.
     """
+    # No region is higher than the whole map, or wider than half the widths of its edges.
+    height = F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))
     edges, measured = materialize_measured(
-        edges.select(*keys, *EDGE), n_edges=F.count("*"), extent=typical_extent()
+        edges.select(*keys, *EDGE),
+        n_edges=F.count("*"),
+        extent=F.zeroifnull(typical_extent()),
+        most_area=F.zeroifnull(height * F.sum(F.col("x2") - F.col("x1")) / 2),
+        longest_key=F.zeroifnull(F.max(F.octet_length(F.concat_ws("", *keys)))),
     )
-    size = cell_size or EDGES_PER_CELL_SIDE * (measured["extent"] or 1.0)
+    size = cell_size or EDGES_PER_CELL_SIDE * measured["extent"] or 1.0
+    max_interior = math.inf if cell_size else MAX_INTERIOR_CELLS_PER_EDGE * measured["n_edges"]
+    per_cell = _BYTES_PER_CELL + measured["longest_key"]
+
+    # An index that is small even by these generous bounds is not worth storing and measuring.
+    n_interior = math.ceil(measured["most_area"] / size**2)
+    n_copies = math.ceil(measured["n_edges"] * (2 + measured["extent"] / size) ** 2)
+    n_bytes = (n_interior + n_copies) * per_cell + n_copies * _BYTES_PER_EDGE
+    if n_interior <= max_interior and is_small(n_bytes):
+        return RegionIndex([_Grid(_filled(_border_cells(edges, keys, size)), size, n_bytes)])
+
+    run = F.col("n_interior_below")
+    cell_bytes = (run + 1) * per_cell + F.size("edges") * _BYTES_PER_EDGE
     while True:
-        grid, n_interior = _cut_into_cells(edges, keys, size)
-        excess = n_interior / (MAX_INTERIOR_CELLS_PER_EDGE * (measured["n_edges"] or 1))
-        if cell_size or excess <= 1:
-            return RegionIndex([grid])
-        size *= 2 * math.sqrt(excess)
+        border, measured = materialize_measured(
+            _border_cells(edges, keys, size), n_interior=F.sum(run), n_bytes=F.sum(cell_bytes)
+        )
+        if measured["n_interior"] <= max_interior:
+            return RegionIndex([_Grid(_filled(border), size, measured["n_bytes"])])
+        size *= 2 * math.sqrt(measured["n_interior"] / max_interior)
 
 
 def index_shapes(shapes: DataFrame, key: str) -> RegionIndex:
@@ -148,25 +171,13 @@ def index_shapes(shapes: DataFrame, key: str) -> RegionIndex:
     return RegionIndex(grids)
 
 
-def _cut_into_cells(edges: DataFrame, keys: Sequence[str], size: float) -> tuple[_Grid, int]:
-    """The regions' border and interior cells, and the number of interior ones."""
-    run = F.col("n_interior_below")
-    border, measured = materialize_measured(
-        _border_cells(edges, keys, size),
-        n_interior=F.zeroifnull(F.sum(run)),
-        n_bytes=F.zeroifnull(
-            F.sum((run + 1) * _BYTES_PER_CELL + F.size("edges") * _BYTES_PER_EDGE)
-        ),
-    )
-    # Each border cell stands for itself and for the run of interior cells below it.
-    steps_down = F.col("steps_down")
-    cells = border.withColumn("steps_down", F.explode(F.sequence(F.lit(0), run))).select(
-        *keys,
-        "cell_x",
-        (F.col("cell_y") - steps_down).alias("cell_y"),
-        *(F.when(steps_down == 0, F.col(name)).alias(name) for name in _CELL_CONTENT),
-    )
-    return _Grid(cells, size, measured["n_bytes"]), measured["n_interior"]
+def _filled(border: DataFrame) -> DataFrame:
+    """Below each of the `_border_cells`, add its run of interior cells, which have no edges."""
+    steps = F.col("steps_down")
+    repeated = border.withColumn("steps_down", F.explode(F.sequence(F.lit(0), "n_interior_below")))
+    content = {name: F.when(steps == 0, F.col(name)) for name in _CELL_CONTENT}
+    cells = repeated.withColumns({"cell_y": F.col("cell_y") - steps, **content})
+    return cells.drop("steps_down", "n_interior_below")
 
 
 def _border_cells(edges: DataFrame, keys: Sequence[str], size: float) -> DataFrame:

@@ -15,7 +15,7 @@ from blotter.operators.edges import (
     typical_extent,
     undirected,
 )
-from blotter.operators.rows import prefixed, project, stack
+from blotter.operators.rows import concatenate, prefixed, project
 from blotter.workspace import materialize, materialize_measured
 
 # A ring with at most this many vertices is cheaper to check in place than to shuffle.
@@ -98,8 +98,8 @@ def coverage_faults(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     buried = buried.where(~F.array_contains("owners", F.col(key)))
     buried = buried.select(F.array_append("owners", F.col(key)).alias("owners"))
 
-    overlaps = stack([doubled.select("owners"), buried]).withColumn("fault", F.lit("overlap"))
-    faults = stack([met.select("owners", "fault"), overlaps])
+    overlaps = concatenate([doubled.select("owners"), buried]).withColumn("fault", F.lit("overlap"))
+    faults = concatenate([met.select("owners", "fault"), overlaps])
     return faults.select(F.explode("owners").alias(key), "fault")
 
 

@@ -13,9 +13,14 @@ JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
+def is_small(n_bytes: int) -> bool:
+    """Whether every executor can afford a copy of this many bytes."""
+    return n_bytes <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int) -> DataFrame:
     """Mark rows of a measured size for broadcast, or leave them to a shuffle if they are many."""
-    return F.broadcast(rows) if n_bytes <= MAX_BROADCAST_BYTES else rows.hint("merge")
+    return F.broadcast(rows) if is_small(n_bytes) else rows.hint("merge")
 
 
 def join_with_strategy(

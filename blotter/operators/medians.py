@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import EARTH_RADIUS_M, distance_m, unit_vector
-from blotter.operators.rows import project, stack
+from blotter.operators.rows import concatenate, project
 from blotter.workspace import materialize, materialize_measured
 
 # A summary has this many sectors, and rings of the same proportions down to this radius.
@@ -55,7 +55,7 @@ def geometric_medians(spots: DataFrame, key: str) -> DataFrame:
         trials = results.where(~F.col("is_final"))
         trials = trials.select(key, "x", "y", F.col("mean_km").alias("km_to_beat"))
 
-    best = stack(tried).groupBy(key, "n").agg(
+    best = concatenate(tried).groupBy(key, "n").agg(
         F.min(F.struct("mean_km", "lon", "lat")).alias("best")
     )
     return best.select(key, "n", "best.lon", "best.lat", "best.mean_km")

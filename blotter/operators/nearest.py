@@ -16,7 +16,7 @@ from blotter.functions.sphere import (
 )
 from blotter.operators.edges import cells_between, explode_cells, typical_extent
 from blotter.operators.proximity import join_nearby, metres_to_other
-from blotter.operators.rows import project, stack
+from blotter.operators.rows import concatenate, project
 from blotter.workspace import materialize, materialize_counted, materialize_measured
 
 # Up to this many sites travel inside the query plan; more are searched for on a grid.
@@ -90,7 +90,7 @@ def _search_sites(spots: DataFrame, sites: DataFrame) -> DataFrame:
         found.append(materialize(nearest))
         pending, n_pending = materialize_counted(pending.join(found[-1], ["lon", "lat"], "anti"))
         metres *= WIDENING
-    return stack(found)
+    return concatenate(found)
 
 
 def nearest_edge_owner(
@@ -113,7 +113,7 @@ def nearest_edge_owner(
         tied = near.join(least, ["lon", "lat"]).where(F.col("gap") <= F.col("distance") + tolerance)
         found.append(tied.groupBy("lon", "lat", "distance").agg(F.min(owner).alias(owner)))
         if reach >= max_distance:
-            return stack(found)
+            return concatenate(found)
         spots = spots.join(least, ["lon", "lat"], "left_anti")
         reach = min(reach * WIDENING, max_distance)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import METRES_PER_DEGREE, SphereGrid, distance_m
-from blotter.operators.rows import prefixed, stack
+from blotter.operators.rows import concatenate, prefixed
 from blotter.workspace import materialize, materialize_measured
 
 # Cells and time slots span this many search distances. Larger ones mean fewer copies of each
@@ -109,7 +109,7 @@ def total_nearby(
         loose = boxes.members.join(crowded, "box", "left_anti").select(*spots.columns)
         pairs = near(crowded, margin=F.lit(measured["radius"]))
         found = [near(loose), *_near_parts(pairs, boxes, spots.columns)]
-    terms = stack(part.select(*spots.columns, "other_n") for part in found)
+    terms = concatenate(part.select(*spots.columns, "other_n") for part in found)
     return terms.groupBy(*spots.columns).agg(F.sum("other_n").alias("n_near"))
 
 
@@ -147,7 +147,7 @@ def spanning_links(
             compared = small.join(places, "box").join(prefixed(places, _OTHER), "other_box")
             links.append(compared.where(metres_to_other() <= metres).select("a", "b").distinct())
         if crowded is None:
-            return stack(links)
+            return concatenate(links)
         boxes = boxes.cut()
         parts = materialize(boxes.summaries())
         pairs = (

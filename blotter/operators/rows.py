@@ -69,6 +69,6 @@ def prefixed(rows: DataFrame, prefix: str, but: Sequence[str] = ()) -> DataFrame
     return rows.toDF(*(name if name in but else prefix + name for name in rows.columns))
 
 
-def stack(tables: Iterable[DataFrame]) -> DataFrame:
+def concatenate(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same column names."""
     return reduce(lambda top, bottom: top.unionByName(bottom), tables)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import parse_day, parse_integer, parse_number
 from blotter.functions.records import division, is_located, occurrence_day
 from blotter.operators.joins import join_null_safe
-from blotter.operators.rows import project, stack
+from blotter.operators.rows import concatenate, project
 from blotter.operators.totals import count_by
 from blotter.sources.files import Location
 from blotter.sources.parquet import write_table
@@ -102,7 +102,7 @@ def unmatched_lookup_keys(spark: SparkSession, source: Source) -> DataFrame:
         "descent": (incidents.select("vict_descent"), "descent_codes", "vict_descent"),
         "income": (load(spark, source, "census_blocks").select("zcta10"), "zip_income", "zip_code"),
     }
-    keys = stack(
+    keys = concatenate(
         rows.toDF("lookup_key").withColumns({"lookup": F.lit(name), "is_listed": F.lit(is_listed)})
         for name, (wanted, table, column) in lookups.items()
         for rows, is_listed in ((wanted, False), (load(spark, source, table).select(column), True))

@@ -63,7 +63,7 @@ def stream_community_monthly_counts(
     indexed once per run, not once per batch. Each batch updates `out/community_months/counts`.
     """
     folder = output_folder(spark, out, "community_months")
-    regions = community_index(load(spark, source, "census_blocks"), city)
+    regions = community_index(load(spark, source, "census_blocks"), city).stored()
     counts = BatchTable(spark, f"{folder}/counts", "comm string, month_start date, n_cases bigint")
     group = ["comm", "month_start"]
 
@@ -100,7 +100,7 @@ def stream_location_episodes(
     )
 
     def update(reports: DataFrame, batch_id: int) -> None:
-        touched = seen.write(reports, batch_id).select(*_LOCATION).distinct()
+        touched = seen.write(reports.distinct(), batch_id).select(*_LOCATION).distinct()
         history = seen.log(batch_id)
         days = history.select(*_LOCATION, "day").distinct().join(touched, _LOCATION, "left_semi")
         found = (

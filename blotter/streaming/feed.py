@@ -7,7 +7,7 @@ from blotter.functions.parsing import SECONDS_PER_DAY, seconds_between, utc_day,
 from blotter.functions.ratios import percent
 from blotter.functions.records import division, is_closed, is_delete, occurrence_year
 from blotter.operators.joins import join_null_safe
-from blotter.operators.rows import project, stack
+from blotter.operators.rows import concatenate, project
 from blotter.operators.totals import with_group_totals
 from blotter.plans.incidents.closures import best_areas
 from blotter.plans.ingest.changes import VERSION, newest_messages
@@ -91,8 +91,8 @@ def stream_top_closure_areas(
         known = ledger.log(batch_id - 1).where(sign == 1).select(*messages.columns)
         known = known.join(messages.select("dr_no").distinct(), "dr_no", "left_semi")
         taken_back = newest_messages(known).withColumn("sign", F.lit(-1))
-        entered = newest_messages(stack([known, messages])).withColumn("sign", F.lit(1))
-        entries = ledger.write(stack([taken_back, entered]), batch_id).dropna(subset=group)
+        entered = newest_messages(concatenate([known, messages])).withColumn("sign", F.lit(1))
+        entries = ledger.write(concatenate([taken_back, entered]), batch_id).dropna(subset=group)
         changes = entries.select(
             *group, sign.alias("n_cases"), (sign * F.col("closed").cast("int")).alias("n_closed")
         )
@@ -170,7 +170,7 @@ def stream_time_to_closure(
     )
 
     def update(messages: DataFrame, batch_id: int) -> None:
-        touched = seen.write(messages, batch_id).select("dr_no").distinct()
+        touched = seen.write(messages.distinct(), batch_id).select("dr_no").distinct()
         history = join_null_safe(seen.log(batch_id), touched, ["dr_no"], "left_semi")
         cases.write(_closure_times(history), batch_id)
 

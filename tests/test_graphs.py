@@ -4,7 +4,7 @@ from statistics import fmean
 
 import numpy as np
 
-from blotter.operators import ordered
+from blotter.operators import ordered, spread
 from blotter.plans.blocks.neighbours import block_income_fill, hot_block_rings
 from blotter.plans.hotspots.density import location_density_clusters
 from blotter.plans.hotspots.near_repeats import near_repeat_chains
@@ -38,6 +38,12 @@ def test_income_spreads_inward_from_valued_blocks(spark, tables):
     assert_same_rows(block_income_fill(spark, tables), expected)
 
 
+def test_spreading_jobs_give_the_same_rows_on_many_tiles(spark, sample, monkeypatch):
+    monkeypatch.setattr(spread, "MAX_TILE_NODES", 120)
+    test_steps_from_the_nearest_hot_block(spark, sample)
+    test_income_spreads_inward_from_valued_blocks(spark, sample)
+
+
 def test_density_clusters_equal_those_from_all_pairs(spark, tables):
     locations = stated_rows(tables, "locations")
     points = [location[:2] for location in locations]

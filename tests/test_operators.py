@@ -26,7 +26,7 @@ from blotter.operators.frequent import frequent_rows
 from blotter.operators.medians import geometric_medians
 from blotter.operators.overlay import square_union_area
 from blotter.operators.rows import project_distinct
-from blotter.plans.places import community_shapes
+from blotter.plans.places import community_index, community_shapes
 from blotter.sources.tables import load
 from tests import brute_force
 from tests.building import box, frame, polygon
@@ -74,6 +74,12 @@ def test_containment_is_exact_at_any_cell_size_without_broadcast(
     assert_same_rows(placed, stated_rows(awkward, "spot_communities"))
 
 
+def test_an_index_is_no_larger_than_the_bound_that_lets_it_be_broadcast(spark, tables):
+    (grid,) = community_index(load(spark, tables, "census_blocks")).grids
+    assert joins.is_small(grid.n_bytes)
+    assert grid.cells.toArrow().nbytes <= grid.n_bytes
+
+
 def test_intricate_shapes_are_cut_up_and_simple_ones_kept_whole(spark, awkward, monkeypatch):
     monkeypatch.setattr(containment, "MAX_WHOLE_EDGES", 4)
     index = containment.index_shapes(load(spark, awkward, "census_blocks"), "block_id")

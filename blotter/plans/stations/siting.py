@@ -33,7 +33,7 @@ def station_relocation(
         moved = {"x": F.coalesce("mean_lon", "x"), "y": F.coalesce("mean_lat", "y")}
         sites = Sites(_site_loads(sites, spots).withColumns(moved))
     return _site_loads(sites, spots).select(
-        F.col("site").alias("site_no"),
+        F.col("site").cast("int").alias("site_no"),
         F.col("x").alias("lon"),
         F.col("y").alias("lat"),
         "n",

@@ -27,7 +27,9 @@ def test_sites_move_ten_times_to_the_centre_of_their_cases(spark, tables):
         own = km.argmin(1) == site
         mean = np.average(km[own, site], weights=weights[own]) if own.any() else None
         expected.append((site + 1, *position, int(weights[own].sum()), mean))
-    assert_same_rows(station_relocation(spark, tables), expected, tolerance=1e-7)
+    relocated = station_relocation(spark, tables)
+    assert [kind for _, kind in relocated.dtypes] == ["int", "double", "double", "bigint", "double"]
+    assert_same_rows(relocated, expected, tolerance=1e-7)
 
 
 def test_median_points_are_within_a_thousandth_of_the_best(spark, tables):

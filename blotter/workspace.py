@@ -5,9 +5,11 @@ Parquet under `spark.checkpoint.dir`. That cuts its lineage, survives the loss o
 gives the optimizer its true size.
 """
 
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +17,21 @@ from pyspark.sql import functions as F
 from blotter.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folders that `materialize` has written. Nothing else is ever deleted.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    """The folder that every executor can reach; if none is named, one in the SQL warehouse."""
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="blotter-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/blotter-workspace"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -43,13 +48,19 @@ def output_folder(spark: SparkSession, out: files.Location | None, name: str) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them from a table that lasts until the application ends."""
+    """Compute `rows` now and return them from a table that lasts until `release` or the end.
+
+    The table replaces the shuffle files that led to it, so Spark is told to drop those at once.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    rows.write.parquet(path, mode="errorifexists")
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path, mode="errorifexists")
     filesystem, written = files.resolve(spark, path)
     filesystem.deleteOnExit(written)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _written[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -63,3 +74,22 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, and also return the number of rows."""
     stored, measured = materialize_measured(rows, n=F.count("*"))
     return stored, measured["n"]
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete results of `materialize` that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            filesystem, written = files.resolve(table.sparkSession, path)
+            filesystem.cancelDeleteOnExit(written)
+            filesystem.delete(written, True)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -6,38 +6,40 @@ removes at least a quarter of the nodes on average, whatever the graph's shape,
 passes is logarithmic and each is cheaper than the last.
 """
 
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.workspace import materialize, materialize_counted
+from blotter.workspace import materialize, materialize_counted, release
 
 # Contraction stops at this many links, which one task labels faster than another pass would start.
 MAX_TASK_LINKS = 250_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, max_task_links: int | None = None) -> DataFrame:
     """`node, component` for every node that a link `a, b` joins to another.
 
     A component is named after one of its nodes; which one is arbitrary but repeatable.
     """
     merges = []
-    for seed in count():
-        links, n_links = materialize_counted(_simplified(links))
-        if n_links <= MAX_TASK_LINKS:
-            break
-        merges.append(materialize(_merge_targets(links, seed)))
+    links, n_links = materialize_counted(_simplified(links))
+    while n_links > (MAX_TASK_LINKS if max_task_links is None else max_task_links):
+        merges.append(materialize(_merge_targets(links, seed=len(merges))))
+        before = contracted = links
         for end in ("a", "b"):
-            renamed = links.join(merges[-1].withColumnRenamed("node", end), end)
-            links = renamed.withColumn(end, F.col("target")).select("a", "b")
+            renamed = contracted.join(merges[-1].withColumnRenamed("node", end), end)
+            contracted = renamed.withColumn(end, F.col("target")).select("a", "b")
+        links, n_links = materialize_counted(_simplified(contracted))
+        release(before)
 
     schema = links.toDF("node", "component").schema
     labels = materialize(links.groupBy().applyInPandas(_label_small_graph, schema))
+    release(links)
     for merge in reversed(merges):
-        labels = materialize(with_component(merge, labels, "target").select("node", "component"))
+        coarser = labels
+        labels = materialize(with_component(merge, coarser, "target").select("node", "component"))
+        release(merge, coarser)
     return labels
 
 

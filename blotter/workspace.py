@@ -8,6 +8,7 @@ gives the optimizer its true size.
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -17,10 +18,17 @@ from pyspark.sql import functions as F
 from blotter.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WHILE_WRITING = {
+    # The table replaces the shuffle files that led to it, so Spark may drop those at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A hot join key is split even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 # The folders that `materialize` has written. Nothing else is ever deleted.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_open_lists: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("open_lists", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,18 +56,17 @@ def output_folder(spark: SparkSession, out: files.Location | None, name: str) ->
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and return them from a table that lasts until `release` or the end.
-
-    The table replaces the shuffle files that led to it, so Spark is told to drop those at once.
-    """
+    """Compute `rows` now and return them from a table that lasts until `release` or the end."""
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with _settings(spark, _WHILE_WRITING):
         rows.write.parquet(path, mode="errorifexists")
     filesystem, written = files.resolve(spark, path)
     filesystem.deleteOnExit(written)
     stored = spark.read.schema(rows.schema).parquet(path)
     _written[stored] = path
+    for tables in _open_lists.get():
+        tables.append(stored)
     return stored
 
 
@@ -86,10 +93,23 @@ def release(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def scratch_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes in the block, so that they can be released."""
+    tables: list[DataFrame] = []
+    token = _open_lists.set((*_open_lists.get(), tables))
+    try:
+        yield tables
+    finally:
+        _open_lists.reset(token)
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -1,7 +1,7 @@
 """Column expressions and row bookkeeping that the corpus operators share."""
 
 import string
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,9 +41,10 @@ def entropy(text: Column) -> Column:
     return F.transform(F.array(text), of)[0]
 
 
-def with_fields(rows: DataFrame, result: Column, names: Iterable[str]) -> DataFrame:
-    """Add fields of a struct as columns. Spark still computes the struct once."""
-    return rows.withColumns({name: result[name] for name in names})
+def common_prefix(first: Column, second: Column) -> Column:
+    """How many leading elements two arrays without nulls share."""
+    agree = F.zip_with(first, second, lambda a, b: a.eqNullSafe(b))
+    return (F.array_position(F.concat(agree, F.lit([False])), False) - 1).cast("int")
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
@@ -61,12 +62,12 @@ def unpacked(rows: DataFrame, results: dict[str, Column]) -> DataFrame:
 
 
 def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """`doc, row, text`: every row with a unique, ordered key and a text that is never null.
+    """`doc, row, text`: every row with a unique, ordered key.
 
     Unique integer ids are the key as they are. Otherwise the rows are numbered by id, nulls last,
     and then by text. So every row is a document of its own, and a repeated row is a later copy.
     """
-    rows = packed(docs, text=or_empty(text_col))
+    rows = packed(docs, text=F.col(text_col))
     doc_id = F.col("row")[id_col]
     ids = docs.select(F.col(id_col).alias("id"))
     if isinstance(ids.schema["id"].dataType, IntegralType):
@@ -74,3 +75,20 @@ def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         if clashes.isEmpty():
             return rows.select(doc_id.cast("bigint").alias("doc"), "row", "text")
     return number_rows(rows, [doc_id.asc_nulls_last(), "text"], "doc")
+
+
+def rewritten(
+    rows: DataFrame, marks: DataFrame, edit: Callable[..., Column], text_col: str | None = None
+) -> DataFrame:
+    """Bring each keyed row its marks, and add the fields of the struct `edit(text, marks)`.
+
+    A field `text` replaces the column `text_col`, unless that is null.
+    """
+    mark = F.struct(*(name for name in marks.columns if name != "doc"))
+    gathered = marks.repartition("doc").groupBy("doc").agg(F.collect_list(mark).alias("marks"))
+    edited = rows.join(gathered, "doc", "left").withColumn("edited", edit("text", "marks"))
+    results = {name: F.col("edited")[name] for name in edited.schema["edited"].dataType.names}
+    if text_col is not None:
+        text = F.when(F.col("text").isNotNull(), results.pop("text").cast("string"))
+        results = {text_col: text, **results}
+    return unpacked(edited, results)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 256 * 1024
 # Added to the size of every text, so that a chunk of short ones has few rows too.
 _ROW_BYTES = 256
+_SLICES_AT_ONCE = 16_384
 
 WHITESPACE = b" \t\n\v\f\r"
 
@@ -167,9 +168,15 @@ def merged(
     return owners[opens], starts[opens], ends[np.roll(opens, -1)]
 
 
-def slices(data: bytes, starts: np.ndarray, ends: np.ndarray, kind: pa.DataType) -> pa.Array:
-    """An Arrow column of pieces of `data`, which may overlap."""
-    return pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], kind)
+def with_slices(
+    columns: Columns, name: str, data: bytes, starts: np.ndarray, ends: np.ndarray
+) -> Iterator[Columns]:
+    """Add a column of pieces of `data`. Pieces may overlap, so they come a few at a time."""
+    for first in range(0, len(starts), _SLICES_AT_ONCE):
+        rows = slice(first, first + _SLICES_AT_ONCE)
+        pieces = [data[a:b] for a, b in zip(starts[rows].tolist(), ends[rows].tolist())]
+        batch = {key: column[rows] for key, column in columns.items()}
+        yield batch | {name: pa.array(pieces, pa.binary())}
 
 
 def nested(owners: np.ndarray, n_rows: int, **fields: np.ndarray) -> pa.Array:

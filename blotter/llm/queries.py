@@ -10,10 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm import bpe, url_filter
+from blotter.llm.columns import or_empty
 from blotter.llm.decontamination import find_contamination
+from blotter.llm.jaccard_join import group_near_duplicates
+from blotter.llm.line_dedup import remove_repeated_lines
 from blotter.llm.quality_classifier import fit_quality_model, score_quality
 from blotter.llm.quality_rules import apply_quality_rules
 from blotter.llm.secret_scan import DETECTORS, scan_secrets
+from blotter.llm.substring_dedup import remove_repeated_passages
+from blotter.llm.suffix_dedup import remove_repeated_bytes
 
 MIN_QUALITY_SCORE = 0.3
 URL_RULES = {
@@ -50,6 +55,14 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def passage_removals(spark: SparkSession, source: str) -> DataFrame:
+    """Cut passages of 13 words that an earlier document has, and digest the words that stay."""
+    single_spaced = F.regexp_replace(or_empty("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return remove_repeated_passages(read_table(spark, source, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    )
+
+
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Judge every document by the thresholds; `base_failed` marks the short and the repetitive."""
     base_rules = F.lit(["n_words", "repeat_word_ratio"])
@@ -99,6 +112,30 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 
+def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that are linked by a Jaccard similarity of 0.75 on five-word shingles."""
+    grouped = group_near_duplicates(read_table(spark, source, "documents"))
+    return grouped.select("doc_id", "n_shingles", "component_id")
+
+
+def byte_removals(spark: SparkSession, source: str) -> DataFrame:
+    """Cut strings of 100 bytes that also start earlier, and digest the bytes that stay."""
+    return remove_repeated_bytes(read_table(spark, source, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def line_removals(spark: SparkSession, source: str) -> DataFrame:
+    """Delete runs of lines that also start earlier, and give the text that stays."""
+    return remove_repeated_lines(read_table(spark, source, "documents")).select(
+        "doc_id", "n_lines", "n_removed", F.size("repeats").cast("bigint").alias("n_runs"), "text"
+    )
+
+
 def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Encode every document and decode it again, with a digest of the ids and of the bytes."""
 

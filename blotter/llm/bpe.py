@@ -9,7 +9,6 @@ adds entries and changes none, and an edit keeps all entries before it.
 
 import base64
 import os
-from array import array
 from collections.abc import Container
 from functools import partial
 from itertools import pairwise
@@ -58,11 +57,10 @@ def encode(
     pieces are. Every row is encoded alone, `ids_col` replaces a column of that name, and an empty
     table gives an empty result.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
+    if regex.compile(pattern).groups:
         raise ValueError("The split pattern must not have capturing groups.")
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
-    encoded = text_function(partial(_encode, vocabulary, splitter), "ids array<int>", _CHUNK_BYTES)
+    encoded = text_function(partial(_encode, vocabulary, pattern), "ids array<int>", _CHUNK_BYTES)
     return docs.withColumn(ids_col, encoded(text_col)["ids"])
 
 
@@ -191,12 +189,13 @@ def _token_endings(ranks: Ranks, merged: Container[int]) -> dict[bytes, tuple]:
     return endings
 
 
-def _encode(vocabulary: Broadcast, pattern: regex.Pattern, texts: Texts) -> Columns:
+def _encode(vocabulary: Broadcast, pattern: str, texts: Texts) -> Columns:
     """Texts consist of words, words of pieces and pieces of tokens. Each is worked out once."""
-    cuts = _word_bounds(texts) if pattern.pattern == SPLIT_PATTERN else np.unique(texts.bounds)
+    cuts = _word_bounds(texts) if pattern == SPLIT_PATTERN else np.unique(texts.bounds)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    split = [pattern.findall(word.decode(errors="replace")) for word in _values(words.dictionary)]
+    pieces_of = regex.compile(pattern).findall
+    split = [pieces_of(word.decode(errors="replace")) for word in _values(words.dictionary)]
     pieces_of_words = pa.array(split, pa.list_(pa.string()))
     pieces = pieces_of_words.flatten().cast(pa.binary()).dictionary_encode()
 
@@ -217,12 +216,12 @@ def _word_bounds(texts: Texts) -> np.ndarray:
 def _encode_pieces(table: PrefixTable, pieces: pa.Array) -> pa.Array:
     """In sorted order each piece is a small edit of the one before it."""
     order = pc.sort_indices(pieces)
-    ids, bounds = array("i"), array("i", [0])
+    ids, bounds = [], [0]
     for piece in _values(pieces.take(order)):
         table.edit(piece)
         ids.extend(table.tokens())
         bounds.append(len(ids))
-    return pa.ListArray.from_arrays(np.array(bounds), np.array(ids)).take(np.argsort(order))
+    return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())).take(np.argsort(order))
 
 
 def _joined(lists: pa.Array, bounds: pa.Array | np.ndarray) -> pa.Array:

@@ -64,6 +64,20 @@ def encode(
     return docs.withColumn(ids_col, encoded(text_col)["ids"])
 
 
+def reencode(
+    docs: DataFrame, ranks: Ranks, *, text_col: str = "text", ids_col: str = "token_ids"
+) -> DataFrame:
+    """Bring ids that `encode` made with `SPLIT_PATTERN` up to date after an append or an edit.
+
+    The result equals a fresh encoding, but only the words from the first to the last change are
+    encoded. Ids that are null or not in the vocabulary are replaced whole.
+    """
+    context = docs.sparkSession.sparkContext
+    vocabulary, tokens = map(context.broadcast, [(ranks, token_halves(ranks)), _by_rank(ranks)])
+    updated = text_function(partial(_reencode, vocabulary, tokens), "ids array<int>", _CHUNK_BYTES)
+    return docs.withColumn(ids_col, updated(text_col, ids_col)["ids"])
+
+
 def decode(
     rows: DataFrame, ranks: Ranks, *, ids_col: str = "token_ids", bytes_col: str = "decoded"
 ) -> DataFrame:
@@ -71,9 +85,7 @@ def decode(
 
     A null array gives no bytes. An array with a null or unknown id gives null.
     """
-    by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
-    shared = rows.sparkSession.sparkContext.broadcast(tokens)
+    shared = rows.sparkSession.sparkContext.broadcast(_by_rank(ranks))
 
     @F.arrow_udf("binary")
     def join_tokens(ids: pa.Array) -> pa.Array:
@@ -191,7 +203,11 @@ def _token_endings(ranks: Ranks, merged: Container[int]) -> dict[bytes, tuple]:
 
 def _encode(vocabulary: Broadcast, pattern: str, texts: Texts) -> Columns:
     """Texts consist of words, words of pieces and pieces of tokens. Each is worked out once."""
-    cuts = _word_bounds(texts) if pattern == SPLIT_PATTERN else np.unique(texts.bounds)
+    is_cut = np.zeros(len(texts.data) + 1, bool)
+    is_cut[texts.bounds] = True
+    if pattern == SPLIT_PATTERN:
+        is_cut[_word_starts(texts.data)] = True
+    cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
     words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
     pieces_of = regex.compile(pattern).findall
@@ -204,13 +220,36 @@ def _encode(vocabulary: Broadcast, pattern: str, texts: Texts) -> Columns:
     return {"ids": _joined(ids.take(words.indices), cuts.searchsorted(texts.bounds))}
 
 
-def _word_bounds(texts: Texts) -> np.ndarray:
+def _reencode(vocabulary: Broadcast, tokens: Broadcast, texts: Texts, old_ids: pa.Array) -> Columns:
+    lengths = pc.binary_length(tokens.value).fill_null(0).to_numpy()
+    old_texts, heads, middles, tails = Texts(_decode(tokens.value, old_ids)), [], [], []
+    olds, news = (np.split(side.data, side.bounds[1:-1]) for side in (old_texts, texts))
+    for old, new, listed in zip(olds, news, old_ids):
+        ids = listed.values.to_numpy() if len(old) else np.empty(0, np.int32)
+        start, end = _changed_words(old, new)
+        first, last = offsets_of(lengths[ids]).searchsorted([start, end + len(old) - len(new)])
+        heads.append(ids[:first])
+        middles.append(new[start:end].tobytes())
+        tails.append(ids[last:])
+    fresh = _encode(vocabulary, SPLIT_PATTERN, Texts(pa.array(middles, pa.binary())))["ids"]
+    spliced = [np.concatenate(parts) for parts in zip(heads, _values(fresh), tails)]
+    return {"ids": pa.array(spliced, pa.list_(pa.int32()))}
+
+
+def _changed_words(old: np.ndarray, new: np.ndarray) -> tuple[int, int]:
+    """The start and end in `new` of the words between those that both texts begin and end with."""
+    n = min(len(old), len(new))
+    n_first = np.append(old[:n] != new[:n], True).argmax()
+    n_last = np.append(old[::-1][: n - n_first] != new[::-1][: n - n_first], True).argmax()
+    cuts = _word_starts(new)
+    before, after = cuts[cuts + 1 < n_first], cuts[cuts >= len(new) - n_last]
+    return before.max(initial=0), after.min(initial=len(new))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
     """`SPLIT_PATTERN` starts afresh at each space that is not followed by more white space."""
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-    is_cut[spaces] = np.isin(texts.data[spaces + 1], _SPACE_LEAD_BYTES, invert=True, kind="table")
-    is_cut[texts.bounds] = True
-    return np.flatnonzero(is_cut)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    return spaces[np.isin(data[spaces + 1], _SPACE_LEAD_BYTES, invert=True, kind="table")]
 
 
 def _encode_pieces(table: PrefixTable, pieces: pa.Array) -> pa.Array:
@@ -233,8 +272,13 @@ def _values(column: pa.Array) -> np.ndarray:
     return column.to_numpy(zero_copy_only=False)
 
 
+def _by_rank(ranks: Ranks) -> pa.Array:
+    """The tokens in order, and a last null that stands for every id that is not among them."""
+    by_rank = {rank: token for token, rank in ranks.items()}
+    return pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 2)], pa.binary())
+
+
 def _decode(tokens: pa.Array, ids: pa.Array, n_rows: int = 256) -> pa.Array:
-    """The last of `tokens` is null, and stands for every id that is not in the vocabulary."""
     unknown, decoded = len(tokens) - 1, [pa.array([], pa.binary())]
     for start in range(0, len(ids), n_rows):
         rows = ids[start : start + n_rows]

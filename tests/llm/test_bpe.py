@@ -11,6 +11,8 @@ from blotter.llm import bpe
 from tests.llm.corpora import by_id, documents, overlapping_texts
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+BITS = [*" " * 6, *"\n\t\r\x1c\x85\xa0 　'stdS1²é€«.!中😀\x00"]
+BITS += ["'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -26,8 +28,7 @@ def independent(ranks, pattern=bpe.SPLIT_PATTERN):
 @pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+\s*|\s+"])
 def test_texts_get_the_usual_ids_and_decode_to_themselves(spark, ranks, pattern):
     rng = random.Random(1)
-    bits = [*" " * 6, *"\n\t\r\x1c\x85\xa0\u2003\u3000'stdS1²é€«.!中😀\x00", "'ll", "the", "<|endoftext|>"]
-    texts = overlapping_texts(seed=1) + ["".join(rng.choices(bits, k=80)) for _ in range(400)]
+    texts = overlapping_texts(seed=1) + ["".join(rng.choices(BITS, k=80)) for _ in range(400)]
     texts += ["ab" * 10_000, " " * 3000 + "x", "=" * 999]
     rows = by_id(bpe.decode(bpe.encode(documents(spark, texts), ranks, pattern=pattern), ranks))
     encode = independent(ranks, pattern)
@@ -35,6 +36,19 @@ def test_texts_get_the_usual_ids_and_decode_to_themselves(spark, ranks, pattern)
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
 
+def test_edited_texts_get_the_ids_of_a_fresh_encoding(spark, ranks):
+    rng, encode = random.Random(2), independent(ranks)
+    versions = [("new text", None), (None, encode("old text")), ("a b c", [10**6]), ("", [])]
+    for _ in range(600):
+        bits = rng.choices(BITS, k=30)
+        old_ids, at = encode("".join(bits)), rng.randrange(34)
+        bits[at : at + rng.randrange(3)] = rng.choices(BITS, k=rng.randrange(3))
+        versions.append(("".join(bits), old_ids))
+    docs = spark.createDataFrame(versions, "text string, token_ids array<int>").coalesce(2)
+    rows = bpe.reencode(docs, ranks).collect()
+    assert [row.token_ids for row in rows] == [encode(text or "") for text, _ in versions]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.randoms(use_true_random=True))
 def test_appends_and_edits_are_exact_for_every_prefix(rng):

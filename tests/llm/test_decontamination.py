@@ -25,13 +25,15 @@ def test_hits_and_items_are_the_same_with_one_automaton_or_several(spark, max_au
 
 def test_hits_point_into_the_original_text(spark):
     filler = " ".join(prose(random.Random(1), 95))
-    texts = ["😀 é — WHO   wrote, it? ü; Émile Zola.", *(f"who wrote it {filler} Émile Zola{more}" for more in ("", " x"))]
+    at_threshold = f"who wrote it {filler} Émile Zola"
+    texts = ["😀 é — WHO   wrote, it? ü; Émile Zola.", at_threshold, f"{at_threshold} x"]
     benchmark = spark.createDataFrame([("q1", "Who wrote it", "Émile zola")], ["id", "q", "a"])
     found = find_contamination(
         documents(spark, texts), benchmark, item_col="id", item_text_cols=("q", "a")
     )
     rows = by_id(found)
-    assert [texts[0][hit.start : hit.end] for hit in rows[0].hits] == ["WHO   wrote, it", "Émile Zola"]
+    passages = [texts[0][hit.start : hit.end] for hit in rows[0].hits]
+    assert passages == ["WHO   wrote, it", "Émile Zola"]
     assert [(row.n_words, row.n_hit, row.contaminated) for row in rows[1:]] == [
         (100, 5, True), (101, 5, False)
     ]

@@ -10,7 +10,7 @@ from tests.llm.corpora import by_id, documents, edited, overlapping_texts, prose
 
 
 def drifting_texts() -> list[str]:
-    """A chain in which each text resembles only its neighbours, and a loose cloud of near copies."""
+    """A chain in which each text resembles only its neighbours, and a cloud of near copies."""
     rng = random.Random(5)
     chain, base = [prose(rng, 70)], prose(rng, 90)
     for _ in range(30):

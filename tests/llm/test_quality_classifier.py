@@ -28,7 +28,8 @@ def test_scores_are_the_weighted_votes_of_the_nearest_examples(spark):
     assert model.examples.shape == (90, 12)
 
     for row in by_id(score_quality(docs, model, n_neighbours=3)):
-        vector = (term_vectors(Texts(pa.array([row.text or ""])))[0] - model.centre) @ model.projection
+        (terms,) = term_vectors(Texts(pa.array([row.text or ""])))
+        vector = (terms - model.centre) @ model.projection
         cosines = (model.examples * vector).sum(axis=1) / np.linalg.norm(vector)
         nearest = np.argsort(-cosines, kind="stable")[:3]
         expected = np.average(model.labels[nearest], weights=cosines[nearest].clip(0))

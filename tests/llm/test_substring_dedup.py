@@ -22,7 +22,8 @@ def test_removes_the_windows_of_earlier_documents(spark, min_words, anchor_words
         assert row.n_removed or row.text == text
         for start, end, source, source_start in row.repeats:
             assert source < row.doc_id and end - start >= min_words
-            assert words_of(texts[source])[source_start:][: end - start] == words_of(text)[start:end]
+            passage = words_of(text)[start:end]
+            assert words_of(texts[source])[source_start:][: len(passage)] == passage
 
 
 def test_a_repeat_is_reported_whole_and_the_rest_keeps_its_spacing(spark):

@@ -28,7 +28,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     pages = spark.createDataFrame([(url, None) for url in cases], LABELLED)
     judged = filter_urls(pages, fit_url_model(pages, n_trees=2), URL_RULES | {"ab.org/": "block"})
-    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in judged.collect()} == cases
+    rows = judged.collect()
+    assert {row.url: (row.host, row.path, row.rule, row.verdict) for row in rows} == cases
 
 
 def test_trees_learn_a_pattern_that_no_single_feature_shows(spark):
@@ -36,11 +37,13 @@ def test_trees_learn_a_pattern_that_no_single_feature_shows(spark):
 
     def labelled_url():
         has_digits, is_deep = rng.random() < 0.4, rng.random() < 0.3
-        host = "".join(rng.choices("0123456789a" if has_digits else "abcdefgh", k=rng.randrange(6, 14)))
+        alphabet = "0123456789a" if has_digits else "abcdefgh"
+        host = "".join(rng.choices(alphabet, k=rng.randrange(6, 14)))
         path = "/page" * (rng.randrange(4, 7) if is_deep else rng.randrange(3))
         return f"https://{host}.example.{rng.choice(['com', 'org'])}{path}", has_digits != is_deep
 
-    train, test = (spark.createDataFrame([labelled_url() for _ in range(600)], LABELLED) for _ in "ab")
+    halves = ([labelled_url() for _ in range(600)] for _ in range(2))
+    train, test = (spark.createDataFrame(rows, LABELLED) for rows in halves)
     judged = filter_urls(test, fit_url_model(train, n_trees=4), {}).collect()
     assert sum(row.blocked == (row.verdict == "block") for row in judged) > 0.97 * len(judged)
 
@@ -48,6 +51,8 @@ def test_trees_learn_a_pattern_that_no_single_feature_shows(spark):
 def test_spam_hosts_of_held_out_pages_are_blocked(spark, samples):
     labelled = label_by_host_words(read_table(spark, samples / "sf0.1", "pages"))
     is_held_out = F.crc32("url") % 4 == 0
-    judged = filter_urls(labelled.where(is_held_out), fit_url_model(labelled.where(~is_held_out)), {})
-    blocked = dict(judged.groupBy("blocked").agg(F.avg((F.col("verdict") == "block").cast("int"))).collect())
+    model = fit_url_model(labelled.where(~is_held_out))
+    judged = filter_urls(labelled.where(is_held_out), model, {})
+    share = F.avg((F.col("verdict") == "block").cast("int"))
+    blocked = dict(judged.groupBy("blocked").agg(share).collect())
     assert blocked[True] > 0.9 and blocked[False] < 0.01

@@ -51,7 +51,9 @@ def probability(trees: Sequence[Tree], bins: str) -> Column:
 def fit_trees(examples: DataFrame, n_trees: int, depth: int, learning_rate: float) -> list[Tree]:
     """Learn a boolean `label` from `bins`. Equal examples are added up first, and all are used."""
     cells = materialize(
-        examples.groupBy("bins").agg(F.count("label").alias("n"), F.count_if("label").alias("n_true"))
+        examples.groupBy("bins").agg(
+            F.count("label").alias("n"), F.count_if("label").alias("n_true")
+        )
     )
     trees: list[Tree] = []
     for _ in range(n_trees):

@@ -98,7 +98,8 @@ def _windows(
     items = texts.select("item", matches_of(ascii_lower("text"), _WORD).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     cut = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, window)))
-    return items.where(F.size("words") > 0).select("item", F.explode(cut).alias("window")).distinct()
+    windows = items.where(F.size("words") > 0).select("item", F.explode(cut).alias("window"))
+    return windows.distinct()
 
 
 def _broadcast_automaton(windows: DataFrame) -> Broadcast:

@@ -68,7 +68,7 @@ def group_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Add `n_shingles`, `component_id` (the least id that links reach) and `is_first` (it is its own).
+    """Add `n_shingles`, `component_id` (the least id that links reach) and `is_first` (its own).
 
     A document's set is its distinct runs of `n` words, with A to Z in lower case, told apart by
     hashes. Two are linked if their intersection is at least `percent` of their union. A text with
@@ -171,7 +171,8 @@ def _open_lists(postings: DataFrame) -> tuple[DataFrame, float, int]:
         F.bit_xor("signature").alias("signature"),
     )
     n_members, main_leads = F.col("n_members").cast("double"), F.col("main.n_leads")
-    n_open = (F.col("n_leads") - main_leads) * n_members + main_leads * (n_members - F.col("main.n"))
+    n_outsiders = n_members - F.col("main.n")
+    n_open = (F.col("n_leads") - main_leads) * n_members + main_leads * n_outsiders
     firsts = (
         lists.withColumn("n_open", n_open)
         .where(F.col("n_open") > 0)
@@ -204,7 +205,8 @@ def _candidates(members: DataFrame, is_probe: Column, percent: int) -> DataFrame
 
     x, y = F.col("x"), F.col("y")
     could_link = _is_similar(F.least(x["rest"], y["rest"]), x["size"] + y["size"], percent)
-    pairs = probes.join(met, [*keys, "block"]).where((x["component"] != y["component"]) & could_link)
+    are_apart = x["component"] != y["component"]
+    pairs = probes.join(met, [*keys, "block"]).where(are_apart & could_link)
     ends = x["doc"], y["doc"]
     return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 

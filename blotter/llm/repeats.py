@@ -100,7 +100,7 @@ def _pack(
         order = np.argsort(fragments.astype(np.min_scalar_type(n_fragments)), kind="stable")
         fragments = fragments[order]
         cuts = np.flatnonzero(changes(fragments))
-        # Stored byte column by byte column, ids and offsets shrink to almost nothing in the shuffle.
+        # Sent byte column by byte column, ids and offsets compress to almost nothing.
         table = records.view(np.uint8).reshape(len(records), -1).take(order, axis=0)
         data = [table[a:b].T.tobytes() for a, b in pairwise([*cuts.tolist(), len(records)])]
         yield pa.record_batch({"fragment": fragments[cuts], "data": pa.array(data, pa.binary())})
@@ -137,7 +137,7 @@ def _fragments(records: np.ndarray, n_fragments: int) -> np.ndarray:
 def _keep_repeated(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packets = (packet for batch in batches for packet in zip(*batch.to_pydict().values()))
     for _, fragment in groupby(packets, itemgetter(0)):
-        columns = [np.frombuffer(data, np.uint8).reshape(layout.itemsize, -1) for _, data in fragment]
+        columns = [np.frombuffer(data, "u1").reshape(layout.itemsize, -1) for _, data in fragment]
         records = np.hstack(columns).T.ravel().view(layout)
         keys = np.ascontiguousarray(records["key"])
         order = np.argsort(keys)

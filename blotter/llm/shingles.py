@@ -33,7 +33,7 @@ _LOOKUP_ROW_BYTES = 64
 
 
 def shingle_sets(rows: DataFrame, n: int) -> DataFrame:
-    """`doc, size, representative`: the first document with the same set. Empty sets are all apart."""
+    """`doc, size, representative`: the first document with the same set, unless that is empty."""
     summary = text_function(partial(_summarise, n), "size bigint, high bigint, low bigint")
     sets = materialize(rows.select("doc", summary("text").alias("set")).select("doc", "set.*"))
     same = ["size", "high", "low"]

@@ -184,10 +184,11 @@ def _cut_out(texts: Texts, matches: pa.Array) -> Columns:
     owners, repeats = _chained(*unnested(matches))
     words = Words(texts)
     firsts = words.bounds[owners]
-    cut_from, starts, ends = merged(firsts + repeats["start"], firsts + repeats["end"], words.bounds)
+    starts, ends = firsts + repeats["start"], firsts + repeats["end"]
+    cut_from, starts, ends = merged(starts, ends, words.bounds)
     next_word = np.append(words.starts, len(texts.data))[ends]
     return {
-        "text": texts.without(words.starts[starts], np.minimum(next_word, texts.bounds[cut_from + 1])),
+        "text": texts.without(words.starts[starts], next_word.clip(max=texts.bounds[cut_from + 1])),
         "n_words": np.diff(words.bounds),
         "n_removed": np.bincount(cut_from, ends - starts, len(texts)).astype(np.int64),
         "repeats": nested(owners, len(texts), **repeats),

@@ -50,7 +50,8 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
         tables += [paired, numbers]
         settled.append(paired.where(~F.col("is_needed")).select(suffixes.columns))
 
-        numbered = paired.where("is_needed").drop("is_tied").join(numbers, ["rank", "ahead"], "left")
+        needed = paired.where("is_needed").drop("is_tied")
+        numbered = needed.join(numbers, ["rank", "ahead"], "left")
         refined = {
             "rank": F.concat("rank", F.coalesce("number", F.array())),
             "is_tied": F.coalesce("is_tied", F.lit(False)),
@@ -76,7 +77,7 @@ def _number_pairs(tied: DataFrame, depth: int) -> tuple[DataFrame, int]:
 
 
 def lcp_array(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
-    """`place, doc, at, lcp`: how many ids each suffix shares with the one before it in the array."""
+    """`place, doc, at, lcp`: how many ids each suffix shares with the one placed before it."""
     before = suffixes.select(
         (F.col("place") + 1).alias("place"), F.struct("doc", "first", "at", "rank").alias("before")
     )
@@ -114,7 +115,8 @@ def _measure(neighbours: DataFrame, sequences: DataFrame) -> DataFrame:
         suffix = F.col(side)
         holds_it = (suffix["doc"] == F.col("doc")) & (suffix["first"] == F.col("first"))
         unknown = F.slice("ids", suffix["at"] - F.col("first") + F.col("n_known") + 1, "n_known")
-        chains = chains.join(sequences, holds_it).select(*chains.columns, unknown.alias(f"{side}_ids"))
+        fetched = chains.join(sequences, holds_it)
+        chains = fetched.select(*chains.columns, unknown.alias(f"{side}_ids"))
 
     n_shared = F.col("n_known") + common_prefix(F.col("own_ids"), F.col("before_ids"))
     ends = chains.select("own.doc", "members", (F.col("own.at") + n_shared).alias("end"))
@@ -123,7 +125,7 @@ def _measure(neighbours: DataFrame, sequences: DataFrame) -> DataFrame:
 
 
 def longest_earlier_matches(lcps: DataFrame) -> DataFrame:
-    """`doc, at, length, source_doc, source_at`: each suffix's longest prefix that starts earlier too.
+    """`doc, at, length, source_doc, source_at`: a suffix's longest prefix that also starts earlier.
 
     Tasks collapse the LCP intervals within slices of the array. The few intervals that cross a
     slice's border are left to the next pass, which takes many slices together.
@@ -152,7 +154,7 @@ def _collapse_intervals(entries: pd.DataFrame, is_whole: bool) -> pd.DataFrame:
     """Walk the LCP intervals bottom-up with a stack.
 
     Two neighbours that share at least as much with each other as with either side are siblings in
-    one interval. The later has found its longest match, and the earlier stands for both from then on.
+    one interval. The later has found its longest match, and the earlier now stands for both.
     """
     entries = entries.sort_values("place")
     places, docs, ats, lcps = (entries[name].tolist() for name in ("place", "doc", "at", "lcp"))

@@ -2,8 +2,12 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder that also holds the
 labels and the benchmark. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER NEW_OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from blotter.llm.decontamination import find_contamination
 from blotter.llm.jaccard_join import group_near_duplicates
 from blotter.llm.line_dedup import remove_repeated_lines
 from blotter.llm.queries import MIN_QUALITY_SCORE, read_table, with_quality_score
+from blotter.session import build_session
 from blotter.workspace import materialize, release, scratch_tables
 
 
@@ -80,3 +85,11 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _keep(judged: DataFrame, condition: Column) -> DataFrame:
     return judged.where(condition).select("row.*")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids.")
+    parser.add_argument("source", help="the folder with documents, labels and benchmark")
+    parser.add_argument("out", help="a new folder for the result")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source).write.parquet(arguments.out)

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 from blotter.operators.crossings import self_crossing_rings
 from blotter.operators.edges import explode_rings
 from blotter.sources import geojson
-from blotter.sources.csv import snake_case, unique_names
 from blotter.sources.files import Location
 from blotter.sources.parquet import write_table
 from blotter.sources.tables import Source, load
 from blotter.workspace import materialize, output_folder
 
-# Properties beyond this many, the rarest ones, share one JSON column of the feature table.
-MAX_PROPERTY_COLUMNS = 500
-
 _FEATURE_KEY = ["file_id", "feature_no"]
 _KNOWN_PROPERTIES = [*geojson.BLOCK_PROPERTIES, "NOTE"]
 _FEATURE_COLUMNS = [
@@ -54,7 +50,7 @@ def geojson_feature_load(
         F.col("id").alias("block_id"),
         *geojson.block_attributes(),
         geojson.property_value("NOTE", "string").alias("note"),
-        *_further_properties(features),
+        *geojson.further_properties(features, _KNOWN_PROPERTIES, _FEATURE_COLUMNS),
         "geometry_type",
         "polygons",
     )
@@ -142,26 +138,3 @@ def _evident_fault() -> Column:
         .when(F.exists(rings, lambda ring: ring[0] != F.element_at(ring, -1)), "open_ring")
         .when(F.exists(F.flatten(rings), is_off_globe), "out_of_range")
     )
-
-
-def _further_properties(features: DataFrame) -> list[Column]:
-    """A column for each property that the census does not have, typed by the values it takes."""
-    entries = features.select(F.explode("properties")).where(~F.col("key").isin(_KNOWN_PROPERTIES))
-    kind = F.schema_of_variant("value")
-    sql_type = (
-        F.when(F.every(kind == "VOID"), "string")
-        .when(F.every(kind.isin("VOID", "BOOLEAN")), "boolean")
-        .when(F.every(kind.isin("VOID", "BIGINT")), "bigint")
-        .when(F.every(kind.isin("VOID", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")), "double")
-        .otherwise("string")
-    )
-    found = entries.groupBy("key").agg(sql_type.alias("sql_type"), F.count("*").alias("n"))
-    listed = found.orderBy(F.desc("n"), "key").take(MAX_PROPERTY_COLUMNS + 1)
-
-    types = dict(sorted((row.key, row.sql_type) for row in listed[:MAX_PROPERTY_COLUMNS]))
-    *names, overflow = unique_names([*map(snake_case, types), "other_properties"], _FEATURE_COLUMNS)
-    columns = [geojson.property_value(key, types[key]).alias(n) for key, n in zip(types, names)]
-    if len(listed) > len(types):
-        rest = F.map_filter("properties", lambda key, _: ~key.isin(*_KNOWN_PROPERTIES, *types))
-        columns.append(F.to_json(rest).alias(overflow))
-    return columns

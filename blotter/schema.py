@@ -37,6 +37,10 @@ def _as_text(columns: tuple[str, ...]) -> str:
 
 
 INCIDENT_SCHEMA = _as_text(INCIDENT_COLUMNS)
+_BLOCK_SCHEMA = (
+    "block_id bigint, comm string, city string, zcta10 string, "
+    "pop_2010 bigint, housing10 bigint, geom string"
+)
 
 SCHEMAS = {
     "incidents_a": INCIDENT_SCHEMA,
@@ -45,10 +49,8 @@ SCHEMAS = {
         f"feed_id bigint, op string, changed_at timestamp, received_at timestamp, {INCIDENT_SCHEMA}"
     ),
     "extract_lines": "line_id bigint, file_name string, line_no bigint, line_text string",
-    "census_blocks": (
-        "block_id bigint, comm string, city string, zcta10 string, "
-        "pop_2010 bigint, housing10 bigint, geom string"
-    ),
+    "census_blocks": _BLOCK_SCHEMA,
+    "draft_blocks": f"{_BLOCK_SCHEMA}, properties string",
     "block_files": "file_id bigint, file_name string, delivered_at timestamp, body string",
     **{name: _as_text(columns) for name, columns in LOOKUP_COLUMNS.items()},
 }

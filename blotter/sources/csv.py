@@ -40,22 +40,28 @@ def unique_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
     return result
 
 
-def read_csv(spark: SparkSession, path: Location, *, multi_line: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: Location, *, multi_line: bool | None = None) -> DataFrame:
     """Read a headed CSV file or folder as text columns with snake_case names.
 
-    `multi_line` allows line breaks inside quotes, at the price of one task per file.
+    Line breaks inside quotes need one task per file. Unless `multi_line` says whether there are
+    any, a first pass over the lines looks for a quote that is left open.
     """
+    if multi_line is None:
+        n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+        multi_line = not spark.read.text(str(path)).where(n_quotes % 2 == 1).isEmpty()
     rows = spark.read.options(**DIALECT, multiLine=multi_line).csv(str(path))
     return rows.toDF(*unique_names([snake_case(heading) for heading in rows.columns]))
 
 
-def read_extract(spark: SparkSession, path: Location) -> DataFrame:
-    """Read an incident extract.
+def read_extract(
+    spark: SparkSession, path: Location, *, multi_line: bool | None = None
+) -> DataFrame:
+    """Read an incident extract, with `multi_line` as in `read_csv`.
 
     With the usual 20 columns they are taken by position, whatever the header says. Any other
     layout goes by its headings and keeps all its columns, since they tell repeated rows apart.
     """
-    rows = read_csv(spark, path)
+    rows = read_csv(spark, path, multi_line=multi_line)
     if len(rows.columns) == len(INCIDENT_COLUMNS):
         return rows.toDF(*INCIDENT_COLUMNS)
     aliases = {old: new for old, new in HEADING_ALIASES.items() if new not in rows.columns}

@@ -26,7 +26,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
+def is_file(spark: SparkSession, location: Location) -> bool:
+    """Whether a location is one file, and no folder or glob."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.isFile(path)
+
+
+def n_bytes(spark: SparkSession, location: Location) -> int:
+    """The size of a file, a folder or all that a glob matches."""
+    filesystem, path = resolve(spark, location)
+    matches = filesystem.globStatus(path) or ()
+    return sum(filesystem.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def holds_parquet(spark: SparkSession, location: Location) -> bool:
-    """Whether a file, folder or glob is Parquet data, going by the names of its files."""
-    listing = spark.read.format("binaryFile").load(str(location), recursiveFileLookup=True)
-    return any(name.endswith(".parquet") for name in listing.inputFiles())
+    """Whether a file, folder or glob is Parquet data, going by the name of its first data file."""
+    filesystem, path = resolve(spark, location)
+    for match in filesystem.globStatus(path) or ():
+        listing = filesystem.listFiles(match.getPath(), True)
+        while listing.hasNext():
+            name = listing.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                return name.endswith(".parquet")
+    return str(location).rstrip("/").endswith(".parquet")

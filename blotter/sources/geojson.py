@@ -5,7 +5,7 @@ that works on features, spread over the cluster. Files with one feature per line
 from the start, and are the format to prefer for large data.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.functions.planar import STRICT_JSON, is_well_nested, parse_shape
 from blotter.operators.ordered import number_rows
 from blotter.operators.rows import project
+from blotter.sources.csv import snake_case, unique_names
 from blotter.sources.files import Location
 from blotter.workspace import materialize
 
@@ -108,15 +109,44 @@ def with_shapes(features: DataFrame) -> DataFrame:
     return shaped.withColumn("polygons", F.when(is_well_nested(polygons), polygons))
 
 
-def read_blocks(spark: SparkSession, path: Location) -> DataFrame:
-    """Read census blocks from GeoJSON, one row per feature. The files are parsed once, now.
+def further_properties(
+    features: DataFrame, known: Sequence[str], taken: Sequence[str]
+) -> list[Column]:
+    """A column for every key of `properties` but the `known`, typed by the values that it takes.
+
+    Columns get snake_case names that differ from each other and from those `taken`.
+    """
+    entries = features.select(F.explode("properties")).where(~F.col("key").isin(list(known)))
+    kind = F.schema_of_variant("value")
+    sql_type = (
+        F.when(F.every(kind == "VOID"), "string")
+        .when(F.every(kind.isin("VOID", "BOOLEAN")), "boolean")
+        .when(F.every(kind.isin("VOID", "BIGINT")), "bigint")
+        .when(F.every(kind.isin("VOID", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")), "double")
+        .otherwise("string")
+    )
+    types = dict(sorted(entries.groupBy("key").agg(sql_type).collect()))
+    names = unique_names([snake_case(key) for key in types], taken)
+    return [property_value(key, types[key]).alias(name) for key, name in zip(types, names)]
+
+
+def with_property_columns(blocks: DataFrame) -> DataFrame:
+    """Replace the JSON text in `properties` by a column for each property that any block has."""
+    kept = [name for name in blocks.columns if name != "properties"]
+    parsed = project(blocks, *kept, properties=F.from_json("properties", "map<string, variant>"))
+    return parsed.select(*kept, *further_properties(parsed, (), kept))
 
-    A feature without an integer id gets a negative one. A file that is no FeatureCollection stops
+
+def read_draft_blocks(spark: SparkSession, path: Location) -> DataFrame:
+    """Read blocks from GeoJSON, one row per feature. The files are parsed once, now.
+
+    The census properties become columns, and all others stay in the JSON text `properties`. A
+    feature without an integer id gets a negative one. A file that is no FeatureCollection stops
     the read, since skipping it would silently shrink the city.
     """
     if str(path).rstrip("/").endswith(LINE_DELIMITED_SUFFIXES):
         lines = spark.read.text(str(path)).toDF("feature").where(F.trim("feature") != "")
-        features = number_rows(lines, ["feature"], "serial")
+        features = lines.withColumn("serial", F.monotonically_increasing_id() + 1)
     else:
         problem = F.concat(F.col("file_name"), F.lit(" is not a GeoJSON FeatureCollection"))
         features = split_collections(read_files(spark, path)).select(
@@ -125,14 +155,21 @@ def read_blocks(spark: SparkSession, path: Location) -> DataFrame:
             .alias("feature"),
             (F.shiftleft("file_id", 32) + F.col("feature_no")).alias("serial"),
         )
+    others = F.map_filter("properties", lambda key, _: ~key.isin(*BLOCK_PROPERTIES))
     blocks = parse_features(features).select(
         F.coalesce("id", -F.col("serial")).alias("block_id"),
         *block_attributes(),
         F.col("geometry").alias("geom"),
+        F.to_json(others).alias("properties"),
     )
     return materialize(blocks)
 
 
+def read_blocks(spark: SparkSession, path: Location) -> DataFrame:
+    """Like `read_draft_blocks`, but with a column for every property in the files."""
+    return with_property_columns(read_draft_blocks(spark, path))
+
+
 def multipolygon_text(shape: Column) -> Column:
     """A shape as the text of a GeoJSON MultiPolygon."""
     return F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), shape.alias("coordinates")))

@@ -23,6 +23,7 @@ _RAW_READERS = {
     "incidents_b": csv.read_extract,
     "extract_lines": csv.read_lines,
     "census_blocks": geojson.read_blocks,
+    "draft_blocks": geojson.read_draft_blocks,
     "block_files": geojson.read_files,
     **{name: partial(csv.read_lookup, columns=names) for name, names in LOOKUP_COLUMNS.items()},
 }

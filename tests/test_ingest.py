@@ -57,7 +57,7 @@ def test_lines_of_a_file_read_in_many_splits_keep_their_numbers(spark, tmp_path)
     assert_same_rows(lines, [(number, str(number)) for number in range(1, 3001)])
 
 
-def test_every_property_in_a_folder_of_files_gets_a_column(spark, tmp_path, monkeypatch):
+def test_every_property_in_a_folder_of_files_gets_a_column(spark, tmp_path):
     inbox, out = tmp_path / "in box", tmp_path / "feature_load"
     inbox.mkdir()
     first = {"COMM": "Elm", "comm": "lower", "Area km": 1, "FLAG": True, "TRACT": 7}
@@ -73,10 +73,21 @@ def test_every_property_in_a_folder_of_files_gets_a_column(spark, tmp_path, monk
     assert_same_rows(table, [(1, "Elm", "lower", 1.0, True, 7), (2, None, None, 2.5, None, None)])
     assert rows_of(stored(spark, out / "quarantine").select("file_name")) == [("cut.geojson",)]
 
-    monkeypatch.setattr(features, "MAX_PROPERTY_COLUMNS", 3)
-    features.geojson_feature_load(spark, {"block_files": inbox}, out=tmp_path)
-    overflow = stored(spark, out / "features").select("other_properties")
-    assert_same_rows(overflow, [('{"comm":"lower"}',), ("{}",)])
+
+def test_the_number_of_property_columns_has_no_limit(spark, tmp_path):
+    properties = {f"p{number}": number for number in range(520)}
+    (tmp_path / "wide.geojson").write_text(collection({"id": 1, "properties": properties}))
+    features.geojson_feature_load(spark, {"block_files": tmp_path / "wide.geojson"}, out=tmp_path)
+    row = stored(spark, tmp_path / "feature_load/features").first().asDict()
+    assert properties.items() <= row.items()
+
+
+def test_a_quoted_line_break_does_not_split_a_record(spark, tmp_path):
+    rows = [incident(1, premis_desc='two\nlines, "quoted"'), incident(2)]
+    with (tmp_path / "extract.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([INCIDENT_COLUMNS, *(row.values() for row in rows)])
+    extract = load(spark, {"incidents_a": tmp_path}, "incidents_a")
+    assert_same_rows(extract, [tuple(row.values()) for row in rows])
 
 
 def test_census_blocks_from_a_broken_file_stop_the_job(spark, tmp_path):

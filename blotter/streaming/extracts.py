@@ -10,13 +10,13 @@ from blotter.functions.records import (
     occurrence_month,
     offence_mentions,
 )
-from blotter.operators.rows import ROW_KEY, with_row_key
+from blotter.operators.rows import ROW_KEY, concatenate, with_row_key
 from blotter.plans.places import CITY, community_index, located_rows, point_rows
 from blotter.schema import EXTRACTS
 from blotter.sources.files import Location
 from blotter.sources.tables import Source, load
 from blotter.streaming.inputs import drop_repeats, open_stream, run_batches
-from blotter.streaming.tables import BatchTable
+from blotter.streaming.tables import BatchTable, KeyHistory
 from blotter.workspace import output_folder
 
 _LOCATION = ["lon", "lat"]
@@ -92,7 +92,7 @@ def stream_location_episodes(
     superseding their earlier ones, so a late row can extend an episode or join two.
     """
     folder = output_folder(spark, out, "location_episodes")
-    seen = BatchTable(spark, f"{folder}/reports", "lon double, lat double, day date, dr_no string")
+    seen = KeyHistory(spark, f"{folder}/reports", _LOCATION, lambda reports: reports.distinct())
     episodes = BatchTable(
         spark,
         f"{folder}/episodes",
@@ -100,9 +100,8 @@ def stream_location_episodes(
     )
 
     def update(reports: DataFrame, batch_id: int) -> None:
-        touched = seen.write(reports.distinct(), batch_id).select(*_LOCATION).distinct()
-        history = seen.log(batch_id)
-        days = history.select(*_LOCATION, "day").distinct().join(touched, _LOCATION, "left_semi")
+        history = concatenate(seen.add(reports, batch_id))
+        days = history.select(*_LOCATION, "day").distinct()
         found = (
             history.join(_with_first_day(days, max_gap_days), [*_LOCATION, "day"])
             .groupBy(*_LOCATION, "first_day")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import SECONDS_PER_DAY, seconds_between, utc_day, utc_midnight
 from blotter.functions.ratios import percent
 from blotter.functions.records import division, is_closed, is_delete, occurrence_year
-from blotter.operators.joins import join_null_safe
 from blotter.operators.rows import concatenate, project
 from blotter.operators.totals import with_group_totals
 from blotter.plans.incidents.closures import best_areas
@@ -18,7 +17,7 @@ from blotter.sources.files import Location
 from blotter.sources.parquet import append_missing, read_table
 from blotter.sources.tables import Source, load
 from blotter.streaming.inputs import drop_repeats, open_stream, run_batches
-from blotter.streaming.tables import BatchTable
+from blotter.streaming.tables import BatchTable, KeyHistory
 from blotter.workspace import output_folder
 
 OVERDUE_HOURS = 72
@@ -71,12 +70,7 @@ def stream_top_closure_areas(
     """
     folder = output_folder(spark, out, "closure_ranking")
     group = ["year", "area_name"]
-    ledger = BatchTable(
-        spark,
-        f"{folder}/ledger",
-        "dr_no string, changed_at timestamp, feed_id bigint, "
-        "year int, area_name string, closed boolean, sign int",
-    )
+    records = KeyHistory(spark, f"{folder}/records", ["dr_no"], newest_messages)
     totals = BatchTable(
         spark, f"{folder}/totals", "year int, area_name string, n_cases bigint, n_closed bigint"
     )
@@ -88,11 +82,10 @@ def stream_top_closure_areas(
 
     def update(messages: DataFrame, batch_id: int) -> None:
         sign = F.col("sign")
-        known = ledger.log(batch_id - 1).where(sign == 1).select(*messages.columns)
-        known = known.join(messages.select("dr_no").distinct(), "dr_no", "left_semi")
+        new, known = records.add(messages, batch_id)
         taken_back = newest_messages(known).withColumn("sign", F.lit(-1))
-        entered = newest_messages(concatenate([known, messages])).withColumn("sign", F.lit(1))
-        entries = ledger.write(concatenate([taken_back, entered]), batch_id).dropna(subset=group)
+        entered = newest_messages(concatenate([known, new])).withColumn("sign", F.lit(1))
+        entries = concatenate([taken_back, entered]).dropna(subset=group)
         changes = entries.select(
             *group, sign.alias("n_cases"), (sign * F.col("closed").cast("int")).alias("n_closed")
         )
@@ -157,11 +150,7 @@ def stream_time_to_closure(
     arrives late corrects an earlier row. Deletes and messages without a status are ignored.
     """
     folder = output_folder(spark, out, "time_to_closure")
-    seen = BatchTable(
-        spark,
-        f"{folder}/messages",
-        "dr_no string, changed_at timestamp, feed_id bigint, area_name string, closed boolean",
-    )
+    seen = KeyHistory(spark, f"{folder}/messages", ["dr_no"], _deciding_messages)
     cases = BatchTable(
         spark,
         f"{folder}/cases",
@@ -170,9 +159,7 @@ def stream_time_to_closure(
     )
 
     def update(messages: DataFrame, batch_id: int) -> None:
-        touched = seen.write(messages.distinct(), batch_id).select("dr_no").distinct()
-        history = join_null_safe(seen.log(batch_id), touched, ["dr_no"], "left_semi")
-        cases.write(_closure_times(history), batch_id)
+        cases.write(_closure_times(concatenate(seen.add(messages, batch_id))), batch_id)
 
     feed = open_stream(spark, source, "incident_feed", folder, n_batches)
     relevant = feed.where(~is_delete() & F.col("status_desc").isNotNull())
@@ -181,11 +168,30 @@ def stream_time_to_closure(
     return cases.current(["dr_no"])
 
 
+def _with_opening(messages: DataFrame) -> DataFrame:
+    """Add each record's first open message, and whether a message comes after it."""
+    version = F.struct(*VERSION)
+    first_open = F.min(F.when(~F.col("closed"), F.struct(version.alias("version"), "area_name")))
+    opened = with_group_totals(messages, ["dr_no"], opening=first_open)
+    return opened.withColumn("is_later", version > F.col("opening.version"))
+
+
+def _deciding_messages(messages: DataFrame) -> DataFrame:
+    """The messages that can still matter, given that a record's opening can only move earlier.
+
+    Those are the first open one, the closing ones before it and the first closing one after it.
+    """
+    stands_alone = F.col("closed") & ~F.coalesce("is_later", F.lit(False))
+    rivals = _with_opening(messages).groupBy(
+        "dr_no", "closed", F.when(stands_alone, F.struct(*VERSION))
+    )
+    firsts = rivals.agg(F.min(F.struct(*VERSION, "area_name")).alias("first"))
+    return firsts.select("dr_no", "first.*", "closed")
+
+
 def _closure_times(messages: DataFrame) -> DataFrame:
-    closed, version = F.col("closed"), F.struct(*VERSION)
-    first_open = F.min(F.when(~closed, F.struct(version.alias("version"), "area_name")))
-    opened = with_group_totals(messages, ["dr_no"], opening=first_open).dropna(subset="opening")
-    closes_it = closed & (version > F.col("opening.version"))
+    opened = _with_opening(messages).dropna(subset="opening")
+    closes_it = F.col("closed") & F.col("is_later")
     cases = opened.groupBy(
         "dr_no",
         F.col("opening.area_name").alias("area_name"),

@@ -5,11 +5,16 @@ from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.schema import SCHEMAS
 from blotter.sources import csv, files
 from blotter.sources.parquet import REPLACE_OPTIONS
 from blotter.sources.tables import Source, load
+from blotter.workspace import release, scratch_tables
+
+# A batch takes files up to this size in all, and at least one.
+MAX_BATCH_BYTES = 256 * 2**30
 
 
 def watch_folder(
@@ -18,42 +23,47 @@ def watch_folder(
     table: str,
     *,
     file_format: str = "parquet",
-    files_per_batch: int = 1000,
+    batch_bytes: int = MAX_BATCH_BYTES,
+    schema: StructType | None = None,
 ) -> DataFrame:
     """The Parquet or headed CSV files arriving in a folder, as a stream with a table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(folder), file_format, **(csv.DIALECT if file_format == "csv" else {}))
+    # Any later CSV file may have a line break inside quotes.
+    options = {**csv.DIALECT, "multiLine": True} if file_format == "csv" else {}
+    reader = spark.readStream.schema(schema or SCHEMAS[table])
+    return reader.load(str(folder), file_format, maxBytesPerTrigger=batch_bytes, **options)
 
 
 def open_stream(
     spark: SparkSession, source: Source, table: str, folder: str, n_batches: int
 ) -> DataFrame:
-    """A table as a stream: itself if it is one, or else its rows in about `n_batches` batches.
+    """A table as a stream: itself if it is one, or else its files in bounded batches.
 
-    A Parquet folder with enough files is watched where it lies. Any other table is copied once
-    into `folder/inbox/TABLE`, which is then the place to deliver further files.
+    There are `n_batches` or more if there are that many files. A folder or glob is always watched
+    where it lies. A single file or a DataFrame is copied once into `folder/inbox/TABLE`, which is
+    then the place to deliver further files.
     """
     rows = load(spark, source, table)
     if rows.isStreaming:
         return rows
 
-    given = source[table] if isinstance(source, Mapping) else f"{source}/{table}.parquet"
-    inbox = f"{folder}/inbox/{table}"
-    n_parquet_files = sum(name.endswith(".parquet") for name in rows.inputFiles())
-    # A stream that has begun must go on with the same folder, or it would see every row again.
-    has_begun = files.exists(spark, f"{folder}/progress")
-    stays_in_place = has_begun or n_parquet_files >= max(n_batches, 2)
-    if files.exists(spark, f"{inbox}/_SUCCESS"):
-        watched = inbox
-    elif stays_in_place and not isinstance(given, DataFrame):
-        watched = given
-    else:
-        rows_per_file = math.ceil(rows.count() / n_batches)
-        writer = rows.write.options(maxRecordsPerFile=rows_per_file, **REPLACE_OPTIONS)
-        writer.parquet(inbox, mode="overwrite")
+    is_named = isinstance(source, Mapping)
+    watched = source[table] if is_named else f"{source}/{table}.parquet"
+    inbox, file_format = f"{folder}/inbox/{table}", "parquet"
+    is_copied = files.exists(spark, f"{inbox}/_SUCCESS")
+    if isinstance(watched, DataFrame) or files.is_file(spark, watched):
+        if not is_copied:
+            rows_per_file = math.ceil(rows.count() / n_batches)
+            writer = rows.write.options(maxRecordsPerFile=rows_per_file, **REPLACE_OPTIONS)
+            writer.parquet(inbox, mode="overwrite")
         watched = inbox
-    n_files = len(spark.read.schema(rows.schema).parquet(str(watched)).inputFiles())
-    return watch_folder(spark, watched, table, files_per_batch=math.ceil(n_files / n_batches) or 1)
+    elif is_copied:
+        raise ValueError(f"This stream began on a copy; deliver further files to {inbox}.")
+    elif is_named and not files.holds_parquet(spark, watched):
+        file_format = "csv"
+    batch_bytes = min(math.ceil(files.n_bytes(spark, watched) / n_batches) or 1, MAX_BATCH_BYTES)
+    return watch_folder(
+        spark, watched, table, file_format=file_format, batch_bytes=batch_bytes, schema=rows.schema
+    )
 
 
 def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,8 +85,14 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int
 
     A batch that was cut short is passed again with the same number, so `handle` must be idempotent.
     """
+
+    def handle_and_tidy(rows: DataFrame, batch_id: int) -> None:
+        with scratch_tables() as scratch:
+            handle(rows, batch_id)
+        release(*scratch)
+
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/progress")
-    query = writer.trigger(availableNow=True).foreachBatch(handle).start()
+    query = writer.trigger(availableNow=True).foreachBatch(handle_and_tidy).start()
     try:
         query.awaitTermination()
     finally:

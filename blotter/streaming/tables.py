@@ -4,19 +4,26 @@ Each batch has a partition of its own, which it works out from its rows and from
 only. Running a batch again therefore rewrites the same partition with the same rows.
 
 Of a table of snapshots, only the last two are ever read again, so older ones may be removed at any
-time. A log is needed whole. Logs stand in for stream state where one key's history could outgrow a
-state row; the price is that each batch scans the log's few columns for the keys it touches.
+time. A log is needed whole.
 """
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.functions.literals import array_literal
+from blotter.operators.rows import concatenate
 from blotter.sources import files
-from blotter.sources.parquet import read_table, write_table
+from blotter.sources.parquet import empty_table, read_table, write_table
+from blotter.workspace import materialize_measured
+
+# A lookup reads about this many rows from each run of a `KeyHistory`.
+BUCKET_ROWS = 250_000
 
 
 class BatchTable:
@@ -36,13 +43,17 @@ class BatchTable:
         batch_id = self._last_complete() if batch_id is None else batch_id
         return read_table(self._spark, self._folder(batch_id), self._schema)
 
-    def accumulate(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
-        """Store the previous snapshot plus `changes`, adding up every column but the keys."""
+    def before(self, batch_id: int) -> DataFrame:
+        """The snapshot that a batch builds on. Only the first batch may go without one."""
         previous = self._folder(batch_id - 1)
         if batch_id > 0 and not files.exists(self._spark, f"{previous}/_SUCCESS"):
-            raise FileNotFoundError(f"The totals so far are missing: {previous}")
+            raise FileNotFoundError(f"The results so far are missing: {previous}")
+        return self.snapshot(batch_id - 1)
+
+    def accumulate(self, changes: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Store the previous snapshot plus `changes`, adding up every column but the keys."""
         amounts = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
-        both = self.snapshot(batch_id - 1).unionByName(changes)
+        both = self.before(batch_id).unionByName(changes)
         return self.write(both.groupBy(*keys).agg(*amounts), batch_id)
 
     def log(self, through: int | None = None) -> DataFrame:
@@ -62,3 +73,64 @@ class BatchTable:
     def _last_complete(self) -> int:
         markers = files.matching(self._spark, f"{self._path}/batch=*/_SUCCESS")
         return max((int(re.search(r"(\d+)/_SUCCESS$", path)[1]) for path in markers), default=-1)
+
+
+class _Run(NamedTuple):
+    batch_id: int
+    n_rows: int
+    n_buckets: int
+
+
+class KeyHistory:
+    """What a stream remembers of each key, where one key's rows could outgrow a state row.
+
+    Each batch stores its rows as a run, in buckets by the hash of their key. It takes in the latest
+    runs that are not much larger, keeping only what `compact` leaves of them, so the number of runs
+    is logarithmic. A batch reads only the buckets of the keys that it touches. `path/runs` lists
+    the runs in use; folders of `path/rows` that its last two snapshots do not name may be removed.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        compact: Callable[[DataFrame], DataFrame],
+    ):
+        self._path, self._keys, self._compact = path, list(keys), compact
+        self._runs = BatchTable(spark, f"{path}/runs", "runs array<array<bigint>>")
+
+    def add(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Remember a batch. Returns its compacted rows, and the earlier rows of the same keys."""
+        runs = [_Run(*run) for row in self._runs.before(batch_id).collect() for run in row.runs]
+        finest = max((run.n_buckets for run in runs), default=1)
+        new, measured = materialize_measured(
+            self._compact(rows), n_rows=F.count("*"), buckets=F.collect_set(self._bucket(finest))
+        )
+        found = [self._read(run, new, measured["buckets"]) for run in runs]
+        earlier = concatenate([empty_table(new.sparkSession, new.schema), *found])
+
+        merged, n_rows = [new], measured["n_rows"]
+        while runs and runs[-1].n_rows <= 2 * n_rows:
+            n_rows += runs[-1].n_rows
+            merged.append(self._read(runs.pop(), new))
+        self._write(self._compact(concatenate(merged)), runs, batch_id, n_rows)
+        return new, earlier.join(new.select(self._keys).distinct(), self._keys, "left_semi")
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(n_buckets))
+
+    def _read(self, run: _Run, like: DataFrame, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A run's rows. Bucket counts are powers of two, so finer buckets map onto the run's."""
+        schema = StructType(list(like.schema)).add("bucket", "long")
+        rows = read_table(like.sparkSession, f"{self._path}/rows/run-{run.batch_id}", schema)
+        if buckets is not None:
+            rows = rows.where(F.col("bucket").isin({bucket % run.n_buckets for bucket in buckets}))
+        return rows.drop("bucket")
+
+    def _write(self, rows: DataFrame, older: list[_Run], batch_id: int, n_rows: int) -> None:
+        n_buckets = 2 ** math.ceil(math.log2(max(n_rows / BUCKET_ROWS, 1)))
+        bucketed = rows.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket")
+        write_table(bucketed, f"{self._path}/rows/run-{batch_id}", partition_by=["bucket"])
+        listed = array_literal([*older, _Run(batch_id, n_rows, n_buckets)], "array<bigint>")
+        self._runs.write(rows.sparkSession.range(0, 1, 1, 1).select(listed.alias("runs")), batch_id)

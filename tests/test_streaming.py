@@ -8,9 +8,9 @@ import pytest
 from blotter.jobs import all_jobs
 from blotter.schema import INCIDENT_COLUMNS, SCHEMAS
 from blotter.sources.tables import load
-from blotter.streaming import extracts, feed
+from blotter.streaming import extracts, feed, inputs, tables
 from blotter.streaming.inputs import watch_folder
-from blotter.streaming.tables import BatchTable
+from blotter.streaming.tables import BatchTable, KeyHistory
 from tests.building import ASSAULT, arrow_table, incident, message, stamp, write_tables
 from tests.comparing import assert_matches_statement, assert_same_rows, rows_of, select
 
@@ -56,13 +56,64 @@ def test_a_folder_of_parquet_files_is_streamed_without_a_copy(spark, awkward, tm
     source = {"incident_feed": parts, "police_stations": awkward / "police_stations.parquet"}
     result = feed.stream_station_distance_windows(spark, source, out=out, n_batches=2)
     assert_matches_statement(result, awkward, "stream_station_distance_windows")
-    assert len(batches_done(out)) == 2 and not (out / "distance_windows/inbox").exists()
+    # Batches are cut by size, and two files can be just over half of all bytes.
+    assert len(batches_done(out)) in (2, 3) and not (out / "distance_windows/inbox").exists()
 
     late = "SELECT feed_id FROM {messages} WHERE received_at > changed_at + INTERVAL 72 HOURS"
     set_aside = spark.read.parquet(str(out / "distance_windows/overdue"))
     assert_same_rows(set_aside.select("feed_id"), select(awkward, late))
 
 
+@pytest.mark.parametrize("n_first_files", [1, 2, 3])
+def test_later_files_are_seen_however_few_came_first(spark, awkward, tmp_path, n_first_files):
+    messages, folder = pq.read_table(awkward / "incident_feed.parquet"), tmp_path / "feed"
+    folder.mkdir()
+    for parts in (range(n_first_files), range(n_first_files, 4)):
+        for part in parts:
+            pq.write_table(messages[part::4], folder / f"{part}.parquet")
+        result = feed.stream_feed_archive(spark, {"incident_feed": folder}, out=tmp_path)
+    assert_matches_statement(result, awkward, "stream_feed_archive")
+
+
+def test_later_csv_files_are_seen(spark, empty, tmp_path):
+    source = {"incidents_a": empty / "incidents_a.parquet", "incidents_b": tmp_path / "deliveries"}
+    source["incidents_b"].mkdir()
+    for age in (30, 70):
+        row = incident(age, crm_cd_desc=ASSAULT, mocodes="two\nlines", vict_age=age)
+        with (source["incidents_b"] / f"{age}.csv").open("w", newline="") as file:
+            csv.writer(file).writerows([INCIDENT_COLUMNS, row.values()])
+        result = extracts.stream_age_group_counts(spark, source, out=tmp_path)
+    assert_same_rows(result, [("Adult", 1), ("Elderly", 1)])
+
+
+def test_a_batch_is_bounded_in_bytes(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(inputs, "MAX_BATCH_BYTES", 1)
+    load(spark, awkward, "incident_feed").repartition(3).write.parquet(str(tmp_path / "feed"))
+    feed.stream_feed_archive(spark, {"incident_feed": tmp_path / "feed"}, out=tmp_path, n_batches=1)
+    assert len(batches_done(tmp_path)) == 3
+
+
+def test_small_batches_read_little_of_a_long_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BUCKET_ROWS", 100)
+    n_read, read = [], KeyHistory._read
+
+    def counting(*arguments):
+        rows = read(*arguments)
+        n_read[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(KeyHistory, "_read", counting)
+    history = KeyHistory(spark, str(tmp_path), ["id"], lambda rows: rows.distinct())
+    history.add(spark.range(3000), 0)
+    for batch in range(1, 21):
+        n_read.append(0)
+        rows = spark.createDataFrame(arrow_table("id bigint", [(batch,), (5000 + batch // 2,)]))
+        _, earlier = history.add(rows, batch)
+        seen_before = {batch, 5000 + batch // 2} if batch % 2 and batch > 1 else {batch}
+        assert {row.id for row in earlier.collect()} == seen_before
+    assert max(n_read) < 350
+
+
 def test_headed_csv_files_can_be_watched(spark, tmp_path):
     rows = [incident(1, crm_cd_desc=ASSAULT), incident(2, crm_cd_desc=ASSAULT, vict_age=70)]
     with (tmp_path / "delivery.csv").open("w", newline="") as file:

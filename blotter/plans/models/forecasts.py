@@ -4,25 +4,30 @@ Nothing after `last_year` influences a forecast. Each job reports its error and
 baseline. A repeated row counts once.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from blotter.figures import report
+from blotter.functions.ratios import weighted_mean
 from blotter.functions.records import AGGRAVATED_ASSAULT, occurrence_year, offence_mentions
 from blotter.operators.totals import with_group_totals
-from blotter.plans.incidents.trends import fill_months, monthly_area_counts
+from blotter.plans.incidents.trends import monthly_area_counts
 from blotter.plans.places import CELLS_PER_DEGREE, grid_cell, located_cases
 from blotter.sources.tables import Source, load_incidents
 from blotter.workspace import materialize, materialize_measured
 
-# An area's trend is fitted on at most, and only with at least, this many months.
-TREND_MONTHS = 120
-MIN_TREND_MONTHS = 24
-# A month with more than this many times the area's median, plus a margin, is never learned from.
-SPIKE_FACTOR = 3
-SPIKE_MARGIN = 10
-# Months this many standard deviations off a first fit, such as outages, are left out of the next.
-OUTLIER_DEVIATIONS = 2.5
+# A month's local level is the median of the months up to this many before and after it.
+LEVEL_REACH = 6
+# A month is trusted half if it is this far off that level: so many standard deviations of a Poisson
+# count, plus a share of the level for the season.
+NOISE_DEVIATIONS = 3
+SEASONAL_SWING = 0.25
+# The rival models: after how many months a count's weight has halved, and whether there is a slope.
+MODELS = ((4, False), (8, False), (24, False), (12, True), (24, True), (60, True))
+# A slope is pulled towards 0 as if by this much more spread in time, in squared months.
+SLOPE_PRIOR = 50
+# A model's say falls with this power of its error in the backtest.
+BACKTEST_POWER = 8
 # The city's factor for a month is pulled towards 1, and an area's own towards the city's, as if by
 # this many more cases.
 CITY_SEASON_PRIOR = 100
@@ -40,21 +45,29 @@ def area_monthly_forecast(
 ) -> DataFrame:
     """Forecast each area's monthly cases a year ahead, and test the forecast on that year.
 
-    The model is the area's own outlier-resistant linear trend, times a factor for the month that
-    small areas borrow from the city. The baseline repeats the same month of `last_year`.
+    All months since an area's first case are learned from, the recent ones most. Spikes and outages
+    are damped towards their local level. Level and trend models are blended by how well they would
+    have forecast `last_year`, and multiplied by a factor for the month that small areas borrow from
+    the city. The baseline repeats the same month of `last_year`.
     """
     year, month = F.year("month_start"), F.month("month_start")
     is_past = year <= last_year
-    counts, past = materialize_measured(
-        monthly_area_counts(load_incidents(spark, source)),
-        n_months=F.max(F.when(is_past, (last_year - year) * 12 + 13 - month)),
+    counts = materialize(monthly_area_counts(load_incidents(spark, source)))
+    openings = counts.where(is_past).groupBy("area").agg(F.min("month_start").alias("opened"))
+    last_month = F.make_date(F.lit(last_year + 1), F.lit(12), F.lit(1))
+    calendar = F.explode(F.sequence("opened", last_month, F.expr("INTERVAL 1 MONTH")))
+    months = (
+        openings.select("area", calendar.alias("month_start"))
+        .join(counts, ["area", "month_start"], "left")
+        .withColumns({"n": F.zeroifnull("n"), "month": month})
+        .withColumn("t", (year - last_year - 1) * 12 + month)
     )
-    n_months = min(past["n_months"] or 0, TREND_MONTHS)
-    new_year = F.make_date(F.lit(last_year + 1), F.lit(1), F.lit(1))
-    months = fill_months(
-        counts, counts.where(is_past), F.add_months(new_year, -n_months), F.add_months(new_year, 11)
-    ).withColumns({"month": month, "t": year * 12 + month, "known": F.when(is_past, F.col("n"))})
-    months = _with_seasonal_trend(months, sloped=n_months >= MIN_TREND_MONTHS)
+    past = materialize(_damped(months.where(is_past)))
+    seasons = materialize(_seasons(past, months.where(~is_past)))
+    adjusted = past.join(seasons, ["area", "month"]).withColumn("y", F.col("y") / F.col("season"))
+    line = F.greatest(F.col("start") + F.col("slope") * F.col("t"), F.lit(0.0))
+    months = months.join(seasons, ["area", "month"]).join(_blended_lines(adjusted), "area")
+    months = months.withColumn("predicted", line * F.col("season"))
     months = months.withColumn("baseline", F.lag("n", 12, 0).over(_one_area().orderBy("t")))
 
     forecast, errors = materialize_measured(
@@ -116,29 +129,58 @@ def _one_area() -> WindowSpec:
     return Window.partitionBy("area")
 
 
-def _with_seasonal_trend(months: DataFrame, sloped: bool) -> DataFrame:
-    """Add `predicted` to every month `t` of an area, from those that have a `known` count."""
-    t, known, season = F.col("t"), F.col("known"), F.col("season")
-
-    def trend(value: Column) -> Column:
-        level = F.avg(value).over(_one_area())
-        if sloped:
-            slope = F.zeroifnull(F.regr_slope(value, t).over(_one_area()))
-            level += slope * (t - F.regr_avgx(value, t).over(_one_area()))
-        return F.greatest(level, F.lit(0.0))
-
-    def factor(seen: str, prior: int) -> Column:
-        expected = F.sum(F.when(F.col(seen).isNotNull(), F.col("fitted")))
-        return (F.zeroifnull(F.sum(seen)) + prior) / (F.zeroifnull(expected) + prior)
-
-    ceiling = SPIKE_FACTOR * F.median(known).over(_one_area()) + SPIKE_MARGIN
-    months = months.withColumn("known", F.when(known <= ceiling, known))
-    months = materialize(months.withColumn("fitted", trend(known)))
-    months = with_group_totals(months, ["month"], season=factor("known", CITY_SEASON_PRIOR))
-
-    months = months.withColumn("miss", known / season - trend(known / season))
-    allowed_miss = OUTLIER_DEVIATIONS * F.sqrt(F.avg(F.pow("miss", 2)).over(_one_area()))
-    months = months.withColumn("usual", F.when(F.abs("miss") <= allowed_miss, known / season))
-    months = months.withColumn("fitted", trend(F.col("usual")))
-    months = with_group_totals(months, ["area", "month"], own=factor("usual", AREA_SEASON_PRIOR))
-    return months.withColumn("predicted", F.col("fitted") * season * F.col("own"))
+def _damped(past: DataFrame) -> DataFrame:
+    """Add each month's local `level`, its count `y` damped towards that, and its `weight`.
+
+    A month weighs less the farther it is off its level, and the farther that level is below half of
+    the latest one, as before an area began to report in earnest.
+    """
+    n, level, in_order = F.col("n"), F.col("level"), _one_area().orderBy("t")
+    nearby = F.sort_array(F.collect_list(n).over(in_order.rowsBetween(-LEVEL_REACH, LEVEL_REACH)))
+    usual_miss = NOISE_DEVIATIONS * F.sqrt(level + 1) + SEASONAL_SWING * level
+    trust = 1 / (1 + F.pow((n - level) / usual_miss, 4))
+    latest = F.max_by(level, "t").over(_one_area())
+    likeness = F.pow(F.least(2 * (level + 1) / (latest + 1), F.lit(1.0)), 4)
+    levelled = past.withColumn("level", F.get(nearby, F.shiftright(F.size(nearby), 1)))
+    return levelled.withColumns({"y": level + trust * (n - level), "weight": trust * likeness})
+
+
+def _seasons(past: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `season` factor of each wanted area and month of the year."""
+    weight = F.col("weight")
+    sums = past.groupBy("area", "month").agg(
+        F.sum(weight * F.col("y")).alias("seen"), F.sum(weight * F.col("level")).alias("expected")
+    )
+    sums = wanted.select("area", "month").join(sums, ["area", "month"], "left").fillna(0)
+    city = (F.sum("seen") + CITY_SEASON_PRIOR) / (F.sum("expected") + CITY_SEASON_PRIOR)
+    seen = F.col("seen") + AREA_SEASON_PRIOR * F.col("city")
+    season = seen / (F.col("expected") + AREA_SEASON_PRIOR)
+    sums = with_group_totals(sums, ["month"], city=city)
+    return sums.select("area", "month", season.alias("season"))
+
+
+def _blended_lines(past: DataFrame) -> DataFrame:
+    """`area, start, slope`: the models' lines, weighted by their errors on the last year."""
+    t, model = F.col("t"), ["area", "model"]
+    miss = F.abs(F.col("y") - F.col("start") - F.col("slope") * t)
+    trials = past.where(t > -12).join(_fit_lines(past.where(t <= -12)), "area")
+    errors = trials.groupBy(*model).agg(weighted_mean(miss, "weight").alias("error"))
+    say = F.pow(F.zeroifnull("error") + 0.01, -BACKTEST_POWER)
+    lines = _fit_lines(past).join(errors, model, "left").withColumn("say", say)
+    blended = [weighted_mean(name, "say").alias(name) for name in ("start", "slope")]
+    return lines.groupBy("area").agg(*blended)
+
+
+def _fit_lines(past: DataFrame) -> DataFrame:
+    """Each area's weighted least-squares line under each `model`."""
+    models = [F.struct(F.lit(h).alias("half_life"), F.lit(s).alias("sloped")) for h, s in MODELS]
+    t, y = F.col("t"), F.col("y")
+    weight = F.col("weight") * F.pow(2.0, t / F.col("model.half_life"))
+    rows = past.withColumn("model", F.explode(F.array(*models))).withColumn("weight", weight)
+    total = F.sum("weight")
+    mean_t, mean_y, mean_tt, mean_ty = (weighted_mean(x, "weight") for x in (t, y, t * t, t * y))
+    slope = total * (mean_ty - mean_t * mean_y) / (total * (mean_tt - mean_t**2) + SLOPE_PRIOR)
+    slope = F.when(F.col("model.sloped"), slope).otherwise(0.0)
+    return rows.groupBy("area", "model").agg(
+        (mean_y - slope * mean_t).alias("start"), slope.alias("slope")
+    )

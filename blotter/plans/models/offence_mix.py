@@ -1,25 +1,17 @@
 """Types of communities by their mix of offences."""
 
-from itertools import count
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.literals import array_literal
+from blotter.operators.joins import join_null_safe
+from blotter.operators.kmeans import cluster_vectors
 from blotter.operators.ranking import top
-from blotter.operators.totals import count_by, with_group_totals
+from blotter.operators.totals import add_up, count_by
 from blotter.plans.places import CITY, community_index, point_cases
 from blotter.sources.files import Location
 from blotter.sources.parquet import write_table
 from blotter.sources.tables import Source, load, load_incidents
-from blotter.workspace import materialize, materialize_counted, output_folder
-
-# A profile is a dense vector with one entry per offence description.
-MAX_OFFENCES = 100_000
-PROFILES_PER_TASK = 50_000
-MAX_ITERATIONS = 10_000
+from blotter.workspace import materialize, output_folder
 
 
 def community_offence_clusters(
@@ -40,53 +32,19 @@ def community_offence_clusters(
     cases = point_cases(load_incidents(spark, source), "crm_cd_desc").dropna()
     placed = community_index(load(spark, source, "census_blocks"), city).join(cases)
     counts = materialize(count_by(placed, "comm", "crm_cd_desc"))
-    listed = counts.select("crm_cd_desc").distinct().take(MAX_OFFENCES + 1)
-    if len(listed) > MAX_OFFENCES:
-        raise ValueError(f"Profiles can hold at most {MAX_OFFENCES} different offences.")
-    offences = array_literal(sorted(row[0] for row in listed), "string")
-
-    mixes = counts.groupBy("comm").agg(
-        F.sum("n").alias("n_cases"),
-        F.map_from_entries(F.collect_list(F.struct("crm_cd_desc", "n"))).alias("mix"),
+    totals = add_up(counts, "comm", name="n_cases").where(F.col("n_cases") >= min_cases)
+    share = F.col("n") / F.col("n_cases")
+    shares = join_null_safe(counts, totals, ["comm"]).select("comm", "crm_cd_desc", share)
+    members, centres = cluster_vectors(shares.toDF("id", "feature", "value"), k)
+
+    firsts = members.groupBy("cluster").agg(F.min("id").alias("first_comm"))
+    numbers = top(firsts, ["first_comm"], k, "cluster_no")
+    listed = centres.select(
+        F.col("feature").alias("crm_cd_desc"), F.posexplode("means").alias("cluster", "share")
     )
-    profile = F.transform(
-        offences, lambda name: F.zeroifnull(F.col("mix")[name]) / F.col("n_cases")
-    )
-    profiles = mixes.select("comm", "n_cases", profile.alias("profile"))
-    members = materialize(_cluster(profiles.where(F.col("n_cases") >= min_cases), k))
-
-    firsts = members.groupBy("cluster").agg(F.min("comm").alias("first_comm"))
-    numbered = members.join(top(firsts, ["first_comm"], k, "cluster_no"), "cluster")
-    shares = numbered.select(
-        "comm",
-        "n_cases",
-        "cluster_no",
-        F.explode(F.map_from_arrays(offences, "profile")).alias("crm_cd_desc", "own_share"),
-    )
-    entry = ["cluster_no", "crm_cd_desc"]
-    centres = write_table(
-        shares.groupBy(*entry).agg(F.avg("own_share").alias("share")),
+    write_table(
+        listed.join(numbers, "cluster").select("cluster_no", "crm_cd_desc", "share"),
         output_folder(spark, out, "offence_mix_centres"),
     )
-    distance = F.sqrt(F.sum(F.pow(F.col("own_share") - F.col("share"), 2)))
-    by_community = shares.join(centres, entry).groupBy("comm", "n_cases", "cluster_no")
-    return by_community.agg(distance.alias("centre_distance"))
-
-
-def _cluster(communities: DataFrame, k: int) -> DataFrame:
-    """Add a `cluster` to each `profile`: `k` non-empty ones, or one per profile if fewer."""
-    distinct, n_profiles = materialize_counted(count_by(communities, "profile"))
-    if min(k, n_profiles) <= 1:
-        return communities.withColumn("cluster", F.lit(0))
-    if n_profiles <= k:
-        return with_group_totals(communities, ["profile"], cluster=F.min("comm"))
-
-    # A fixed layout makes the seeded start, and so the result, the same on any cluster.
-    features = array_to_vector(F.col("profile"))
-    laid_out = distinct.repartition(1 + n_profiles // PROFILES_PER_TASK, "profile")
-    examples = laid_out.sortWithinPartitions("profile").withColumn("features", features)
-    for seed in count():
-        kmeans = KMeans(k=k, seed=seed, tol=1e-12, maxIter=MAX_ITERATIONS, weightCol="n")
-        model = kmeans.setPredictionCol("cluster").fit(examples)
-        if sum(size > 0 for size in model.summary.clusterSizes) == k:
-            return model.transform(communities.withColumn("features", features)).drop("features")
+    typed = members.toDF("comm", "cluster", "centre_distance").join(numbers, "cluster")
+    return totals.join(typed, "comm").select("comm", "n_cases", "cluster_no", "centre_distance")

@@ -1,22 +1,18 @@
 """Police-area territories, learned from where each area's incidents have been."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.figures import report
 from blotter.functions.records import area
-from blotter.operators.ranking import top_per_group
 from blotter.operators.totals import add_up, count_by
 from blotter.plans.places import located_rows
 from blotter.sources.tables import Source, load
 from blotter.workspace import materialize
 
-# Cells per degree of the nested grids, from about 14 m a side to one cell for the whole globe.
-RESOLUTIONS = (8192, 512, 64, 4, 0)
-# A cell remembers this many of its most frequent areas.
-AREAS_PER_CELL = 3
+# Cells per degree of the nested grids, from one cell for the whole globe to about 14 m a side.
+RESOLUTIONS = (0, 1 / 4, 4, 64, 512, 8192)
 
-_CELL = ["resolution", "cell_x", "cell_y"]
 _SPOT = ["lon", "lat"]
 
 
@@ -44,31 +40,43 @@ def area_from_location(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def learn_territories(counts: DataFrame) -> DataFrame:
-    """From `lon, lat, area, n`: each occupied cell of each grid with its leading areas' `votes`."""
-    tallies = add_up(_in_cells(counts), *_CELL, "area")
-    leading = top_per_group(tallies, _CELL, [F.desc("n"), "area"], AREAS_PER_CELL)
-    return leading.groupBy(*_CELL).agg(
-        F.collect_list(F.struct("area", "n")).alias("votes"), F.sum("n").alias("n_votes")
-    )
+    """From `lon, lat, area, n`: each occupied `cell` of each grid with its most frequent `area`.
+
+    Every row votes. A tie goes to the area with more votes in the next coarser cell, then by name.
+    """
+    tallies = materialize(add_up(_in_cells(counts), "cell", "parent", "area"))
+    around = tallies.select(F.col("cell").alias("parent"), "area", F.col("n").alias("n_around"))
+    standing = F.struct(-F.col("n"), -F.col("n_around"), "area")
+    votes = tallies.join(around, ["parent", "area"], "left")
+    return votes.groupBy("cell").agg(F.min(standing)["area"].alias("area"))
 
 
 def predict_areas(spots: DataFrame, territories: DataFrame) -> DataFrame:
-    """The `predicted_area` of each distinct `lon, lat`.
+    """The `predicted_area` of each distinct `lon, lat`: that of its finest occupied cell.
 
-    The finest cell votes first, and all coarser ones together count as one more vote in it. A busy
-    address therefore decides for itself, and a new one follows its surroundings.
+    Answers are handed down from cell to cell, and only the finest cells meet the locations. A cell
+    has a bounded number of finer ones, so the coarse grids make no hot join key.
     """
-    finest_first = Window.partitionBy(*_SPOT).orderBy(F.desc("resolution"))
-    vote_weight = 1 / F.product(F.col("n_votes") + 1).over(finest_first)
-    ballots = _in_cells(spots).join(territories, _CELL).withColumn("weight", vote_weight)
-    votes = ballots.select(*_SPOT, "weight", F.inline("votes"))
-    scores = votes.groupBy(*_SPOT, "area").agg(F.sum(F.col("n") * F.col("weight")).alias("score"))
-    winner = F.min_by("area", F.struct(-F.col("score"), "area"))
-    return scores.groupBy(*_SPOT).agg(winner.alias("predicted_area"))
+    cells = _in_cells(spots).select("cell", "parent").distinct().join(territories, "cell", "left")
+    cells = materialize(cells)
+    answers, *finer = (cells.where(F.col("cell.grid") == grid) for grid in range(len(RESOLUTIONS)))
+    for grid in finer:
+        inherited = answers.select(F.col("cell").alias("parent"), F.col("area").alias("inherited"))
+        answers = grid.join(inherited, "parent").withColumn("area", F.coalesce("area", "inherited"))
+    placed = spots.withColumn("cell", _cell(len(finer))).join(answers, "cell").dropna(subset="area")
+    return placed.select(*_SPOT, F.col("area").alias("predicted_area"))
+
+
+def _cell(grid: int) -> Column:
+    x, y = (F.floor(F.col(axis) * RESOLUTIONS[grid]) for axis in _SPOT)
+    return F.struct(F.lit(grid).alias("grid"), x.alias("x"), y.alias("y"))
 
 
 def _in_cells(spots: DataFrame) -> DataFrame:
-    resolution = F.col("resolution")
-    return spots.withColumn("resolution", F.explode(F.lit(list(RESOLUTIONS)))).withColumns(
-        {"cell_x": F.floor(F.col("lon") * resolution), "cell_y": F.floor(F.col("lat") * resolution)}
-    )
+    """Each row once per grid, with its `cell` and the `parent` cell around that."""
+    cells = [_cell(grid) for grid in range(len(RESOLUTIONS))]
+    nested = [
+        F.struct(cell.alias("cell"), parent.alias("parent"))
+        for cell, parent in zip(cells, [F.lit(None), *cells])
+    ]
+    return spots.select("*", F.inline(F.array(*nested)))

@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.functions.records import occurrence_year
+from blotter.functions.records import area, occurrence_year
+from blotter.operators.kmeans import cluster_vectors
 from blotter.plans.models.closure import closure_prediction
 from blotter.plans.models.forecasts import area_monthly_forecast, hotspot_forecast
 from blotter.plans.models.offence_mix import community_offence_clusters
@@ -58,6 +59,30 @@ def test_monthly_forecast_follows_a_trend_past_a_spike_and_an_outage(spark, tmp_
     assert sum(row[3] for row in forecast) == pytest.approx(sum(range(68, 80)), rel=0.03)
 
 
+@pytest.mark.parametrize("history", ["whole", "newer extract alone", "half the areas open in 2020"])
+def test_monthly_forecast_wins_on_any_length_of_history(spark, samples, figures, history):
+    older, newer = (load(spark, samples / "sf0.1", name) for name in ("incidents_a", "incidents_b"))
+    if history == "newer extract alone":
+        older = older.limit(0)
+    elif history != "whole":
+        is_open = (F.crc32(area()) % 2 == 0) | (occurrence_year() >= 2020)
+        older, newer = older.where(is_open), newer.where(is_open)
+    area_monthly_forecast(spark, {"incidents_a": older, "incidents_b": newer})
+    assert figures()["forecast_mae"] < figures()["baseline_mae"]
+
+
+def test_monthly_forecast_learns_from_its_oldest_months_too(spark, tmp_path):
+    def total(n_oldest):
+        counts = {(year, month): 5 for year in range(2008, 2023) for month in range(1, 13)}
+        counts[2008, 1] = n_oldest
+        rows = [incident(i, date_occ=stamp(*when)) for when, n in counts.items() for i in range(n)]
+        town = write_tables(tmp_path / str(n_oldest), incidents_a=rows)
+        return sum(row.predicted for row in area_monthly_forecast(spark, town).collect())
+
+    usual = total(5)
+    assert usual == pytest.approx(60) and total(12) != pytest.approx(usual, rel=1e-9)
+
+
 def test_hotspot_forecast_beats_the_three_year_mean(spark, tables, figures):
     cells = select(
         tables,
@@ -197,3 +222,11 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark, tmp_path):
     town = write_tables(tmp_path, incidents_a=incidents, census_blocks=tiny_town()["census_blocks"])
     expected = [("A", 30, 1, 0), ("B", 30, 2, 0), ("D", 40, 1, 0)]
     assert_same_rows(community_offence_clusters(spark, town), expected)
+
+
+def test_clusters_are_found_among_very_many_features_and_none_stays_empty(spark):
+    entries = spark.range(120_000).select(
+        (F.col("id") % 6).alias("id"), F.col("id").alias("feature"), F.lit(0.01).alias("value")
+    )
+    members = cluster_vectors(entries, k=6).members.collect()
+    assert sorted((row.cluster, row.distance) for row in members) == [(n, 0) for n in range(6)]

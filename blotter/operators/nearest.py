@@ -17,7 +17,8 @@ from blotter.functions.sphere import (
 from blotter.operators.edges import cells_between, explode_cells, typical_extent
 from blotter.operators.proximity import join_nearby, metres_to_other
 from blotter.operators.rows import concatenate, project
-from blotter.workspace import materialize, materialize_counted, materialize_measured
+from blotter.operators.totals import with_group_totals
+from blotter.workspace import materialize, materialize_counted, materialize_measured, release
 
 # Up to this many sites travel inside the query plan; more are searched for on a grid.
 MAX_INLINE_SITES = 256
@@ -56,23 +57,26 @@ class Sites:
             nearest = _search_sites(points.select("lon", "lat").distinct(), self.rows)
             return points.join(nearest, ["lon", "lat"]).select(*kept, "site", "site_km")
 
-        # The straight line through the globe grows with the distance along it, and takes no
-        # trigonometry per site.
-        def squared_chord(site: Column) -> Column:
-            u, v, w = (F.pow(F.col(axis) - site[axis], 2) for axis in "uvw")
-            return u + v + w
-
         placed = project(points, *kept, **unit_vector("lon", "lat"))
-        scored = project(placed, *kept, scores=F.transform(self._inline, squared_chord))
-        tied = project(
-            scored, *kept, "scores", limit=F.pow(F.sqrt(F.array_min("scores")) + _CHORD_NOISE, 2)
-        )
+        scored = project(placed, *kept, scores=F.transform(self._inline, _squared_chord))
+        tied = project(scored, *kept, "scores", limit=_tie_limit(F.array_min("scores")))
         nearest = F.filter(self._inline, lambda _, at: F.col("scores")[at] <= F.col("limit"))
         chosen = tied.select(*kept, F.explode(F.slice(nearest, 1, 1)).alias("nearest"))
         site_km = distance_km("lon", "lat", "nearest.x", "nearest.y").alias("site_km")
         return chosen.select(*kept, "nearest.site", site_km)
 
 
+def _squared_chord(site: Column) -> Column:
+    """From a row's `u, v, w` to a site's. It grows with the distance, and takes no trigonometry."""
+    u, v, w = (F.pow(F.col(axis) - site[axis], 2) for axis in "uvw")
+    return u + v + w
+
+
+def _tie_limit(least_score: Column) -> Column:
+    """The greatest squared chord that ties with the least."""
+    return F.pow(F.sqrt(least_score) + _CHORD_NOISE, 2)
+
+
 def _search_sites(spots: DataFrame, sites: DataFrame) -> DataFrame:
     """Search ever farther around the spots that have not yet found a site."""
     quartiles = F.percentile_approx("lat", [0.25, 0.75])
@@ -81,18 +85,32 @@ def _search_sites(spots: DataFrame, sites: DataFrame) -> DataFrame:
         spacing=(quartiles[1] - quartiles[0]) * METRES_PER_DEGREE / F.sqrt(F.count("*")),
     )
     metres = max(2 * measured["spacing"], 10.0)
-    best = F.min(F.struct(metres_to_other().alias("metres"), "other_site"))
     pending, n_pending = materialize_counted(spots)
     found = []
     while not found or (n_pending and metres < WIDENING * math.pi * EARTH_RADIUS_M):
-        nearest = join_nearby(pending, sites, metres).groupBy("lon", "lat")
-        nearest = nearest.agg(best.other_site.alias("site"), (best.metres / 1000).alias("site_km"))
-        found.append(materialize(nearest))
-        pending, n_pending = materialize_counted(pending.join(found[-1], ["lon", "lat"], "anti"))
+        found.append(materialize(_nearest_within(pending, sites, metres)))
+        searched = pending
+        pending, n_pending = materialize_counted(searched.join(found[-1], ["lon", "lat"], "anti"))
+        release(searched)
         metres *= WIDENING
+    release(pending, sites)
     return concatenate(found)
 
 
+def _nearest_within(spots: DataFrame, sites: DataFrame, metres: float) -> DataFrame:
+    """The search reaches a metre farther than it accepts, so that it sees every tied site."""
+    site = F.struct(*(at.alias(axis) for axis, at in unit_vector("other_lon", "other_lat").items()))
+    pairs = join_nearby(spots, sites, metres + 1).withColumns(unit_vector("lon", "lat"))
+    scored = project(
+        pairs, "lon", "lat", "other_site", score=_squared_chord(site), metres=metres_to_other()
+    )
+    tied = with_group_totals(scored, ["lon", "lat"], limit=_tie_limit(F.min("score")))
+    best = F.min(F.struct("other_site", "metres"))
+    nearest = tied.where(F.col("score") <= F.col("limit")).groupBy("lon", "lat")
+    nearest = nearest.agg(best.other_site.alias("site"), (best.metres / 1000).alias("site_km"))
+    return nearest.where(F.col("site_km") * 1000 <= metres)
+
+
 def nearest_edge_owner(
     spots: DataFrame, edges: DataFrame, owner: str, max_distance: float, tolerance: float
 ) -> DataFrame:
@@ -106,7 +124,7 @@ def nearest_edge_owner(
     extent = measured["extent"] or max_distance
     reach, found = min(extent, max_distance), []
     while True:
-        near = _edges_within(spots, edges, reach + tolerance, max(2 * reach, extent))
+        near = edges_within(spots, edges, reach + tolerance, max(2 * reach, extent))
         near = materialize(near.groupBy("lon", "lat", owner).agg(F.min("gap").alias("gap")))
         least = near.groupBy("lon", "lat").agg(F.min("gap").alias("distance"))
         least = least.where(F.col("distance") <= reach)
@@ -118,7 +136,8 @@ def nearest_edge_owner(
         reach = min(reach * WIDENING, max_distance)
 
 
-def _edges_within(spots: DataFrame, edges: DataFrame, reach: float, cell_size: float) -> DataFrame:
+def edges_within(spots: DataFrame, edges: DataFrame, reach: float, cell_size: float) -> DataFrame:
+    """Each spot with the edges within a planar `reach` and their `gap`, possibly repeated."""
     lon, lat = F.col("lon"), F.col("lat")
     probes = spots.select("lon", "lat")
     for name, centre in (("cell_x", lon), ("cell_y", lat)):

@@ -242,6 +242,16 @@ def test_a_point_halfway_between_two_sites_goes_to_the_smaller(spark):
     assert_same_rows(assigned, [(2, "A"), (4, "A")])
 
 
+@pytest.mark.parametrize("n_far_sites", [0, 300])
+def test_ties_are_broken_alike_for_few_and_for_many_sites(spark, n_far_sites):
+    rows = [(f"far {i}", 10 + i / 7, 34 + i / 100) for i in range(n_far_sites)]
+    rows += [("B", -118.31, 34.05), ("A", -118.27, 34.05), ("C", -118.23, 34.05)]
+    midway = product([-118.29, -118.25], np.linspace(34.01, 34.09, 40))
+    sites = nearest.Sites(frame(spark, "site string, x double, y double", rows))
+    assigned = sites.assign(frame(spark, "lon double, lat double", midway))
+    assert_same_rows(assigned.groupBy("site").count(), [("A", 80)])
+
+
 def test_the_nearest_edge_is_found_by_widening_the_search(spark, rng):
     edges = [
         (x, y, x + 0.01, y + 0.02) for x, y in ((rng.random(), rng.random()) for _ in range(60))

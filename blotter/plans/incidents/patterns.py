@@ -1,19 +1,23 @@
 """Records that belong together, and samples of records for audit."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_minute_of_day
 from blotter.functions.records import occurrence_day, occurrence_year
 from blotter.operators.co_occurrence import frequent_pairs
+from blotter.operators.joins import join_null_safe
 from blotter.operators.ranking import top_per_group
 from blotter.operators.rows import ROW_KEY, prefixed, project, project_distinct, with_row_key
 from blotter.operators.totals import count_by
 from blotter.plans.places import located_rows
 from blotter.sources.tables import Source, load_incidents
+from blotter.workspace import materialize
 
 # Besides place and day, two reports of one event agree in these raw columns.
 EVENT_DETAILS = ("crm_cd_desc", "vict_age", "vict_sex", "vict_descent")
+# Like reports are paired in blocks of about this many, each two blocks under a key of their own.
+BLOCK_REPORTS = 256
 
 
 def probable_duplicate_reports(
@@ -23,7 +27,7 @@ def probable_duplicate_reports(
 
     They agree in location, day, offence and victim, and lie at most `max_minutes` apart. The join
     key includes a slot of that length, so the pairs compared are in proportion to the pairs found,
-    however busy a location is.
+    however busy a location is. The pairs of a flood of like reports are spread over all tasks.
     """
     rows = located_rows(
         load_incidents(spark, source),
@@ -33,18 +37,32 @@ def probable_duplicate_reports(
         minute=parse_minute_of_day("time_occ"),
     ).dropna(subset=["day", "minute"])
     keyed = with_row_key(rows, ["lon", "lat", "day", *EVENT_DETAILS])
-    reports = keyed.select(*ROW_KEY, "dr_no", "minute").distinct()
-
+    reports = materialize(keyed.select(*ROW_KEY, "dr_no", "minute").distinct())
+    crowds = count_by(reports, *ROW_KEY).where(F.col("n") > BLOCK_REPORTS)
+    reports = join_null_safe(reports, crowds, ROW_KEY, "left")
+    n_blocks = F.ceil(F.coalesce("n", F.lit(1)) / BLOCK_REPORTS)
     first_slot, last_slot = (
         F.floor((F.col("minute") + later) / (max_minutes + 1)) for later in (0, max_minutes)
     )
-    earlier = reports.withColumn("slot", F.explode(F.sequence(first_slot, last_slot)))
-    later = project(reports, *reports.columns, slot=first_slot)
-    on = [*ROW_KEY, "slot"]
+    on = [*ROW_KEY, "slot", "earlier_block", "later_block"]
+
+    def dealt(slot: Column, own_block: str, other_block: str) -> DataFrame:
+        copies = (
+            reports.withColumn("slot", slot)
+            .withColumn(own_block, F.pmod(F.xxhash64("dr_no"), n_blocks))
+            .withColumn(other_block, F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        )
+        # A stated number keeps Spark from merging partitions that are small only on the way in.
+        return copies.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *on)
+
+    earlier = dealt(F.explode(F.sequence(first_slot, last_slot)), "earlier_block", "later_block")
+    later = dealt(first_slot, "later_block", "earlier_block")
     gap = F.col("later_minute") - F.col("minute")
+    number, later_number = F.col("dr_no"), F.col("later_dr_no")
+    in_turn = F.when(gap == 0, number < later_number).otherwise(number != later_number)
     return (
         earlier.join(prefixed(later, "later_", but=on), on)
-        .where(gap.between(0, max_minutes) & (F.col("dr_no") != F.col("later_dr_no")))
+        .where(gap.between(0, max_minutes) & in_turn)
         .groupBy(
             F.least("dr_no", "later_dr_no").alias("dr_no_1"),
             F.greatest("dr_no", "later_dr_no").alias("dr_no_2"),

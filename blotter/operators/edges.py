@@ -60,6 +60,17 @@ def oriented_edges(rings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return reverse_where(edges, F.col("winding") < 0).drop("winding")
 
 
+def net_edges(directed: DataFrame) -> DataFrame:
+    """Cancel the `oriented_edges` that agree in all other columns and run in opposite directions.
+
+    The rest come undirected, with whether their shape is `on_left`.
+    """
+    signed = directed.withColumn("sign", F.when(runs_backwards(), -1).otherwise(1))
+    totals = undirected(signed).groupBy(directed.columns).agg(F.sum("sign").alias("sign"))
+    remaining = totals.where(F.col("sign") != 0)
+    return remaining.withColumn("on_left", F.col("sign") > 0).drop("sign")
+
+
 def dissolve(shapes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Merge the shapes (`geom`) of each key into one region, given as its boundary edges.
 

@@ -1,93 +1,94 @@
-"""Merge shapes into valid MultiPolygons, for tools that need rings rather than edges."""
+"""Turn boundary edges into valid MultiPolygons, for tools that need rings rather than edges."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.planar import EDGE, parse_shape
-from blotter.operators.components import connected_components, with_component
+from blotter.functions.planar import EDGE, parse_shape, signed_area
+from blotter.operators.chains import order_chains
+from blotter.operators.containment import index_outlines
 from blotter.operators.edges import (
+    explode_edges,
     explode_rings,
+    net_edges,
     oriented_edges,
     reverse_where,
-    runs_backwards,
     undirected,
 )
-from blotter.workspace import materialize
-
-_RINGS = pa.list_(pa.list_(pa.list_(pa.float64())))
+from blotter.workspace import materialize, release, scratch_tables
 
 
 def merge_polygons(shapes: DataFrame, key: str) -> DataFrame:
     """Each non-null key with the `shape` that its shapes (`geom`) cover together.
 
-    There is one polygon per connected piece of the interior. Its outer ring comes first and runs
-    counter-clockwise, holes run clockwise, and no ring touches itself. Inner edges cancel in a
-    shuffle; only the boundary, which is the output row itself, is ever gathered. The shapes must
-    meet the conditions of `dissolve`.
+    The shapes must meet the conditions of `dissolve`. Inner edges cancel in a shuffle.
     """
     distinct = shapes.select(key, "geom").dropna().distinct()
-    parts = distinct.select(key, F.explode(parse_shape("geom")).alias("polygon"))
-    parts = materialize(parts.withColumn("part", F.monotonically_increasing_id()))
-    edges = oriented_edges(explode_rings(parts, [key, "part"], F.array("polygon")), [key, "part"])
-    sides = materialize(
-        undirected(edges.withColumn("backwards", runs_backwards()))
-        .groupBy(key, *EDGE)
-        .agg(
-            F.min(F.when(~F.col("backwards"), F.col("part"))).alias("a"),
-            F.min(F.when(F.col("backwards"), F.col("part"))).alias("b"),
-        )
-    )
+    edges = net_edges(oriented_edges(explode_rings(distinct, [key], parse_shape("geom")), [key]))
+    return trace_polygons(reverse_where(edges, ~F.col("on_left")), key)
 
-    on_left, on_right = F.col("a"), F.col("b")
-    boundary = reverse_where(sides.where(on_left.isNull() | on_right.isNull()), on_left.isNull())
-    boundary = boundary.select(key, *EDGE, F.coalesce(on_left, on_right).alias("part"))
-    pieces = with_component(boundary, connected_components(sides.select("a", "b")), "part")
 
-    trace_rings = F.arrow_udf(_trace_rings, "array<array<array<double>>>")
+def trace_polygons(boundary: DataFrame, key: str) -> DataFrame:
+    """Each key with the `shape` that lies on the left of its boundary edges. No key may be null.
+
+    There is one polygon per connected piece of the interior. Its outer ring comes first and runs
+    counter-clockwise, holes run clockwise, and no ring touches itself. Edges are put in order in
+    bounded tiles, and are gathered only to form the output row.
+    """
+    with scratch_tables() as steps:
+        edge_id = F.monotonically_increasing_id().alias("id")
+        edges = materialize(boundary.select(key, *EDGE, edge_id))
+        # Keeping to the inside parts the pieces that touch at a point. Keeping to the outside then
+        # parts a piece's rings.
+        outlines = materialize(edges.join(_follow(edges, key, key, inside=True), "id"))
+        placed = edges.join(_follow(outlines, key, "chain", inside=False), "id")
+        corner = F.struct("position", F.array("x1", "y1").alias("at"))
+        corners = F.sort_array(F.collect_list(corner))
+        rings = (
+            placed.groupBy(key, "chain")
+            .agg(corners["at"].alias("ring"))
+            .withColumn("ring", F.concat("ring", F.slice("ring", 1, 1)))
+            .withColumn("area", signed_area(F.col("ring")))
+        )
+    rings = materialize(rings)
+    release(*steps)
+
+    in_order = F.sort_array(F.collect_list(F.struct(F.col("area") < 0, "ring")))["ring"]
     polygons = (
-        _corners(pieces, key)
-        .groupBy(key, "component")
-        .agg(F.sort_array(F.collect_list(F.struct("vertex", "previous", "next"))).alias("corners"))
-        .select(key, trace_rings("corners").alias("polygon"))
+        rings.join(_shells_of_holes(rings, key), "chain", "left")
+        .groupBy(key, F.coalesce("shell", "chain"))
+        .agg(in_order.alias("polygon"))
     )
     return polygons.groupBy(key).agg(F.sort_array(F.collect_list("polygon")).alias("shape"))
 
 
-def _corners(boundary: DataFrame, key: str) -> DataFrame:
-    """Each turn of a piece's boundary, as `previous`, `vertex` and `next`.
+def _follow(edges: DataFrame, key: str, among: str, inside: bool) -> DataFrame:
+    """`id, chain, position` when each edge goes on along its neighbour at the next vertex.
 
-    Where a piece touches itself, an arriving edge goes on along the next edge counter-clockwise.
-    That keeps to one patch of the outside, so a hole that touches the shell stays its own ring.
+    Of the edges that agree with it in `among`, that is the next one clockwise to keep to the
+    inside, and the next one counter-clockwise to keep to the outside.
     """
-    tail, head = F.array("x1", "y1"), F.array("x2", "y2")
-    spokes = boundary.select(
-        key,
-        "component",
-        F.stack(F.lit(2), head, tail, F.lit(True), tail, head, F.lit(False)).alias(
-            "vertex", "far_end", "arrives"
-        ),
+    spokes = edges.withColumn("arrives", F.explode(F.lit([True, False])))
+    arrives, (x1, y1, x2, y2) = F.col("arrives"), map(F.col, EDGE)
+    vertex = F.when(arrives, F.array(x2, y2)).otherwise(F.array(x1, y1))
+    angle = F.when(arrives, F.atan2(y1 - y2, x1 - x2)).otherwise(F.atan2(y2 - y1, x2 - x1))
+    around = Window.partitionBy(among, vertex).orderBy(-angle if inside else angle)
+    following = F.coalesce(F.lead("id").over(around), F.first("id").over(around))
+    linked = spokes.withColumns({"next": following, "region": F.xxhash64(key)})
+    return order_chains(linked.where(arrives))
+
+
+def _shells_of_holes(rings: DataFrame, key: str) -> DataFrame:
+    """`chain, shell`: for each hole, the smallest outer ring of its key that surrounds it."""
+
+    def middle(axis: int) -> Column:
+        return (F.col("ring")[0][axis] + F.col("ring")[1][axis]) / 2
+
+    holes = rings.where(F.col("area") < 0).select(
+        F.col(key).alias("hole_key"), "chain", middle(0).alias("lon"), middle(1).alias("lat")
     )
-    east, north = (F.col("far_end")[axis] - F.col("vertex")[axis] for axis in (0, 1))
-    around = Window.partitionBy("component", "vertex").orderBy(F.atan2(north, east))
-    following = F.coalesce(F.lead("far_end").over(around), F.first("far_end").over(around))
-    turns = spokes.withColumn("next", following).where("arrives")
-    return turns.withColumnRenamed("far_end", "previous")
-
-
-def _trace_rings(pieces: pa.Array) -> pa.Array:
-    return pa.array([_rings(piece.as_py()) for piece in pieces], _RINGS)
-
-
-def _rings(corners: list[dict]) -> list[list[tuple[float, float]]]:
-    """Follow sorted corners into closed rings. The least vertex of all lies on the outer ring."""
-    onward = {(tuple(c["previous"]), tuple(c["vertex"])): tuple(c["next"]) for c in corners}
-    rings = []
-    for step in list(onward):
-        ring = [step[1]]
-        while step in onward:
-            step = step[1], onward.pop(step)
-            ring.append(step[1])
-        if len(ring) > 1:
-            rings.append(ring)
-    return rings
+    shells = rings.where(F.col("area") > 0).withColumnRenamed("chain", "shell")
+    shells = shells.join(holes.select("hole_key"), F.col(key) == F.col("hole_key"), "left_semi")
+    described = [key, "shell", "area"]
+    index = index_outlines(undirected(explode_edges(shells, described)), described)
+    around = index.join(holes).where(F.col(key) == F.col("hole_key"))
+    return around.groupBy("chain").agg(F.min_by("shell", "area").alias("shell"))

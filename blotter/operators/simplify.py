@@ -1,24 +1,18 @@
 """Thin out region boundaries without opening gaps or overlaps between neighbours."""
 
-from collections import defaultdict
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.planar import EDGE
+from blotter.operators.chains import NO_LINK, order_chains
 from blotter.operators.containment import index_outlines
-from blotter.operators.edges import explode_edges, undirected
-from blotter.workspace import materialize
-
-# Borders are thinned in tiles this many tolerances wide, which bounds the work of one task.
-TILE_TOLERANCES = 128
-
-Vertex = tuple[float, float]
+from blotter.operators.edges import explode_edges, reverse_where, undirected
+from blotter.workspace import materialize, release, scratch_tables
 
-_STRETCHES = pa.list_(pa.list_(pa.list_(pa.float64())))
+# A border is thinned in runs of at most this many edges, which bounds every row.
+MAX_RUN_EDGES = 2048
 
 
 def simplify_outlines(outlines: DataFrame, key: str, tolerance: float) -> DataFrame:
@@ -30,26 +24,19 @@ def simplify_outlines(outlines: DataFrame, key: str, tolerance: float) -> DataFr
     """
     if tolerance <= 0:
         raise ValueError("The tolerance must be positive.")
-    edges = materialize(
-        outlines.groupBy(*EDGE).agg(F.sort_array(F.collect_set(F.struct(key))).alias("owners"))
-    )
-    ends = edges.select(F.stack(F.lit(2), *EDGE).alias("lon", "lat"))
-    vertices = materialize(ends.groupBy("lon", "lat").agg((F.count("*") != 2).alias("junction")))
-
-    def cut_borders(borders: pa.Array) -> pa.Array:
-        cut = [list(_stretches(border.as_py(), tolerance)) for border in borders]
-        return pa.array(cut, _STRETCHES)
-
-    tile = [F.floor(F.col(axis) / (TILE_TOLERANCES * tolerance)) for axis in ("x1", "y1")]
-    stretches_of = F.arrow_udf(cut_borders, "array<array<array<double>>>")
-    stretches = materialize(
-        edges.join(vertices.toDF("x1", "y1", "junction_1"), ["x1", "y1"])
-        .join(vertices.toDF("x2", "y2", "junction_2"), ["x2", "y2"])
-        .groupBy("owners", *tile)
-        .agg(F.collect_list(F.struct(*EDGE, "junction_1", "junction_2")).alias("border"))
-        .select("owners", F.explode(stretches_of("border")).alias("path"))
-        .withColumn("stretch", F.monotonically_increasing_id())
-    )
+
+    @F.arrow_udf("array<array<array<double>>>")
+    def stretches_of(runs: pa.Array) -> pa.Array:
+        return _stretches(runs, tolerance)
+
+    with scratch_tables() as steps:
+        owners = F.sort_array(F.collect_set(F.struct(key))).alias("owners")
+        edges = outlines.groupBy(*EDGE).agg(owners)
+        edges = materialize(edges.withColumn("edge_no", F.monotonically_increasing_id()))
+        paths = _runs(edges).select("owners", F.explode(stretches_of("run")).alias("path"))
+    stretches = materialize(paths.withColumn("stretch", F.monotonically_increasing_id()))
+    vertices = materialize(edges.select(F.stack(F.lit(2), *EDGE).alias("lon", "lat")).distinct())
+    release(*steps)
 
     shortcut = F.array(F.element_at("path", 1), F.element_at("path", -1))
     kept = F.when(F.col("blocked"), F.col("path")).otherwise(shortcut)
@@ -57,6 +44,32 @@ def simplify_outlines(outlines: DataFrame, key: str, tolerance: float) -> DataFr
     return undirected(explode_edges(checked.select(F.inline("owners"), kept.alias("ring")), [key]))
 
 
+def _runs(edges: DataFrame) -> DataFrame:
+    """`owners, run`: the vertices of the borders from junction to junction, in bounded runs.
+
+    Edges have no direction, so each border is followed both ways and one of the two is kept.
+    """
+    both_ways = edges.withColumn("way", F.explode(F.lit([0, 1])))
+    steps = reverse_where(both_ways, F.col("way") == 1)
+    steps = steps.withColumn("id", 2 * F.col("edge_no") + F.col("way"))
+    # Where just two steps arrive, each goes on along the reverse of the other.
+    arriving = Window.partitionBy("x2", "y2")
+    onward = F.bit_xor("id").over(arriving).bitwiseXOR(F.col("id")).bitwiseXOR(1)
+    following = F.when(F.count("*").over(arriving) == 2, onward).otherwise(NO_LINK)
+    places = order_chains(steps.withColumns({"next": following, "region": F.xxhash64("owners")}))
+
+    step = F.struct("chain", "position", "owners", *EDGE)
+    one_way = steps.join(places, "id").groupBy("edge_no").agg(F.min(step).alias("step"))
+    tail, head = F.array("x1", "y1").alias("tail"), F.array("x2", "y2").alias("head")
+    ends = F.struct("position", tail, head)
+    runs = (
+        one_way.select("step.*")
+        .groupBy("owners", "chain", F.floor(F.col("position") / MAX_RUN_EDGES))
+        .agg(F.sort_array(F.collect_list(ends)).alias("steps"))
+    )
+    return runs.select("owners", F.concat(F.slice("steps.tail", 1, 1), "steps.head").alias("run"))
+
+
 def _blocked_stretches(stretches: DataFrame, vertices: DataFrame) -> DataFrame:
     """`stretch, blocked`: whether the pocket it forms with its shortcut holds a foreign vertex."""
     pockets = stretches.where(F.size("path") > 2).select(
@@ -70,47 +83,49 @@ def _blocked_stretches(stretches: DataFrame, vertices: DataFrame) -> DataFrame:
     return held.agg((F.count("*") > F.max("n_own")).alias("blocked"))
 
 
-def _stretches(border: list[dict], tolerance: float) -> Iterator[list[Vertex]]:
-    """Cut a border's paths at their farthest vertices until every part is nearly straight.
+def _stretches(runs: pa.Array, tolerance: float) -> pa.Array:
+    """Cut all runs at once at their farthest vertices, until every part is nearly straight.
 
-    Every path is cut at least once and every loop twice, so that no ring collapses into a line.
+    Every run is cut at least once and every loop twice, so that no ring collapses into a line.
     """
-    for path in _paths(border):
-        pending = [(path, 2 if path[0] == path[-1] else 1)]
-        while pending:
-            part, cuts_due = pending.pop()
-            offsets = _offsets(np.array(part))
-            if len(offsets) and (cuts_due > 0 or offsets.max() > tolerance):
-                cut = 1 + int(offsets.argmax())
-                pending += [(part[: cut + 1], cuts_due - 1), (part[cut:], cuts_due - 1)]
-            else:
-                yield part
-
-
-def _offsets(path: np.ndarray) -> np.ndarray:
-    """The distance of each inner vertex from the segment between a path's ends."""
-    inner, chord = path[1:-1] - path[0], path[-1] - path[0]
-    along = np.clip(inner @ chord / (chord @ chord or 1.0), 0, 1)
-    return np.linalg.norm(inner - np.outer(along, chord), axis=1)
-
-
-def _paths(border: list[dict]) -> Iterator[list[Vertex]]:
-    """Chain edges into paths that end at junctions and loose ends; what is left over is loops."""
-    onward, stops = defaultdict(set), set()
-    for edge in border:
-        ends = (edge["x1"], edge["y1"]), (edge["x2"], edge["y2"])
-        for end, other, junction in zip(ends, reversed(ends), ("junction_1", "junction_2")):
-            onward[end].add(other)
-            if edge[junction]:
-                stops.add(end)
-    stops.update(vertex for vertex, others in onward.items() if len(others) != 2)
-
-    for start in [*sorted(stops), *sorted(onward)]:
-        while onward[start]:
-            path = [start]
-            while onward[path[-1]] and (len(path) == 1 or path[-1] not in stops):
-                here, there = path[-1], min(onward[path[-1]])
-                onward[here].remove(there)
-                onward[there].remove(here)
-                path.append(there)
-            yield path
+    vertices = runs.flatten()
+    points = vertices.flatten().to_numpy().reshape(-1, 2)
+    bounds = runs.offsets.to_numpy() - runs.offsets[0].as_py()
+    first, last = bounds[:-1], bounds[1:] - 1
+    cuts_due = 1 + (points[first] == points[last]).all(axis=1)
+    is_kept = np.zeros(len(points), bool)
+    is_kept[first] = is_kept[last] = True
+    while (has_inner := last - first > 1).any():
+        first, last, cuts_due = first[has_inner], last[has_inner], cuts_due[has_inner]
+        farthest, offsets = _farthest(points, first, last)
+        is_cut = (cuts_due > 0) | (offsets > tolerance)
+        cuts = farthest[is_cut]
+        is_kept[cuts] = True
+        first, last = np.append(first[is_cut], cuts), np.append(cuts, last[is_cut])
+        cuts_due = np.tile(cuts_due[is_cut] - 1, 2)
+
+    kept = np.flatnonzero(is_kept)
+    first, last = np.setdiff1d(kept, bounds[1:] - 1), np.setdiff1d(kept, bounds[:-1])
+    members, _, starts = _members(first, last)
+    paths = pa.ListArray.from_arrays(starts.astype(np.int32), vertices.take(members))
+    return pa.ListArray.from_arrays(first.searchsorted(bounds).astype(np.int32), paths)
+
+
+def _farthest(
+    points: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each part, the inner vertex farthest from the segment between its ends, and how far."""
+    inner, part, starts = _members(first + 1, last - 1)
+    spoke, chord = points[inner] - points[first[part]], (points[last] - points[first])[part]
+    reach = (chord * chord).sum(axis=1)
+    along = np.clip((spoke * chord).sum(axis=1) / np.where(reach > 0, reach, 1), 0, 1)
+    offsets = np.linalg.norm(spoke - along[:, None] * chord, axis=1)
+    best = np.lexsort((-offsets, part))[starts[:-1]]
+    return inner[best], offsets[best]
+
+
+def _members(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers in closed ranges, the range of each, and the bounds of the ranges among them."""
+    starts = np.append(0, np.cumsum(last - first + 1))
+    part = np.repeat(np.arange(len(first)), np.diff(starts))
+    return np.arange(starts[-1]) - starts[part] + first[part], part, starts

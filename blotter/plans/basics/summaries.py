@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from blotter.functions.parsing import parse_integer
 from blotter.functions.records import PLURAL_AGE_GROUPS, age_group, occurrence_year
 from blotter.operators.edges import dissolve
+from blotter.operators.polygons import merge_polygons
 from blotter.operators.ranking import top_and_bottom, top_per_group
 from blotter.operators.rows import project
 from blotter.operators.totals import add_up, count_by
 from blotter.plans.communities.income import block_income_join
 from blotter.plans.places import CITY, city_shapes
+from blotter.sources.geojson import multipolygon_text
 from blotter.sources.tables import Source, load, load_incidents
 
 
@@ -66,9 +68,17 @@ def reduce_by_key(spark: SparkSession, source: Source) -> DataFrame:
     return add_up(victims.withColumn("n", F.lit(1)), "age_group")
 
 
-def dissolve_by_key(spark: SparkSession, source: Source, *, key: str = "city") -> DataFrame:
-    """Merge the blocks that share a value of a column into one region, given as boundary edges."""
-    return dissolve(load(spark, source, "census_blocks"), [key])
+def dissolve_by_key(
+    spark: SparkSession, source: Source, *, key: str = "city", as_shapes: bool = False
+) -> DataFrame:
+    """Merge the blocks that share a value of a column into one region, given as boundary edges.
+
+    `as_shapes` gives each non-null value one row instead, with a GeoJSON MultiPolygon in `geom`.
+    """
+    blocks = load(spark, source, "census_blocks")
+    if not as_shapes:
+        return dissolve(blocks, [key])
+    return merge_polygons(blocks, key).select(key, multipolygon_text(F.col("shape")).alias("geom"))
 
 
 def dissolve_all(spark: SparkSession, source: Source, *, city: str = CITY) -> DataFrame:

@@ -5,18 +5,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.planar import EDGE, distance_to_edge, edges_cross, parse_shape, ring_edges
-from blotter.operators.containment import index_shapes
-from blotter.operators.edges import (
-    explode_cells,
-    explode_rings,
-    oriented_edges,
-    runs_backwards,
-    typical_extent,
-    undirected,
-)
+from blotter.functions.planar import EDGE, edges_cross, ring_edges
+from blotter.operators.arrangement import cut_edges, edge_covers
+from blotter.operators.edges import explode_cells, shape_edges, undirected
 from blotter.operators.rows import concatenate, prefixed, project
-from blotter.workspace import materialize, materialize_measured
+from blotter.operators.totals import with_group_totals
+from blotter.workspace import materialize
 
 # A ring with at most this many vertices is cheaper to check in place than to shuffle.
 SHORT_RING = 24
@@ -64,58 +58,32 @@ def coverage_faults(shapes: DataFrame, key: str, tolerance: float) -> DataFrame:
     """The keys, possibly repeated, of distinct shapes (`geom`) that do not fit their neighbours.
 
     The `fault` is `overlap`, or `unmatched_vertex` where one shape has a vertex within `tolerance`
-    of the middle of another's edge. An edge with exactly one shape on each side is sound, and every
-    fault is rimmed by other edges, so only those few are examined. `shapes` is read twice.
+    of the middle of another's edge. `shapes` is read twice.
     """
-    rings = explode_rings(shapes, [key], parse_shape("geom"))
-    sided = undirected(oriented_edges(rings, [key]).withColumn("backwards", runs_backwards()))
-    uses = sided.groupBy(*EDGE).agg(
-        F.collect_list(key).alias("owners"), F.count_if("backwards").alias("n_backwards")
+    owned = shapes.select(F.lit(0).alias("layer"), F.col(key).alias("owner"), "geom")
+    edges = cut_edges(owned, tolerance)
+
+    # Ground that two shapes share is rimmed by edges that have both of them on one side.
+    covers = materialize(edge_covers(edges))
+    crowds = {side: F.count_if(f"on_{side}") > 1 for side in ("left", "right")}
+    in_crowd = (F.col("on_left") & F.col("left")) | (F.col("on_right") & F.col("right"))
+    overlapping = with_group_totals(covers, EDGE, **crowds).where(in_crowd)
+
+    corners, drawn = (
+        table.select("owner", F.stack(F.lit(2), *EDGE).alias("x", "y"))
+        for table in (edges, shape_edges(owned, ["owner"]))
     )
-    loose, measured = materialize_measured(
-        uses.where((F.size("owners") != 2) | (F.col("n_backwards") != 1)), size=typical_extent()
+    added = corners.join(drawn, corners.columns, "left_anti").select("x", "y")
+    unmatched = corners.join(added, ["x", "y"], "left_semi")
+    return concatenate(
+        found.select(F.col("owner").alias(key), F.lit(fault).alias("fault"))
+        for found, fault in ((overlapping, "overlap"), (unmatched, "unmatched_vertex"))
     )
-    doubled = loose.where(F.size("owners") > 1)
-    single = loose.where(F.size("owners") == 1)
-
-    size = measured["size"] or 1.0
-    edge, other = F.col("edge"), F.col("other_edge")
-    touches = _ends_on(edge, other, tolerance) | _ends_on(other, edge, tolerance)
-    pairs = _pairs_by_cell(explode_cells(single, size, size), [], "owners")
-    met = materialize(
-        pairs.where(F.col("owners") != F.col("other_owners"))
-        .withColumn("fault", F.when(touches, "unmatched_vertex").otherwise("overlap"))
-        .where(touches | edges_cross(edge, other))
-        .withColumn("owners", F.concat("owners", "other_owners"))
-    )
-
-    # An edge that meets no other lies wholly inside or wholly outside every other shape.
-    met_edges = met.select(F.inline(F.array(edge, other)))
-    middles = single.join(met_edges, list(EDGE), "left_anti").withColumns(
-        {"lon": (F.col("x1") + F.col("x2")) / 2, "lat": (F.col("y1") + F.col("y2")) / 2}
-    )
-    buried = index_shapes(shapes, key).join(middles, include_boundary=True)
-    buried = buried.where(~F.array_contains("owners", F.col(key)))
-    buried = buried.select(F.array_append("owners", F.col(key)).alias("owners"))
-
-    overlaps = concatenate([doubled.select("owners"), buried]).withColumn("fault", F.lit("overlap"))
-    faults = concatenate([met.select("owners", "fault"), overlaps])
-    return faults.select(F.explode("owners").alias(key), "fault")
 
 
-def _pairs_by_cell(cells: DataFrame, keys: Sequence[str], *carried: str) -> DataFrame:
+def _pairs_by_cell(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`edge` and `other_edge` for the different edges of one key that share a cell."""
     on = [*keys, "cell_x", "cell_y"]
-    edges = cells.select(*on, *carried, F.struct(*EDGE).alias("edge")).distinct()
+    edges = cells.select(*on, F.struct(*EDGE).alias("edge")).distinct()
     pairs = edges.join(prefixed(edges, "other_", but=on).hint("merge"), on)
     return pairs.where(F.col("edge") < F.col("other_edge"))
-
-
-def _ends_on(edge: Column, other: Column, tolerance: float) -> Column:
-    """Whether an end of one edge lies on the other without being one of its ends."""
-
-    def ends(of: Column) -> Column:
-        return F.array(F.array(of.x1, of.y1), F.array(of.x2, of.y2))
-
-    own_ends = F.array_except(ends(edge), ends(other))
-    return F.exists(own_ends, lambda end: distance_to_edge(other, end[0], end[1]) <= tolerance)

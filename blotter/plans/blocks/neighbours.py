@@ -7,6 +7,7 @@ is not enough, and a block with several polygons is one unit.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.arrangement import TOLERANCE
 from blotter.operators.components import connected_components, with_component
 from blotter.operators.crossings import coverage_faults
 from blotter.operators.spread import spread
@@ -18,13 +19,13 @@ from blotter.sources.tables import Source, load, load_incidents
 
 
 def block_topology_check(
-    spark: SparkSession, source: Source, *, tolerance_deg: float = 1e-9
+    spark: SparkSession, source: Source, *, tolerance_deg: float = TOLERANCE
 ) -> DataFrame:
     """Check that the blocks fit together, as merging them and finding neighbours require.
 
     Each block with a shape gets the verdict `overlap`, else `unmatched_vertex` if it and a
-    neighbour draw their border through different vertices, else `ok`. Equal shapes are fine. Of the
-    blocks under a large overlap, at least those along its rim are named.
+    neighbour draw their border through different vertices, else `ok`. Equal shapes are fine.
+    `block_overlap_repair` mends both faults.
     """
     blocks = load(spark, source, "census_blocks").where(F.col("geom").isNotNull())
     shapes = BlockShapes(blocks)

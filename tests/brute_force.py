@@ -59,6 +59,48 @@ def polygons_of(text: str) -> list:
     return [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
 
 
+def edges_of(text: str) -> np.ndarray:
+    """A row `x1, y1, x2, y2` for each edge of a GeoJSON shape."""
+    rings = [ring for rings in polygons_of(text) for ring in rings]
+    return np.array([[*a, *b] for ring in rings for a, b in pairwise(ring) if a != b], float)
+
+
+def heights(edges: np.ndarray, xs: np.ndarray) -> np.ndarray:
+    """Where each vertical line crosses each edge, or NaN."""
+    x1, y1, x2, y2 = edges[edges[:, 0] != edges[:, 2]].T
+    x = xs[:, None]
+    return np.where((x1 > x) != (x2 > x), y1 + (x - x1) / (x2 - x1) * (y2 - y1), np.nan)
+
+
+def holds(edges: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Whether each point has an odd number of the edges above it."""
+    return (heights(edges, points[:, 0]) > points[:, 1:]).sum(axis=1) % 2 == 1
+
+
+def kept_areas(shapes: list[np.ndarray]) -> list[float]:
+    """The area of each shape that no earlier one covers, from strips in which no edges cross."""
+    corners = [edges.reshape(-1, 2) for edges in shapes]
+    lows, highs = (np.array([end(c, axis=0) for c in corners]) for end in (np.min, np.max))
+    areas = []
+    for own in range(len(shapes)):
+        near = np.flatnonzero(((lows[:own] < highs[own]) & (lows[own] < highs[:own])).all(axis=1))
+        layers = [shapes[at] - np.tile(lows[own], 2) for at in (own, *near)]
+        x1, y1, x2, y2 = np.concatenate(layers).T
+        a, b = (x1[:, None], y1[:, None]), (x2[:, None], y2[:, None])
+        before, after = side(a, b, (x1, y1)), side(a, b, (x2, y2))
+        i, j = np.nonzero((before * after < 0) & (before * after < 0).T)
+        crossings = x1[j] + (x2 - x1)[j] * before[i, j] / (before - after)[i, j]
+        cuts = np.unique(np.clip([*x1, *crossings], 0, highs[own, 0] - lows[own, 0]))
+
+        # Going up a strip, each edge enters or leaves its shape in turn.
+        passed = [np.sort(heights(edges, (cuts[1:] + cuts[:-1]) / 2)) for edges in layers]
+        steps = [(-1) ** np.arange(ys.shape[1]) * (2 if at else 1) for at, ys in enumerate(passed)]
+        ys = np.hstack(passed)
+        is_alone = np.cumsum(np.concatenate(steps)[np.argsort(ys)], axis=1) == 1
+        areas.append(np.diff(cuts) @ np.nansum(np.diff(np.sort(ys)) * is_alone[:, :-1], axis=1))
+    return areas
+
+
 def side(a, b, point) -> float:
     return (b[0] - a[0]) * (point[1] - a[1]) - (b[1] - a[1]) * (point[0] - a[0])
 

@@ -7,6 +7,7 @@ from itertools import pairwise, product
 
 import pytest
 
+from blotter.operators import chains, simplify
 from blotter.plans.blocks.loads import population_grid
 from blotter.plans.blocks.neighbours import block_topology_check
 from blotter.plans.communities.outlines import (
@@ -129,6 +130,34 @@ def test_every_kind_of_misfit_is_named(spark, tmp_path):
     assert_same_rows(verdicts, [(block, verdict) for block, (verdict, _) in enumerate(pairs)])
 
 
+def test_every_block_under_another_is_named(spark, tmp_path):
+    cells = list(product(range(5), range(5)))
+    buried = [("overlap", box(x, y, x + 1, y + 1)) for x, y in cells]
+    crossed = [("overlap" if y == 2 else "ok", box(x + 10, y, x + 11, y + 1)) for x, y in cells]
+    covers = [("overlap", box(-1, -1, 6, 6)), ("overlap", box(9.5, 2.4, 15.5, 2.6))]
+    blocks = [(verdict, polygon(ring)) for verdict, ring in buried + crossed + covers]
+    verdicts = block_topology_check(spark, town_of(tmp_path, blocks))
+    assert_same_rows(verdicts, [(block, verdict) for block, (verdict, _) in enumerate(blocks)])
+
+
+def test_a_long_ring_is_traced_and_thinned_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(chains, "MAX_TILE_LINKS", 200)
+    monkeypatch.setattr(simplify, "MAX_RUN_EDGES", 100)
+    # The teeth of a comb run through every tile, so neighbouring edges rarely share one.
+    teeth = [[9 + y % 7 if y % 2 else 1 + y % 5, y] for y in range(600)]
+    ring = [[0, 0], *teeth, *([0, y] for y in range(599, -1, -1))]
+    town = town_of(tmp_path, [("comb", polygon(ring))])
+    ((*_, text),) = community_polygon_export(spark, town).collect()
+    ((traced,),) = brute_force.polygons_of(text)
+    start = traced.index([0, 0])
+    assert traced[start:-1] + traced[: start + 1] == ring
+
+    thinned = rows_of(simplified_community_outlines(spark, town))
+    corners = Counter(end for _, *edge in thinned for end in (tuple(edge[:2]), tuple(edge[2:])))
+    assert set(corners.values()) == {2} and len(thinned) < 620
+    assert corners.keys() >= set(map(tuple, teeth))
+
+
 def test_simplified_outlines_stay_closed_close_and_shared(spark, tables):
     original = by_community(stated_rows(tables, "community_outlines"))
     thinned = by_community(

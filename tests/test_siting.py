@@ -8,6 +8,7 @@ import pytest
 from blotter.plans.stations.districts import balanced_patrol_districts
 from blotter.plans.stations.siting import area_median_points, station_relocation
 from tests import brute_force
+from tests.building import box, incident, polygon, write_tables
 from tests.comparing import assert_same_rows, rows_of, select, stated_rows
 
 
@@ -66,5 +67,21 @@ def test_districts_cover_all_blocks_and_are_contiguous(spark, tables, sample):
     if tables == sample:
         divisions = select(tables, "SELECT division FROM {buildings} WHERE division IS NOT NULL")
         assert loads.keys() == {division for (division,) in divisions}
-        assert all(0.7 < load * len(loads) / loads.total() < 1.3 for load in loads.values())
+        assert all(0.9 <= load * len(loads) / loads.total() <= 1.1 for load in loads.values())
         assert np.mean([row.station_km for row in blocks.values()]) < 6
+
+
+def test_each_island_is_shared_evenly_among_its_own_districts(spark, tmp_path):
+    cells = [(x, y) for x in (*range(20), *range(21, 31)) for y in range(14)]
+    blocks = [
+        (i, None, None, None, 1, 1, polygon(box(*(1 + v / 128 for v in (x, y, x + 1, y + 1)))))
+        for i, (x, y) in enumerate(cells)
+    ]
+    cases = [incident(0, lon=1 + (x + 0.5) / 128, lat=1 + (y + 0.5) / 128) for x, y in cells]
+    sites = {"A": (2.2, 3.1), "B": (5.3, 10.4), "C": (9.1, 5.7), "D": (24.2, 3.3), "E": (28.6, 9.8)}
+    stations = [(name, str(1 + x / 128), str(1 + y / 128), None) for name, (x, y) in sites.items()]
+    town = write_tables(tmp_path, census_blocks=blocks, incidents_a=cases, police_stations=stations)
+    districts = balanced_patrol_districts(spark, town)
+    loads = dict(districts.groupBy("district").sum("n_cases").collect())
+    fair = dict.fromkeys("ABC", 280 / 3) | dict.fromkeys("DE", 140 / 2)
+    assert loads == pytest.approx(fair, rel=0.1)

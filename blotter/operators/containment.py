@@ -26,7 +26,7 @@ from blotter.functions.planar import EDGE, parse_shape, ray_crossings, ring_edge
 from blotter.operators.edges import explode_cells, typical_extent, undirected
 from blotter.operators.joins import broadcast_if_small, is_small
 from blotter.operators.rows import concatenate, project
-from blotter.workspace import materialize, materialize_measured
+from blotter.workspace import materialize, materialize_measured, release
 
 # Cells along a boundary are about this many typical edges wide.
 EDGES_PER_CELL_SIDE = 3
@@ -46,15 +46,22 @@ _BYTES_PER_EDGE = 56
 
 @dataclass(frozen=True)
 class _Grid:
-    """Index rows for cells of one size, with an upper bound on the memory they take."""
+    """Index rows for cells of one size, with an upper bound on the memory they take.
+
+    No point outside `extent`, which is west, south, east and north, can match.
+    """
 
     cells: DataFrame
     size: float
     n_bytes: int
+    extent: Sequence[float] | None = None
 
     def match(self, points: DataFrame, how: str, include_boundary: bool = False) -> DataFrame:
         """Join the points to the rows of the regions that hold them."""
         x, y = F.col("lon"), F.col("lat")
+        if self.extent and how != "left_anti":
+            west, south, east, north = self.extent
+            points = points.where(x.between(west, east) & y.between(south, north))
         conditions = [
             F.col("cell_x") == F.floor(x / self.size),
             F.col("cell_y") == F.floor(y / self.size),
@@ -109,24 +116,25 @@ def index_outlines(
     The cell size affects only speed, and is chosen from the edges unless given.
     """
     # No region is higher than the whole map, or wider than half the widths of its edges.
-    height = F.max(F.greatest("y1", "y2")) - F.min(F.least("y1", "y2"))
+    south, north = F.min(F.least("y1", "y2")), F.max(F.greatest("y1", "y2"))
     edges, measured = materialize_measured(
         edges.select(*keys, *EDGE),
         n_edges=F.count("*"),
         extent=F.zeroifnull(typical_extent()),
-        most_area=F.zeroifnull(height * F.sum(F.col("x2") - F.col("x1")) / 2),
+        most_area=F.zeroifnull((north - south) * F.sum(F.col("x2") - F.col("x1")) / 2),
+        box=F.array(F.min("x1"), south, F.max("x2"), north),
         longest_key=F.zeroifnull(F.max(F.octet_length(F.concat_ws("", *keys)))),
     )
     size = cell_size or EDGES_PER_CELL_SIDE * measured["extent"] or 1.0
     max_interior = math.inf if cell_size else MAX_INTERIOR_CELLS_PER_EDGE * measured["n_edges"]
-    per_cell = _BYTES_PER_CELL + measured["longest_key"]
+    per_cell, box = _BYTES_PER_CELL + measured["longest_key"], measured["box"]
 
     # An index that is small even by these generous bounds is not worth storing and measuring.
     n_interior = math.ceil(measured["most_area"] / size**2)
     n_copies = math.ceil(measured["n_edges"] * (2 + measured["extent"] / size) ** 2)
     n_bytes = (n_interior + n_copies) * per_cell + n_copies * _BYTES_PER_EDGE
     if n_interior <= max_interior and is_small(n_bytes):
-        return RegionIndex([_Grid(_filled(_border_cells(edges, keys, size)), size, n_bytes)])
+        return RegionIndex([_Grid(_filled(_border_cells(edges, keys, size)), size, n_bytes, box)])
 
     run = F.col("n_interior_below")
     cell_bytes = (run + 1) * per_cell + F.size("edges") * _BYTES_PER_EDGE
@@ -135,7 +143,8 @@ def index_outlines(
             _border_cells(edges, keys, size), n_interior=F.sum(run), n_bytes=F.sum(cell_bytes)
         )
         if measured["n_interior"] <= max_interior:
-            return RegionIndex([_Grid(_filled(border), size, measured["n_bytes"])])
+            return RegionIndex([_Grid(_filled(border), size, measured["n_bytes"], box)])
+        release(border)
         size *= 2 * math.sqrt(measured["n_interior"] / max_interior)
 
 

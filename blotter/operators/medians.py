@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.sphere import EARTH_RADIUS_M, distance_m, unit_vector
 from blotter.operators.rows import concatenate, project
-from blotter.workspace import materialize, materialize_measured
+from blotter.workspace import materialize, materialize_measured, release
 
 # A summary has this many sectors, and rings of the same proportions down to this radius.
 N_SECTORS = 128
@@ -45,16 +45,19 @@ def geometric_medians(spots: DataFrame, key: str) -> DataFrame:
     )
     tried = []
     while True:
-        cells = _polar_cells(spots.join(materialize(trials), key), key)
+        trials = materialize(trials)
+        cells = _polar_cells(spots.join(trials, key), key)
         results, measured = materialize_measured(
             cells.groupBy(key).applyInPandas(improve, schema), n_open=F.count_if(~F.col("is_final"))
         )
+        release(trials)
         tried.append(results)
         if not measured["n_open"]:
             break
         trials = results.where(~F.col("is_final"))
         trials = trials.select(key, "x", "y", F.col("mean_km").alias("km_to_beat"))
 
+    release(spots)
     best = concatenate(tried).groupBy(key, "n").agg(
         F.min(F.struct("mean_km", "lon", "lat")).alias("best")
     )

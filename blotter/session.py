@@ -25,6 +25,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Iterations and stream batches repeat more stages than the default code cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A checkpoint is deleted once no plan refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -84,7 +84,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def release(*tables: DataFrame) -> None:
-    """Delete results of `materialize` that nothing will read again. Other DataFrames are ignored."""
+    """Delete results of `materialize` that nothing will read again. Anything else is ignored."""
     for table in tables:
         if path := _written.pop(table, None):
             filesystem, written = files.resolve(table.sparkSession, path)

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from blotter import workspace
 from blotter.jobs import all_jobs
 from blotter.operators import joins
+from blotter.operators.components import connected_components
+from blotter.operators.rows import concatenate
 from blotter.operators.totals import with_group_totals
 from blotter.plans.places import community_index
+from blotter.sources import files
 from blotter.sources.tables import load
+from tests.building import incident, write_tables
 
 JOBS = all_jobs()
 
@@ -109,6 +113,55 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    def cluster(warehouse):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        workspace.shared_folder(cluster("file:/home/me/spark-warehouse"))
+    assert workspace.shared_folder(cluster("hdfs:///warehouse")).startswith("hdfs:///warehouse/")
+
+
+def test_only_intermediate_tables_are_released(spark, tiny):
+    given = load(spark, tiny, "incidents_a")
+    with workspace.scratch_tables() as scratch:
+        (path, *_) = workspace.materialize(given).inputFiles()
+    workspace.release(given, *scratch, *scratch)
+    assert not files.exists(spark, path) and given.count() > 0
+
+
+def test_a_component_search_keeps_only_its_result(spark):
+    with workspace.scratch_tables() as scratch:
+        path = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+        labels = connected_components(path, max_task_links=10)
+    assert len(scratch) > 4
+    assert [table for table in scratch if files.exists(spark, table.inputFiles()[0])] == [labels]
+
+
+def test_the_pairs_of_like_reports_are_spread_over_many_tasks(
+    skew_sensitive, tmp_path, monkeypatch
+):
+    rows = [incident(number, time_occ=1200 + number % 3) for number in range(1500)]
+    grouped, frames = [], type(skew_sensitive.range(0))
+    group_by = frames.groupBy
+    monkeypatch.setattr(frames, "groupBy", lambda df, *by: grouped.append(df) or group_by(df, *by))
+    town = write_tables(tmp_path, incidents_a=rows)
+    result = JOBS["probable_duplicate_reports"](skew_sensitive, town)
+    tasks = grouped[-1].select(F.spark_partition_id().alias("task"))
+    per_task = [n for _, n in tasks.groupBy("task").count().collect()]
+    assert sum(per_task) == result.count() == 1500 * 1499 // 2
+    assert max(per_task) < sum(per_task) / 5
+
+
+def test_no_join_key_of_the_territories_holds_many_locations(spark, sample, monkeypatch):
+    joined, frames = [], type(spark.range(0))
+    join = frames.join
+
+    def recording(left, right, on, *how):
+        joined.extend(side.groupBy(on).count() for side in (left, right))
+        return join(left, right, on, *how)
+
+    monkeypatch.setattr(frames, "join", recording)
+    n_locations = JOBS["area_from_location"](spark, sample).count()
+    sizes = concatenate(side.select("count") for side in joined)
+    assert sizes.agg(F.max("count")).first()[0] <= 256 < n_locations / 4

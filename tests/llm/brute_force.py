@@ -125,7 +125,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("assign", assign, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
     ]
     spans = [
-        (kind, *match.span())
+        (kind, *match.span(group))
         for kind, pattern, group, min_length in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= min_length

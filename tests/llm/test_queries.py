@@ -3,10 +3,12 @@
 import hashlib
 import struct
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from blotter import plain_sql
 from blotter.llm import bpe, queries
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, words_of
@@ -36,10 +38,21 @@ def assert_rows(result, columns: str, expected) -> None:
     assert [row[1 : len(typed) + 1] for row in by_id(result)] == list(expected)
 
 
+def stated(spark, sample, query):
+    """A query's result, once it has been found equal to that of its plain SQL statement."""
+    result = query(spark, sample)
+    with duckdb.connect() as database:
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{sample}/{table}.parquet'")
+        expected = database.sql(plain_sql.statement(query.__name__))
+        assert (result.columns, by_id(result)) == (expected.columns, sorted(expected.fetchall()))
+    return result
+
+
 def test_passage_removals(spark, sample, texts):
     sizes = [len(words_of(text)) for text in texts]
     assert_rows(
-        queries.passage_removals(spark, sample),
+        stated(spark, sample, queries.passage_removals),
         "n_words bigint, n_removed bigint, kept_sha256 string",
         (
             (n, n - len(kept), digest(" ".join(kept)))
@@ -90,7 +103,7 @@ def test_url_verdicts(spark, sample):
 def test_near_duplicate_groups(spark, sample, texts):
     sizes = [len(brute_force.shingles(text)) for text in texts]
     assert_rows(
-        queries.near_duplicate_groups(spark, sample),
+        stated(spark, sample, queries.near_duplicate_groups),
         "n_shingles bigint, component_id bigint",
         zip(sizes, brute_force.components(len(texts), brute_force.jaccard_links(texts))),
     )
@@ -127,7 +140,7 @@ def test_token_round_trip(spark, sample, texts):
 
 def test_benchmark_overlap(spark, sample, texts, items):
     assert_rows(
-        queries.benchmark_overlap(spark, sample),
+        stated(spark, sample, queries.benchmark_overlap),
         "n_words bigint, n_hit bigint, n_items bigint, items_sha256 string, contaminated boolean",
         (
             (n, n_hit, len(found), digest(",".join(found)), 0 < n <= 20 * n_hit)

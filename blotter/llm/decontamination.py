@@ -51,9 +51,10 @@ def find_contamination(
     An automaton takes about 70 bytes of memory per byte of windows. A benchmark with more than
     `max_automaton_bytes` of windows is split, and takes one scan per part for the same result.
 
-    Null texts have no words on either side. Items that share an id are one item, and an item
-    without an id hits words but is not listed. Every document row is judged alone, and results
-    replace columns of the same name. An empty benchmark hits nothing.
+    Null and empty texts have no words on either side, and long ones are read whole. Items that
+    share an id are one item, and an item without an id hits words but is not listed. Every document
+    row is judged alone, repeated ones too, and results replace columns of the same name. An empty
+    benchmark hits nothing, and an empty table gives an empty result.
     """
     windows, measured = materialize_measured(
         _windows(benchmark, window, item_col, item_text_cols),

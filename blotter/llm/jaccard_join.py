@@ -22,7 +22,9 @@ from blotter.operators.components import connected_components, with_component
 from blotter.workspace import materialize, materialize_counted, materialize_measured, release
 
 # A long list is joined in blocks of about this many documents, each under a key of its own.
+# The very longest get larger blocks, not more.
 BLOCK_SIZE = 64
+MAX_BLOCKS = 65_536
 # Pivot passes go on while lists have more open pairs per document than this.
 FEW_PAIRS = 4
 
@@ -70,9 +72,10 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Add `n_shingles`, `component_id` (the least id that links reach) and `is_first` (its own).
 
-    A document's set is its distinct runs of `n` words, with A to Z in lower case, told apart by
-    hashes. Two are linked if their intersection is at least `percent` of their union. A text with
-    fewer words is one shingle; a null text, or one without words, is linked with nothing.
+    A document's set is all its distinct runs of `n` words, however long it is, with A to Z in lower
+    case and told apart by hashes. Two are linked if their intersection is at least `percent` of
+    their union. A text with fewer words is one shingle; a null text, or one without words, is
+    linked with nothing.
 
     If ids are null, repeated or not integers, rows are ordered by id, nulls last, and text;
     `component_id` is then a number in that order, and a repeated row is a later copy. Results
@@ -192,7 +195,7 @@ def _candidates(members: DataFrame, is_probe: Column, percent: int) -> DataFrame
     """
     in_main = F.col("component") == F.col("main.component")
     n_met = F.col("n_members") - F.when(F.col("outsiders_only"), F.col("main.n")).otherwise(0)
-    n_blocks = F.ceil(n_met / BLOCK_SIZE)
+    n_blocks = F.least(F.ceil(n_met / BLOCK_SIZE), F.lit(MAX_BLOCKS))
     posting = F.struct("doc", "size", "rest", "component")
     keys = ["rank", "outsiders_only"]
 

@@ -38,9 +38,10 @@ def remove_repeated_lines(
 
     Replaces the text and adds `n_lines`, `n_removed` and `repeats`: each maximal run's first line
     `at`, from 0, its `length`, and the `source_doc` and `source_at` of an earlier copy. Null and
-    empty texts stay, and count as one line. If ids are null, repeated or not integers, rows are
-    ordered by id, nulls last, and text; `source_doc` is then a number in that order, and a repeated
-    row is a later copy. Results replace columns of the same name.
+    empty texts stay, and count as one line; texts and runs may be of any length. If ids are null,
+    repeated or not integers, rows are ordered by id, nulls last, and text; `source_doc` is then a
+    number in that order, and a repeated row is a later copy. Results replace columns of the same
+    name, and an empty table gives an empty result.
     """
     rows = keyed(docs, id_col, text_col)
     stretches = _stretches(rows)

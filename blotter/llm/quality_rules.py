@@ -62,9 +62,9 @@ def apply_quality_rules(
     names; `failed_rules`, the measures that are out of bounds; and `kept`, true if there are none.
     A threshold may name any count or ratio.
 
-    Every row is judged alone, repeated ones too. A null text is empty, and all measures of an empty
-    text are 0. A measure that equals a bound passes. Results replace columns of the same name, and
-    an empty table gives an empty result.
+    Every row is judged alone, repeated ones too, on its whole text however long. A null text is
+    empty, and all measures of an empty text are 0. A measure that equals a bound passes. Results
+    replace columns of the same name, and an empty table gives an empty result.
     """
     parts = packed(docs, text=or_empty(text_col)).withColumns(
         {

@@ -57,9 +57,10 @@ def remove_repeated_passages(
 
     Replaces the text, keeping the spacing of what stays, and adds `n_words`, `n_removed` and
     `repeats`: each passage's `start` and `end` in words, and the `source_doc` and `source_start`
-    where it first occurs. Null, empty and short texts stay as they are. If ids are null, repeated
-    or not integers, rows are ordered by id, nulls last, and text; `source_doc` is then a number in
-    that order, and a repeated row is a later copy. Results replace columns of the same name.
+    where it first occurs. Null, empty and short texts stay as they are, and long ones are searched
+    whole. If ids are null, repeated or not integers, rows are ordered by id, nulls last, and text;
+    `source_doc` is then a number in that order, and a repeated row is a later copy. Results replace
+    columns of the same name, and an empty table gives an empty result.
     """
     if not 1 <= anchor_words <= min_words <= MAX_WINDOW:
         raise ValueError(f"Need 1 <= anchor_words <= min_words <= {MAX_WINDOW}.")

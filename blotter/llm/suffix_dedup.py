@@ -55,9 +55,10 @@ def remove_repeated_bytes(
     Strings never cross documents, and are judged on the input, not on what is left.
 
     Adds `n_bytes`, `n_removed`, `spans` (the maximal removed runs, as byte offsets) and
-    `kept_bytes`, which is binary because a cut can fall inside a character. A null text is empty.
-    If ids are null or repeated, rows are ordered by id, nulls last, and text, so a repeated row is
-    a later copy. Results replace columns of the same name; an empty table gives an empty result.
+    `kept_bytes`, which is binary because a cut can fall inside a character. A null text is empty,
+    and a long one is searched whole. If ids are null or repeated, rows are ordered by id, nulls
+    last, and text, so a repeated row is a later copy. Results replace columns of the same name, and
+    an empty table gives an empty result.
     """
     if not 8 <= min_bytes <= MAX_WINDOW:
         raise ValueError(f"Need 8 <= min_bytes <= {MAX_WINDOW}.")

@@ -69,8 +69,8 @@ def filter_urls(
 
     The host runs from the first `://` to `/`, `?` or `#`, with A to Z in lower case, and the path
     from there to `?` or `#`. Both are empty for a null URL or one without `://`, which the trees
-    judge like any other. Every row is judged alone, results replace columns of the same name, and
-    an empty table gives an empty result.
+    judge like any other, as they do a URL of any length. Every row is judged alone, repeated ones
+    too. Results replace columns of the same name, and an empty table gives an empty result.
     """
     urls = _with_bins(_with_parts(packed(pages, url=or_empty(url_col))), model.suffixes)
     judged = urls.withColumns(

@@ -12,7 +12,7 @@ from blotter.operators.totals import count_by
 from blotter.plans.lookups import station_buildings
 from blotter.plans.places import located_cases, location_counts
 from blotter.sources.tables import Source, load, load_incidents
-from blotter.workspace import materialize
+from blotter.workspace import materialize, release
 
 
 def station_relocation(
@@ -31,7 +31,8 @@ def station_relocation(
 
     for _ in range(n_moves):
         moved = {"x": F.coalesce("mean_lon", "x"), "y": F.coalesce("mean_lat", "y")}
-        sites = Sites(_site_loads(sites, spots).withColumns(moved))
+        before, sites = sites, Sites(_site_loads(sites, spots).withColumns(moved))
+        release(before.rows)
     return _site_loads(sites, spots).select(
         F.col("site").cast("int").alias("site_no"),
         F.col("x").alias("lon"),

@@ -19,6 +19,7 @@ def drifting_texts() -> list[str]:
 
 
 @pytest.mark.parametrize(("n", "percent"), [(5, 75), (2, 50)])
+@pytest.mark.usefixtures("small_parts")
 def test_groups_are_the_components_of_all_links(spark, monkeypatch, n, percent):
     monkeypatch.setattr(jaccard_join, "BLOCK_SIZE", 8)
     texts = overlapping_texts(seed=n) + drifting_texts() + ["ONE", "one two", "One\ttwo"]

@@ -10,6 +10,7 @@ from tests.llm.corpora import by_id, documents, overlapping_texts, prose, words_
 
 
 @pytest.mark.parametrize(("min_words", "anchor_words"), [(13, 5), (6, 1)])
+@pytest.mark.usefixtures("small_parts")
 def test_removes_the_windows_of_earlier_documents(spark, min_words, anchor_words):
     texts = overlapping_texts(seed=min_words)
     docs = documents(spark, texts)

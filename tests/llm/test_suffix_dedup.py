@@ -8,6 +8,7 @@ from tests.llm.corpora import by_id, documents, overlapping_texts
 
 
 @pytest.mark.parametrize(("min_bytes", "max_bucket"), [(100, 1024), (100, 7), (21, 30)])
+@pytest.mark.usefixtures("small_parts")
 def test_removes_the_strings_that_start_earlier(spark, monkeypatch, min_bytes, max_bucket):
     monkeypatch.setattr(suffix_dedup, "MAX_BUCKET_SEGMENTS", max_bucket)
     texts = overlapping_texts(seed=max_bucket)

@@ -9,8 +9,8 @@ adds entries and changes none, and an edit keeps all entries before it.
 
 import base64
 import os
-from collections.abc import Container
-from functools import partial
+from collections.abc import Callable, Container
+from functools import cached_property, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import Columns, Texts, offsets_of, text_function
@@ -30,9 +30,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The bytes that a white space character can start with in UTF-8.
 _SPACE_LEAD_BYTES = [*range(0x09, 0x0E), 0x20, 0xC2, 0xE1, 0xE2, 0xE3]
 
-# Large chunks repeat most of their words.
-_CHUNK_BYTES = 12 * 2**20
-_MAX_CACHED_PAIRS = 400_000
+_CHUNK_BYTES = 2 * 2**20
+# A task remembers this many words, pieces and pairs of tokens each. That only affects speed.
+_MAX_REMEMBERED = 300_000
+_IDS = pa.list_(pa.int32())
 
 Ranks = dict[bytes, int]
 
@@ -57,10 +58,8 @@ def encode(
     pieces are. Every row is encoded alone, `ids_col` replaces a column of that name, and an empty
     table gives an empty result.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("The split pattern must not have capturing groups.")
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
-    encoded = text_function(partial(_encode, vocabulary, pattern), "ids array<int>", _CHUNK_BYTES)
+    encoder = _Encoder(docs.sparkSession, ranks, pattern)
+    encoded = text_function(encoder, "ids array<int>", _CHUNK_BYTES)
     return docs.withColumn(ids_col, encoded(text_col)["ids"])
 
 
@@ -72,9 +71,9 @@ def reencode(
     The result equals a fresh encoding, but only the words from the first to the last change are
     encoded. Ids that are null or not in the vocabulary are replaced whole.
     """
-    context = docs.sparkSession.sparkContext
-    vocabulary, tokens = map(context.broadcast, [(ranks, token_halves(ranks)), _by_rank(ranks)])
-    updated = text_function(partial(_reencode, vocabulary, tokens), "ids array<int>", _CHUNK_BYTES)
+    encoder = _Encoder(docs.sparkSession, ranks, SPLIT_PATTERN)
+    tokens = docs.sparkSession.sparkContext.broadcast(_by_rank(ranks))
+    updated = text_function(partial(_reencode, encoder, tokens), "ids array<int>", _CHUNK_BYTES)
     return docs.withColumn(ids_col, updated(text_col, ids_col)["ids"])
 
 
@@ -147,7 +146,7 @@ class PrefixTable:
         return tokens[::-1]
 
     def _remember(self, pair: tuple[int, int]) -> bool:
-        if len(self._valid) > _MAX_CACHED_PAIRS:
+        if len(self._valid) > _MAX_REMEMBERED:
             self._valid.clear()
         self._valid[pair] = self._stay_apart(*pair)
         return self._valid[pair]
@@ -201,26 +200,67 @@ def _token_endings(ranks: Ranks, merged: Container[int]) -> dict[bytes, tuple]:
     return endings
 
 
-def _encode(vocabulary: Broadcast, pattern: str, texts: Texts) -> Columns:
+class _Memo:
+    """The ids of byte strings that a task has met, in Arrow's compact form."""
+
+    def __init__(self) -> None:
+        self._known = pa.schema({"key": pa.large_binary(), "ids": _IDS}).empty_table()
+
+    def look_up(self, keys: pa.Array, work_out: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each key. `work_out` gets each new key once."""
+        coded = keys.cast(pa.large_binary()).dictionary_encode()
+        places = pc.index_in(self._known["key"], coded.dictionary)
+        found = places.drop_null().to_numpy()
+        missing = np.setdiff1d(np.arange(len(coded.dictionary)), found, assume_unique=True)
+        new_keys = coded.dictionary.take(missing)
+        new = pa.table({"key": new_keys, "ids": work_out(new_keys)})
+        ids = pa.concat_tables([self._known.filter(places.is_valid()), new])["ids"].combine_chunks()
+        if len(self._known) < _MAX_REMEMBERED:
+            self._known = pa.concat_tables([self._known, new])
+        return ids.take(np.argsort(np.append(found, missing))[coded.indices])
+
+
+class _Encoder:
     """Texts consist of words, words of pieces and pieces of tokens. Each is worked out once."""
-    is_cut = np.zeros(len(texts.data) + 1, bool)
-    is_cut[texts.bounds] = True
-    if pattern == SPLIT_PATTERN:
-        is_cut[_word_starts(texts.data)] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    pieces_of = regex.compile(pattern).findall
-    split = [pieces_of(word.decode(errors="replace")) for word in _values(words.dictionary)]
-    pieces_of_words = pa.array(split, pa.list_(pa.string()))
-    pieces = pieces_of_words.flatten().cast(pa.binary()).dictionary_encode()
-
-    ids = _encode_pieces(PrefixTable(*vocabulary.value), pieces.dictionary)
-    ids = _joined(ids.take(pieces.indices), pieces_of_words.offsets)
-    return {"ids": _joined(ids.take(words.indices), cuts.searchsorted(texts.bounds))}
-
-
-def _reencode(vocabulary: Broadcast, tokens: Broadcast, texts: Texts, old_ids: pa.Array) -> Columns:
+
+    def __init__(self, spark: SparkSession, ranks: Ranks, pattern: str):
+        if regex.compile(pattern).groups:
+            raise ValueError("The split pattern must not have capturing groups.")
+        self._vocabulary = spark.sparkContext.broadcast((ranks, token_halves(ranks)))
+        self._pattern, self._words, self._pieces = pattern, _Memo(), _Memo()
+
+    @cached_property
+    def _table(self) -> PrefixTable:
+        return PrefixTable(*self._vocabulary.value)
+
+    def __call__(self, texts: Texts) -> Columns:
+        is_cut = np.zeros(len(texts.data) + 1, bool)
+        is_cut[texts.bounds] = True
+        if self._pattern == SPLIT_PATTERN:
+            is_cut[_word_starts(texts.data)] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        ids = self._words.look_up(words, self._encode_words)
+        return {"ids": _joined(ids, cuts.searchsorted(texts.bounds))}
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        pieces_of = regex.compile(self._pattern).findall
+        split = [pieces_of(word.decode(errors="replace")) for word in _values(words)]
+        pieces = pa.array(split, pa.list_(pa.string()))
+        return _joined(self._pieces.look_up(pieces.flatten(), self._encode_pieces), pieces.offsets)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """In sorted order each piece is a small edit of the one before it."""
+        order, table, ids, bounds = pc.sort_indices(pieces), self._table, [], [0]
+        for piece in _values(pieces.take(order)):
+            table.edit(piece)
+            ids.extend(table.tokens())
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())).take(np.argsort(order))
+
+
+def _reencode(encoder: _Encoder, tokens: Broadcast, texts: Texts, old_ids: pa.Array) -> Columns:
     lengths = pc.binary_length(tokens.value).fill_null(0).to_numpy()
     old_texts, heads, middles, tails = Texts(_decode(tokens.value, old_ids)), [], [], []
     olds, news = (np.split(side.data, side.bounds[1:-1]) for side in (old_texts, texts))
@@ -231,9 +271,9 @@ def _reencode(vocabulary: Broadcast, tokens: Broadcast, texts: Texts, old_ids: p
         heads.append(ids[:first])
         middles.append(new[start:end].tobytes())
         tails.append(ids[last:])
-    fresh = _encode(vocabulary, SPLIT_PATTERN, Texts(pa.array(middles, pa.binary())))["ids"]
+    fresh = encoder(Texts(pa.array(middles, pa.binary())))["ids"]
     spliced = [np.concatenate(parts) for parts in zip(heads, _values(fresh), tails)]
-    return {"ids": pa.array(spliced, pa.list_(pa.int32()))}
+    return {"ids": pa.array(spliced, _IDS)}
 
 
 def _changed_words(old: np.ndarray, new: np.ndarray) -> tuple[int, int]:
@@ -252,17 +292,6 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return spaces[np.isin(data[spaces + 1], _SPACE_LEAD_BYTES, invert=True, kind="table")]
 
 
-def _encode_pieces(table: PrefixTable, pieces: pa.Array) -> pa.Array:
-    """In sorted order each piece is a small edit of the one before it."""
-    order = pc.sort_indices(pieces)
-    ids, bounds = [], [0]
-    for piece in _values(pieces.take(order)):
-        table.edit(piece)
-        ids.extend(table.tokens())
-        bounds.append(len(ids))
-    return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())).take(np.argsort(order))
-
-
 def _joined(lists: pa.Array, bounds: pa.Array | np.ndarray) -> pa.Array:
     """The lists between each two bounds as one."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.values)

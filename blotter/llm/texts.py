@@ -203,8 +203,8 @@ def text_function(
     """A column function that gives one struct per text, from `compute(texts, *more_columns)`."""
 
     def per_batch(*columns: pa.Array) -> pa.Array:
-        results = (compute(*chunk) for chunk in _chunks(columns, chunk_bytes))
-        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in results])
+        results = [pa.record_batch(compute(*chunk)) for chunk in _chunks(columns, chunk_bytes)]
+        return pa.concat_batches(results).to_struct_array()
 
     return F.arrow_udf(per_batch, schema)
 
@@ -228,5 +228,13 @@ def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _chunks(columns: Sequence[pa.Array], n_bytes: int) -> Iterator[tuple]:
     text, *more = columns
     cuts = np.flatnonzero(changes(np.cumsum(np.diff(Texts(text).bounds) + _ROW_BYTES) // n_bytes))
+    _return_free_memory()
     for start, end in pairwise([0, *cuts[1:].tolist(), len(text)]):
         yield Texts(text[start:end]), *(column[start:end] for column in more)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Python workers outlive their tasks, and would each keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

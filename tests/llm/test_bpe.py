@@ -26,7 +26,9 @@ def independent(ranks, pattern=bpe.SPLIT_PATTERN):
 
 
 @pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+\s*|\s+"])
-def test_texts_get_the_usual_ids_and_decode_to_themselves(spark, ranks, pattern):
+def test_texts_get_the_usual_ids_and_decode_to_themselves(spark, ranks, pattern, monkeypatch):
+    monkeypatch.setattr(bpe, "_CHUNK_BYTES", 5000)
+    monkeypatch.setattr(bpe, "_MAX_REMEMBERED", 1000)
     rng = random.Random(1)
     texts = overlapping_texts(seed=1) + ["".join(rng.choices(BITS, k=80)) for _ in range(400)]
     texts += ["ab" * 10_000, " " * 3000 + "x", "=" * 999]

@@ -9,8 +9,7 @@ adds entries and changes none, and an edit keeps all entries before it.
 
 import base64
 import os
-from collections.abc import Callable, Container
-from functools import cached_property, partial
+from collections.abc import Callable, Container, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -18,11 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.texts import Columns, Texts, offsets_of, text_function
+from blotter.llm.texts import Texts, chunks, offsets_of, return_free_memory
 
 # How the 50,000-token byte vocabularies split a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,9 +56,16 @@ def encode(
     pieces are. Every row is encoded alone, `ids_col` replaces a column of that name, and an empty
     table gives an empty result.
     """
-    encoder = _Encoder(docs.sparkSession, ranks, pattern)
-    encoded = text_function(encoder, "ids array<int>", _CHUNK_BYTES)
-    return docs.withColumn(ids_col, encoded(text_col)["ids"])
+    if regex.compile(pattern).groups:
+        raise ValueError("The split pattern must not have capturing groups.")
+    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
+
+    @F.arrow_udf("array<int>")
+    def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(_Encoder(PrefixTable(*vocabulary.value), pattern), batches)
+        return_free_memory()
+
+    return docs.withColumn(ids_col, encode_texts(text_col))
 
 
 def reencode(
@@ -71,10 +76,16 @@ def reencode(
     The result equals a fresh encoding, but only the words from the first to the last change are
     encoded. Ids that are null or not in the vocabulary are replaced whole.
     """
-    encoder = _Encoder(docs.sparkSession, ranks, SPLIT_PATTERN)
-    tokens = docs.sparkSession.sparkContext.broadcast(_by_rank(ranks))
-    updated = text_function(partial(_reencode, encoder, tokens), "ids array<int>", _CHUNK_BYTES)
-    return docs.withColumn(ids_col, updated(text_col, ids_col)["ids"])
+    context = docs.sparkSession.sparkContext
+    vocabulary, tokens = map(context.broadcast, [(ranks, token_halves(ranks)), _by_rank(ranks)])
+
+    @F.arrow_udf("array<int>")
+    def update_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        encoder = _Encoder(PrefixTable(*vocabulary.value), SPLIT_PATTERN)
+        for texts, old_ids in batches:
+            yield _reencode(encoder, tokens.value, Texts(texts), old_ids)
+
+    return docs.withColumn(ids_col, update_ids(text_col, ids_col))
 
 
 def decode(
@@ -223,17 +234,14 @@ class _Memo:
 class _Encoder:
     """Texts consist of words, words of pieces and pieces of tokens. Each is worked out once."""
 
-    def __init__(self, spark: SparkSession, ranks: Ranks, pattern: str):
-        if regex.compile(pattern).groups:
-            raise ValueError("The split pattern must not have capturing groups.")
-        self._vocabulary = spark.sparkContext.broadcast((ranks, token_halves(ranks)))
-        self._pattern, self._words, self._pieces = pattern, _Memo(), _Memo()
+    def __init__(self, table: PrefixTable, pattern: str):
+        self._table, self._pattern, self._words, self._pieces = table, pattern, _Memo(), _Memo()
 
-    @cached_property
-    def _table(self) -> PrefixTable:
-        return PrefixTable(*self._vocabulary.value)
+    def __call__(self, column: pa.Array) -> pa.Array:
+        parts = [self._encode_texts(texts) for (texts,) in chunks([column], _CHUNK_BYTES)]
+        return pa.concat_arrays(parts)
 
-    def __call__(self, texts: Texts) -> Columns:
+    def _encode_texts(self, texts: Texts) -> pa.Array:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         is_cut[texts.bounds] = True
         if self._pattern == SPLIT_PATTERN:
@@ -242,7 +250,7 @@ class _Encoder:
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
         ids = self._words.look_up(words, self._encode_words)
-        return {"ids": _joined(ids, cuts.searchsorted(texts.bounds))}
+        return _joined(ids, cuts.searchsorted(texts.bounds))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         pieces_of = regex.compile(self._pattern).findall
@@ -260,9 +268,9 @@ class _Encoder:
         return pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())).take(np.argsort(order))
 
 
-def _reencode(encoder: _Encoder, tokens: Broadcast, texts: Texts, old_ids: pa.Array) -> Columns:
-    lengths = pc.binary_length(tokens.value).fill_null(0).to_numpy()
-    old_texts, heads, middles, tails = Texts(_decode(tokens.value, old_ids)), [], [], []
+def _reencode(encoder: _Encoder, tokens: pa.Array, texts: Texts, old_ids: pa.Array) -> pa.Array:
+    lengths = pc.binary_length(tokens).fill_null(0).to_numpy()
+    old_texts, heads, middles, tails = Texts(_decode(tokens, old_ids)), [], [], []
     olds, news = (np.split(side.data, side.bounds[1:-1]) for side in (old_texts, texts))
     for old, new, listed in zip(olds, news, old_ids):
         ids = listed.values.to_numpy() if len(old) else np.empty(0, np.int32)
@@ -271,9 +279,9 @@ def _reencode(encoder: _Encoder, tokens: Broadcast, texts: Texts, old_ids: pa.Ar
         heads.append(ids[:first])
         middles.append(new[start:end].tobytes())
         tails.append(ids[last:])
-    fresh = encoder(Texts(pa.array(middles, pa.binary())))["ids"]
+    fresh = encoder(pa.array(middles, pa.binary()))
     spliced = [np.concatenate(parts) for parts in zip(heads, _values(fresh), tails)]
-    return {"ids": pa.array(spliced, _IDS)}
+    return pa.array(spliced, _IDS)
 
 
 def _changed_words(old: np.ndarray, new: np.ndarray) -> tuple[int, int]:

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from blotter.llm.columns import keyed, rewritten
 from blotter.llm.repeats import ANCHOR, MAX_WINDOW, n_text_bytes, repeated_records, winnow
 from blotter.llm.texts import (
+    Batches,
     Columns,
     Texts,
     changes,
     eight_bytes,
     gram_hashes,
+    map_batches,
     map_texts,
     merged,
     nested,
@@ -123,15 +125,15 @@ def _sort_buckets(segments: DataFrame, depth: int) -> DataFrame:
     part = F.pmod(F.xxhash64("doc", "start"), "n_parts")
     parts = segments.withColumn("bucket", F.xxhash64("bucket", part))
 
-    def sort_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sort_partition(batches: Batches) -> Batches:
         for buckets in _whole_buckets(batches):
             yield from map(pa.record_batch, _sort_segments(buckets, depth))
 
     in_order = parts.repartition("bucket").sortWithinPartitions("bucket", "doc", "start")
-    return in_order.mapInArrow(sort_partition, _SORTED)
+    return map_batches(in_order, sort_partition, _SORTED)
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_buckets(batches: Batches) -> Batches:
     """The same rows in batches that never end inside a bucket."""
     held = []
     for batch in batches:

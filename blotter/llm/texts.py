@@ -20,6 +20,7 @@ _SLICES_AT_ONCE = 16_384
 
 WHITESPACE = b" \t\n\v\f\r"
 
+Batches = Iterator[pa.RecordBatch]
 Columns = dict[str, np.ndarray | pa.Array]
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -197,13 +198,11 @@ def unnested(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return owners_of(offsets_of(sizes)), fields
 
 
-def text_function(
-    compute: Callable[..., Columns], schema: str, chunk_bytes: int = CHUNK_BYTES
-) -> Callable[..., Column]:
+def text_function(compute: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives one struct per text, from `compute(texts, *more_columns)`."""
 
     def per_batch(*columns: pa.Array) -> pa.Array:
-        results = [pa.record_batch(compute(*chunk)) for chunk in _chunks(columns, chunk_bytes)]
+        results = [pa.record_batch(compute(*chunk)) for chunk in chunks(columns, CHUNK_BYTES)]
         return pa.concat_batches(results).to_struct_array()
 
     return F.arrow_udf(per_batch, schema)
@@ -212,29 +211,40 @@ def text_function(
 def map_texts(rows: DataFrame, compute: Callable[..., Iterator[Columns]], schema: str) -> DataFrame:
     """The rows that `compute(texts, *more_columns)` yields. The text is the first column."""
 
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def per_partition(batches: Batches) -> Batches:
         for chunk in chunks_of(batches):
             yield from map(pa.record_batch, compute(*chunk))
 
+    return map_batches(rows, per_partition, schema)
+
+
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow`, leaving the worker as small as it was."""
+
+    def per_partition(batches: Batches) -> Batches:
+        yield from compute(batches)
+        return_free_memory()
+
     return rows.mapInArrow(per_partition, schema)
 
 
-def chunks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def chunks_of(batches: Batches) -> Iterator[tuple]:
     """`(texts, *more_columns)` for each chunk of a partition whose first column is the text."""
     for batch in batches:
-        yield from _chunks(batch.columns, CHUNK_BYTES)
+        yield from chunks(batch.columns, CHUNK_BYTES)
 
 
-def _chunks(columns: Sequence[pa.Array], n_bytes: int) -> Iterator[tuple]:
+def chunks(columns: Sequence[pa.Array], n_bytes: int) -> Iterator[tuple]:
+    """`(texts, *more_columns)` for about `n_bytes` of the first column at a time."""
     text, *more = columns
     cuts = np.flatnonzero(changes(np.cumsum(np.diff(Texts(text).bounds) + _ROW_BYTES) // n_bytes))
-    _return_free_memory()
+    return_free_memory()
     for start, end in pairwise([0, *cuts[1:].tolist(), len(text)]):
         yield Texts(text[start:end]), *(column[start:end] for column in more)
-    _return_free_memory()
+    return_free_memory()
 
 
-def _return_free_memory() -> None:
+def return_free_memory() -> None:
     """Python workers outlive their tasks, and would each keep the most that they ever needed."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()

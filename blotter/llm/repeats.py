@@ -16,13 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.texts import Texts, changes, chunks_of, mix, ranges
+from blotter.llm.texts import Batches, Texts, changes, chunks_of, map_batches, mix, ranges
 from blotter.workspace import materialize
 
 # A task holds about this many records at a time, on either side of the shuffle.
 FRAGMENT_RECORDS = 500_000
-# Several fragments per task even out the luck of hash partitioning.
-_FRAGMENTS_PER_TASK = 4
+# Packets are about this many times the size of the stored texts, so they get that many more tasks.
+_TASKS_PER_PARTITION = 2
 
 # An n-gram that stands for `n_windows` consecutive windows. The first begins at `start`, and the
 # n-gram itself `lead` tokens later.
@@ -31,6 +31,7 @@ ANCHOR = np.dtype(
 )
 MAX_WINDOW = 2**15 - 1
 
+_PACKET = "fragment bigint, data binary"
 _SQL_TYPES = {8: "bigint", 4: "int", 2: "smallint"}
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
 
@@ -46,14 +47,17 @@ def repeated_records(
     `rows` has `doc` and `text`, and `extract(texts, docs)` gives their records. `layout` has the
     integer fields `key`, an evenly spread hash, and `doc`. `n_expected` only sizes the fragments.
     """
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_fragments = max(_FRAGMENTS_PER_TASK * n_tasks, math.ceil(n_expected / FRAGMENT_RECORDS))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_fragments = max(1, math.ceil(n_expected / FRAGMENT_RECORDS))
+    n_tasks = min(n_fragments, _TASKS_PER_PARTITION * n_partitions)
     # In a fixed order, a task that has to run again sends the very same packets.
     texts = rows.select("text", "doc").sortWithinPartitions("doc")
-    packets = texts.mapInArrow(partial(_pack, extract, n_fragments), "fragment bigint, data binary")
+    packets = map_batches(texts, partial(_pack, extract, n_fragments), _PACKET)
     schema = ", ".join(f"{name} {_SQL_TYPES[layout[name].itemsize]}" for name in layout.names)
-    gathered = packets.repartition("fragment").sortWithinPartitions("fragment")
-    return materialize(gathered.mapInArrow(partial(_keep_repeated, layout), schema))
+    # Hashing so few keys would give some tasks several times their share.
+    dealt = packets.repartitionById(n_tasks, F.col("fragment").cast("int"))
+    gathered = dealt.sortWithinPartitions("fragment")
+    return materialize(map_batches(gathered, partial(_keep_repeated, layout), schema))
 
 
 def n_text_bytes(rows: DataFrame) -> int:
@@ -93,8 +97,8 @@ def winnow(
 def _pack(
     extract: Callable[[Texts, np.ndarray], np.ndarray],
     n_fragments: int,
-    batches: Iterator[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
+    batches: Batches,
+) -> Batches:
     for records in _buffered(extract(texts, docs.to_numpy()) for texts, docs in chunks_of(batches)):
         fragments = _fragments(records, n_fragments)
         order = np.argsort(fragments.astype(np.min_scalar_type(n_fragments)), kind="stable")
@@ -134,7 +138,7 @@ def _fragments(records: np.ndarray, n_fragments: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_fragments) >> 32).view(np.int64)
 
 
-def _keep_repeated(layout: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _keep_repeated(layout: np.dtype, batches: Batches) -> Batches:
     packets = (packet for batch in batches for packet in zip(*batch.to_pydict().values()))
     for _, fragment in groupby(packets, itemgetter(0)):
         columns = [np.frombuffer(data, "u1").reshape(layout.itemsize, -1) for _, data in fragment]

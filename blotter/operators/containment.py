@@ -59,7 +59,7 @@ class _Grid:
     def match(self, points: DataFrame, how: str, include_boundary: bool = False) -> DataFrame:
         """Join the points to the rows of the regions that hold them."""
         x, y = F.col("lon"), F.col("lat")
-        if self.extent and how != "left_anti":
+        if self.extent and how in ("inner", "left_semi"):
             west, south, east, north = self.extent
             points = points.where(x.between(west, east) & y.between(south, north))
         conditions = [
@@ -94,6 +94,12 @@ class RegionIndex:
         """Pair each point with the keys of every region whose interior holds it."""
         return concatenate(grid.match(points, "inner", include_boundary) for grid in self.grids)
 
+    def left_join(self, points: DataFrame) -> DataFrame:
+        """Like `join`, but a point in no region, or without coordinates, stays with null keys."""
+        if len(self.grids) == 1:
+            return self.grids[0].match(points, "left")
+        return self.join(points).unionByName(self.outside(points), allowMissingColumns=True)
+
     def mask(self, points: DataFrame) -> DataFrame:
         """Keep the points that lie in the interior of any region."""
         return concatenate(

@@ -17,7 +17,7 @@ from blotter.operators.ordered import number_rows
 from blotter.operators.rows import ROW_KEY, project, with_row_key
 from blotter.operators.totals import count_by
 from blotter.plans.lookups import with_descent, with_station_km
-from blotter.plans.places import CITY, community_index, located_rows
+from blotter.plans.places import CITY, community_index
 from blotter.sources.csv import write_csv
 from blotter.sources.files import Location
 from blotter.sources.parquet import append_missing, write_table
@@ -136,12 +136,8 @@ def incident_enrichment(
     columns and the tags, and returns the tags as read back.
     """
     incidents = load_incidents(spark, source)
-    spots = located_rows(incidents).distinct()
-    placed = community_index(load(spark, source, "census_blocks"), city).join(spots)
-    communities = materialize(placed.groupBy("lon", "lat").agg(F.min("comm").alias("comm")))
-
     cases = project(
-        incidents.distinct(),
+        incidents,
         "vict_descent",
         raw=F.struct(*incidents.columns),
         age_group=age_group(),
@@ -150,6 +146,10 @@ def incident_enrichment(
     ).withColumns({axis: F.when(is_located(), F.col(axis)) for axis in ("lon", "lat")})
     tagged = with_descent(cases, load(spark, source, "descent_codes"))
     tagged = with_station_km(tagged, load(spark, source, "police_stations"), "left")
+    placed = community_index(load(spark, source, "census_blocks"), city).left_join(tagged)
     tags = ["age_group", "descent", "comm", "station_km"]
-    table = tagged.join(communities, ["lon", "lat"], "left").select("raw.*", *tags)
+    rows = placed.select("raw.*", *tags)
+    # One shuffle removes the repeated rows and settles a point that lies in several communities.
+    settled = rows.groupBy(*rows.drop("comm").columns).agg(F.min("comm").alias("comm"))
+    table = settled.select(*rows.columns)
     return write_table(table, output_folder(spark, out, "enriched")).select("dr_no", *tags)

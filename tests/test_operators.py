@@ -100,6 +100,7 @@ def test_shapes_of_very_different_sizes_get_grids_of_their_own(spark):
     assert_same_rows(index.join(points), inside * 2)
     assert_same_rows(index.mask(points), [point[:2] for point in inside * 2])
     assert_same_rows(index.outside(points), outside)
+    assert_same_rows(index.left_join(points), inside * 2 + [(*point, None) for point in outside])
 
 
 def test_a_finely_drawn_boundary_gets_coarser_cells(spark):

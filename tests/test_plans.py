@@ -12,6 +12,7 @@ from blotter.operators import joins
 from blotter.operators.components import connected_components
 from blotter.operators.rows import concatenate
 from blotter.operators.totals import with_group_totals
+from blotter.plans.ingest import stores
 from blotter.plans.places import community_index
 from blotter.sources import files
 from blotter.sources.tables import load
@@ -80,6 +81,13 @@ def test_removing_repeats_parses_once_per_scan_and_shuffles_only_what_is_needed(
     assert "WindowGroupLimit" in plan
 
 
+def test_enrichment_reads_and_shuffles_the_incidents_once(spark, tiny, plan_of, monkeypatch):
+    monkeypatch.setattr(stores, "write_table", lambda table, folder: table)
+    plan = plan_of(stores.incident_enrichment(spark, tiny))
+    assert len(re.findall(r"ReadSchema: .*lat:string", plan)) == 2
+    assert len(re.findall(r"hashpartitioning\(.*(dr_no|lon)#", plan)) == 1
+
+
 def test_a_hot_group_is_split_when_it_gets_its_totals(skew_sensitive, plan_of):
     key = F.when(F.col("id") % 3 > 0, F.col("id"))
     rows = skew_sensitive.range(60_000, numPartitions=4).withColumns(
@@ -104,6 +112,20 @@ def test_a_hot_location_is_split_when_the_index_is_too_large_to_broadcast(
     assert "skew=true" in plan_of(result, "simple")
 
 
+def test_points_without_coordinates_are_kept_and_split_in_a_left_join(
+    skew_sensitive, tiny, plan_of, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    lon = F.when(F.col("id") % 3 > 0, F.col("id") + 10.0)
+    points = skew_sensitive.range(60_000, numPartitions=4).withColumns(
+        {"lon": lon, "lat": F.lit(1.5), "load": F.rand(1)}
+    )
+    placed = community_index(load(skew_sensitive, tiny, "census_blocks")).left_join(points)
+    result = placed.groupBy("comm").agg(F.count("*"), F.sum("load"))
+    assert [row[:2] for row in result.collect()] == [(None, 60_000)]
+    assert "skew=true" in plan_of(result, "simple")
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)

@@ -9,7 +9,9 @@ adds entries and changes none, and an edit keeps all entries before it.
 
 import base64
 import os
+import sys
 from collections.abc import Callable, Container, Iterator
+from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -56,13 +58,12 @@ def encode(
     pieces are. Every row is encoded alone, `ids_col` replaces a column of that name, and an empty
     table gives an empty result.
     """
-    if regex.compile(pattern).groups:
-        raise ValueError("The split pattern must not have capturing groups.")
+    splitter = Splitter(pattern)
     vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, token_halves(ranks)))
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Encoder(PrefixTable(*vocabulary.value), pattern), batches)
+        yield from map(_Encoder(PrefixTable(*vocabulary.value), splitter), batches)
         return_free_memory()
 
     return docs.withColumn(ids_col, encode_texts(text_col))
@@ -76,12 +77,12 @@ def reencode(
     The result equals a fresh encoding, but only the words from the first to the last change are
     encoded. Ids that are null or not in the vocabulary are replaced whole.
     """
-    context = docs.sparkSession.sparkContext
+    context, splitter = docs.sparkSession.sparkContext, Splitter(SPLIT_PATTERN)
     vocabulary, tokens = map(context.broadcast, [(ranks, token_halves(ranks)), _by_rank(ranks)])
 
     @F.arrow_udf("array<int>")
     def update_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        encoder = _Encoder(PrefixTable(*vocabulary.value), SPLIT_PATTERN)
+        encoder = _Encoder(PrefixTable(*vocabulary.value), splitter)
         for texts, old_ids in batches:
             yield _reencode(encoder, tokens.value, Texts(texts), old_ids)
 
@@ -104,6 +105,35 @@ def decode(
     return rows.withColumn(bytes_col, join_tokens(ids_col))
 
 
+class Splitter:
+    """Finds a pattern's matches, with the character classes that tiktoken has.
+
+    `regex` can know a later Unicode version than Arrow and tiktoken do. The characters that only it
+    knows are matched as unassigned ones, so that a newer `regex` does not change their token ids.
+    """
+
+    def __init__(self, pattern: str):
+        self._compiled = regex.compile(pattern)
+        if self._compiled.groups:
+            raise ValueError("The split pattern must not have capturing groups.")
+        self.pattern = pattern
+        self._stand_ins = dict.fromkeys(_newer_code_points(), sys.maxunicode)
+
+    def __call__(self, text: str) -> list[str]:
+        masked = text if text.isascii() else text.translate(self._stand_ins)
+        if masked == text:
+            return self._compiled.findall(text)
+        return [text[match.start() : match.end()] for match in self._compiled.finditer(masked)]
+
+
+@cache
+def _newer_code_points() -> tuple[int, ...]:
+    """The visible characters of `regex` that are unassigned in Arrow's Unicode tables."""
+    everything = np.arange(sys.maxunicode, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    visible = pa.array(regex.findall(r"[^\p{C}\p{Z}]", everything))
+    return tuple(map(ord, visible.filter(pc.invert(pc.utf8_is_printable(visible))).to_pylist()))
+
+
 class PrefixTable:
     """The last token of every prefix of some bytes, which can be appended to and edited."""
 
@@ -234,8 +264,8 @@ class _Memo:
 class _Encoder:
     """Texts consist of words, words of pieces and pieces of tokens. Each is worked out once."""
 
-    def __init__(self, table: PrefixTable, pattern: str):
-        self._table, self._pattern, self._words, self._pieces = table, pattern, _Memo(), _Memo()
+    def __init__(self, table: PrefixTable, splitter: Splitter):
+        self._table, self._splitter, self._words, self._pieces = table, splitter, _Memo(), _Memo()
 
     def __call__(self, column: pa.Array) -> pa.Array:
         parts = [self._encode_texts(texts) for (texts,) in chunks([column], _CHUNK_BYTES)]
@@ -244,7 +274,7 @@ class _Encoder:
     def _encode_texts(self, texts: Texts) -> pa.Array:
         is_cut = np.zeros(len(texts.data) + 1, bool)
         is_cut[texts.bounds] = True
-        if self._pattern == SPLIT_PATTERN:
+        if self._splitter.pattern == SPLIT_PATTERN:
             is_cut[_word_starts(texts.data)] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(texts.data)]
@@ -253,8 +283,7 @@ class _Encoder:
         return _joined(ids, cuts.searchsorted(texts.bounds))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        pieces_of = regex.compile(self._pattern).findall
-        split = [pieces_of(word.decode(errors="replace")) for word in _values(words)]
+        split = [self._splitter(word.decode(errors="replace")) for word in _values(words)]
         pieces = pa.array(split, pa.list_(pa.string()))
         return _joined(self._pieces.look_up(pieces.flatten(), self._encode_pieces), pieces.offsets)
 

@@ -1,6 +1,7 @@
 """The prefix table against an independent tokenizer, and exact round trips."""
 
 import random
+import sys
 
 import pytest
 import tiktoken
@@ -13,6 +14,8 @@ from tests.llm.corpora import by_id, documents, overlapping_texts
 BYTES = {bytes([byte]): byte for byte in range(256)}
 BITS = [*" " * 6, *"\n\t\r\x1c\x85\xa0 　'stdS1²é€«.!中😀\x00"]
 BITS += ["'ll", "the", "<|endoftext|>"]
+# Two letters and a digit that came after Unicode 16.
+BITS += ["\u088f", "\U000323b0", "\U00011de0"]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +41,13 @@ def test_texts_get_the_usual_ids_and_decode_to_themselves(spark, ranks, pattern,
     assert [row.decoded for row in rows] == [(text or "").encode() for text in texts]
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\p{M}", r"\s"])
+def test_character_classes_are_the_usual_ones_for_all_of_unicode(pattern):
+    text = "".join(map(chr, range(sys.maxunicode + 1))).encode(errors="ignore").decode()
+    expected = bytes(independent(BYTES, pattern)(text)).decode()
+    assert set(bpe.Splitter(pattern)(text)) ^ set(expected) == set()
+
+
 def test_edited_texts_get_the_ids_of_a_fresh_encoding(spark, ranks):
     rng, encode = random.Random(2), independent(ranks)
     versions = [("new text", None), (None, encode("old text")), ("a b c", [10**6]), ("", [])]

@@ -13,6 +13,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,27 +100,58 @@ def _pack(
     n_fragments: int,
     batches: Batches,
 ) -> Batches:
-    for records in _buffered(extract(texts, docs.to_numpy()) for texts, docs in chunks_of(batches)):
-        fragments = _fragments(records, n_fragments)
-        order = np.argsort(fragments.astype(np.min_scalar_type(n_fragments)), kind="stable")
-        fragments = fragments[order]
-        cuts = np.flatnonzero(changes(fragments))
-        # Sent byte column by byte column, ids and offsets compress to almost nothing.
-        table = records.view(np.uint8).reshape(len(records), -1).take(order, axis=0)
-        data = [table[a:b].T.tobytes() for a, b in pairwise([*cuts.tolist(), len(records)])]
-        yield pa.record_batch({"fragment": fragments[cuts], "data": pa.array(data, pa.binary())})
-
-
-def _buffered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    extracted = (extract(texts, docs.to_numpy()) for texts, docs in chunks_of(batches))
+    for records in _buffered(extracted, FRAGMENT_RECORDS):
+        yield _packets(records, _fragments(records, n_fragments))
+
+
+def _packets(records: np.ndarray, fragments: np.ndarray) -> pa.RecordBatch:
+    """One packet per fragment. Sent byte column by byte column, ids and offsets compress well.
+
+    The larger the corpus, the more and smaller the packets, so those of one size are made at once.
+    """
+    order = np.argsort(fragments.astype(np.min_scalar_type(fragments.max())), kind="stable")
+    starts = np.flatnonzero(changes(fragments[order]))
+    sizes = np.diff(starts, append=len(records))
+    table, batches = records.view(np.uint8).reshape(len(records), -1), []
+    for size in np.unique(sizes).tolist():
+        members = order[starts[sizes == size, None] + np.arange(size)]
+        buffer = pa.py_buffer(table.take(members, axis=0).swapaxes(1, 2).ravel())
+        data = pa.Array.from_buffers(pa.binary(size * table.shape[1]), len(members), [None, buffer])
+        columns = {"fragment": fragments[members[:, 0]], "data": data.cast(pa.binary())}
+        batches.append(pa.record_batch(columns))
+    return pa.concat_batches(batches)
+
+
+def _unpack(layout: np.dtype, batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """The reverse of `_packets`: a fragment and some of its records, in the fragments' order."""
+    for batch in batches:
+        fragments = batch["fragment"].to_numpy()
+        for start, end in pairwise([*np.flatnonzero(changes(fragments)), len(batch)]):
+            packets = batch["data"][start:end]
+            sizes = pc.binary_length(packets).to_numpy() // layout.itemsize
+            for size in np.unique(sizes):
+                data = Texts(packets.filter(sizes == size)).data.reshape(-1, layout.itemsize, size)
+                yield fragments[start], data.swapaxes(1, 2).ravel().view(layout)
+
+
+def _buffered(parts: Iterable[np.ndarray], n_records: int) -> Iterator[np.ndarray]:
     held, n_held = [], 0
     for part in parts:
         held.append(part)
         n_held += len(part)
-        if n_held >= FRAGMENT_RECORDS:
-            yield np.concatenate(held)
-            held, n_held = [], 0
+        if n_held >= n_records:
+            yield _drained(held)
+            n_held = 0
     if n_held:
-        yield np.concatenate(held)
+        yield _drained(held)
+
+
+def _drained(parts: list[np.ndarray]) -> np.ndarray:
+    """The parts as one array. The list is emptied, so that no record is held twice."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
 
 
 def _fragments(records: np.ndarray, n_fragments: int) -> np.ndarray:
@@ -139,12 +171,27 @@ def _fragments(records: np.ndarray, n_fragments: int) -> np.ndarray:
 
 
 def _keep_repeated(layout: np.dtype, batches: Batches) -> Batches:
-    packets = (packet for batch in batches for packet in zip(*batch.to_pydict().values()))
-    for _, fragment in groupby(packets, itemgetter(0)):
-        columns = [np.frombuffer(data, "u1").reshape(layout.itemsize, -1) for _, data in fragment]
-        records = np.hstack(columns).T.ravel().view(layout)
-        keys = np.ascontiguousarray(records["key"])
+    for _, parts in groupby(_unpack(layout, batches), itemgetter(0)):
+        # With room for twice the usual size, nearly every fragment is sorted just once.
+        for repeated in _repeated(_buffered(map(itemgetter(1), parts), 2 * FRAGMENT_RECORDS)):
+            columns = {name: np.ascontiguousarray(repeated[name]) for name in layout.names}
+            yield pa.record_batch(columns)
+
+
+def _repeated(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Pass each record on as soon as its key has come twice.
+
+    Every task may send a hot key's fragment a few records of it. Only one entry per distinct key
+    is carried from part to part, so memory does not follow their number.
+    """
+    waiting, known = [], np.empty(0, np.int64)
+    for part in parts:
+        records = np.concatenate([waiting, part]) if len(waiting) else part
+        keys = np.concatenate([records["key"], known])
         order = np.argsort(keys)
         is_first = changes(keys[order])
-        repeated = records[np.sort(order[~(is_first & np.roll(is_first, -1))])]
-        yield pa.record_batch({name: np.ascontiguousarray(repeated[name]) for name in layout.names})
+        is_repeated = np.arange(len(keys)) >= len(records)
+        is_repeated[order[~(is_first & np.roll(is_first, -1))]] = True
+        yield records.compress(is_repeated[: len(records)])
+        waiting = records.compress(~is_repeated[: len(records)])
+        known = keys[order[is_first & is_repeated[order]]]

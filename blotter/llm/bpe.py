@@ -10,7 +10,7 @@ adds entries and changes none, and an edit keeps all entries before it.
 import base64
 import os
 import sys
-from collections.abc import Callable, Container, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -63,7 +63,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(_Encoder(PrefixTable(*vocabulary.value), splitter), batches)
+        yield from _Encoder(PrefixTable(*vocabulary.value), splitter).encode(batches)
         return_free_memory()
 
     return docs.withColumn(ids_col, encode_texts(text_col))
@@ -267,9 +267,11 @@ class _Encoder:
     def __init__(self, table: PrefixTable, splitter: Splitter):
         self._table, self._splitter, self._words, self._pieces = table, splitter, _Memo(), _Memo()
 
-    def __call__(self, column: pa.Array) -> pa.Array:
-        parts = [self._encode_texts(texts) for (texts,) in chunks([column], _CHUNK_BYTES)]
-        return pa.concat_arrays(parts)
+    def encode(self, columns: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """The ids of the texts, a chunk at a time. They take more room than the texts do."""
+        for column in columns:
+            for (texts,) in chunks([column], _CHUNK_BYTES):
+                yield self._encode_texts(texts)
 
     def _encode_texts(self, texts: Texts) -> pa.Array:
         is_cut = np.zeros(len(texts.data) + 1, bool)
@@ -308,7 +310,7 @@ def _reencode(encoder: _Encoder, tokens: pa.Array, texts: Texts, old_ids: pa.Arr
         heads.append(ids[:first])
         middles.append(new[start:end].tobytes())
         tails.append(ids[last:])
-    fresh = encoder(pa.array(middles, pa.binary()))
+    fresh = pa.concat_arrays(encoder.encode([pa.array(middles, pa.binary())]))
     spliced = [np.concatenate(parts) for parts in zip(heads, _values(fresh), tails)]
     return pa.array(spliced, _IDS)
 

@@ -19,6 +19,7 @@ from blotter.llm.quality_rules import apply_quality_rules
 from blotter.llm.secret_scan import DETECTORS, scan_secrets
 from blotter.llm.substring_dedup import remove_repeated_passages
 from blotter.llm.suffix_dedup import remove_repeated_bytes
+from blotter.llm.texts import bound_batches
 
 MIN_QUALITY_SCORE = 0.3
 URL_RULES = {
@@ -34,6 +35,12 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, source: str) -> DataFrame:
+    """The documents of a corpus folder, which the session will hand to Python in small batches."""
+    bound_batches(spark)
+    return read_table(spark, source, "documents")
+
+
 def is_held_out() -> Column:
     """Marks a fixed fifth of the documents, whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -47,7 +54,7 @@ def with_quality_score(docs: DataFrame, source: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document by the votes of its nearest labelled neighbours."""
-    return with_quality_score(read_table(spark, source, "documents"), source).select(
+    return with_quality_score(read_documents(spark, source), source).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -58,7 +65,7 @@ def quality_scores(spark: SparkSession, source: str) -> DataFrame:
 def passage_removals(spark: SparkSession, source: str) -> DataFrame:
     """Cut passages of 13 words that an earlier document has, and digest the words that stay."""
     single_spaced = F.regexp_replace(or_empty("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    return remove_repeated_passages(read_table(spark, source, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, source)).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
     )
 
@@ -66,7 +73,7 @@ def passage_removals(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Judge every document by the thresholds; `base_failed` marks the short and the repetitive."""
     base_rules = F.lit(["n_words", "repeat_word_ratio"])
-    return apply_quality_rules(read_table(spark, source, "documents")).select(
+    return apply_quality_rules(read_documents(spark, source)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -81,7 +88,7 @@ def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, source: str) -> DataFrame:
     """Find secrets, taking each document as a repository and its source as the owner."""
-    docs = read_table(spark, source, "documents")
+    docs = read_documents(spark, source)
     base_kinds = [detector.kind for detector in DETECTORS if detector.always_reported]
 
     def having(field: str, *values: object) -> Column:
@@ -114,13 +121,13 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.75 on five-word shingles."""
-    grouped = group_near_duplicates(read_table(spark, source, "documents"))
+    grouped = group_near_duplicates(read_documents(spark, source))
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
 def byte_removals(spark: SparkSession, source: str) -> DataFrame:
     """Cut strings of 100 bytes that also start earlier, and digest the bytes that stay."""
-    return remove_repeated_bytes(read_table(spark, source, "documents")).select(
+    return remove_repeated_bytes(read_documents(spark, source)).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -131,7 +138,7 @@ def byte_removals(spark: SparkSession, source: str) -> DataFrame:
 
 def line_removals(spark: SparkSession, source: str) -> DataFrame:
     """Delete runs of lines that also start earlier, and give the text that stays."""
-    return remove_repeated_lines(read_table(spark, source, "documents")).select(
+    return remove_repeated_lines(read_documents(spark, source)).select(
         "doc_id", "n_lines", "n_removed", F.size("repeats").cast("bigint").alias("n_runs"), "text"
     )
 
@@ -145,7 +152,7 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
         return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
 
     ranks = bpe.read_ranks()
-    return bpe.decode(bpe.encode(read_table(spark, source, "documents"), ranks), ranks).select(
+    return bpe.decode(bpe.encode(read_documents(spark, source), ranks), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         ids_digest("token_ids").alias("ids_sha256"),
@@ -155,7 +162,7 @@ def token_round_trip(spark: SparkSession, source: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
     """Count every document's words that lie in a passage of the benchmark."""
-    docs, benchmark = (read_table(spark, source, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, source), read_table(spark, source, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "n_words",

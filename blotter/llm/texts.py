@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Keeps a task's scratch arrays in the processor's cache. A longer text is a chunk of its own.
@@ -18,6 +18,8 @@ CHUNK_BYTES = 256 * 1024
 _ROW_BYTES = 256
 _SLICES_AT_ONCE = 16_384
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITESPACE = b" \t\n\v\f\r"
 
 Batches = Iterator[pa.RecordBatch]
@@ -198,6 +200,16 @@ def unnested(lists: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     return owners_of(offsets_of(sizes)), fields
 
 
+def bound_batches(spark: SparkSession, n_bytes: int = 3 * 2**20) -> None:
+    """Have a session hand texts to Python a few megabytes at a time, unless it names a size itself.
+
+    Spark's default is 64 MB, and a batch and its result are each held in the JVM and in the worker.
+    The setting stays, because Spark reads it only when a result is computed. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, n_bytes)
+
+
 def text_function(compute: Callable[..., Columns], schema: str) -> Callable[..., Column]:
     """A column function that gives one struct per text, from `compute(texts, *more_columns)`."""
 

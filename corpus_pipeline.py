@@ -17,6 +17,7 @@ from blotter.llm.decontamination import find_contamination
 from blotter.llm.jaccard_join import group_near_duplicates
 from blotter.llm.line_dedup import remove_repeated_lines
 from blotter.llm.queries import MIN_QUALITY_SCORE, read_table, with_quality_score
+from blotter.llm.texts import bound_batches
 from blotter.session import build_session
 from blotter.workspace import materialize, release, scratch_tables
 
@@ -53,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id, n_tokens, token_ids` for every row. A null or empty text has no tokens."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), bpe.read_ranks())
+    encoded = bpe.encode(_texts(docs), bpe.read_ranks())
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "token_ids")
 
@@ -79,7 +80,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    """An operator's input. The original columns ride along in `row`, safe from its results."""
+    """An operator's input, in small batches. The original columns ride along safely in `row`."""
+    bound_batches(docs.sparkSession)
     return packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
 
 

@@ -9,6 +9,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,10 +32,11 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Delete every run of lines that also starts earlier in the corpus.
 
-    A run needs `min_lines` lines and `min_bytes` of UTF-8, counting the line breaks inside it. So a
-    menu of short lines goes, but a lone blank line or closing brace stays. Lines end at `\\n` and
-    are compared by 128-bit hashes. Earlier means in a document with a smaller id, or further up in
-    the same one. Runs are judged on the input, and the first copy of every line stays.
+    A run needs `min_lines` lines. If it has a letter or digit of any script, it goes however short
+    it is. Otherwise it needs `min_bytes` of UTF-8, counting the line breaks inside it. So a
+    one-word footer goes, but a lone blank line or closing brace stays. Lines end at `\\n` and are
+    compared by 128-bit hashes. Earlier means in a document with a smaller id, or further up in the
+    same one. Runs are judged on the input, and the first copy of every line stays.
 
     Replaces the text and adds `n_lines`, `n_removed` and `repeats`: each maximal run's first line
     `at`, from 0, its `length`, and the `source_doc` and `source_at` of an earlier copy. Null and
@@ -87,9 +89,11 @@ def _delete_runs(min_lines: int, min_bytes: int, texts: Texts, matches: pa.Array
     starts = bounds[owners] + runs["at"]
     ends = starts + runs["length"]
     n_bytes = line_ends[ends - 1] - line_starts[starts]
-    long = np.flatnonzero((runs["length"] >= min_lines) & (n_bytes >= min_bytes))
-    long = long[np.argsort(starts[long])]
-    maximal = long[changes(ends[long])]
+    worded = _lines_with_letter_or_digit(texts, line_starts)
+    is_worded = worded.searchsorted(ends) > worded.searchsorted(starts)
+    gone = np.flatnonzero((runs["length"] >= min_lines) & (is_worded | (n_bytes >= min_bytes)))
+    gone = gone[np.argsort(starts[gone])]
+    maximal = gone[changes(ends[gone])]
 
     cut_from, starts, ends = merged(starts[maximal], ends[maximal], bounds)
     # A run takes the line break after it along. At the end of a text it takes the one before it.
@@ -102,3 +106,10 @@ def _delete_runs(min_lines: int, min_bytes: int, texts: Texts, matches: pa.Array
         "n_removed": np.bincount(cut_from, ends - starts, len(texts)).astype(np.int64),
         "repeats": nested(owners[maximal], len(texts), **repeats),
     }
+
+
+def _lines_with_letter_or_digit(texts: Texts, line_starts: np.ndarray) -> np.ndarray:
+    bounds = np.append(line_starts, len(texts.data))
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)]
+    lines = pa.Array.from_buffers(pa.large_string(), len(line_starts), buffers)
+    return np.flatnonzero(pc.match_substring_regex(lines, r"[\p{L}\p{N}]"))

@@ -52,7 +52,8 @@ def kept_lines(texts: Sequence[str | None], min_lines: int = 1, min_bytes: int =
     for text, lines, lengths in zip(texts, split, longest_earlier(split)):
         gone = set()
         for at, n in enumerate(lengths):
-            if n >= min_lines and len("\n".join(lines[at : at + n]).encode()) >= min_bytes:
+            run = "\n".join(lines[at : at + n])
+            if n >= min_lines and (any(map(str.isalnum, run)) or len(run.encode()) >= min_bytes):
                 gone.update(range(at, at + n))
         results.append(text and "\n".join(x for at, x in enumerate(lines) if at not in gone))
     return results

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from blotter.llm import suffix_array
 from blotter.llm.line_dedup import remove_repeated_lines
 from tests.llm import brute_force
@@ -54,3 +55,19 @@ def test_deletes_the_runs_that_start_earlier(spark, min_lines, min_bytes):
         for at, length, source, source_at in row.repeats:
             assert (source, source_at) < (row.doc_id, at)
             assert lines[source][source_at:][:length] == lines[row.doc_id][at:][:length]
+
+
+def test_short_lines_go_unless_they_have_no_letter_or_digit(spark):
+    worded, bare = ["Home", "7", "é", "首页", "٣"], ["", "}", " ", "* * *", "—", "😀"]
+    lines = [*worded, "-" * 50, *bare]
+    texts = [f"above {doc}\n{line}\nbelow {doc}" for doc, line in enumerate(2 * lines)]
+    rows = by_id(remove_repeated_lines(documents(spark, texts)))
+    assert [line for row in rows for line in row.text.split("\n")[1:-1]] == lines + bare
+
+
+def test_the_pipeline_keeps_one_copy_of_a_short_header_and_footer(spark):
+    # The pages and their licence line are made up for the test.
+    bodies = [f"Page {doc}" for doc in range(30)]
+    texts = [f"Home\n{body}\nAll rights reserved." for body in bodies]
+    rows = by_id(corpus_pipeline.delete_repeated_lines(spark, documents(spark, texts), ""))
+    assert [row.text for row in rows] == [texts[0], *bodies[1:]]

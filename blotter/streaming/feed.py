@@ -9,14 +9,14 @@ from blotter.functions.records import division, is_closed, is_delete, occurrence
 from blotter.operators.rows import concatenate, project
 from blotter.operators.totals import with_group_totals
 from blotter.plans.incidents.closures import best_areas
-from blotter.plans.ingest.changes import VERSION, newest_messages
+from blotter.plans.ingest.changes import VERSION
 from blotter.plans.lookups import with_station_km
 from blotter.plans.places import located_rows
 from blotter.schema import SCHEMAS
 from blotter.sources.files import Location
 from blotter.sources.parquet import append_missing, read_table
 from blotter.sources.tables import Source, load
-from blotter.streaming.inputs import drop_repeats, open_stream, run_batches
+from blotter.streaming.inputs import changes_of_greatest, drop_repeats, open_stream, run_batches
 from blotter.streaming.tables import BatchTable, KeyHistory
 from blotter.workspace import output_folder
 
@@ -70,7 +70,6 @@ def stream_top_closure_areas(
     """
     folder = output_folder(spark, out, "closure_ranking")
     group = ["year", "area_name"]
-    records = KeyHistory(spark, f"{folder}/records", ["dr_no"], newest_messages)
     totals = BatchTable(
         spark, f"{folder}/totals", "year int, area_name string, n_cases bigint, n_closed bigint"
     )
@@ -80,13 +79,9 @@ def stream_top_closure_areas(
         "year int, rank int, area_name string, n_cases bigint, closed_pct double",
     )
 
-    def update(messages: DataFrame, batch_id: int) -> None:
+    def update(entries: DataFrame, batch_id: int) -> None:
         sign = F.col("sign")
-        new, known = records.add(messages, batch_id)
-        taken_back = newest_messages(known).withColumn("sign", F.lit(-1))
-        entered = newest_messages(concatenate([known, new])).withColumn("sign", F.lit(1))
-        entries = concatenate([taken_back, entered]).dropna(subset=group)
-        changes = entries.select(
+        changes = entries.dropna(subset=group).select(
             *group, sign.alias("n_cases"), (sign * F.col("closed").cast("int")).alias("n_closed")
         )
         areas = totals.accumulate(changes, group, batch_id).where(F.col("n_cases") > 0)
@@ -97,7 +92,8 @@ def stream_top_closure_areas(
     # A withdrawn record is a current row without a year, which counts nowhere.
     year = F.when(~is_delete(), occurrence_year())
     messages = project(feed, "dr_no", *VERSION, "area_name", year=year, closed=is_closed())
-    run_batches(messages, folder, update)
+    messages = messages.withColumn("changed_at", F.unix_micros("changed_at"))
+    run_batches(changes_of_greatest(messages, "dr_no"), folder, update)
     return ranking.snapshot()
 
 

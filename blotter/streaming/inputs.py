@@ -1,10 +1,14 @@
 """Open the input tables as streams, and run a stream batch by batch."""
 
+import json
 import math
 from collections.abc import Callable, Iterator, Mapping
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from blotter.schema import SCHEMAS
@@ -80,6 +84,41 @@ def drop_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
+def changes_of_greatest(stream: DataFrame, key: str) -> DataFrame:
+    """When a key gets a greater row, give it with `sign` 1, and the one that it replaces with -1.
+
+    Rows are compared by their other columns in order, with null lowest. Those hold integers, texts
+    or booleans, and travel as JSON, which keeps nulls and long integers exact. Spark's state store
+    holds one row per key. Input tasks thin out their rows first, as in `drop_repeats`.
+    """
+    fields = stream.drop(key).schema
+
+    def order(row: str) -> list[tuple]:
+        return [(value is not None, value) for value in json.loads(row).values()]
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.sort_by([(name, "descending") for name in fields.names])
+            keys = ordered[key].dictionary_encode("encode").indices
+            yield ordered.filter(pa.array(~keys.to_pandas().duplicated()))
+
+    def replace(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
+        known = list(state.getOption or ())
+        greatest = max([*known, *(max(part["row"], key=order) for part in parts)], key=order)
+        if greatest not in known:
+            state.update((greatest,))
+            yield pd.DataFrame({"rows": [[greatest, *known]]})
+
+    row = F.to_json(F.struct(*fields.names), {"ignoreNullFields": "false"}).alias("row")
+    groups = stream.mapInArrow(thin_out, stream.schema).select(key, row).groupBy(key)
+    replaced = groups.applyInPandasWithState(
+        replace, "rows array<string>", "row string", "append", "NoTimeout"
+    )
+    entries = replaced.select(F.posexplode("rows").alias("at", "row"))
+    sign = (1 - 2 * F.col("at")).alias("sign")
+    return entries.select(F.inline(F.array(F.from_json("row", fields))), sign)
+
+
 def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived to `handle`, saving progress after each batch.
 

@@ -166,3 +166,15 @@ def test_moved_and_withdrawn_cases_leave_the_ranking(spark, tmp_path):
     )
     assert_same_rows(results[0], [(2010, 1, "North", 1, 100), (2010, 2, "East", 1, 0)])
     assert_same_rows(results[1], [(2010, 1, "South", 1, 0)])
+
+
+def test_the_ranking_keeps_one_state_row_per_record(spark, tmp_path):
+    early = [message(1, 1, 5), message(2, 2, 5), message(2**60 + 1, 1, 6, area_name="South")]
+    late = [message(2**60, 1, 6, area_name="West"), message(2, 2, 5)]
+    results = run_with_late_rows(
+        spark, feed.stream_top_closure_areas, tmp_path, "incident_feed", early, late
+    )
+    assert_same_rows(results[1], [(2010, 1, "North", 1, 0), (2010, 2, "South", 1, 0)])
+    folder = tmp_path / "out/closure_ranking"
+    assert not (folder / "records").exists()
+    assert spark.read.load(str(folder / "progress"), "statestore").count() == 2

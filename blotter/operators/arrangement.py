@@ -20,8 +20,15 @@ from blotter.operators.edges import (
     reverse_where,
     typical_extent,
 )
-from blotter.operators.rows import prefixed, project
-from blotter.workspace import materialize, materialize_counted, materialize_measured, release
+from blotter.operators.joins import broadcast_if_small, is_small, pairs_within
+from blotter.operators.rows import project
+from blotter.workspace import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    release,
+    scratch_tables,
+)
 
 # A vertex this near an edge lies on it: a tenth of a micrometre, if the unit is the degree.
 TOLERANCE = 1e-12
@@ -30,6 +37,12 @@ MAX_PASSES = 32
 # Short edges meet on finer grids. Each is this many times finer than the last.
 GRID_STEP = 8
 N_FINER_GRIDS = 6
+# A cell is this many times as wide as the edges of its grid are long, so few edges lie in several.
+CELL_SPAN = 2
+
+# The memory that one row takes in a broadcast.
+_BYTES_PER_HASH = 32
+_BYTES_PER_MERGE = 256
 
 
 def cut_edges(shapes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -39,16 +52,25 @@ def cut_edges(shapes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     other, and neither they nor the owners may be null. Every shape must be valid on its own.
     """
     keys = ["layer", "owner"]
-    directed, spent = oriented_edges(explode_rings(shapes, keys, parse_shape("geom")), keys), []
-    for _ in range(MAX_PASSES):
-        edges, measured = materialize_measured(net_edges(directed), size=typical_extent())
-        release(*spent)
-        pairs = _nearby_pairs(edges, measured["size"] or 1.0, tolerance)
-        meetings, n_meetings = materialize_counted(_meetings(pairs, tolerance))
-        if not n_meetings:
-            release(meetings)
-            return edges
-        directed, spent = _cut_at(edges, meetings), [edges, meetings]
+    # Shapes are far cheaper to shuffle than their edges.
+    rings = explode_rings(shapes.repartition(*keys), keys, parse_shape("geom"))
+    edges, measured = materialize_measured(
+        net_edges(oriented_edges(rings, keys)).withColumn("is_new", F.lit(True)),
+        size=typical_extent(),
+    )
+    for number in range(MAX_PASSES):
+        with scratch_tables() as spent:
+            visits = _visits(edges, measured["size"] or 1.0, tolerance)
+            pairs = _nearby_pairs(_beside_new_edges(visits) if number else visits, tolerance)
+            meetings, found = materialize_measured(
+                _meetings(pairs, tolerance), n_meetings=F.count("*"), n_merges=F.count("end")
+            )
+            cut = _with_cuts(edges, meetings, **found) if found["n_meetings"] else None
+        if cut is None:
+            release(*spent)
+            return edges.drop("is_new")
+        before, edges = edges, materialize(cut)
+        release(before, *spent)
     raise ValueError(f"The shapes have too much detail near the tolerance of {tolerance}.")
 
 
@@ -60,10 +82,12 @@ def edge_covers(edges: DataFrame) -> DataFrame:
     shapes = index_outlines(edges.withColumnRenamed("layer", "its_layer"), ["its_layer", "owner"])
     held = shapes.join(middles).where(F.col("layer") == F.col("its_layer"))
     use = ["layer", "owner", *EDGE]
-    # Rounding can put the middle of an edge just inside a shape that it bounds.
-    buried = held.join(edges, use, "left_anti").select(*use, F.lit(True), F.lit(True))
     bounding = edges.select(*use, "on_left", (~F.col("on_left")).alias("on_right"))
-    return bounding.union(buried)
+    covers = bounding.union(held.select(*use, F.lit(True), F.lit(True)))
+    # Rounding can put the middle of an edge just inside a shape that it bounds.
+    sides = (F.bool_and(side).alias(side) for side in ("on_left", "on_right"))
+    # One shuffle serves this and any further grouping by edge.
+    return covers.repartition("layer", *EDGE).groupBy(*use).agg(*sides)
 
 
 def union_boundary(shapes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
@@ -91,33 +115,56 @@ def _first_owners(shapes: DataFrame, tolerance: float) -> DataFrame:
     return edge_covers(cut_edges(shapes, tolerance)).groupBy("layer", *EDGE).agg(*firsts)
 
 
-def _nearby_pairs(edges: DataFrame, size: float, tolerance: float) -> DataFrame:
-    """`layer, edge, other_edge`, possibly repeated, for the edges whose boxes nearly meet.
+def _visits(edges: DataFrame, size: float, tolerance: float) -> DataFrame:
+    """Each edge in every `cell` that its box nearly touches, and whether it is `at_home` there.
 
-    An edge lives on the finest grid whose cells are as long as it is, and visits the coarser ones.
-    So a finely drawn ring does not crowd one cell.
+    An edge lives on the finest grid whose cells are well longer than it is, and visits the coarser
+    ones. So a finely drawn ring does not crowd one cell.
     """
     x1, y1, x2, y2 = map(F.col, EDGE)
     finest = F.floor(F.log(float(GRID_STEP), size / (x2 - x1 + F.abs(y2 - y1))))
     low, high = F.least(y1, y2), F.greatest(y1, y2)
-    box = zip(EDGE, (x1 - tolerance, low - tolerance, x2 + tolerance, high + tolerance))
-    width = size / F.pow(float(GRID_STEP), "grid")
-    visits = (
-        edges.select("layer", *EDGE)
-        .distinct()
-        .withColumn("edge", F.struct(*EDGE))
-        .withColumn("home", F.least(F.greatest(finest, F.lit(0)), F.lit(N_FINER_GRIDS)))
-        .withColumns(dict(box))
+    width = CELL_SPAN * size / F.pow(float(GRID_STEP), "grid")
+    return (
+        edges.withColumn("home", F.least(F.greatest(finest, F.lit(0)), F.lit(N_FINER_GRIDS)))
         .withColumn("grid", F.explode(F.sequence(F.lit(0), "home")))
-        .withColumn("cell_x", F.explode(cells_between(x1, x2, width)))
-        .withColumn("cell_y", F.explode(cells_between(y1, y2, width)))
+        .withColumn("cell_x", F.explode(cells_between(x1 - tolerance, x2 + tolerance, width)))
+        .withColumn("cell_y", F.explode(cells_between(low - tolerance, high + tolerance, width)))
+        # Cells that share a hash only give more pairs to test.
+        .withColumn("cell", F.hash("layer", "grid", "cell_x", "cell_y"))
+        .withColumn("at_home", F.col("grid") == F.col("home"))
+        .select("cell", "layer", *EDGE, "at_home", "is_new")
     )
-    cell = ["layer", "grid", "cell_x", "cell_y"]
-    hosts = prefixed(visits.where(F.col("grid") == F.col("home")), "other_", but=cell)
-    west, south, east, north = (F.col(f"other_{name}") for name in EDGE)
-    boxes_meet = (x1 <= east) & (west <= x2) & (y1 <= north) & (south <= y2)
-    in_turn = (F.col("home") > F.col("grid")) | (F.col("edge") < F.col("other_edge"))
-    return visits.join(hosts.hint("merge"), cell).where(boxes_meet & in_turn)
+
+
+def _beside_new_edges(visits: DataFrame) -> DataFrame:
+    """Drop the visits to cells without a new edge, if that can be done without a shuffle."""
+    cells, n_cells = materialize_counted(visits.where("is_new").select("cell").distinct())
+    if not is_small(n_cells * _BYTES_PER_HASH):
+        return visits
+    return visits.join(F.broadcast(cells), "cell", "left_semi")
+
+
+def _nearby_pairs(visits: DataFrame, tolerance: float) -> DataFrame:
+    """`layer, edge, other_edge`, possibly repeated, for the new edges and those they may meet."""
+    pairs = pairs_within(visits.repartition("cell").distinct(), ["cell"])
+    edge, other = (
+        F.struct(*(F.col(side + name).alias(name) for name in EDGE)) for side in ("", "other_")
+    )
+
+    def starts_by_end_of(first: Column, second: Column) -> Column:
+        south, north = F.least(first.y1, first.y2), F.greatest(second.y1, second.y2)
+        west_by_east = first.x1 - tolerance <= second.x2 + tolerance
+        return west_by_east & (south - tolerance <= north + tolerance)
+
+    def either(flag: str) -> Column:
+        return F.col(flag) | F.col(f"other_{flag}")
+
+    boxes_meet = starts_by_end_of(edge, other) & starts_by_end_of(other, edge)
+    # Comparing the layers as a range keeps them out of the join's keys.
+    same_layer = F.col("layer").between(F.col("other_layer"), F.col("other_layer"))
+    is_due = either("at_home") & either("is_new") & boxes_meet & same_layer & (edge < other)
+    return pairs.where(is_due).select("layer", edge.alias("edge"), other.alias("other_edge"))
 
 
 def _meetings(pairs: DataFrame, tolerance: float) -> DataFrame:
@@ -140,7 +187,8 @@ def _meetings(pairs: DataFrame, tolerance: float) -> DataFrame:
     ]
     crosses = F.coalesce(*touches).isNull() & edges_cross(edge, other)
     crossing = F.when(crosses, _crossing(edge, other))
-    crossed = project(pairs, "layer", "edge", "other_edge", at=crossing)
+    likely = pairs.where(_may_meet(edge, other, tolerance))
+    crossed = project(likely, "layer", "edge", "other_edge", at=crossing)
     found = F.array(*touches, meeting(edge, F.col("at")), meeting(other, F.col("at")))
     point = F.col("point")
     new = crossed.select("layer", F.inline(found)).where(~point.isin(*ends(edge))).distinct()
@@ -151,6 +199,22 @@ def _meetings(pairs: DataFrame, tolerance: float) -> DataFrame:
     return new.withColumn("end", F.coalesce(*near_ends))
 
 
+def _may_meet(edge: Column, other: Column, tolerance: float) -> Column:
+    """A cheap test that passes every meeting, but few of the many pairs that just share an end."""
+    grazes, straddles = F.lit(False), F.lit(True)
+    for on, of in ((edge, other), (other, edge)):
+        length = on.x2 - on.x1 + F.abs(on.y2 - on.y1)
+        # The second term covers rounding, which grows with the length.
+        slack = length * (2 * tolerance + 1e-14 * length)
+        ends = [(of.x1, of.y1), (of.x2, of.y2)]
+        sides = [side_of(on, x, y) for x, y in ends]
+        for (x, y), side in zip(ends, sides):
+            is_shared = ((x == on.x1) & (y == on.y1)) | ((x == on.x2) & (y == on.y2))
+            grazes |= ~is_shared & (F.abs(side) <= slack)
+        straddles &= F.signum(sides[0]) * F.signum(sides[1]) < 0
+    return grazes | straddles
+
+
 def _crossing(edge: Column, other: Column) -> Column:
     """The point where two edges cross. It lies exactly on one that is level or upright."""
     before, after = side_of(other, edge.x1, edge.y1), side_of(other, edge.x2, edge.y2)
@@ -165,23 +229,52 @@ def _crossing(edge: Column, other: Column) -> Column:
     )
 
 
-def _cut_at(edges: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Directed edges, cut at the meetings. Of vertices to be merged, the least is kept."""
+def _with_cuts(edges: DataFrame, meetings: DataFrame, n_meetings: int, n_merges: int) -> DataFrame:
+    """The edges after a pass. While meetings are few, only the owners near them are shuffled."""
+
+    def cut(some: DataFrame) -> DataFrame:
+        return net_edges(_cut_at(some, meetings, n_merges), is_new=F.bool_or("is_new"))
+
+    if not is_small(3 * n_meetings * _BYTES_PER_HASH):
+        return cut(edges)
+    ends = [F.xxhash64("x1", "y1"), F.xxhash64("x2", "y2")]
+    places = F.array(*ends, F.xxhash64(F.col("point")[0], F.col("point")[1]))
+    met = meetings.select("edge.*", "point").select(F.explode(places).alias("place")).distinct()
+    keyed = edges.withColumn("shape", F.xxhash64("layer", "owner"))
+    corners = keyed.select("shape", F.explode(F.array(*ends)).alias("place"))
+    shapes, n_shapes = materialize_counted(
+        corners.join(F.broadcast(met), "place", "left_semi").select("shape").distinct()
+    )
+    shapes = broadcast_if_small(shapes, n_shapes * _BYTES_PER_HASH)
+    touched, rest = (keyed.join(shapes, "shape", how).drop("shape") for how in ("semi", "anti"))
+    return cut(touched).unionByName(rest.withColumn("is_new", F.lit(False)))
+
+
+def _cut_at(edges: DataFrame, meetings: DataFrame, n_merges: int) -> DataFrame:
+    """Directed edges, cut at the meetings. Of vertices to be merged, the least is kept.
+
+    An edge `is_new` if it comes from one that had a meeting, or if one of its ends has moved.
+    """
     x1, y1, x2, y2 = map(F.col, EDGE)
     point, is_cut = F.col("point"), F.col("end").isNull()
     along = (point[0] - x1) * (x2 - x1) + (point[1] - y1) * (y2 - y1)
-    cuts = meetings.where(is_cut).select("layer", "edge.*", "point").groupBy("layer", *EDGE)
-    cuts = cuts.agg(F.sort_array(F.collect_list(F.struct(along, point)))["point"].alias("cuts"))
+    in_order = F.sort_array(F.collect_list(F.when(is_cut, F.struct(along, point))))["point"]
+    cuts = meetings.select("layer", "edge.*", "point", "end").groupBy("layer", *EDGE)
     first, last = F.array(F.array(x1, y1)), F.array(F.array(x2, y2))
     path = F.concat(first, F.coalesce("cuts", F.array()), last)
     directed = F.when(F.col("on_left"), path).otherwise(F.reverse(path))
-    paths = edges.join(cuts, ["layer", *EDGE], "left").withColumn("ring", directed)
-    parts = explode_edges(paths, ["layer", "owner"])
+    paths = edges.join(cuts.agg(in_order.alias("cuts")), ["layer", *EDGE], "left")
+    paths = paths.withColumns({"ring": directed, "is_new": F.col("cuts").isNotNull()})
+    parts = explode_edges(paths, ["layer", "owner", "is_new"])
+    if not n_merges:
+        return parts
 
     merges = meetings.where(~is_cut).groupBy("layer", F.greatest("point", "end").alias("vertex"))
     merges = merges.agg(F.min(F.least("point", "end")).alias("target"))
+    merges = broadcast_if_small(merges, n_merges * _BYTES_PER_MERGE)
+    is_new = F.col("is_new") | F.col("target").isNotNull()
     for x, y in (("x1", "y1"), ("x2", "y2")):
         moved = {x: F.coalesce(F.col("target")[0], x), y: F.coalesce(F.col("target")[1], y)}
         parts = parts.withColumn("vertex", F.array(x, y)).join(merges, ["layer", "vertex"], "left")
-        parts = parts.withColumns(moved).drop("vertex", "target")
+        parts = parts.withColumns({**moved, "is_new": is_new}).drop("vertex", "target")
     return parts.where((x1 != x2) | (y1 != y2))

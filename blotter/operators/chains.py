@@ -72,10 +72,10 @@ def _tiles(links: DataFrame, n_links: int, seed: int) -> DataFrame:
 
 def _order_tile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     if parts := list(batches):
-        yield _order(pd.concat(parts).sort_values([*EDGE, "id"], ignore_index=True))
+        yield order_links(pd.concat(parts).sort_values([*EDGE, "id"], ignore_index=True))
 
 
-def _order(links: pd.DataFrame) -> pd.DataFrame:
+def order_links(links: pd.DataFrame) -> pd.DataFrame:
     """Each link's place. The last link of a path also describes the whole path as one link."""
     ids, lengths, own = links["id"].to_numpy(), links["length"].to_numpy(), np.arange(len(links))
     onward = pd.Index(ids).get_indexer(links["next"])

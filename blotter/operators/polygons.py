@@ -1,10 +1,17 @@
 """Turn boundary edges into valid MultiPolygons, for tools that need rings rather than edges."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.planar import EDGE, parse_shape, signed_area
-from blotter.operators.chains import order_chains
+from blotter.operators import chains
+from blotter.operators.chains import order_chains, order_links
 from blotter.operators.containment import index_outlines
 from blotter.operators.edges import (
     explode_edges,
@@ -14,7 +21,11 @@ from blotter.operators.edges import (
     reverse_where,
     undirected,
 )
-from blotter.workspace import materialize, release, scratch_tables
+from blotter.operators.totals import count_by
+from blotter.workspace import materialize, materialize_measured, release, scratch_tables
+
+# Boundaries that fit a tile are traced whole, about this many edges to a task.
+TASK_EDGES = 100_000
 
 
 def merge_polygons(shapes: DataFrame, key: str) -> DataFrame:
@@ -24,43 +35,101 @@ def merge_polygons(shapes: DataFrame, key: str) -> DataFrame:
     """
     distinct = shapes.select(key, "geom").dropna().distinct()
     edges = net_edges(oriented_edges(explode_rings(distinct, [key], parse_shape("geom")), [key]))
-    return trace_polygons(reverse_where(edges, ~F.col("on_left")), key)
+    boundary = materialize(reverse_where(edges, ~F.col("on_left")))
+    polygons = trace_polygons(boundary, key)
+    release(boundary)
+    return polygons
 
 
 def trace_polygons(boundary: DataFrame, key: str) -> DataFrame:
     """Each key with the `shape` that lies on the left of its boundary edges. No key may be null.
 
     There is one polygon per connected piece of the interior. Its outer ring comes first and runs
-    counter-clockwise, holes run clockwise, and no ring touches itself. Edges are put in order in
-    bounded tiles, and are gathered only to form the output row.
+    counter-clockwise, holes run clockwise, and no ring touches itself. A boundary that fits a tile
+    is traced after one shuffle. A longer one is put in order tile by tile, and is gathered only to
+    form the output row. `boundary` is read several times.
     """
+    edges, is_long = boundary.select(key, *EDGE), F.col("n") > chains.MAX_TILE_LINKS
     with scratch_tables() as steps:
-        edge_id = F.monotonically_increasing_id().alias("id")
-        edges = materialize(boundary.select(key, *EDGE, edge_id))
-        # Keeping to the inside parts the pieces that touch at a point. Keeping to the outside then
-        # parts a piece's rings.
-        outlines = materialize(edges.join(_follow(edges, key, key, inside=True), "id"))
-        placed = edges.join(_follow(outlines, key, "chain", inside=False), "id")
-        corner = F.struct("position", F.array("x1", "y1").alias("at"))
-        corners = F.sort_array(F.collect_list(corner))
-        rings = (
-            placed.groupBy(key, "chain")
-            .agg(corners["at"].alias("ring"))
-            .withColumn("ring", F.concat("ring", F.slice("ring", 1, 1)))
-            .withColumn("area", signed_area(F.col("ring")))
+        sizes, measured = materialize_measured(
+            count_by(edges, key),
+            n_long=F.count_if(is_long),
+            n_other_edges=F.zeroifnull(F.sum(F.when(~is_long, F.col("n")))),
         )
-    rings = materialize(rings)
+        long = F.broadcast(sizes.where(is_long).select(key))
+        rings = _whole_rings(edges.join(long, key, "left_anti"), key, measured["n_other_edges"])
+        if measured["n_long"]:
+            rings = rings.union(_tiled_rings(edges.join(long, key, "left_semi"), key))
+    described = {"chain": F.monotonically_increasing_id(), "area": signed_area(F.col("ring"))}
+    rings = materialize(rings.withColumns(described))
     release(*steps)
 
     in_order = F.sort_array(F.collect_list(F.struct(F.col("area") < 0, "ring")))["ring"]
     polygons = (
         rings.join(_shells_of_holes(rings, key), "chain", "left")
+        # One shuffle serves both groupings.
+        .repartition(key)
         .groupBy(key, F.coalesce("shell", "chain"))
         .agg(in_order.alias("polygon"))
     )
     return polygons.groupBy(key).agg(F.sort_array(F.collect_list("polygon")).alias("shape"))
 
 
+def _whole_rings(edges: DataFrame, key: str, n_edges: int) -> DataFrame:
+    """The key and each closed `ring`, for boundaries that each fit a task."""
+
+    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            yield _trace_rings(pa.Table.from_batches(parts), key)
+
+    result = edges.select(key, F.lit(None).cast("array<array<double>>").alias("ring"))
+    n_tasks = max(1, math.ceil(n_edges / TASK_EDGES))
+    return edges.repartition(n_tasks, key).mapInArrow(trace, result.schema)
+
+
+def _trace_rings(edges: pa.Table, key: str) -> pa.RecordBatch:
+    """The rings of the boundaries in one task, each starting at its least vertex."""
+    edges = edges.sort_by([(name, "ascending") for name in (key, *EDGE)])
+    links = edges.select(list(EDGE)).to_pandas().assign(id=np.arange(len(edges)), length=1)
+    keys = edges[key].combine_chunks()
+    outlines = _follow_links(links, keys.dictionary_encode().indices.to_numpy(), inside=True)
+    placed = _follow_links(links, outlines["chain"].to_numpy(), inside=False)
+
+    order = np.lexsort((placed["position"], placed["chain"]))
+    firsts, lengths = np.unique(placed["chain"], return_counts=True)
+    closed = np.insert(order, np.cumsum(lengths), firsts)
+    corners = pa.FixedSizeListArray.from_arrays(links[["x1", "y1"]].to_numpy()[closed].ravel(), 2)
+    offsets = pa.array(np.append(0, np.cumsum(lengths + 1)), pa.int32())
+    rings = pa.ListArray.from_arrays(offsets, corners.cast(pa.list_(pa.float64())))
+    return pa.record_batch({key: keys.take(firsts), "ring": rings})
+
+
+def _follow_links(links: pd.DataFrame, among: np.ndarray, inside: bool) -> pd.DataFrame:
+    """`_follow` within one task, for links whose ids are their row numbers."""
+    x1, y1, x2, y2 = (links[name].to_numpy() for name in EDGE)
+    # The arriving spokes come first.
+    vertex = np.array([np.append(y2, y1), np.append(x2, x1), np.tile(among, 2)])
+    angle = np.arctan2(np.append(y1 - y2, y2 - y1), np.append(x1 - x2, x2 - x1))
+    spokes = np.lexsort((-angle if inside else angle, *vertex))
+    starts = np.flatnonzero(np.append(True, np.diff(vertex[:, spokes]).any(axis=0)))
+    following = np.empty_like(spokes)
+    following[spokes] = np.roll(spokes, -1)
+    following[spokes[np.roll(starts, -1) - 1]] = spokes[starts]
+    return order_links(links.assign(next=following[: len(links)] % len(links)))
+
+
+def _tiled_rings(edges: DataFrame, key: str) -> DataFrame:
+    """The key and each closed `ring`, for boundaries of any length."""
+    edges = materialize(edges.withColumn("id", F.monotonically_increasing_id()))
+    # Keeping to the inside parts the pieces that touch at a point. Keeping to the outside then
+    # parts a piece's rings.
+    outlines = materialize(edges.join(_follow(edges, key, key, inside=True), "id"))
+    placed = edges.join(_follow(outlines, key, "chain", inside=False), "id")
+    corners = F.sort_array(F.collect_list(F.struct("position", F.array("x1", "y1").alias("at"))))
+    rings = placed.groupBy(key, "chain").agg(corners["at"].alias("ring"))
+    return rings.select(key, F.concat("ring", F.slice("ring", 1, 1)).alias("ring"))
+
+
 def _follow(edges: DataFrame, key: str, among: str, inside: bool) -> DataFrame:
     """`id, chain, position` when each edge goes on along its neighbour at the next vertex.
 

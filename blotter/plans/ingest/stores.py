@@ -12,6 +12,8 @@ from blotter.functions.records import (
     occurrence_day,
     occurrence_year,
 )
+from blotter.operators.containment import RegionIndex
+from blotter.operators.distinct import thin_copies
 from blotter.operators.joins import join_null_safe
 from blotter.operators.ordered import number_rows
 from blotter.operators.rows import ROW_KEY, project, with_row_key
@@ -26,6 +28,8 @@ from blotter.workspace import materialize, output_folder
 
 # Spark pads file numbers to five digits, so only this many files sort correctly by name.
 MAX_EXPORT_FILES = 100_000
+# The rows of a location that has more than this many are dealt out over all tasks.
+MAX_SPOT_ROWS = 50_000
 
 
 def typed_incident_store(
@@ -136,9 +140,11 @@ def incident_enrichment(
     columns and the tags, and returns the tags as read back.
     """
     incidents = load_incidents(spark, source)
+    communities = community_index(load(spark, source, "census_blocks"), city)
     cases = project(
-        incidents,
+        _distinct_with_community(incidents, communities),
         "vict_descent",
+        "comm",
         raw=F.struct(*incidents.columns),
         age_group=age_group(),
         division=division(),
@@ -146,10 +152,32 @@ def incident_enrichment(
     ).withColumns({axis: F.when(is_located(), F.col(axis)) for axis in ("lon", "lat")})
     tagged = with_descent(cases, load(spark, source, "descent_codes"))
     tagged = with_station_km(tagged, load(spark, source, "police_stations"), "left")
-    placed = community_index(load(spark, source, "census_blocks"), city).left_join(tagged)
     tags = ["age_group", "descent", "comm", "station_km"]
-    rows = placed.select("raw.*", *tags)
-    # One shuffle removes the repeated rows and settles a point that lies in several communities.
-    settled = rows.groupBy(*rows.drop("comm").columns).agg(F.min("comm").alias("comm"))
-    table = settled.select(*rows.columns)
+    table = tagged.select("raw.*", *tags)
     return write_table(table, output_folder(spark, out, "enriched")).select("dr_no", *tags)
+
+
+def _distinct_with_community(incidents: DataFrame, communities: RegionIndex) -> DataFrame:
+    """Each distinct raw row with the first `comm` that holds it.
+
+    Only locations meet the index. The wide rows are shuffled once, by location, which brings them
+    to their copies and to their community alike.
+    """
+    rows, n_tasks = thin_copies(incidents)
+    spot = ["lon", "lat"]
+    points = project(count_by(rows, *spot), "n", text=F.struct(*spot), **coordinates())
+    points = points.withColumns({axis: F.when(is_located(), F.col(axis)) for axis in spot})
+    placed = communities.left_join(points).select("text.*", "n", "comm")
+    spots = materialize(
+        placed.groupBy(*spot, "n").agg(F.min("comm").alias("comm"), F.lit(0).alias("share"))
+    )
+
+    busy = spots.where(F.col("n") > MAX_SPOT_ROWS).select(*spot, F.struct("comm").alias("busy"))
+    is_dealt_out = F.col("busy").isNotNull() | F.col("lon").isNull() | F.col("lat").isNull()
+    share = F.when(is_dealt_out, F.hash(*incidents.columns)).otherwise(0)
+    keys = [*spot, "share"]
+    shared = rows.join(F.broadcast(busy), spot, "left").withColumn("share", share)
+    distinct = shared.repartition(n_tasks, *keys).distinct()
+    return distinct.join(spots.hint("shuffle_hash"), keys, "left").select(
+        *incidents.columns, F.coalesce("busy.comm", "comm").alias("comm")
+    )

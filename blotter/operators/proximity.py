@@ -5,13 +5,14 @@ the work then depends on how dense distinct locations are, not on how busy one o
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sphere import METRES_PER_DEGREE, SphereGrid, distance_m
+from blotter.operators.joins import pairs_within
 from blotter.operators.rows import concatenate, prefixed
 from blotter.workspace import materialize, materialize_measured
 
@@ -128,19 +129,22 @@ def spanning_links(
     """
     boxes = _Boxes.cover(points, metres, [*keys, *([] if days is None else ["day"])])
     knots = materialize(boxes.summaries(a=F.min("node")))
-    anchored = boxes.members.join(knots.where(F.col("size") > 1).select("box", "a"), "box")
-    links = [anchored.select("a", F.col("node").alias("b"))]
-
-    # The wider box of a pair finds the other, so single points search no farther than `metres`.
-    window = None if days is None else (-days, days)
-    pairs = join_nearby(knots, knots, metres, keys=keys, days=window, margin=2 * F.col("radius"))
-    pairs = pairs.where(F.struct("radius", "box") > F.struct("other_radius", "other_box"))
+    pairs = _nearby_boxes(knots, metres, keys, days)
     pairs = pairs.withColumnRenamed("other_a", "b").where(F.col("a") != F.col("b"))
 
     slack = F.col("radius") + F.col("other_radius")
     is_small = F.col("size").cast("double") * F.col("other_size") <= MAX_COMPARISONS
+    triage = partial(_triage, kept=["a", "b", "box"], metres=metres, slack=slack, is_small=is_small)
+    near, small, crowded = triage(pairs)
+
+    # Most boxes are a single point in no undecided pair, and need not be looked into again.
+    ends = F.stack(F.lit(2), "box", "a", "other_box", "b").alias("box", "a")
+    undecided = [some.select(ends) for some in (small, crowded) if some is not None]
+    opened = concatenate([knots.where(F.col("size") > 1).select("box", "a"), *undecided])
+    members = boxes.members.select("box", "node", "lon", "lat")
+    members = materialize(members.join(opened.distinct(), "box"))
+    boxes, links = replace(boxes, members=members), [members.select("a", F.col("node").alias("b"))]
     while True:
-        near, small, crowded = _triage(pairs, ["a", "b", "box"], metres, slack, is_small)
         links.append(near.select("a", "b"))
         if small is not None:
             places = boxes.members.select("box", "lon", "lat")
@@ -150,7 +154,7 @@ def spanning_links(
             return concatenate(links)
         boxes = boxes.cut()
         parts = materialize(boxes.summaries())
-        pairs = (
+        near, small, crowded = triage(
             crowded.join(near, ["a", "b"], "left_anti")
             .withColumnsRenamed({"box": "parent", "other_box": "other_parent"})
             .join(parts, "parent")
@@ -158,6 +162,45 @@ def spanning_links(
         )
 
 
+def _nearby_boxes(
+    knots: DataFrame, metres: float, keys: Sequence[str], days: int | None
+) -> DataFrame:
+    """Pairs of box summaries, possibly repeated, among which are all that have near points.
+
+    Each box reaches out half the distance, so two near ones meet in a cell between them. That
+    takes less than half as many copies as one side searching the whole distance.
+    """
+    grid, row = SphereGrid(CELL_SPAN * metres), F.col("grid_row")
+    lon, lat, reach = F.col("lon"), F.col("lat"), F.col("radius") + metres / 2
+    flat = knots.select("box.*", "lon", "lat", "radius", "size", "a")
+    visits = flat.withColumn("grid_row", F.explode(grid.rows_within(lat, reach)))
+    visits = visits.withColumn("grid_column", F.explode(grid.columns_within(row, lon, lat, reach)))
+    on = [*keys, grid.cell_at(row, F.col("grid_column"))]
+    north = F.abs(F.col("other_lat") - lat) * METRES_PER_DEGREE
+    is_near = north <= metres + F.col("radius") + F.col("other_radius") + 1
+
+    if days is not None:
+        slot_days = CELL_SPAN * max(days, 1)
+        own, last = (F.floor((F.unix_date("day") + d) / slot_days) for d in (0, days))
+        visits = visits.select("*", F.posexplode(F.sequence(own, last)).alias("ahead", "time_slot"))
+        on.append("time_slot")
+        # Two boxes pair up only in the later one's own slot.
+        is_due = F.least("ahead", "other_ahead") == 0
+        is_near = (F.abs(F.datediff("other_day", "day")) <= days) & is_due & is_near
+
+    placed = visits.withColumn("bucket", F.xxhash64(*on))
+    pairs = pairs_within(placed.drop("grid_row", "grid_column", "time_slot"), ["bucket"])
+    fields = knots.select("box.*").columns
+    boxes = {
+        f"{side}box": F.struct(*(F.col(side + name).alias(name) for name in fields))
+        for side in ("", _OTHER)
+    }
+    pairs = pairs.where(is_near).withColumns(boxes)
+    for key in keys:
+        pairs = pairs.where(F.col(key).between(F.col(_OTHER + key), F.col(_OTHER + key)))
+    return pairs.where(F.col("box") > F.col("other_box"))
+
+
 @dataclass(frozen=True)
 class _Boxes:
     """Points (`members`) that each have a `box`, and the columns that a box's points agree in."""

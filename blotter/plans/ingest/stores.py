@@ -113,7 +113,8 @@ def sorted_incident_export(
     returns the numbers with their sort keys.
     """
     incidents = load_incidents(spark, source)
-    keyed = incidents.distinct().withColumns(
+    rows, n_tasks = thin_copies(incidents)
+    keyed = rows.withColumns(
         {
             "occ_date": occurrence_day(),
             "occ_time": parse_integer("time_occ"),
@@ -122,9 +123,8 @@ def sorted_incident_export(
         }
     )
     order = [F.desc_nulls_last("occ_date"), F.desc_nulls_last("occ_time"), "dr_no", "tie_break"]
-    if (n_files or int(spark.conf.get("spark.sql.shuffle.partitions"))) > MAX_EXPORT_FILES:
-        n_files = MAX_EXPORT_FILES
-    numbered = number_rows(keyed, order, "row_no", n_files)
+    n_slices = min(n_files or n_tasks, MAX_EXPORT_FILES)
+    numbered = number_rows(keyed, order, "row_no", n_slices, distinct=True)
     folder = output_folder(spark, out, "incident_export")
     write_csv(numbered.select("row_no", *incidents.columns), folder)
     return numbered.select("row_no", "dr_no", "occ_date", "occ_time")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.parsing import parse_integer
 from blotter.functions.records import PLURAL_AGE_GROUPS, age_group, occurrence_year
+from blotter.operators.distinct import drop_copies
 from blotter.operators.edges import dissolve
 from blotter.operators.polygons import merge_polygons
 from blotter.operators.ranking import top_and_bottom, top_per_group
@@ -28,7 +29,7 @@ def union_distinct(spark: SparkSession, source: Source) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, source: Source, *, table: str = "incidents_a") -> DataFrame:
     """Remove the rows of one table that are equal in every column."""
-    return load(spark, source, table).distinct()
+    return drop_copies(load(spark, source, table))
 
 
 def count_rows(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,6 +9,7 @@ from blotter.figures import report
 from blotter.functions.parsing import TIMESTAMP_PATTERN
 from blotter.functions.ratios import percent
 from blotter.functions.records import OPEN_STATUSES, is_closed, occurrence_year
+from blotter.operators.distinct import drop_copies
 from blotter.operators.ranking import top_per_group
 from blotter.operators.rows import project, project_distinct
 from blotter.operators.totals import with_group_totals
@@ -86,7 +87,7 @@ def top_closure_areas_parquet(
     The copy replaces `out/incident_copy`; `n_files=1` compacts it into a single file. Its row
     count is reported.
     """
-    distinct = load_incidents(spark, source).distinct()
+    distinct = drop_copies(load_incidents(spark, source))
     copy = write_table(distinct, output_folder(spark, out, "incident_copy"), n_files=n_files)
     report(stored_rows=copy.count())
     return _rank_cases(project(copy, "area_name", **_outcome(open_statuses)), n)

@@ -24,7 +24,7 @@ def union_all(spark: SparkSession, source: Source) -> DataFrame:
 
 def union_distinct(spark: SparkSession, source: Source) -> DataFrame:
     """Combine both extracts by column position, keeping each distinct whole row once."""
-    return load_incidents(spark, source).distinct()
+    return drop_copies(load_incidents(spark, source))
 
 
 def distinct_rows(spark: SparkSession, source: Source, *, table: str = "incidents_a") -> DataFrame:

@@ -29,3 +29,7 @@ def test_one_table_is_dealt_to_tasks_of_bounded_size(spark, crowded):
 def test_a_very_common_row_is_thinned_out_before_the_shuffle(spark, crowded):
     rows, _ = distinct.thin_copies(spark.read.parquet(str(crowded / "incidents_a.parquet")))
     assert rows.count() == 2 * 1999 + 1
+
+
+def test_both_extracts_are_dealt_to_tasks_of_bounded_size(spark, crowded):
+    assert_spread_out(summaries.union_distinct(spark, crowded), F.spark_partition_id())

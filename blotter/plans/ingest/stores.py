@@ -167,17 +167,19 @@ def _distinct_with_community(incidents: DataFrame, communities: RegionIndex) ->
     spot = ["lon", "lat"]
     points = project(count_by(rows, *spot), "n", text=F.struct(*spot), **coordinates())
     points = points.withColumns({axis: F.when(is_located(), F.col(axis)) for axis in spot})
-    placed = communities.left_join(points).select("text.*", "n", "comm")
+    placed = communities.left_join(points).select("text.*", "n", "comm").toDF("x", "y", "n", "comm")
     spots = materialize(
-        placed.groupBy(*spot, "n").agg(F.min("comm").alias("comm"), F.lit(0).alias("share"))
+        placed.groupBy("x", "y", "n").agg(F.min("comm").alias("comm"), F.lit(0).alias("whole"))
     )
 
-    busy = spots.where(F.col("n") > MAX_SPOT_ROWS).select(*spot, F.struct("comm").alias("busy"))
+    busy = spots.where(F.col("n") > MAX_SPOT_ROWS).select("x", "y", F.struct("comm"))
+    busy = busy.toDF(*spot, "busy")
     is_dealt_out = F.col("busy").isNotNull() | F.col("lon").isNull() | F.col("lat").isNull()
     share = F.when(is_dealt_out, F.hash(*incidents.columns)).otherwise(0)
     keys = [*spot, "share"]
     shared = rows.join(F.broadcast(busy), spot, "left").withColumn("share", share)
     distinct = shared.repartition(n_tasks, *keys).distinct()
-    return distinct.join(spots.hint("shuffle_hash"), keys, "left").select(
+    same = [F.col(key) == F.col(other) for key, other in zip(keys, ("x", "y", "whole"))]
+    return distinct.join(spots.hint("shuffle_hash"), same, "left").select(
         *incidents.columns, F.coalesce("busy.comm", "comm").alias("comm")
     )
